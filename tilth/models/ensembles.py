@@ -1,0 +1,267 @@
+"""Random forests and gradient-boosted trees, trained region by region.
+
+Spark cuts the feature space into regions of bounded size and shuffles every training row to its region;
+tasks then grow batches of trees per region, and the model is a table of those batches. Scoring sends each
+row to its region's trees. So every row is learned from, a fit takes a fixed number of shuffles, and neither
+rows nor trees are ever gathered in one place. Depth limits count from a region's top.
+
+Spark ML's tree learners instead run one job per tree level, hold the whole model in one process and boost
+only two classes, which puts fifty-fit searches and 2,500 boosted trees out of reach.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
+from typing import ClassVar, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+from tilth.functions.draws import SEED
+from tilth.models.encoding import TrainingSet
+from tilth.models.trees import Binned, Entries, Growth, Trees, grow_trees
+from tilth.operators.cells import locate, meet_in_cells, partition_space
+from tilth.operators.kdtree import KdTree
+from tilth.operators.passes import to_lists, to_matrix, together
+from tilth.session import task_count
+from tilth.sources.sinks import load_parameters, save_parameters, write_table
+from tilth.sources.storage import checkpoint
+
+REGION_ROWS = 16_384
+# With fewer regions than this, each region's trees are shared out over several tasks.
+MIN_TASKS = 8
+# Trees grow in batches of about this many entries, which stay in the processor's cache.
+_ENTRIES_AT_ONCE = 65_536
+_BATCH_SCHEMA = """cell int, batch_no int, outputs array<bigint>, feature array<bigint>, threshold array<double>,
+                   child array<bigint>, gain array<double>, value array<float>"""
+
+
+class Region(NamedTuple):
+    """The distinct training rows of one region and how often each occurs."""
+
+    points: np.ndarray
+    class_no: np.ndarray
+    copies: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Region:
+        return cls(to_matrix(rows["vector"]), *(rows[name].to_numpy().astype(int) for name in cls._fields[1:]))
+
+    def subset(self, chosen: np.ndarray) -> Region:
+        return Region(*(column[chosen] for column in self))
+
+
+# Trees, and for each of them the first class that its leaf values are added to.
+Batch = tuple[Trees, np.ndarray]
+
+
+def _tally(batches: Iterable[Batch], points: np.ndarray, classes: int) -> np.ndarray:
+    totals = np.zeros((len(points), classes), np.float32)
+    for trees, outputs in batches:
+        for first, leaves in zip(outputs, trees.leaves(points, len(outputs))):
+            totals[:, first : first + trees.value.shape[1]] += trees.value.take(leaves, axis=0)
+    return totals.astype(np.float64)
+
+
+def _against_the_rest(margins: np.ndarray, classes: int) -> np.ndarray:
+    """A class's chance from its boosted margin; at margin 0 all classes are equally likely."""
+    return 1 / (1 + max(classes - 1, 1) * np.exp(-np.clip(margins, -50, 50)))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Settings of a random forest. ``max_features`` is 'sqrt' or 'log2'."""
+
+    trees: int = 100
+    max_depth: int = 20
+    min_leaf: int = 1
+    max_features: str = "sqrt"
+    bootstrap: bool = True
+    boosted: ClassVar[bool] = False
+
+    def fit(self, training: TrainingSet) -> TreeModel:
+        return _fit(self, training)
+
+    def grow(self, region: Region, classes: int, share: slice, rng: np.random.Generator) -> Iterator[Batch]:
+        """Grow the given share of the trees."""
+        rows, width = region.points.shape
+        features = max(1, int({"sqrt": math.sqrt, "log2": math.log2}[self.max_features](width)))
+        data, growth = Binned.of(region.points), Growth(classes, self.max_depth, self.min_leaf, features, 1e-9)
+        wanted, at_once = len(range(self.trees)[share]), max(1, _ENTRIES_AT_ONCE // rows)
+        for start in range(0, wanted, at_once):
+            counts = np.tile(region.copies, (min(at_once, wanted - start), 1))
+            if self.bootstrap:
+                counts = rng.poisson(counts)
+            tree, row = np.nonzero(counts)
+            weight = counts[tree, row].astype(float)
+            entries = Entries(tree, row, region.class_no[row], weight, weight)
+            yield grow_trees(data, entries, len(counts), growth, rng), np.zeros(len(counts), int)
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Settings of gradient-boosted trees, one series for each class against the rest.
+
+    A row whose gradient has shrunk below ``settled`` joins an iteration only with a proportional chance and
+    the inverse weight, which leaves the sums unbiased and spends the work on the rows still in doubt.
+    """
+
+    iterations: int = 100
+    max_depth: int = 10
+    rate: float = 0.1
+    settled: float = 0.1
+    boosted: ClassVar[bool] = True
+
+    def fit(self, training: TrainingSet) -> TreeModel:
+        return _fit(self, training)
+
+    def grow(self, region: Region, classes: int, share: slice, rng: np.random.Generator) -> Iterator[Batch]:
+        """Grow the series of the given share of the classes."""
+        outputs, data = np.arange(classes)[share], Binned.of(region.points)
+        growth = Growth(1, self.max_depth, 1.0, region.points.shape[1], 1.0)
+        truth = region.class_no == outputs[:, None]
+        margins = np.zeros(truth.shape)
+        for _ in range(self.iterations if len(outputs) else 0):
+            belief = _against_the_rest(margins, classes)
+            gradient = (truth - belief) * region.copies
+            chance = np.minimum(np.abs(gradient) / self.settled, 1)
+            drawn = np.nonzero(rng.random(chance.shape) < chance)
+            hessian = belief[drawn] * (1 - belief[drawn]) * region.copies[drawn[1]]
+            weighted = gradient[drawn] / chance[drawn], hessian / chance[drawn]
+            trees = grow_trees(data, Entries(*drawn, np.zeros_like(drawn[0]), *weighted), len(outputs), growth, rng)
+            trees = trees._replace(value=trees.value * self.rate)
+            margins += trees.value[trees.leaves(region.points, len(outputs)), 0]
+            yield trees, outputs
+
+
+def _in_regions(training: TrainingSet, *tags: str) -> tuple[DataFrame, KdTree]:
+    """The distinct rows with their ``copies`` and their region as ``cell``."""
+    distinct = training.rows.groupBy("vector", "class_no", *tags).agg(F.count("*").alias("copies"))
+    regions = partition_space(training.rows.select("vector").distinct(), training.row_count, REGION_ROWS)
+    return locate(distinct.withColumn("order", F.xxhash64(*distinct.columns)), regions), regions
+
+
+def _per_region(
+    rows: DataFrame,
+    regions: KdTree,
+    chores: int,
+    work: Callable[[pa.Table, int, np.random.Generator], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``work(rows, chore, rng)`` for every region and chore, with reproducible order and seed."""
+
+    def run(table: pa.Table) -> pa.Table:
+        task = table["task"][0].as_py()
+        return work(table.sort_by("order"), task % chores, np.random.default_rng([SEED, task]))
+
+    tasks = rows.withColumn("task", F.expr(f"explode(sequence(cell * {chores}, (cell + 1) * {chores} - 1))"))
+    partitions = min(regions.cells * chores, 8 * task_count(rows.sparkSession))
+    return tasks.repartitionById(partitions, "task").groupBy("task").applyInArrow(run, schema)
+
+
+def _fit(settings: Forest | Boosting, training: TrainingSet) -> TreeModel:
+    rows, regions = _in_regions(training)
+    classes, shares = training.classes, max(1, MIN_TASKS // regions.cells)
+
+    def grow(table: pa.Table, share: int, rng: np.random.Generator) -> pa.Table:
+        batches = list(settings.grow(Region.of(table), classes, slice(share, None, shares), rng))
+        if not batches:
+            return pa.table({})
+        return pa.table(
+            {
+                "cell": pa.repeat(table["cell"][0], len(batches)),
+                "batch_no": np.arange(len(batches), dtype=np.int32) * shares + share,
+                "outputs": [outputs for _, outputs in batches],
+                **{name: [getattr(trees, name).ravel() for trees, _ in batches] for name in Trees._fields},
+            }
+        )
+
+    batches = checkpoint(_per_region(rows, regions, shares, grow, _BATCH_SCHEMA))
+    return TreeModel(classes, settings.boosted, regions, batches)
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A fitted forest or boosted ensemble: the regions and a table of their batches of trees."""
+
+    classes: int
+    boosted: bool
+    regions: KdTree
+    batches: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TreeModel:
+        saved = load_parameters(spark, f"{path}/parameters")
+        regions = KdTree(**{name: np.array(values) for name, values in saved["regions"].items()})
+        batches = spark.read.schema(_BATCH_SCHEMA).parquet(f"{path}/trees")
+        return cls(saved["classes"], saved["boosted"], regions, batches)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        parameters = {"classes": self.classes, "boosted": self.boosted, "regions": asdict(self.regions)}
+        together(
+            lambda: save_parameters(spark, f"{path}/parameters", parameters),
+            lambda: write_table(self.batches, f"{path}/trees"),
+        )
+
+    def probabilities(self, rows: DataFrame, key: str) -> DataFrame:
+        classes, boosted = self.classes, self.boosted
+
+        def stored(table: pa.Table, index: int) -> Batch:
+            trees = Trees(*(table[name][index].values.to_numpy() for name in Trees._fields))
+            value = trees.value.reshape(-1, 1 if boosted else classes)
+            return trees._replace(value=value), table["outputs"][index].values.to_numpy()
+
+        def score(visitors: pa.Table, batches: pa.Table) -> pa.Table:
+            in_order = (stored(batches, index) for index in np.argsort(batches["batch_no"].to_numpy()))
+            totals = _tally(in_order, to_matrix(visitors["vector"]), classes)
+            odds = _against_the_rest(totals, classes) if boosted else totals
+            shares = to_lists(odds / odds.sum(axis=1, keepdims=True))
+            return visitors.drop_columns("vector").append_column("probabilities", shares)
+
+        schema = rows.drop("vector").schema.toNullable().add("probabilities", ArrayType(DoubleType()))
+        return meet_in_cells(locate(rows, self.regions), self.batches, self.regions, key, score, schema)
+
+    def split_gains(self) -> DataFrame:
+        """The summed impurity decrease, ``gain``, of the splits on each ``feature_no``."""
+        splits = self.batches.selectExpr("inline(arrays_zip(feature, gain))").where("feature >= 0")
+        return splits.groupBy(F.col("feature").alias("feature_no")).agg(F.sum("gain").alias("gain"))
+
+
+class Trial(NamedTuple):
+    """One forest to fit on ``percent`` of the rows outside ``fold`` and to test on that fold."""
+
+    forest: Forest
+    fold: int
+    percent: int = 100
+
+
+def run_trials(training: TrainingSet, trials: Sequence[Trial], score_fitted: bool = False) -> DataFrame:
+    """Run many trials in one shuffle, discarding each forest in the task that grew it.
+
+    The rows need ``fold`` and ``percent``. The result has one row per ``trial`` index with ``fitted_rows``,
+    ``test_accuracy`` and, if ``score_fitted``, ``fit_accuracy``.
+    """
+    rows, regions = _in_regions(training, "fold", "percent")
+    classes = training.classes
+
+    def run(table: pa.Table, number: int, rng: np.random.Generator) -> pa.Table:
+        trial, region = trials[number], Region.of(table)
+        tested = table["fold"].to_numpy() == trial.fold
+        fitted = ~tested & (table["percent"].to_numpy() <= trial.percent)
+        scored, correct = tested | (fitted & score_fitted), np.zeros(len(tested), bool)
+        if fitted.any():
+            batches = trial.forest.grow(region.subset(fitted), classes, slice(None), rng)
+            votes = _tally(batches, region.points[scored], classes)
+            correct[scored] = votes.argmax(axis=1) == region.class_no[scored]
+        kinds = {"fitted": fitted, "fit_hits": fitted & correct, "tested": tested, "test_hits": tested & correct}
+        return pa.table({"trial": [number]} | {name: [region.copies[kind].sum()] for name, kind in kinds.items()})
+
+    schema = "trial bigint, fitted bigint, fit_hits bigint, tested bigint, test_hits bigint"
+    figures = ["sum(fitted) AS fitted_rows", "try_divide(sum(test_hits), sum(tested)) AS test_accuracy"]
+    figures += ["try_divide(sum(fit_hits), sum(fitted)) AS fit_accuracy"] if score_fitted else []
+    return _per_region(rows, regions, len(trials), run, schema).groupBy("trial").agg(*map(F.expr, figures))
