@@ -76,3 +76,55 @@ def standardize(rows, fitted_on=None):
 
 def distances(left, right):
     return np.stack([np.linalg.norm(right - point, axis=1) for point in left])
+
+
+def complete(data_dir):
+    """The samples without any null by id, each with the ``fold`` of its turn within its label."""
+    samples = frame(data_dir, "soil_samples").dropna().sort_values("sample_id")
+    return samples.assign(fold=samples.groupby("label").cumcount() % 5 + 1)
+
+
+def measured_requests(data_dir):
+    requests = frame(data_dir, "farm_requests").drop_duplicates("request_id")
+    return requests.dropna(subset=SEVEN).sort_values("request_id")
+
+
+def share_among_nearest_crops(samples, fields, crops):
+    """How often ``crops`` names one of the three crops whose mean is nearest to the field."""
+    means = samples.groupby("label")[SEVEN].mean()
+    nearest = distances(standardize(fields, samples), standardize(means, samples)).argsort(axis=1)[:, :3]
+    return (means.index.to_numpy()[nearest] == np.asarray(crops)[:, None]).any(axis=1).mean()
+
+
+def silhouettes(points, groups):
+    """Every point's silhouette from all pairwise distances."""
+    _, group_no, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    values = np.zeros(len(points))
+    for index, (point, own) in enumerate(zip(points, group_no)):
+        if sizes[own] > 1 and len(sizes) > 1:
+            totals = np.bincount(group_no, np.linalg.norm(points - point, axis=1))
+            inside, outside = totals[own] / (sizes[own] - 1), np.delete(totals / sizes, own).min()
+            values[index] = (outside - inside) / (max(inside, outside) or 1)
+    return values
+
+
+def scatter(points, groups):
+    """The summed squared distance of the points to the means of their groups."""
+    return sum(((points[groups == it] - points[groups == it].mean(axis=0)) ** 2).sum() for it in np.unique(groups))
+
+
+def best_kmeans_scatter(points, count):
+    """The inertia of plain, converged k-means, best of ten random starts."""
+    rng, results = np.random.default_rng(0), []
+    for _ in range(10):
+        centres, groups = rng.permutation(np.unique(points, axis=0))[:count], None
+        while not np.array_equal(groups, groups := distances(centres, points).argmin(axis=0)):
+            centres = np.array([points[groups == it].mean(axis=0) for it in np.unique(groups)])
+        results.append(scatter(points, groups))
+    return min(results)
+
+
+def vector_table(spark, key, vectors):
+    """The rows of a matrix as a table of ``key``, counting from 0, and ``vector``."""
+    table = pa.table({key: np.arange(len(vectors)), "vector": np.asarray(vectors, float).tolist()})
+    return spark.createDataFrame(table)

@@ -34,10 +34,10 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two matrices, by one matrix product."""
-    squared = left @ (-2 * right.T)
-    squared += np.einsum("ij,ij->i", left, left)[:, None]
-    squared += np.einsum("ij,ij->i", right, right)
-    return np.maximum(squared, 0, out=squared)
+    rows = np.column_stack([left, np.einsum("ij,ij->i", left, left), np.ones(len(left))])
+    columns = np.vstack([-2 * right.T, np.ones(len(right)), np.einsum("ij,ij->i", right, right)])
+    squared = rows @ columns
+    return np.abs(squared, out=squared)
 
 
 def spread(rows: DataFrame, row_count: int, rows_per_task: int) -> DataFrame:
