@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -93,24 +93,32 @@ NORMAL_BANDS = {
 VALIDATED_REGIONS = ("global dataset", "india", "bangladesh")
 
 
+def those_that_apply(cases: Iterable[tuple[Column | str, Column | str]]) -> Column:
+    """An array of the values whose condition holds, from pairs of condition and value."""
+    lists = [
+        F.when(F.expr(condition) if isinstance(condition, str) else condition, F.array(F.lit(value)))
+        for condition, value in cases
+    ]
+    nothing = F.array()
+    return F.concat(*(single.otherwise(nothing) for single in lists))
+
+
 def codes_that_apply(rules: Mapping[str, Rule]) -> Column:
     """The names of the rules that the row meets, in table order."""
-    codes = ", ".join(f"if({rule.condition}, '{code}', NULL)" for code, rule in rules.items())
-    return F.expr(f"array_compact(array({codes}))")
+    return those_that_apply((rule.condition, code) for code, rule in rules.items())
 
 
 def messages_that_apply(rules: Mapping[str, Rule]) -> Column:
     """The messages of the rules that the row meets, in table order."""
-    messages = [F.when(F.expr(rule.condition), rule.message) for rule in rules.values()]
-    return F.array_compact(F.array(*messages))
+    return those_that_apply(rules.values())
 
 
-def scenarios_that_apply(ranking: str, alternatives: int = 3) -> Column:
-    """The row's scenarios, each with the best of its candidates in ``ranking``, an array of crop names."""
+def scenarios_that_apply(ranked_names: str, alternatives: int = 3) -> Column:
+    """The row's scenarios, each with the best of its candidates in an array of crop names."""
 
     def describe(name: str, scenario: Scenario) -> Column:
         candidates = ", ".join(f"'{crop}'" for crop in scenario.candidates)
-        found = f"array_intersect(coalesce({ranking}, array()), array({candidates}))"
+        found = f"array_intersect(coalesce({ranked_names}, array()), array({candidates}))"
         return F.struct(
             F.lit(name).alias("scenario"),
             F.lit(scenario.alert_level).alias("alert_level"),
@@ -118,8 +126,7 @@ def scenarios_that_apply(ranking: str, alternatives: int = 3) -> Column:
             F.lit(scenario.advice).alias("advice"),
         )
 
-    met = [F.when(F.expr(scenario.condition), describe(name, scenario)) for name, scenario in SCENARIOS.items()]
-    return F.array_compact(F.array(*met))
+    return those_that_apply((scenario.condition, describe(name, scenario)) for name, scenario in SCENARIOS.items())
 
 
 def general_band() -> Column:

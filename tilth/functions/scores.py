@@ -1,7 +1,7 @@
-"""Ranking within a row's class probabilities, an ``array<struct<crop, prob>>``.
+"""Ranking within a row's class probabilities ``probs``, an ``array<struct<crop, prob>>``.
 
 Crops rank by falling probability, ties to the smaller name. Ranking inside the array needs no window and
-therefore no shuffle.
+therefore no shuffle. Lambda functions are avoided because Spark interprets them outside generated code.
 """
 
 from __future__ import annotations
@@ -9,24 +9,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BY_NAME = "sort_array(probs)"
 
-def top_crop(probs: str = "probs") -> Column:
-    """The most probable crop."""
-    return F.expr(f"array_min(transform({probs}, entry -> struct(-entry.prob, entry.crop AS crop))).crop")
 
+def top_crop() -> Column:
+    """The most probable crop. Only rows with a tie at the top are sorted."""
+    first_best = "element_at({0}.crop, int(array_position({0}.prob, array_max(probs.prob))))".format
+    untied = "size(array_remove(probs.prob, array_max(probs.prob))) = size(probs) - 1"
+    return F.expr(f"if({untied}, {first_best('probs')}, {first_best(_BY_NAME)})")
 
-def top_confidence(probs: str = "probs") -> Column:
+
+def top_confidence() -> Column:
     """The highest probability, in percent."""
-    return F.expr(f"100 * array_max({probs}.prob)")
+    return F.expr("100 * array_max(probs.prob)")
 
 
-def ranked_crops(probs: str = "probs", best: int | None = None) -> Column:
-    """The ``best`` crops, or all, in rank order as ``struct<crop, confidence>``; confidence in percent."""
-    ordered = f"sort_array(transform({probs}, entry -> struct(-entry.prob AS negated, entry.crop AS crop)))"
-    kept = ordered if best is None else f"slice({ordered}, 1, {best})"
-    return F.expr(f"transform({kept}, entry -> struct(entry.crop AS crop, -100 * entry.negated AS confidence))")
+def ranking(best: int | None = None) -> Column:
+    """The column ``ranking``: the ``best`` entries, or all, in rank order, each with ``crop`` and ``prob``."""
+    entries = f"arrays_zip({_BY_NAME}.prob, sequence(size(probs), 1), {_BY_NAME}.crop)"
+    ranked = f"slice(sort_array({entries}, false), 1, {best or 'size(probs)'})"
+    return F.expr(f"CAST({ranked} AS array<struct<prob double, tie_break int, crop string>>) AS ranking")
 
 
-def prob_of(crop: Column, probs: str = "probs") -> Column:
-    """The probability of one crop; null if it is not listed."""
-    return F.get(F.col(f"{probs}.prob"), F.array_position(F.col(f"{probs}.crop"), crop).cast("int") - 1)
+def prob_of(crop: str) -> Column:
+    """The probability of the crop in another column; null if it is not listed."""
+    return F.expr(f"get(probs.prob, int(array_position(probs.crop, {crop})) - 1)")

@@ -12,7 +12,6 @@ from tilth.models.encoding import Encoder, Inputs, TrainingSet, text_array
 from tilth.models.ensembles import TreeModel
 from tilth.models.kernel import KernelModel
 from tilth.models.voting import VoteModel
-from tilth.operators.bounded import literal_table
 from tilth.sources.sinks import load_parameters, save_parameters
 from tilth.sources.storage import exists
 
@@ -74,10 +73,9 @@ class Classifier:
 
     def importances(self) -> DataFrame:
         """Each input's share of a tree model's impurity decrease, with its ``place``."""
-        gains = self.model.split_gains()
-        names = literal_table(gains.sparkSession, enumerate(self.encoder.features), "feature_no int, feature string")
-        return names.join(gains, "feature_no", "left").selectExpr(
-            "row_number() OVER (ORDER BY gain DESC NULLS LAST, feature) AS place",
+        gains = self.model.split_gains().withColumn("feature", F.get(text_array(self.encoder.features), "feature_no"))
+        return gains.selectExpr(
+            "row_number() OVER (ORDER BY gain DESC, feature) AS place",
             "feature",
-            "coalesce(gain / sum(gain) OVER (), 0) AS importance",
+            "coalesce(try_divide(gain, sum(gain) OVER ()), 0) AS importance",
         )

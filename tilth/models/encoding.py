@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tilth.functions.features import NUMERIC_FEATURES, TEXT_FEATURES, feature_columns
 from tilth.functions.measurements import MEASUREMENTS
 from tilth.operators.bounded import collect_bounded
+from tilth.operators.passes import together
 from tilth.operators.scaling import Scaler
 
 # The seven measurements alone, or with the engineered features, their categories as codes or indicators.
@@ -58,9 +59,8 @@ class Encoder:
     @classmethod
     def fit(cls, samples: DataFrame, inputs: Inputs = "measurements") -> Encoder:
         if inputs == "measurements":
-            vocabularies = fit_vocabularies(samples, ["label"])
-        else:
-            vocabularies = fit_vocabularies(samples.withColumns(feature_columns()), ["label", *TEXT_FEATURES])
+            return cls(inputs, *together(lambda: fit_vocabularies(samples, ["label"]), lambda: Scaler.fit(samples)))
+        vocabularies = fit_vocabularies(samples.withColumns(feature_columns()), ["label", *TEXT_FEATURES])
         return cls(inputs, vocabularies, Scaler.fit(*_numeric(samples, inputs, vocabularies)))
 
     @classmethod

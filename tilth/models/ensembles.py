@@ -27,7 +27,7 @@ from tilth.models.encoding import TrainingSet
 from tilth.models.trees import Binned, Entries, Growth, Trees, grow_trees
 from tilth.operators.cells import locate, meet_in_cells, partition_space
 from tilth.operators.kdtree import KdTree
-from tilth.operators.passes import to_lists, to_matrix, together
+from tilth.operators.passes import chunks, reuse_scratch_memory, to_lists, to_matrix, together
 from tilth.session import task_count
 from tilth.sources.sinks import load_parameters, save_parameters, write_table
 from tilth.sources.storage import checkpoint
@@ -37,8 +37,7 @@ REGION_ROWS = 16_384
 MIN_TASKS = 8
 # Trees grow in batches of about this many entries, which stay in the processor's cache.
 _ENTRIES_AT_ONCE = 65_536
-_BATCH_SCHEMA = """cell int, batch_no int, outputs array<bigint>, feature array<bigint>, threshold array<double>,
-                   child array<bigint>, gain array<double>, value array<float>"""
+_BATCH_SCHEMA = "cell int, batch_no int, outputs array<bigint>, feature_gains array<double>, trees binary"
 
 
 class Region(NamedTuple):
@@ -63,8 +62,10 @@ Batch = tuple[Trees, np.ndarray]
 def _tally(batches: Iterable[Batch], points: np.ndarray, classes: int) -> np.ndarray:
     totals = np.zeros((len(points), classes), np.float32)
     for trees, outputs in batches:
-        for first, leaves in zip(outputs, trees.leaves(points, len(outputs))):
-            totals[:, first : first + trees.value.shape[1]] += trees.value.take(leaves, axis=0)
+        at_once = max(1, _ENTRIES_AT_ONCE // len(outputs))
+        for part, sums in zip(chunks(points, at_once), chunks(totals, at_once)):
+            for first, leaves in zip(outputs, trees.leaves(part, len(outputs))):
+                sums[:, first : first + trees.value.shape[1]] += trees.value.take(leaves, axis=0)
     return totals.astype(np.float64)
 
 
@@ -156,6 +157,7 @@ def _per_region(
     """Call ``work(rows, chore, rng)`` for every region and chore, with reproducible order and seed."""
 
     def run(table: pa.Table) -> pa.Table:
+        reuse_scratch_memory()
         task = table["task"][0].as_py()
         return work(table.sort_by("order"), task % chores, np.random.default_rng([SEED, task]))
 
@@ -169,7 +171,8 @@ def _fit(settings: Forest | Boosting, training: TrainingSet) -> TreeModel:
     classes, shares = training.classes, max(1, MIN_TASKS // regions.cells)
 
     def grow(table: pa.Table, share: int, rng: np.random.Generator) -> pa.Table:
-        batches = list(settings.grow(Region.of(table), classes, slice(share, None, shares), rng))
+        region = Region.of(table)
+        batches = list(settings.grow(region, classes, slice(share, None, shares), rng))
         if not batches:
             return pa.table({})
         return pa.table(
@@ -177,7 +180,8 @@ def _fit(settings: Forest | Boosting, training: TrainingSet) -> TreeModel:
                 "cell": pa.repeat(table["cell"][0], len(batches)),
                 "batch_no": np.arange(len(batches), dtype=np.int32) * shares + share,
                 "outputs": [outputs for _, outputs in batches],
-                **{name: [getattr(trees, name).ravel() for trees, _ in batches] for name in Trees._fields},
+                "feature_gains": [trees.feature_gains(region.points.shape[1]) for trees, _ in batches],
+                "trees": [trees.to_bytes() for trees, _ in batches],
             }
         )
 
@@ -211,25 +215,22 @@ class TreeModel:
     def probabilities(self, rows: DataFrame, key: str) -> DataFrame:
         classes, boosted = self.classes, self.boosted
 
-        def stored(table: pa.Table, index: int) -> Batch:
-            trees = Trees(*(table[name][index].values.to_numpy() for name in Trees._fields))
-            value = trees.value.reshape(-1, 1 if boosted else classes)
-            return trees._replace(value=value), table["outputs"][index].values.to_numpy()
-
         def score(visitors: pa.Table, batches: pa.Table) -> pa.Table:
-            in_order = (stored(batches, index) for index in np.argsort(batches["batch_no"].to_numpy()))
+            stored = batches.sort_by("batch_no").to_pylist()
+            in_order = ((Trees.from_bytes(batch["trees"]), batch["outputs"]) for batch in stored)
             totals = _tally(in_order, to_matrix(visitors["vector"]), classes)
             odds = _against_the_rest(totals, classes) if boosted else totals
             shares = to_lists(odds / odds.sum(axis=1, keepdims=True))
             return visitors.drop_columns("vector").append_column("probabilities", shares)
 
         schema = rows.drop("vector").schema.toNullable().add("probabilities", ArrayType(DoubleType()))
-        return meet_in_cells(locate(rows, self.regions), self.batches, self.regions, key, score, schema)
+        batches = self.batches.drop("feature_gains")
+        return meet_in_cells(locate(rows, self.regions), batches, self.regions, key, score, schema)
 
     def split_gains(self) -> DataFrame:
         """The summed impurity decrease, ``gain``, of the splits on each ``feature_no``."""
-        splits = self.batches.selectExpr("inline(arrays_zip(feature, gain))").where("feature >= 0")
-        return splits.groupBy(F.col("feature").alias("feature_no")).agg(F.sum("gain").alias("gain"))
+        gains = self.batches.selectExpr("posexplode(feature_gains) AS (feature_no, gain)")
+        return gains.groupBy("feature_no").agg(F.sum("gain").alias("gain"))
 
 
 class Trial(NamedTuple):

@@ -30,6 +30,7 @@ from tilth.sources.storage import checkpoint
 NO_FOLD = 0
 _MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
 _USERS_PER_TASK = 2_048
+_USERS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -186,14 +187,15 @@ def _fit_users(settings: Factorization, evidence: tuple[np.ndarray, np.ndarray],
 
 
 def _one_pass(users: DataFrame, settings: Factorization, models: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    def crop_equations(batch: pa.RecordBatch) -> np.ndarray:
-        equations = []
-        for left_out, crop_rows in models.items():
-            weights, targets = evidence = settings.evidence(batch["history"], len(crop_rows), left_out)
-            equations.append(settings.equations(weights.T, targets.T, _fit_users(settings, evidence, crop_rows)))
-        return np.stack(equations)
-
-    sums = np.split(sum_over_batches(users, crop_equations), len(models))
+    def crop_equations(histories: pa.ListArray, left_out: int) -> np.ndarray:
+        weights, targets = evidence = settings.evidence(histories, len(models[left_out]), left_out)
+        return settings.equations(weights.T, targets.T, _fit_users(settings, evidence, models[left_out]))
+
+    def for_all_models(batch: pa.RecordBatch) -> np.ndarray:
+        parts = [batch["history"].slice(start, _USERS_AT_ONCE) for start in range(0, len(batch), _USERS_AT_ONCE)]
+        return np.stack([sum(crop_equations(part, left_out) for part in parts) for left_out in models])
+
+    sums = np.split(sum_over_batches(users, for_all_models), len(models))
     return {
         left_out: settings.solve(equations.reshape(len(crop_rows), -1), for_users=False)
         for (left_out, crop_rows), equations in zip(models.items(), sums)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.draws import uniform_draw
 from tilth.models.encoding import TrainingSet
-from tilth.operators.passes import spread, squared_distances, sum_over_batches, to_lists, to_matrix
+from tilth.operators.passes import chunks, spread, squared_distances, sum_over_batches, to_lists, to_matrix
 from tilth.sources.sinks import load_parameters, save_parameters
 
 _CALIBRATION_ROWS = 8_192
@@ -37,10 +37,6 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _chunks(matrix: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(matrix, len(matrix) // _ROWS_AT_ONCE + 1)
-
-
 @dataclass(frozen=True)
 class RadialKernel:
     """Settings of the classifier; a larger ``c`` follows the training rows more closely."""
@@ -59,8 +55,8 @@ class RadialKernel:
         landmarks = points[: self.landmarks]
 
         def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-            gram, pull = 0, 0
-            for part, class_no in zip(_chunks(to_matrix(batch["vector"])), _chunks(batch["class_no"].to_numpy())):
+            gram, pull, columns = 0, 0, (to_matrix(batch["vector"]), batch["class_no"].to_numpy())
+            for part, class_no in zip(*(chunks(column, _ROWS_AT_ONCE) for column in columns)):
                 design = _likeness(part, landmarks)
                 gram, pull = gram + design.T @ design, pull + design.T @ np.eye(classes)[class_no]
             return np.hstack([gram, pull])
@@ -101,6 +97,6 @@ class KernelModel:
 
         @F.arrow_udf("array<double>")
         def probabilities(vectors: pa.Array) -> pa.Array:
-            return to_lists(np.concatenate([score(part) for part in _chunks(to_matrix(vectors))]))
+            return to_lists(np.concatenate([score(part) for part in chunks(to_matrix(vectors), _ROWS_AT_ONCE)]))
 
         return rows.withColumn("probabilities", probabilities("vector")).drop("vector")

@@ -7,12 +7,16 @@ channels that is the Gini criterion, and with gradients as values and Hessians a
 
 from __future__ import annotations
 
+import io
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 BINS = 32
 _MIN_GAIN = 1e-6
+_RUNNING_SUM = np.triu(np.ones((BINS, BINS)))
+_STEPS_AT_ONCE = 3
 
 
 class Binned(NamedTuple):
@@ -56,52 +60,84 @@ class Trees(NamedTuple):
     gain: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Trees:
+        stream = io.BytesIO(stored)
+        return cls(*(np.load(stream) for _ in cls._fields))
+
+    def to_bytes(self) -> bytes:
+        """The arrays in NumPy's file format, one after another, which Spark can move without parsing."""
+        stream = io.BytesIO()
+        for array in self:
+            np.save(stream, array)
+        return stream.getvalue()
+
+    def feature_gains(self, features: int) -> np.ndarray:
+        """The summed gain of the splits on each feature."""
+        return np.bincount(np.maximum(self.feature, 0), self.gain, features)
+
     def leaves(self, points: np.ndarray, roots: int) -> np.ndarray:
         """For each tree and point, the row of ``value`` that the point ends at."""
         count, width = points.shape
-        flat, reached = points.ravel(), np.empty(roots * count, np.int64)
-        entry, node = np.arange(roots * count), np.repeat(np.arange(roots), count)
-        start = np.tile(np.arange(count) * width, roots)
+        is_leaf, flat = self.feature < 0, points.ravel()
+        # Leaves lead to themselves, so finished points need to be set aside only every few steps.
+        feature, threshold = np.maximum(self.feature, 0, dtype=int), np.where(is_leaf, np.inf, self.threshold)
+        child = np.where(is_leaf, np.arange(len(is_leaf)), self.child)
+        node, start = np.repeat(np.arange(roots), count), np.tile(np.arange(count) * width, roots)
+        entry, reached = np.arange(len(node)), np.empty_like(node)
         while len(entry):
-            feature, child = self.feature[node], self.child[node]
-            reached[entry] = child
-            inner = np.flatnonzero(feature >= 0)
-            entry, start = entry[inner], start[inner]
-            node = child[inner] + (flat[start + feature[inner]] > self.threshold[node[inner]])
-        return reached.reshape(roots, count)
+            for _ in range(_STEPS_AT_ONCE):
+                node = child.take(node) + (flat.take(feature.take(node) + start) > threshold.take(node))
+            reached[entry] = node
+            inner = np.flatnonzero(~is_leaf.take(node))
+            entry, start, node = entry.take(inner), start.take(inner), node.take(inner)
+        return self.child.take(reached).reshape(roots, count)
 
 
 def _running_histogram(group: np.ndarray, groups: int, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per group, candidate feature and bin: the summed weight in that bin and those below."""
     width = len(slots) * BINS
     totals = np.bincount((slots + group * width).ravel(), np.tile(weights, len(slots)), groups * width)
-    return (totals.reshape(-1, BINS) @ np.triu(np.ones((BINS, BINS)))).reshape(groups, width)
+    return (totals.reshape(-1, BINS) @ _RUNNING_SUM).reshape(groups, width)
+
+
+def _sum_channels(layered: np.ndarray, layer_ends: np.ndarray) -> np.ndarray:
+    """Add up rows that hold every node's first channel, then the second of those that have one, and so on."""
+    total = layered[: layer_ends[0]]
+    for start, end in pairwise(layer_ends):
+        total[: end - start] += layered[start:end]
+    return total
 
 
 def _best_splits(
     data: Binned, entries: Entries, present: np.ndarray, growth: Growth, rng: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature, last left bin and gain of each node's best split. Only channels ``present`` are tallied."""
+    """Feature, last left bin and gain of each node's best split.
+
+    Only the channels ``present`` in a node are tallied; nodes must come by falling number of them.
+    """
     nodes, width = len(present), data.bins.shape[1]
     drawn = np.argsort(rng.random((nodes, width)), axis=1)[:, : growth.features].T.copy()
-    bins = data.bins.ravel()[drawn.take(entries.node, axis=1) + entries.row * width]
-    slots = bins + np.arange(growth.features)[:, None] * BINS
-
-    pair = (np.cumsum(present) - 1)[entries.node * growth.channels + entries.channel]
-    channels = np.count_nonzero(present, axis=1)
-    first_pairs = np.cumsum(channels) - channels
-    left = _running_histogram(pair, channels.sum(), slots, entries.value)
+    bins = data.bins.take(drawn.take(entries.node, axis=1) + entries.row * width)
+    slots = bins + np.arange(growth.features, dtype=np.int16)[:, None] * BINS
+
+    layer = np.cumsum(present, axis=1) - 1
+    layer_ends = np.bincount(layer[present]).cumsum()
+    pairs = np.append(0, layer_ends).take(layer) + np.arange(nodes)[:, None]
+    pair = pairs.take(entries.node * growth.channels + entries.channel)
+    left = _running_histogram(pair, layer_ends[-1], slots, entries.value)
     left_mass = _running_histogram(entries.node, nodes, slots, entries.mass)
     right, right_mass = left[:, -1:] - left, left_mass[:, -1:] - left_mass
 
-    left_score = np.add.reduceat(left * left, first_pairs) / (left_mass + growth.penalty)
-    score = left_score + np.add.reduceat(right * right, first_pairs) / (right_mass + growth.penalty)
-    score *= np.minimum(left_mass, right_mass) >= growth.min_mass
+    score = _sum_channels(np.square(left, out=left), layer_ends) / (left_mass + growth.penalty)
+    unsplit = score[:, -1].copy()
+    score += _sum_channels(np.square(right, out=right), layer_ends) / (right_mass + growth.penalty)
+    score *= np.minimum(left_mass, right_mass, out=right_mass) >= growth.min_mass
     each, best = np.arange(nodes), score.argmax(axis=1)
     # Empty bins after the best one split alike; cutting amid them leaves room on both sides.
     alike = left_mass.reshape(nodes, -1, BINS)[each, best // BINS] == left_mass[each, best, None]
     middle = best % BINS + (np.count_nonzero(alike, axis=1) - 1) // 2
-    return drawn[best // BINS, each], np.minimum(middle, BINS - 1), score[each, best] - left_score[:, -1]
+    return drawn[best // BINS, each], np.minimum(middle, BINS - 1), score[each, best] - unsplit
 
 
 def grow_trees(data: Binned, entries: Entries, roots: int, growth: Growth, rng: np.random.Generator) -> Trees:
@@ -113,14 +149,17 @@ def grow_trees(data: Binned, entries: Entries, roots: int, growth: Growth, rng:
         sums = np.bincount(slot, entries.value, (nodes + 1) * growth.channels).reshape(nodes + 1, -1)[:-1]
         mass = np.bincount(entries.node, entries.mass, nodes + 1)[:-1]
         present = (sums != 0) | (growth.channels == 1)
-        mixed = np.count_nonzero(present, axis=1) >= min(2, growth.channels)
-        growing = mixed & (mass >= 2 * growth.min_mass) & (len(levels) < growth.max_depth)
-
-        feature, last_left, gain = np.full(nodes, -1), np.zeros(nodes, np.int64), np.zeros(nodes)
-        kept = np.flatnonzero(np.append(growing, False)[entries.node])
-        entries = Entries(*(column[kept] for column in entries))
+        channels = np.count_nonzero(present, axis=1)
+        may_split = (channels >= min(2, growth.channels)) & (mass >= 2 * growth.min_mass)
+        may_split &= len(levels) < growth.max_depth
+
+        feature, last_left, gain = np.zeros(nodes, int), np.zeros(nodes, int), np.zeros(nodes)
+        kept = np.flatnonzero(np.append(may_split, False).take(entries.node))
+        if len(kept) < len(slot):
+            entries = Entries(*(column.take(kept) for column in entries))
         if len(kept):
-            packed = entries._replace(node=(np.cumsum(growing) - 1)[entries.node])
+            order = np.argsort(-channels * may_split, kind="stable")
+            growing, packed = order[: may_split.sum()], entries._replace(node=np.argsort(order).take(entries.node))
             found = _best_splits(data, packed, present[growing], growth, rng)
             feature[growing], last_left[growing], gain[growing] = found
 
@@ -132,7 +171,7 @@ def grow_trees(data: Binned, entries: Entries, roots: int, growth: Growth, rng:
         levels.append((np.where(split, feature, -1), data.edges[feature, last_left], child, gain * split, values))
         leaves_so_far += len(values)
 
-        bins = data.bins.ravel()[entries.row * data.bins.shape[1] + feature[entries.node]]
-        goes_right = bins > np.where(split, last_left, BINS)[entries.node]
-        entries = entries._replace(node=left_child[entries.node] + goes_right)
+        bins = data.bins.take(entries.row * data.bins.shape[1] + feature.take(entries.node))
+        goes_right = bins > np.where(split, last_left, BINS).astype(np.uint8).take(entries.node)
+        entries = entries._replace(node=left_child.take(entries.node) + goes_right)
     return Trees(*map(np.concatenate, zip(*levels)))

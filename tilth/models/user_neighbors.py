@@ -24,7 +24,7 @@ from tilth.operators.cells import fan_out, locate, meet_in_cells, partition_spac
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, latest_ratings, usable_ratings
 from tilth.operators.kdtree import BoxTest
 from tilth.operators.neighbors import Search, nearest_neighbors
-from tilth.operators.passes import to_matrix
+from tilth.operators.passes import chunks, to_matrix
 from tilth.sources.sinks import load_parameters, save_parameters, write_table
 from tilth.sources.storage import checkpoint
 
@@ -48,7 +48,7 @@ def _neighbor_sums(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per user, the rows of ``weighted`` times similarity and of ``counted``, summed over neighbours."""
     vectors, others, sums = to_matrix(users["vector"]), to_matrix(tastes["vector"]).T, []
-    for part in np.array_split(vectors, len(vectors) // _USERS_AT_ONCE + 1):
+    for part in chunks(vectors, _USERS_AT_ONCE):
         similarity = (part @ others).round(DECIMALS)
         near = (similarity >= MIN_SIMILARITY).astype(float)
         sums.append(((similarity * near) @ weighted, near @ counted))

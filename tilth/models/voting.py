@@ -44,16 +44,10 @@ class VoteModel:
         """Also adds the winner's ``votes`` and ``radius``, the distance of the farthest voter."""
         search = Search(self.neighbors, rank_by=lambda squared: np.sqrt(squared).round(9))
         found = nearest_neighbors(rows.select(F.col(key).alias("query_id"), "vector"), self.voters, search)
-        counts = f"transform(sequence(0, {self.classes - 1}), no -> size(ballots) - size(array_remove(ballots, no)))"
-        tallies = (
-            found.groupBy(F.col("query_id").alias(key))
-            .agg(F.collect_list("class_no").alias("ballots"), F.max("distance").alias("radius"))
-            .withColumn("counts", F.expr(counts))
-            .selectExpr(
-                key,
-                "transform(counts, count -> count / size(ballots)) AS probabilities",
-                "array_max(counts) AS votes",
-                "radius",
-            )
+        counts = [f"count_if(class_no = {number})" for number in range(self.classes)]
+        tallies = found.groupBy(F.col("query_id").alias(key)).agg(
+            F.expr(f"array({', '.join(f'{count} / count(*)' for count in counts)}) AS probabilities"),
+            F.expr(f"int(greatest(0, {', '.join(counts)})) AS votes"),
+            F.max("distance").alias("radius"),
         )
         return rows.drop("vector").join(tallies, key)

@@ -1,19 +1,18 @@
 """From a request's class probabilities to ranked, constrained and explained advice.
 
-Requests must be distinct and carry ``probs``. Each stays one row, or a few that remain in its partition, and
-meets the per-crop tables through broadcast joins.
+Requests must be distinct. Each stays one row, or a few that remain in its partition, and meets the per-crop
+tables through size-checked broadcast joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.grades import deviation_pct, first_match, fit
-from tilth.functions.measurements import MEASUREMENTS, fully_measured, per_measurement
+from tilth.functions.measurements import MEASUREMENTS, fully_measured
 from tilth.functions.resources import EXCLUSIONS, cost_plan_columns
 from tilth.functions.rules import codes_that_apply, general_band
-from tilth.functions.scores import ranked_crops, top_crop
 from tilth.operators.bounded import lookup
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING
 from tilth.operators.skew import salted_join
@@ -36,46 +35,64 @@ def unit_rating(rating: str) -> str:
     return f"(({rating} - {LOWEST_RATING}) / {HIGHEST_RATING - LOWEST_RATING})"
 
 
-def best_crops(requests: DataFrame, count: int | None, *keep: str) -> DataFrame:
-    """One row for each of a request's ``count`` best crops, or all, with ``place`` and ``confidence``.
+def ranked_rows(requests: DataFrame, *keep: str) -> DataFrame:
+    """One row per entry of a request's ``ranking``, with ``place``, ``crop`` and ``confidence``.
 
     An unscored request keeps one row, without a crop.
     """
-    entries = F.posexplode_outer(ranked_crops(best=count)).alias("index", "entry")
-    ranked = requests.select("request_id", *keep, entries)
-    return ranked.selectExpr("request_id", *keep, "index + 1 AS place", "entry.*")
+    entries = requests.selectExpr("request_id", *keep, "posexplode_outer(ranking) AS (index, entry)")
+    return entries.selectExpr("request_id", *keep, "index + 1 AS place", "entry.crop", "100 * entry.prob AS confidence")
 
 
-def cost_comparison(requests: DataFrame, resources: DataFrame, count: int) -> DataFrame:
-    """The cost plan of each of a request's best crops."""
-    options = best_crops(requests, count).join(lookup(resources), "crop", "left")
+def cost_comparison(requests: DataFrame, resources: DataFrame) -> DataFrame:
+    """The cost plan of each crop in a request's ``ranking``."""
+    options = ranked_rows(requests).join(lookup(resources), "crop", "left")
     return options.select("request_id", "place", "crop", "confidence", *cost_plan_columns())
 
 
-def choose_within_limits(requests: DataFrame, resources: DataFrame) -> DataFrame:
-    """Each request's ``recommended_crop``, the best that its limits allow, with ``confidence`` and ``method``.
+def _against_limits(requests: DataFrame, resources: DataFrame, *keep: str) -> DataFrame:
+    """The considered crops with the ``reasons`` against each and the number of feasible ones up to it."""
+    considered = requests.withColumn("ranking", F.slice("ranking", 1, CONSIDERED))
+    so_far = "OVER (PARTITION BY request_id ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    return (
+        ranked_rows(considered, "limits", *keep)
+        .join(lookup(resources), "crop", "left")
+        .withColumns({"reasons": codes_that_apply(EXCLUSIONS), "limited": F.isnotnull("limits")})
+        .selectExpr("*", "size(reasons) = 0 AS feasible")
+        .selectExpr("*", f"count_if(feasible) {so_far} AS feasible_no")
+    )
+
+
+def refusals(requests: DataFrame, resources: DataFrame) -> DataFrame:
+    """The leading crops in ``ranking`` that a request's limits rule out, and whether any crop is left."""
+    nothing_feasible = "max(feasible_no) OVER (PARTITION BY request_id) = 0 AS nothing_feasible"
+    return (
+        _against_limits(requests, resources)
+        .selectExpr("request_id", "crop", "place", "confidence", "reasons", nothing_feasible)
+        .where(f"place <= {EXPLAINED} AND size(reasons) > 0")
+    )
+
+
+def choose_within_limits(requests: DataFrame, resources: DataFrame, runners_up: int = 0) -> DataFrame:
+    """Each request's ``recommended_crop``, the first in ``ranking`` that its limits allow, and the ``method``.
 
-    ``feasible`` lists the allowed crops among those considered, ``excluded`` the leading crops that are not,
-    with their ``reasons``. Without a feasible crop, crop and confidence are null.
+    Without a feasible crop, crop and ``confidence`` are null. ``runners_up`` lists the next feasible crops,
+    and ``excluded`` the leading ones that are not feasible, with their reasons.
     """
-    option = "struct(place, crop, confidence, reasons)"
-    options = (
-        best_crops(requests, CONSIDERED, "user_id", "limits")
-        .join(lookup(resources), "crop", "left")
-        .withColumn("reasons", codes_that_apply(EXCLUSIONS))
-        .groupBy("request_id", "user_id", F.expr("limits IS NOT NULL AS limited"))
-        .agg(F.expr(f"sort_array(collect_list({option}) FILTER (WHERE crop IS NOT NULL)) AS options"))
-        .selectExpr("*", "filter(options, it -> size(it.reasons) = 0) AS feasible")
+    listed = "sort_array(collect_list(struct(place, crop, confidence, reasons)) FILTER (WHERE {})) AS {}".format
+    chosen = (
+        _against_limits(requests, resources, "user_id")
+        .where(f"if(feasible, feasible_no <= {1 + runners_up}, place <= {EXPLAINED})")
+        .fillna({"crop": UNKNOWN_CROP, "confidence": 0.0})
+        .withColumn("method", first_match({"error": "place IS NULL", "constrained": "limited"}, "svm_only"))
     )
-    return options.select(
-        "request_id",
-        "user_id",
-        F.expr(f"if(size(options) = 0, '{UNKNOWN_CROP}', get(feasible, 0).crop) AS recommended_crop"),
-        F.expr("if(size(options) = 0, 0, get(feasible, 0).confidence) AS confidence"),
-        first_match({"error": "size(options) = 0", "constrained": "limited"}, "svm_only").alias("method"),
-        "feasible",
-        F.expr(f"filter(options, it -> it.place <= {EXPLAINED} AND size(it.reasons) > 0) AS excluded"),
+    figures = (
+        "max(crop) FILTER (WHERE feasible AND feasible_no = 1) AS recommended_crop",
+        "max(confidence) FILTER (WHERE feasible AND feasible_no = 1) AS confidence",
+        listed("feasible AND feasible_no > 1", "runners_up"),
+        listed("NOT feasible", "excluded"),
     )
+    return chosen.groupBy("request_id", "user_id", "method").agg(*map(F.expr, figures))
 
 
 def _with_likings(requests: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -104,27 +121,24 @@ def boost_liked_crops(advice: DataFrame, users: DataFrame, ratings: DataFrame) -
 
 
 def blend_with_ratings(requests: DataFrame, users: DataFrame, ratings: DataFrame, count: int) -> DataFrame:
-    """Each request's ``count`` best crops, for ``users`` by a blend of probability and rating."""
-    liking = unit_rating(f"coalesce(likings[it.crop], {NEUTRAL_RATING})")
-    score = f"if(likings IS NULL, it.prob, {MODEL_WEIGHT} * it.prob + {RATING_WEIGHT} * {liking})"
-    scores = f"transform(probs, it -> struct(it.crop AS crop, {score} AS score))"
-    ranked = f"sort_array(transform({scores}, entry -> struct(-round(entry.score, 9), entry AS entry))).entry"
+    """Each request's ``count`` best crops in ``probs``, for ``users`` by a blend of probability and rating."""
+    liking = unit_rating(f"coalesce(likings[crop], {NEUTRAL_RATING})")
+    score = f"if(likings IS NULL, prob, {MODEL_WEIGHT} * prob + {RATING_WEIGHT} * {liking}) AS score"
+    place = F.row_number().over(Window.partitionBy("request_id").orderBy(F.round("score", 9).desc(), "crop"))
     return (
         _with_likings(requests, users, ratings)
-        .selectExpr(
-            "request_id",
-            "if(likings IS NULL, 'svm_only', 'hybrid') AS method",
-            f"posexplode(slice({ranked}, 1, {count})) AS (index, entry)",
-        )
-        .selectExpr("request_id", "index + 1 AS place", "entry.*", "method")
+        .selectExpr("request_id", "likings", "inline(probs)")
+        .selectExpr("request_id", "crop", score, "if(likings IS NULL, 'svm_only', 'hybrid') AS method")
+        .select("request_id", place.alias("place"), "crop", "score", "method")
+        .where(F.col("place") <= count)
     )
 
 
 def explain_readings(requests: DataFrame, means: DataFrame) -> DataFrame:
-    """Each reading against the ideal of the request's best crop and against the general band."""
+    """Each reading against the ideal of the request's ``crop`` and against the general band."""
     ideals = readings(means, "crop").withColumnRenamed("reading", "ideal")
-    compared = readings(requests.withColumn("crop", top_crop()), "request_id", "crop")
-    return compared.join(lookup(ideals), ["crop", "measurement"], "left").select(
+    compared = readings(requests, "request_id", "crop").join(lookup(ideals), ["crop", "measurement"], "left")
+    return compared.select(
         "request_id",
         "measurement",
         "crop",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tilth.functions import wording
 from tilth.functions.measurements import MEASUREMENTS
 from tilth.functions.rules import IMPLAUSIBLE, WARNINGS, messages_that_apply, scenarios_that_apply
-from tilth.functions.scores import ranked_crops
 from tilth.operators.advice import choose_within_limits
 from tilth.operators.bounded import lookup
 from tilth.operators.requirements import crop_means
@@ -56,16 +55,15 @@ def _text() -> Column:
 
 
 def advice_sheets(requests: DataFrame, samples: DataFrame, resources: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per request, scored or not, with each part of the advice and all of it as ``sheet``."""
+    """One row per request, with a ``ranking`` or without, with each part of the advice and all of it as ``sheet``."""
     training = TrainingStatistics.fit(samples)
     ideals = crop_means(samples).select("crop", F.struct(*MEASUREMENTS).alias("ideal"))
     by_crop = ideals.join(resources, "crop", "full").join(_facts(profiles), "crop", "full")
     advised = (
-        requests.withColumns({"ranking": ranked_crops().crop, "unusual": training.is_unusual()})
-        .join(choose_within_limits(requests, resources).drop("user_id"), "request_id")
+        requests.withColumn("unusual", training.is_unusual())
+        .join(choose_within_limits(requests, resources, ALTERNATIVES).drop("user_id"), "request_id")
         .join(lookup(by_crop), F.col("recommended_crop") == F.col("crop"), "left")
     )
-    runners_up = f"slice(feasible, 2, {ALTERNATIVES})"
     discount = f"if(unusual, {UNUSUAL_DISCOUNT}, 1)"
     alternative = f"format_string('%s (%.1f%%)', it.crop, it.confidence * {discount})"
     return advised.select(
@@ -76,11 +74,11 @@ def advice_sheets(requests: DataFrame, samples: DataFrame, resources: DataFrame,
         "method",
         "unusual",
         wording.choice_sentence().alias("summary"),
-        F.expr(f"transform({runners_up}, it -> {alternative}) AS alternatives"),
+        F.expr(f"transform(runners_up, it -> {alternative}) AS alternatives"),
         wording.fit_sentences().alias("explanations"),
         wording.exclusion_sentences().alias("ruled_out"),
         _warnings(training).alias("warnings"),
-        wording.scenario_sentences(scenarios_that_apply("ranking")).alias("climate_advice"),
+        wording.scenario_sentences(scenarios_that_apply("ranking.crop")).alias("climate_advice"),
         wording.cost_sentences().alias("cost_plan"),
         F.expr("coalesce(facts, array()) AS crop_facts"),
         wording.regional_caveat().alias("regional_caveat"),

@@ -39,20 +39,18 @@ def crop_names(rows: DataFrame, crop: Column | str) -> list[str]:
     return sorted(row.crop for row in collect_bounded(names, "crops"))
 
 
-def _as_local(rows: DataFrame) -> DataFrame | None:
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+def _as_local(rows: DataFrame, limit: int) -> DataFrame | None:
+    head = rows.limit(limit + 1).toArrow()
+    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows <= limit else None
 
 
-def lookup(rows: DataFrame) -> DataFrame:
+def lookup(rows: DataFrame, limit: int | None = None) -> DataFrame:
     """The small side of a join: broadcast if it proves small, otherwise left to a shuffle join."""
-    local = _as_local(rows)
+    local = _as_local(rows, limit or MAX_BROADCAST_ROWS)
     return rows if local is None else F.broadcast(local)
 
 
 def compute_once(summary: DataFrame) -> DataFrame:
     """An aggregate that several outputs read, held as a local relation if small and else checkpointed."""
-    local = _as_local(summary)
+    local = _as_local(summary, MAX_BROADCAST_ROWS)
     return checkpoint(summary) if local is None else local.coalesce(1)

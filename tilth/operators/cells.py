@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tilth.functions.draws import uniform_draw
+from tilth.operators.bounded import lookup
 from tilth.operators.kdtree import BoxTest, KdTree
-from tilth.operators.passes import to_matrix
+from tilth.operators.passes import reuse_scratch_memory, to_matrix
 from tilth.session import task_count
 
 # The tree is shipped to every task. Past this many cells they grow instead, which bounds it near 100 MB.
@@ -97,8 +98,7 @@ def meet_in_cells(
     spark = visitors.sparkSession
     spare_cores = math.ceil(spark.sparkContext.defaultParallelism / tree.cells)
     needed = f"greatest(ceil(count(*) / {MAX_VISITORS}), least({spare_cores}, count(*) DIV {MIN_VISITORS}))"
-    # One row per cell, so MAX_CELLS bounds this broadcast.
-    slices = F.broadcast(visitors.groupBy("cell").agg(F.expr(f"int({needed}) AS slices")))
+    slices = lookup(visitors.groupBy("cell").agg(F.expr(f"int({needed}) AS slices")), 2 * MAX_CELLS)
 
     def grouped(rows: DataFrame, slice_no: str) -> GroupedData:
         sliced = rows.join(slices, "cell").withColumn("slice", F.expr(slice_no)).drop("slices")
@@ -111,6 +111,7 @@ def meet_in_cells(
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return pa.table({})
+        reuse_scratch_memory()
         return work(*(side.drop_columns(["task", "cell", "slice"]) for side in (left, right)))
 
     dealt = grouped(visitors, f"int(pmod(xxhash64({salt}), slices))")

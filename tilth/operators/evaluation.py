@@ -19,6 +19,7 @@ from tilth.operators.bounded import lookup
 from tilth.operators.profiling import with_overall
 from tilth.operators.skew import number_rows
 from tilth.operators.statistics import by_measurement
+from tilth.session import task_count
 
 # The confidences, in percent, that are tried as the limit for advice without review.
 THRESHOLDS = (50, 60, 70, 75, 80, 85, 90, 95)
@@ -36,7 +37,7 @@ def predictions_from_scores(scored: DataFrame) -> DataFrame:
             {
                 "is_correct": F.expr("int(predicted_crop = true_crop)"),
                 "confidence_category": confidence_category("confidence"),
-                "true_crop_prob": prob_of(F.col("true_crop")),
+                "true_crop_prob": prob_of("true_crop"),
             }
         )
     )
@@ -253,22 +254,22 @@ def measurement_contrast(predictions: DataFrame) -> DataFrame:
 def weighted_vote(scored: DataFrame) -> DataFrame:
     """One prediction per trial from its models' probabilities, each weighted by the model's accuracy.
 
-    A trial has at most one row per model, so its votes are gathered in one row and tallied in place.
+    The lists are shuffled once, whole; everything after that stays within a trial's partition.
     """
     accuracies = _aggregate(predictions_from_scores(scored), ["model"], "avg(is_correct) AS weight")
-    votes = _aggregate(
-        scored.join(lookup(accuracies.where("weight > 0")), "model"),
-        ["trial_id"],
-        "sort_array(collect_list(struct(model, weight, probs.crop AS crops, probs.prob AS probs))) AS votes",
-        "sum(weight) AS total_weight",
-    )
-    prob = "coalesce(get(vote.probs, int(array_position(vote.crops, crop)) - 1), 0)"
-    score = f"aggregate(votes, 0D, (total, vote) -> total + vote.weight * {prob}) / total_weight"
-    tallied = f"transform(array_distinct(flatten(votes.crops)), crop -> struct(crop, {score} AS score))"
-    winner = F.expr(f"array_min(transform({tallied}, it -> struct(-round(it.score, 9), it AS it))).it")
-    return votes.withColumn("winner", winner).selectExpr(
-        "trial_id",
-        "size(votes) AS models",
-        "winner.crop AS predicted_crop",
-        "100 * winner.score AS confidence",
+    votes = (
+        scored.join(lookup(accuracies.where("weight > 0")), "model")
+        .repartition(task_count(scored.sparkSession), "trial_id")
+        .selectExpr(
+            "trial_id",
+            "weight",
+            "probs",
+            "int(count(*) OVER (PARTITION BY trial_id)) AS models",
+            "sum(weight) OVER (PARTITION BY trial_id) AS total_weight",
+        )
+        .selectExpr("* EXCEPT (probs)", "inline(probs)")
     )
+    scores = _aggregate(votes, ["trial_id", "models", "crop"], "sum(weight * prob) / max(total_weight) AS score")
+    place = F.row_number().over(Window.partitionBy("trial_id").orderBy(F.round("score", 9).desc(), "crop"))
+    winners = scores.withColumn("place", place).where("place = 1")
+    return winners.selectExpr("trial_id", "models", "crop AS predicted_crop", "100 * score AS confidence")

@@ -49,7 +49,7 @@ def seed_sample(points: Points, at_least: int) -> tuple[np.ndarray, np.ndarray]:
         rare = points.rows.select("vector", F.lit(1.0).alias("weight")).distinct().orderBy("vector")
         sample = drawn.unionByName(rare.limit(at_least)).toArrow()
     distinct, copy_of = np.unique(to_matrix(sample["vector"]), axis=0, return_inverse=True)
-    return distinct, np.bincount(copy_of, sample["weight"].to_numpy())
+    return np.asfortranarray(distinct), np.bincount(copy_of, sample["weight"].to_numpy())
 
 
 def scatter_centres(sample: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
@@ -62,13 +62,15 @@ def scatter_centres(sample: np.ndarray, weights: np.ndarray, count: int, rng: np
     return sample[chosen]
 
 
-def _cluster_totals(matrix: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _cluster_totals(matrix: np.ndarray, weights: np.ndarray | float, centres: np.ndarray) -> np.ndarray:
     """Per centre, over the points nearest to it: their weight, squared distance and coordinate sums."""
-    squared = squared_distances(matrix, centres)
-    membership = np.zeros_like(squared)
-    membership[np.arange(len(matrix)), squared.argmin(axis=1)] = weights
-    spreads = np.einsum("ij,ij->j", membership, squared)
-    return np.column_stack([np.einsum("ij->j", membership), spreads, membership.T @ matrix])
+    squared = squared_distances(centres, matrix)
+    least = squared.min(axis=0)
+    nearest = squared == least
+    if np.count_nonzero(nearest) > len(matrix):
+        nearest &= nearest.cumsum(axis=0) == 1
+    membership = nearest * weights
+    return np.column_stack([membership.sum(axis=1), membership @ least, membership @ matrix])
 
 
 def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -86,8 +88,8 @@ def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
 
 def _scan(rows: DataFrame, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
     def totals(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = to_matrix(batch["vector"])
-        return np.concatenate([_cluster_totals(matrix, np.ones(len(matrix)), centres) for centres in runs])
+        matrix = np.asfortranarray(to_matrix(batch["vector"]))
+        return np.concatenate([_cluster_totals(matrix, 1.0, centres) for centres in runs])
 
     ends = np.cumsum([len(centres) for centres in runs])
     return np.split(sum_over_batches(rows, totals).reshape(ends[-1], -1), ends[:-1])

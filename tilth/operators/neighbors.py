@@ -120,7 +120,8 @@ def nearest_neighbors(queries: DataFrame, points: DataFrame, search: Search) ->
     The result has both sides' columns except the vectors, and ``place``, ``distance`` and ``rank_value``.
     """
     # Of equal points only the first few can ever be chosen; Spark discards the others before the shuffle.
-    copies = Window.partitionBy("vector").orderBy("neighbor_id")
+    # The leading hash spares the sort from comparing arrays.
+    copies = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("neighbor_id")
     points = checkpoint(_first(points, copies, search.count).drop("place"))
     tree = partition_space(points, points.count(), CELL_ROWS)
     residents = locate(points, tree)

@@ -19,6 +19,14 @@ FAN_IN = 64
 WELL_SPLIT_ROWS = 1_000_000
 
 
+def reuse_scratch_memory() -> None:
+    """Call at the start of a task that makes many temporary arrays; it halves the time of some.
+
+    glibc hands freed memory back to the system, to be faulted in again, until it has seen a larger block freed.
+    """
+    np.empty(30 * 2**20, np.uint8)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix; null entries become NaN."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -40,6 +48,11 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.abs(squared, out=squared)
 
 
+def chunks(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """An array cut into pieces of up to ``size`` rows, to keep what is derived from each one small."""
+    return np.array_split(rows, max(1, math.ceil(len(rows) / size)))
+
+
 def spread(rows: DataFrame, row_count: int, rows_per_task: int) -> DataFrame:
     """Deal a modest table over the cores before heavy arithmetic; a large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -60,6 +73,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _partial_sums(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_scratch_memory()
         total = sum(statistic(batch) for batch in batches if batch.num_rows)
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})

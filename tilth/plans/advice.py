@@ -9,7 +9,7 @@ from tilth.functions import wording
 from tilth.functions.features import changed_climate
 from tilth.functions.measurements import MEASUREMENTS, fully_measured
 from tilth.functions.rules import IMPLAUSIBLE, WARNINGS, codes_that_apply, scenarios_that_apply
-from tilth.functions.scores import ranked_crops, top_confidence
+from tilth.functions.scores import ranking, top_confidence, top_crop
 from tilth.models.classifier import Classifier
 from tilth.models.serving import SERVING_LEARNER, publish_serving_model
 from tilth.models.user_neighbors import NeighborModel
@@ -36,18 +36,16 @@ def _measured_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_requests(spark, data_dir, fully_measured()).select("request_id", *MEASUREMENTS)
 
 
-def _users_with_history(spark: SparkSession, data_dir: str, at_least: int) -> DataFrame:
-    visits = tables.read_table(spark, data_dir, "interactions").where("user_id IS NOT NULL")
-    if at_least == 1:
-        return visits.select("user_id").distinct()
-    counted = visits.groupBy("user_id").agg(F.count_distinct("interaction_id").alias("visits"))
-    return counted.where(F.col("visits") >= at_least).select("user_id")
-
-
-def _predicted_ratings(spark: SparkSession, data_dir: str, users: DataFrame) -> DataFrame:
-    """Ratings by those of ``users`` who made a request."""
-    asking = users.intersect(tables.read_table(spark, data_dir, "farm_requests").select("user_id").distinct())
-    return NeighborModel.fit(tables.read_table(spark, data_dir, "crop_ratings")).predictions(asking)
+def _known_farmers(spark: SparkSession, data_dir: str, interactions: int) -> tuple[DataFrame, DataFrame]:
+    """The users with a request and at least so many interactions, and the ratings predicted for them."""
+    visits = tables.read_table(spark, data_dir, "interactions").select("user_id", "interaction_id").distinct()
+    regulars = visits.groupBy("user_id").count().where(F.col("count") >= interactions).select("user_id")
+    asking = tables.read_table(spark, data_dir, "farm_requests").select("user_id").distinct()
+    users, model = together(
+        lambda: checkpoint(regulars.join(asking, "user_id")),
+        lambda: NeighborModel.fit(tables.read_table(spark, data_dir, "crop_ratings")),
+    )
+    return users, model.predictions(users)
 
 
 def recommend_crops(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 3) -> DataFrame:
@@ -57,8 +55,8 @@ def recommend_crops(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = output_dir(spark, out_dir)
     classifier = publish_serving_model(_training_samples(spark, data_dir), out_dir)
-    scored = classifier.predict(_measured_requests(spark, data_dir), "request_id")
-    return write_table(advice.best_crops(scored, None), f"{out_dir}/crop_rankings").where(F.col("place") <= count)
+    scored = classifier.predict(_measured_requests(spark, data_dir), "request_id").select("request_id", ranking())
+    return write_table(advice.ranked_rows(scored), f"{out_dir}/crop_rankings").where(F.col("place") <= count)
 
 
 def climate_change_rescore(
@@ -96,11 +94,11 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, out_dir: str | No
 
     The stored ``recommendations`` add an explanation and, where nothing is feasible, the excluded crops.
     """
-    requests = tables.read_scored_requests(spark, data_dir, keep_unscored=True)
-    users = _users_with_history(spark, data_dir, 1)
-    chosen, ratings = together(
-        lambda: checkpoint(advice.choose_within_limits(requests, tables.read_resources(spark, data_dir)).drop("feasible")),
-        lambda: _predicted_ratings(spark, data_dir, users),
+    requests = tables.read_scored_requests(spark, data_dir, ranking(advice.CONSIDERED), keep_unscored=True)
+    resources = tables.read_resources(spark, data_dir)
+    chosen, (users, ratings) = together(
+        lambda: checkpoint(advice.choose_within_limits(requests, resources).drop("runners_up")),
+        lambda: _known_farmers(spark, data_dir, 1),
     )
     outcome = ("request_id", "recommended_crop", "confidence", "method")
     explained = advice.boost_liked_crops(chosen, users, ratings).select(
@@ -113,15 +111,15 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def blended_ranking(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Re-rank the crops of regular farmers' requests by blending scores with what like-minded farmers liked."""
-    users = _users_with_history(spark, data_dir, REGULAR_INTERACTIONS)
-    ratings = _predicted_ratings(spark, data_dir, users)
-    return advice.blend_with_ratings(tables.read_scored_requests(spark, data_dir), users, ratings, count)
+    users, ratings = _known_farmers(spark, data_dir, REGULAR_INTERACTIONS)
+    requests = tables.read_scored_requests(spark, data_dir, F.col("probs"))
+    return advice.blend_with_ratings(requests, users, ratings, count)
 
 
 def farmer_advisory_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each request's ``advice_sheets`` row: crop, alternatives, reasons, warnings, costs and caveats."""
     sheets = advice_sheets(
-        tables.read_scored_requests(spark, data_dir, keep_unscored=True),
+        tables.read_scored_requests(spark, data_dir, ranking(), keep_unscored=True),
         tables.read_samples(spark, data_dir),
         tables.read_resources(spark, data_dir),
         tables.read_table(spark, data_dir, "crop_profiles"),
@@ -131,22 +129,20 @@ def farmer_advisory_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def top_crops_with_costs(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Compare cost, labour and waiting time of each request's best crops, and flag heavy investments."""
-    requests = tables.read_scored_requests(spark, data_dir)
-    return advice.cost_comparison(requests, tables.read_resources(spark, data_dir), count)
+    requests = tables.read_scored_requests(spark, data_dir, ranking(count))
+    return advice.cost_comparison(requests, tables.read_resources(spark, data_dir))
 
 
 def excluded_crops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell farmers which of their five best crops their budget, labour, water or time rules out."""
-    limited = tables.read_scored_requests(spark, data_dir, F.isnotnull("limits"))
-    chosen = advice.choose_within_limits(limited, tables.read_resources(spark, data_dir))
-    refusals = chosen.selectExpr("request_id", "inline(excluded)", "recommended_crop IS NULL AS nothing_feasible")
-    return refusals.select("request_id", "crop", "place", "confidence", "reasons", "nothing_feasible")
+    limited = tables.read_scored_requests(spark, data_dir, ranking(advice.CONSIDERED), "limits IS NOT NULL")
+    return advice.refusals(limited, tables.read_resources(spark, data_dir))
 
 
 def explain_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each request's best crop measurement by measurement."""
     means = crop_means(tables.read_samples(spark, data_dir))
-    return advice.explain_readings(tables.read_scored_requests(spark, data_dir), means)
+    return advice.explain_readings(tables.read_scored_requests(spark, data_dir, top_crop().alias("crop")), means)
 
 
 def request_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,16 +154,16 @@ def request_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each request with its climate scenarios and rank the alternative crops for each."""
-    requests = tables.read_scored_requests(spark, data_dir, keep_unscored=True)
-    ranked = requests.withColumn("ranking", ranked_crops().crop)
-    return ranked.select("request_id", F.inline(scenarios_that_apply("ranking"))).drop("advice")
+    requests = tables.read_scored_requests(spark, data_dir, ranking().crop.alias("crops"), keep_unscored=True)
+    return requests.select("request_id", F.inline(scenarios_that_apply("crops"))).drop("advice")
 
 
 def unusual_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings that are unlike the training data, with the lowered confidence of their advice."""
     training = TrainingStatistics.fit(tables.read_samples(spark, data_dir))
-    requests = tables.read_scored_requests(spark, data_dir, training.is_unusual(), keep_unscored=True)
-    unusual = advice.unusual_readings(requests.withColumn("confidence", top_confidence()), training, "confidence")
+    confidence = top_confidence().alias("confidence")
+    requests = tables.read_scored_requests(spark, data_dir, confidence, training.is_unusual(), keep_unscored=True)
+    unusual = advice.unusual_readings(requests, training, "confidence")
     return unusual.withColumn("adjusted_confidence", F.col("confidence") * UNUSUAL_DISCOUNT)
 
 

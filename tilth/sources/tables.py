@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tilth.functions.measurements import MEASUREMENTS
 from tilth.operators.bounded import literal_table
+from tilth.session import task_count
 from tilth.sources.schemas import TABLES
 from tilth.sources.storage import exists
 
@@ -99,11 +100,16 @@ def read_requests(spark: SparkSession, data_dir: str, condition: Column | str =
 
 
 def read_scored_requests(
-    spark: SparkSession, data_dir: str, condition: Column | str = "true", keep_unscored: bool = False
+    spark: SparkSession, data_dir: str, score: Column, condition: Column | str = "true", keep_unscored: bool = False
 ) -> DataFrame:
-    """The same requests with the class probabilities, ``probs``, that were logged for them."""
-    requests, scores = read_requests(spark, data_dir, condition), read_table(spark, data_dir, "request_scores")
-    return requests.join(scores, "request_id", "left" if keep_unscored else "inner")
+    """The same requests with ``score``, a column derived from the class probabilities logged for them.
+
+    The probabilities are long, so they are reduced to what the caller needs before they are shuffled.
+    """
+    scores = read_table(spark, data_dir, "request_scores").select("request_id", score)
+    # What follows costs much per byte, so the tasks are fixed rather than merged by their small size.
+    scores = scores.repartition(task_count(spark), "request_id").hint("merge")
+    return read_requests(spark, data_dir, condition).join(scores, "request_id", "left" if keep_unscored else "inner")
 
 
 def read_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
