@@ -2,6 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 
 from tests.support import SEVEN, complete, frame, measured_requests, records, report, share_among_nearest_crops, store
 from tilth.functions.features import NUMERIC_FEATURES, TEXT_FEATURES
@@ -9,6 +12,7 @@ from tilth.models import ensembles
 from tilth.models.classifier import Classifier
 from tilth.models.ensembles import Boosting, Forest
 from tilth.models.kernel import RadialKernel
+from tilth.models.splits import hold_out
 from tilth.models.validation import FOREST_GRID
 from tilth.models.voting import NeighborVote
 from tilth.plans import advice, dashboard, features, training
@@ -69,6 +73,27 @@ def test_a_forest_of_many_regions_stays_accurate(spark, medium, monkeypatch):
     assert hits(training.forest_classifier(spark, medium).toPandas()).mean() >= 0.93
 
 
+def test_cuts_and_splits_together_account_for_all_impurity(spark, small, monkeypatch):
+    monkeypatch.setattr(ensembles, "REGION_ROWS", 100)
+    forest = Classifier.fit(complete_samples(read_samples(spark, small)), Forest(trees=3, bootstrap=False))
+    sizes = complete(small).label.value_counts()
+    impurity = sizes.sum() - (sizes**2).sum() / sizes.sum()
+    assert forest.model.split_gains().toPandas().gain.sum() == pytest.approx(3 * impurity, rel=0.005)
+
+
+def test_the_forest_is_as_accurate_as_that_of_spark_ml(spark, small):
+    train, held_out = hold_out(complete_samples(read_samples(spark, small)))
+    stages = [
+        StringIndexer(inputCol="label", outputCol="class_no"),
+        VectorAssembler(inputCols=SEVEN, outputCol="features"),
+        RandomForestClassifier(labelCol="class_no", numTrees=30, maxDepth=12, seed=1),
+    ]
+    predicted = Pipeline(stages=stages).fit(train).transform(held_out)
+    built_in = predicted.selectExpr("avg(int(prediction = class_no))").first()[0]
+    own = Classifier.fit(train, Forest(trees=30, max_depth=12)).predict(held_out).toPandas()
+    assert hits(own).mean() >= built_in - 0.02
+
+
 def test_cross_validation_predicts_every_sample_in_its_fold(spark, small):
     result = training.cross_validate_classifier(spark, small).toPandas().sort_values("sample_id")
     assert result.fold.tolist() == complete(small).fold.tolist()
@@ -126,7 +151,9 @@ def test_top_features_are_ranked_candidates(spark, small):
     assert all(name in (*SEVEN, *NUMERIC_FEATURES) or name.startswith(TEXT_FEATURES) for name in top.feature)
 
 
-def test_the_only_telling_measurement_is_the_most_important(spark, tmp_path):
+@pytest.mark.parametrize("region_rows", [30, 1000])
+def test_the_only_telling_measurement_is_the_most_important(spark, tmp_path, monkeypatch, region_rows):
+    monkeypatch.setattr(ensembles, "REGION_ROWS", region_rows)
     fields = [dict(zip(SEVEN, values)) for values in np.random.default_rng(0).random((400, 7))]
     rows = [{"sample_id": no, **it, "label": "tea" if it["ph"] < 0.5 else "rye"} for no, it in enumerate(fields)]
     ranked = training.measurement_importances(spark, store(tmp_path, "soil_samples", rows)).toPandas()

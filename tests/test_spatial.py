@@ -105,6 +105,19 @@ def test_density_clusters_follow_chains_and_count_copies(spark, monkeypatch):
     assert sorted(found) == [*expected, *((no, 59, 80, 60) for no in range(80, 140)), (140, 0, None, None)]
 
 
+def test_neighbors_are_counted_exactly_in_and_around_a_dense_clump(spark, monkeypatch):
+    monkeypatch.setattr(density, "CELL_ROWS", 700)
+    rng = np.random.default_rng(5)
+    vectors = np.vstack([rng.normal(0, 0.01, (1000, 3)), rng.normal(0, 0.6, (1000, 3))])
+    found = density.density_clusters(Points(vector_table(spark, "id", vectors), len(vectors)), 0.25).toPandas()
+    adjacent, least = distances(vectors, vectors) <= 0.25, np.arange(len(vectors))
+    while not np.array_equal(least, least := np.where(adjacent, least, len(least)).min(axis=1)):
+        continue
+    found = found.sort_values("id")
+    assert found.neighbors.tolist() == (adjacent.sum(axis=1) - 1).tolist()
+    assert found.cluster_id.fillna(found.id).tolist() == least.tolist()
+
+
 def test_site_clusters_match_sql_across_cells(spark, medium, monkeypatch):
     monkeypatch.setattr(density, "CELL_ROWS", 40)
     found = clustering.site_density_clusters(spark, medium).toArrow()

@@ -159,6 +159,15 @@ def test_default_resources_stand_in_for_an_absent_table(spark, tmp_path):
     assert advice.hybrid_recommendations(spark, data_dir).collect() == [(1, "maize", 25.0, "constrained")]
 
 
+def test_a_folder_that_is_no_earlier_output_is_never_replaced(spark, odd, tmp_path):
+    notes = tmp_path / "sample_features" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        features.build_feature_table(spark, odd, str(tmp_path))
+    assert notes.read_text() == "keep me"
+
+
 def test_outputs_default_to_the_shared_folder(spark):
     assert output_dir(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert output_dir(spark, None) != output_dir(spark, None)

@@ -26,6 +26,7 @@ from tilth.plans import (
 )
 from tilth.session import build_session
 from tilth.sources.sinks import write_csv, write_table
+from tilth.sources.storage import exists
 from tilth.streaming import jobs as streams
 
 _MODULES = (
@@ -74,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
-        command.add_argument("--result", help="store the result here, as CSV if it ends in .csv, else as Parquet")
+        command.add_argument("--result", help="new folder for the result: CSV if it ends in .csv, else Parquet")
         _add_job_options(command, job)
     return parser
 
@@ -86,7 +87,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tilth").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        spark = build_session()
+        if target and exists(spark, target):
+            raise FileExistsError(f"{target} exists already.")
+        result = job(spark, **options)
     except (ValueError, OSError) as problem:
         print(f"{job.__name__} failed: {problem}", file=sys.stderr)
         return 1

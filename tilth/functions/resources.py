@@ -11,11 +11,13 @@ TOTAL_COST = "(seed_cost_usd + fertilizer_cost_usd)"
 
 # Why a crop can be out of a farmer's reach. An unset limit or an unknown crop rules out nothing.
 EXCLUSIONS = {
-    "cost": Rule(f"{TOTAL_COST} > limits.max_budget", "it costs more than the budget"),
-    "labor": Rule("labor_days > limits.max_labor", "it takes more labour than is available"),
+    "cost": Rule(f"{TOTAL_COST} > limits.max_budget", "it costs $%1$d, more than your budget"),
+    "labor": Rule("labor_days > limits.max_labor", "it takes %2$d days of work, more than you have"),
     "irrigation": Rule("irrigation_needed AND NOT limits.irrigation", "it needs irrigation"),
-    "wait": Rule("harvest_months > limits.max_wait", "its harvest comes too late"),
+    "wait": Rule("harvest_months > limits.max_wait", "its harvest is %3$d months away, longer than you can wait"),
 }
+# The figures that those messages quote by position.
+NEEDS = f"array({TOTAL_COST}, labor_days, harvest_months)"
 
 # What makes a crop a heavy investment, in US dollars and months.
 INVESTMENT_FLAGS = {

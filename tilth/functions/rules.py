@@ -108,11 +108,6 @@ def codes_that_apply(rules: Mapping[str, Rule]) -> Column:
     return those_that_apply((rule.condition, code) for code, rule in rules.items())
 
 
-def messages_that_apply(rules: Mapping[str, Rule]) -> Column:
-    """The messages of the rules that the row meets, in table order."""
-    return those_that_apply(rules.values())
-
-
 def scenarios_that_apply(ranked_names: str, alternatives: int = 3) -> Column:
     """The row's scenarios, each with the best of its candidates in an array of crop names."""
 

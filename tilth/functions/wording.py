@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tilth.functions.grades import deviation_pct, fit
 from tilth.functions.measurements import TITLES
 from tilth.functions.resources import EXCLUSIONS, INVESTMENT_FLAGS, TOTAL_COST
-from tilth.functions.rules import in_validated_region, place_name
+from tilth.functions.rules import in_validated_region, place_name, those_that_apply
+
+# Advice up to this confidence, in percent, comes with a caution.
+WEAK_CONFIDENCE = 50
 
 # Why a crop was chosen, by the method that chose it.
 _REASONS = {
@@ -18,11 +21,6 @@ _REASONS = {
 }
 
 
-def sentences(*parts: Column) -> Column:
-    """The non-null ones of ``parts``, as an array."""
-    return F.array_compact(F.array(*parts))
-
-
 def choice_sentence() -> Column:
     """Why ``method`` arrived at ``recommended_crop``, or at none."""
     sentence = F.when(F.col("method") == "error", "This request could not be scored; please send it again.")
@@ -32,27 +30,31 @@ def choice_sentence() -> Column:
     return sentence
 
 
-def exclusion_sentences() -> Column:
-    """Why each crop in ``excluded`` was ruled out."""
-    messages = F.map_from_arrays(F.lit(list(EXCLUSIONS)), F.lit([rule.message for rule in EXCLUSIONS.values()]))
+def confidence_sentence() -> Column:
+    """The ``confidence``, with a caution if it is low; null if there is no advice."""
+    caution = F.when(F.col("confidence") <= WEAK_CONFIDENCE, "That is a weak match, so ask an adviser first.")
+    sentence = F.concat_ws(" ", F.format_string("Confidence: %.1f%%.", "confidence"), caution)
+    return F.when(F.expr("method != 'error' AND confidence IS NOT NULL"), sentence)
 
-    def explain(option: Column) -> Column:
-        reasons = F.array_join(F.transform(option.reasons, lambda code: messages[code]), "; ")
-        return F.format_string("Not %s: %s.", option.crop, reasons)
 
-    return F.transform("excluded", explain)
+def exclusion_sentences() -> Column:
+    """Why each crop in ``excluded`` was ruled out."""
+    templates = ", ".join(f"'{code}', '{rule.message}'" for code, rule in EXCLUSIONS.items())
+    reasons = f"array_join(transform(it.reasons, code -> map({templates})[code]), '; ')"
+    worded = f"format_string({reasons}, it.needs[0], it.needs[1], it.needs[2])"
+    return F.expr(f"transform(excluded, it -> concat('Not ', it.crop, ': ', {worded}, '.'))")
 
 
 def fit_sentences() -> Column:
     """How each measurement compares with its value in the struct ``ideal``."""
 
-    def compare(name: str, title: str) -> Column:
+    def compare(name: str, title: str) -> tuple[str, Column]:
         ideal = f"ideal.{name}"
         template = f"{title} of %.1f is %s: %.0f%% from the crop's usual %.1f."
         sentence = F.format_string(template, name, fit(name, ideal), F.expr(deviation_pct(name, ideal)), ideal)
-        return F.when(F.expr(f"{name} IS NOT NULL AND {ideal} IS NOT NULL"), sentence)
+        return f"{name} IS NOT NULL AND {ideal} IS NOT NULL", sentence
 
-    return sentences(*(compare(name, title) for name, title in TITLES.items()))
+    return those_that_apply(compare(name, title) for name, title in TITLES.items())
 
 
 def unusual_sentence(name: str, low: float, high: float) -> Column:
@@ -75,13 +77,14 @@ def cost_sentences() -> Column:
     """What the crop takes to grow, from the columns of crop_resources; empty if they are null."""
     outlay = "Expect $%d for seed and fertiliser, %d days of work and %d months until harvest."
     known = F.isnotnull("market_access")
-    return sentences(
-        F.when(known, F.format_string(outlay, F.expr(TOTAL_COST), "labor_days", "harvest_months")),
-        F.when(F.col("irrigation_needed"), "The crop needs irrigation."),
-        F.when(known, F.format_string("Market access is %s.", F.lower("market_access"))),
-        F.when(F.expr(INVESTMENT_FLAGS["high_cost"]), "This is a large outlay: start small or seek credit."),
-        F.when(F.expr(INVESTMENT_FLAGS["long_term"]), "The wait is long: a quick intercrop brings in cash."),
+    cases = (
+        (known, F.format_string(outlay, F.expr(TOTAL_COST), "labor_days", "harvest_months")),
+        ("irrigation_needed", "The crop needs irrigation."),
+        (known, F.format_string("Market access is %s.", F.lower("market_access"))),
+        (INVESTMENT_FLAGS["high_cost"], "This is a large outlay: start small or seek credit."),
+        (INVESTMENT_FLAGS["long_term"], "The wait is long: a quick intercrop brings in cash."),
     )
+    return those_that_apply(cases)
 
 
 def regional_caveat() -> Column:

@@ -1,9 +1,10 @@
 """Random forests and gradient-boosted trees, trained region by region.
 
-Spark cuts the feature space into regions of bounded size and shuffles every training row to its region;
-tasks then grow batches of trees per region, and the model is a table of those batches. Scoring sends each
-row to its region's trees. So every row is learned from, a fit takes a fixed number of shuffles, and neither
-rows nor trees are ever gathered in one place. Depth limits count from a region's top.
+Spark cuts the feature space into regions of bounded size, along the features that best part the classes, and
+shuffles every training row to its region (after Gieseke and Igel, 2018). Tasks then grow batches of trees per
+region, and the model is a table of those batches. Scoring sends each row to its region's trees. So every row
+is learned from, a fit takes a fixed number of shuffles, and no task holds more than one region's rows or
+trees. Depth limits count from a region's top.
 
 Spark ML's tree learners instead run one job per tree level, hold the whole model in one process and boost
 only two classes, which puts fifty-fit searches and 2,500 boosted trees out of reach.
@@ -37,7 +38,9 @@ REGION_ROWS = 16_384
 MIN_TASKS = 8
 # Trees grow in batches of about this many entries, which stay in the processor's cache.
 _ENTRIES_AT_ONCE = 65_536
-_BATCH_SCHEMA = "cell int, batch_no int, outputs array<bigint>, feature_gains array<double>, trees binary"
+_BATCH_SCHEMA = """
+    cell int, batch_no int, outputs array<bigint>, trees binary, feature_gains array<double>, class_rows array<double>
+"""
 
 
 class Region(NamedTuple):
@@ -143,7 +146,7 @@ class Boosting:
 def _in_regions(training: TrainingSet, *tags: str) -> tuple[DataFrame, KdTree]:
     """The distinct rows with their ``copies`` and their region as ``cell``."""
     distinct = training.rows.groupBy("vector", "class_no", *tags).agg(F.count("*").alias("copies"))
-    regions = partition_space(training.rows.select("vector").distinct(), training.row_count, REGION_ROWS)
+    regions = partition_space(distinct, training.row_count, REGION_ROWS, by_class=True)
     return locate(distinct.withColumn("order", F.xxhash64(*distinct.columns)), regions), regions
 
 
@@ -175,13 +178,15 @@ def _fit(settings: Forest | Boosting, training: TrainingSet) -> TreeModel:
         batches = list(settings.grow(region, classes, slice(share, None, shares), rng))
         if not batches:
             return pa.table({})
+        class_rows = np.bincount(region.class_no, region.copies, classes)
         return pa.table(
             {
                 "cell": pa.repeat(table["cell"][0], len(batches)),
                 "batch_no": np.arange(len(batches), dtype=np.int32) * shares + share,
                 "outputs": [outputs for _, outputs in batches],
-                "feature_gains": [trees.feature_gains(region.points.shape[1]) for trees, _ in batches],
                 "trees": [trees.to_bytes() for trees, _ in batches],
+                "feature_gains": [trees.feature_gains(region.points.shape[1]) for trees, _ in batches],
+                "class_rows": [len(outputs) * class_rows for _, outputs in batches],
             }
         )
 
@@ -189,6 +194,29 @@ def _fit(settings: Forest | Boosting, training: TrainingSet) -> TreeModel:
     return TreeModel(classes, settings.boosted, regions, batches)
 
 
+def _cut_gains(batches: DataFrame, regions: KdTree) -> DataFrame:
+    """The feature and the Gini decrease of every cut, from the class counts of the regions on its two sides."""
+
+    def sides(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            rows, node, child = regions.paths(table["cell"].to_numpy())
+            steps = {"node": node, "axis": regions.axis[node], "is_left": child == regions.left[node]}
+            yield pa.record_batch(steps | {name: table[name].take(rows) for name in ("class_no", "mass")})
+
+    counts = batches.selectExpr("cell", "posexplode(class_rows) AS (class_no, mass)").where("mass > 0")
+    purity = "coalesce(try_divide(sum(pow({0}, 2)), sum({0})), 0)".format
+    return (
+        counts.groupBy("cell", "class_no")
+        .agg(F.sum("mass").alias("mass"))
+        .mapInArrow(sides, "node bigint, axis bigint, is_left boolean, class_no int, mass double")
+        .groupBy("node", "axis", "class_no")
+        .agg(F.expr("sum(if(is_left, mass, 0)) AS low"), F.expr("sum(if(is_left, 0, mass)) AS high"))
+        .groupBy("node", "axis")
+        .agg(F.expr(f"{purity('low')} + {purity('high')} - {purity('low + high')} AS gain"))
+        .drop("node")
+    )
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted forest or boosted ensemble: the regions and a table of their batches of trees."""
@@ -224,12 +252,17 @@ class TreeModel:
             return visitors.drop_columns("vector").append_column("probabilities", shares)
 
         schema = rows.drop("vector").schema.toNullable().add("probabilities", ArrayType(DoubleType()))
-        batches = self.batches.drop("feature_gains")
+        batches = self.batches.drop("feature_gains", "class_rows")
         return meet_in_cells(locate(rows, self.regions), batches, self.regions, key, score, schema)
 
     def split_gains(self) -> DataFrame:
-        """The summed impurity decrease, ``gain``, of the splits on each ``feature_no``."""
+        """A forest's summed impurity decrease, ``gain``, by ``feature_no``.
+
+        The cuts between regions are the top of every tree, so they count like any other split.
+        """
         gains = self.batches.selectExpr("posexplode(feature_gains) AS (feature_no, gain)")
+        if self.regions.cells > 1 and not self.boosted:
+            gains = gains.union(_cut_gains(self.batches, self.regions))
         return gains.groupBy("feature_no").agg(F.sum("gain").alias("gain"))
 
 

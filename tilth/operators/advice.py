@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.grades import deviation_pct, first_match, fit
 from tilth.functions.measurements import MEASUREMENTS, fully_measured
-from tilth.functions.resources import EXCLUSIONS, cost_plan_columns
+from tilth.functions.resources import EXCLUSIONS, NEEDS, cost_plan_columns
 from tilth.functions.rules import codes_that_apply, general_band
 from tilth.operators.bounded import lookup
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING
@@ -79,10 +79,11 @@ def choose_within_limits(requests: DataFrame, resources: DataFrame, runners_up:
     Without a feasible crop, crop and ``confidence`` are null. ``runners_up`` lists the next feasible crops,
     and ``excluded`` the leading ones that are not feasible, with their reasons.
     """
-    listed = "sort_array(collect_list(struct(place, crop, confidence, reasons)) FILTER (WHERE {})) AS {}".format
+    listed = "sort_array(collect_list(struct(place, crop, confidence, reasons, needs)) FILTER (WHERE {})) AS {}".format
     chosen = (
         _against_limits(requests, resources, "user_id")
         .where(f"if(feasible, feasible_no <= {1 + runners_up}, place <= {EXPLAINED})")
+        .withColumn("needs", F.expr(NEEDS))
         .fillna({"crop": UNKNOWN_CROP, "confidence": 0.0})
         .withColumn("method", first_match({"error": "place IS NULL", "constrained": "limited"}, "svm_only"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions import wording
 from tilth.functions.measurements import MEASUREMENTS
-from tilth.functions.rules import IMPLAUSIBLE, WARNINGS, messages_that_apply, scenarios_that_apply
+from tilth.functions.rules import IMPLAUSIBLE, WARNINGS, scenarios_that_apply, those_that_apply
 from tilth.operators.advice import choose_within_limits
 from tilth.operators.bounded import lookup
 from tilth.operators.requirements import crop_means
@@ -27,12 +27,13 @@ SECTIONS = {
 
 
 def _warnings(training: TrainingStatistics) -> Column:
-    unusual = [
-        F.when(training.z_score(name) > UNUSUAL_Z, wording.unusual_sentence(name, *training.typical_range(name)))
-        for name, summary in training.summaries.items()
-        if summary.std
-    ]
-    return F.concat(messages_that_apply(IMPLAUSIBLE), messages_that_apply(WARNINGS), wording.sentences(*unusual))
+    unusual = []
+    for name, summary in training.summaries.items():
+        if summary.std:
+            low, high = training.typical_range(name)
+            sentence = wording.unusual_sentence(name, max(low, summary.minimum), min(high, summary.maximum))
+            unusual.append((training.z_score(name) > UNUSUAL_Z, sentence))
+    return those_that_apply([*IMPLAUSIBLE.values(), *WARNINGS.values(), *unusual])
 
 
 def _facts(profiles: DataFrame) -> DataFrame:
@@ -50,8 +51,8 @@ def _text() -> Column:
         F.when(F.size(name) > 0, F.concat_ws("\n- ", F.lit(f"{heading}:"), name))
         for name, heading in SECTIONS.items()
     ]
-    confidence = F.when(F.col("confidence") > 0, F.format_string("Confidence: %.1f%%.", "confidence"))
-    return F.concat_ws("\n\n", F.concat_ws(" ", "summary", confidence), *sections, "regional_caveat")
+    opening = F.concat_ws(" ", "summary", wording.confidence_sentence())
+    return F.concat_ws("\n\n", opening, *sections, "regional_caveat")
 
 
 def advice_sheets(requests: DataFrame, samples: DataFrame, resources: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -32,19 +32,22 @@ MIN_VISITORS = 512
 
 
 def _subdivide(sample: pa.Table) -> pa.Table:
-    tree = KdTree.grow(to_matrix(sample["vector"]), SAMPLE_PER_CELL)
+    class_no = sample["class_no"].to_numpy() if "class_no" in sample.column_names else None
+    tree = KdTree.grow(to_matrix(sample["vector"]), SAMPLE_PER_CELL, class_no)
     return pa.table({"cell": sample["cell"][:1], "axis": [tree.axis], "cut": [tree.cut], "left": [tree.left]})
 
 
-def partition_space(points: DataFrame, row_count: int, cell_rows: int) -> KdTree:
+def partition_space(points: DataFrame, row_count: int, cell_rows: int, by_class: bool = False) -> KdTree:
     """Cells of up to about ``cell_rows`` points. Equal vectors cannot be parted, so merge them first.
 
     Each step samples every cell so far and subdivides it in a task of its own; only cuts are collected.
+    With ``by_class`` the cuts try to part the points by their ``class_no``.
     """
     tree, size, target = KdTree.single_cell(), row_count, max(cell_rows, row_count / MAX_CELLS)
+    points = points.select("vector", "class_no") if by_class else points.select("vector")
     while size > target:
         size = max(target, size / CELLS_PER_STEP)
-        sample = points.select("vector").where(uniform_draw("vector") < SAMPLE_PER_CELL / size)
+        sample = points.where(uniform_draw("vector") < SAMPLE_PER_CELL / size)
         subtrees = (
             locate(sample, tree)
             .groupBy("cell")

@@ -32,12 +32,28 @@ def _ball(radius: float, points: np.ndarray) -> BoxTest:
     return within(points, np.full(len(points), radius**2 + _MARGIN))
 
 
-def _adjacent(left: np.ndarray, right: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    squared = squared_distances(left - right[0], right - right[0])
-    a, b = np.nonzero(squared <= radius**2 + _MARGIN)
-    close = squared[a, b] < radius**2 - _MARGIN
-    close[~close] = np.linalg.norm(left[a[~close]] - right[b[~close]], axis=1) <= radius
-    return a[close], b[close]
+def _adjacent(guests: np.ndarray, hosts: np.ndarray, radius: float) -> np.ndarray:
+    squared = squared_distances(guests - hosts[0], hosts - hosts[0])
+    adjacent = squared < radius**2 - _MARGIN
+    guest, host = np.nonzero(~adjacent & (squared <= radius**2 + _MARGIN))
+    adjacent[guest, host] = np.linalg.norm(guests[guest] - hosts[host], axis=1) <= radius
+    return adjacent
+
+
+def _meet_leaf(guests: np.ndarray, hosts: np.ndarray, copies: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
+    """Each guest's number of neighbours among the hosts, one of those, and which hosts the guests link.
+
+    A guest whose ball covers the hosts' whole box needs no distances, which keeps dense clumps cheap.
+    """
+    corner = np.maximum(guests - hosts.min(axis=0), hosts.max(axis=0) - guests)
+    partly = np.einsum("ij,ij->i", corner, corner) >= radius**2 - _MARGIN
+    adjacent = _adjacent(guests[partly], hosts, radius)
+    neighbors, first = np.full(len(guests), copies.sum()), np.zeros(len(guests), int)
+    neighbors[partly], first[partly] = adjacent @ copies, adjacent.argmax(axis=1)
+    linked, (guest, host) = np.zeros((len(hosts), len(hosts)), bool), np.nonzero(adjacent)
+    linked[0] = not partly.all()
+    linked[first[partly][guest], host] = True
+    return neighbors, first, linked
 
 
 def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -59,10 +75,11 @@ def _cluster_cell(radius: float, visitors: pa.Table, residents: pa.Table) -> pa.
     members = dict(rows_by_cell(tree.home(hosts)))
     visiting, leaves = tree.reach(guests.shape, _ball(radius, guests))
     for leaf, rows in rows_by_cell(leaves, visiting):
-        guest, host = _adjacent(guests[rows], hosts[members[leaf]], radius)
-        guest, host = rows[guest], members[leaf][host]
-        np.add.at(in_reach, node[guest], copies[host])
-        _unite(root, node[guest], node[len(guests) + host])
+        guest_node, host_node = node[rows], node[len(guests) + members[leaf]]
+        neighbors, first, linked = _meet_leaf(guests[rows], hosts[members[leaf]], copies[members[leaf]], radius)
+        in_reach[guest_node] += neighbors
+        _unite(root, *host_node[np.array(np.nonzero(linked))])
+        _unite(root, guest_node[neighbors > 0], host_node[first[neighbors > 0]])
     ids = pa.array(ids, visitors["point"].type)
     return pa.table({"point": ids, "local_cluster": ids.take(root), "in_reach": in_reach})
 

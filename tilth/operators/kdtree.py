@@ -32,9 +32,16 @@ def rows_by_cell(cells: np.ndarray, rows: np.ndarray | None = None) -> Iterator[
     return zip(distinct.tolist(), np.split(order if rows is None else rows[order], starts[1:]))
 
 
-def _even_cut(points: np.ndarray) -> tuple[int, float] | None:
-    """The cut nearest the median of the widest axis that has points on both sides."""
-    for axis in np.argsort(-points.var(axis=0)):
+def _purities(points: np.ndarray, class_no: np.ndarray) -> np.ndarray:
+    """For each axis, how pure by the Gini criterion the two sides of its median are."""
+    classes = np.eye(class_no.max() + 1)[class_no]
+    above = (points > np.median(points, axis=0)).T @ classes
+    return sum((side**2).sum(axis=1) / np.maximum(side.sum(axis=1), 1) for side in (above, classes.sum(axis=0) - above))
+
+
+def _even_cut(points: np.ndarray, merits: np.ndarray) -> tuple[int, float] | None:
+    """The cut nearest the median of the axis of highest merit that has points on both sides."""
+    for axis in np.argsort(-merits, kind="stable"):
         values = np.sort(points[:, axis])
         steps = np.flatnonzero(values[:-1] < values[1:])
         if len(steps):
@@ -58,11 +65,17 @@ class KdTree:
         return cls(np.array([-1]), np.zeros(1), np.array([0]))
 
     @classmethod
-    def grow(cls, points: np.ndarray, cell_size: int) -> KdTree:
-        """Halve the points until no cell has more than ``cell_size``, unless they are all equal."""
+    def grow(cls, points: np.ndarray, cell_size: int, class_no: np.ndarray | None = None) -> KdTree:
+        """Halve the points until no cell has more than ``cell_size``, unless they are all equal.
+
+        Each cut crosses the widest axis or, given the points' classes, the one that parts them best.
+        """
         nodes, members = [], [np.arange(len(points))]
         for rows in members:
-            split = _even_cut(points[rows]) if len(rows) > cell_size else None
+            split = None
+            if len(rows) > cell_size:
+                merits = points[rows].var(axis=0) if class_no is None else _purities(points[rows], class_no[rows])
+                split = _even_cut(points[rows], merits)
             nodes.append((*(split or (-1, 0.0)), len(members)))
             if split:
                 goes_left = points[rows, split[0]] <= split[1]
@@ -90,6 +103,18 @@ class KdTree:
     def cells(self) -> int:
         return (len(self.axis) + 1) // 2
 
+    def paths(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every step down from the root to each of ``cells``: its position there, the node and the child."""
+        inner = np.flatnonzero(self.axis >= 0)
+        parent = np.zeros(len(self.axis), int)
+        parent[self.left[inner]] = parent[self.left[inner] + 1] = inner
+        rows, child, steps = np.arange(len(cells)), np.flatnonzero(self.axis < 0)[cells], []
+        while len(rows):
+            rows, child = rows[child > 0], child[child > 0]
+            steps.append((rows, parent[child], child))
+            child = parent[child]
+        return tuple(map(np.concatenate, zip(*steps)))
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell in which each point lies."""
         node, rows = np.zeros(len(points), np.int64), np.arange(len(points))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tilth.functions.grades import first_match
 from tilth.functions.measurements import MEASUREMENTS
+from tilth.functions.rules import those_that_apply
 from tilth.operators.bounded import literal_table
+from tilth.operators.passes import together
 from tilth.operators.quantiles import exact_quantiles
 from tilth.operators.statistics import TYPICAL_Z, TrainingStatistics, by_measurement, readings
 
@@ -29,9 +31,8 @@ Bounds = Mapping[str, tuple[float | None, float | None]]
 
 def describe(samples: DataFrame) -> DataFrame:
     """Counts, mean, deviation, extremes and exact quartiles of each measurement."""
-    summaries = TrainingStatistics.fit(samples).summaries
+    summaries, total = together(lambda: TrainingStatistics.fit(samples).summaries, samples.count)
     quartiles = exact_quantiles(samples, summaries, QUARTILES)
-    total = samples.count()
     return literal_table(
         samples.sparkSession,
         [
@@ -69,8 +70,10 @@ def correlations(samples: DataFrame) -> DataFrame:
     # ``corr`` itself fails on a constant column under ANSI arithmetic.
     pearson = "try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b)) * sqrt(regr_syy(a, b))) AS correlation"
     strongest_first = Window.orderBy(F.abs("correlation").desc_nulls_last(), "pair")
+    every_pair = samples.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id)", "NULL", "NULL")
     return (
         samples.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
+        .union(every_pair)
         .groupBy("pair")
         .agg(F.expr("regr_count(a, b) AS samples"), F.expr(pearson))
         .select(
@@ -151,11 +154,11 @@ def sketch_quartiles(samples: DataFrame, accuracy: int = 1000) -> DataFrame:
 def training_coverage(places: DataFrame, training: TrainingStatistics) -> DataFrame:
     """Add how many measurements are ``in_range`` and ``typical``, a ``verdict`` and the ``concerns``."""
     z_scores = {name: training.z_score(name) for name in MEASUREMENTS}
-    concerns = F.array(*[F.when(z > TYPICAL_Z, name) for name, z in z_scores.items()])
+    concerns = those_that_apply((z > TYPICAL_Z, name) for name, z in z_scores.items())
     verdicts = {"FAIL": f"in_range < {len(MEASUREMENTS)}", "PASS": f"typical >= {TYPICAL_NEEDED}"}
     return places.withColumns(
         {
             "in_range": sum(F.when(training.in_range(name), 1).otherwise(0) for name in MEASUREMENTS),
             "typical": sum(F.when(z <= TYPICAL_Z, 1).otherwise(0) for z in z_scores.values()),
         }
-    ).withColumns({"verdict": first_match(verdicts, "CAUTION"), "concerns": F.array_compact(concerns)})
+    ).withColumns({"verdict": first_match(verdicts, "CAUTION"), "concerns": concerns})

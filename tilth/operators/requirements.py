@@ -105,9 +105,16 @@ def overall_ranges(requirements: DataFrame) -> DataFrame:
 
 
 def within_observed_ranges(requests: DataFrame, requirements: DataFrame) -> DataFrame:
-    """Join every request with the crops whose observed range holds each of its measurements."""
+    """Join every request with the crops whose observed range holds each of its measurements.
+
+    A crop is listed under each 25 mm band of rainfall that its range touches, the outer bands being open.
+    That makes this a hash join, which tests a request only against the crops of its own band.
+    """
+    band = "int(least(greatest({}, 0), 500) / 25)".format
+    bands = f"explode(sequence({band('rainfall_min')}, {band('rainfall_max')})) AS band"
     inside = [f"{name} BETWEEN {prefix}_min AND {prefix}_max" for name, prefix in PREFIXES.items()]
-    return requests.join(lookup(requirements), F.expr(" AND ".join(inside)))
+    matches = F.expr(" AND ".join([f"{band('rainfall')} = band", *inside]))
+    return requests.join(lookup(requirements.selectExpr("*", bands)), matches).drop("band")
 
 
 def with_other_crops(crops: DataFrame, *groups: str) -> DataFrame:

@@ -33,6 +33,9 @@ SHORTLISTS = {
     "ph_flexible": Shortlist("ph", "ph_max - ph_min > 2", "ph_min - ph_max"),
 }
 
+# The views that analysts can query, each with the column that names its crop.
+CROP_COLUMN_OF = {"crops": "label", "crop_requirements": "crop"}
+
 
 def register_views(samples: DataFrame, requirements: DataFrame) -> None:
     """Make the samples queryable as ``crops`` and the requirements as ``crop_requirements``."""

@@ -1,13 +1,13 @@
 """The results of the exploration jobs, stated in DuckDB SQL."""
 
-from tilth.plans.common_sql import LONG, MEASURED, OVERALL_STATISTICS, SAMPLE_READINGS
+from tilth.plans.common_sql import LONG, MEASURED, NAMES, OVERALL_STATISTICS, SAMPLE_READINGS
 
 MEASUREMENT_DESCRIPTIONS = f"""
 WITH {SAMPLE_READINGS}
-SELECT measurement, count(reading) AS present, count(*) - count(reading) AS missing, avg(reading) AS mean,
+SELECT measurement, count(reading) AS present, count(sample_id) - count(reading) AS missing, avg(reading) AS mean,
        stddev_samp(reading) AS std, min(reading) AS minimum, quantile_cont(reading, 0.25) AS q1,
        quantile_cont(reading, 0.5) AS median, quantile_cont(reading, 0.75) AS q3, max(reading) AS maximum
-FROM sample_readings GROUP BY measurement
+FROM (SELECT unnest({NAMES}) AS measurement) LEFT JOIN sample_readings USING (measurement) GROUP BY measurement
 """
 
 SAMPLE_OVERVIEW = f"""
@@ -30,13 +30,13 @@ FROM soil_samples WHERE label IS NOT NULL GROUP BY label
 """
 
 CORRELATIONS = f"""
-WITH {SAMPLE_READINGS},
+WITH sample_readings AS (SELECT sample_id, {LONG} FROM (SELECT 1) LEFT JOIN soil_samples ON true),
 pairs AS (
     SELECT a.measurement AS measurement_a, b.measurement AS measurement_b, [a.position, b.position] AS pair,
            count(a.reading + b.reading) AS samples,
            nullif(corr(a.reading, b.reading), 'NaN'::DOUBLE) AS correlation
-    FROM sample_readings a JOIN sample_readings b ON a.sample_id = b.sample_id AND a.position < b.position
-    GROUP BY ALL
+    FROM sample_readings a JOIN sample_readings b ON a.sample_id IS NOT DISTINCT FROM b.sample_id
+    WHERE a.position < b.position GROUP BY ALL
 )
 SELECT * EXCLUDE (pair), (row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, pair))::INT AS place,
        place <= 5 AS in_top_five

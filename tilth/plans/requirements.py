@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tilth.functions import vectors
 from tilth.operators import requirements as needs
-from tilth.operators.bounded import compute_once
+from tilth.operators.bounded import collect_bounded, compute_once
 from tilth.operators.passes import together
-from tilth.operators.shortlists import register_views, run_shortlists
+from tilth.operators.shortlists import CROP_COLUMN_OF, register_views, run_shortlists
 from tilth.sources.sinks import read_csv, write_csv, write_table
 from tilth.sources.storage import output_dir
 from tilth.sources.tables import discover_samples, read_requests, read_samples
@@ -31,11 +31,9 @@ def build_crop_database(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: write_table(needs.crop_requirements(samples), f"{out_dir}/crop_requirements"),
     )
     register_views(*stored)
-    return spark.sql("""
-        SELECT 'crops' AS table_name, count(*) AS row_count, count(DISTINCT label) AS total_crops FROM crops
-        UNION ALL
-        SELECT 'crop_requirements', count(*), count(DISTINCT crop) FROM crop_requirements
-    """)
+    listed = [table.tableName for table in spark.sql(f"SHOW TABLES LIKE '{'|'.join(CROP_COLUMN_OF)}'").collect()]
+    size = "SELECT '{0}' AS table_name, count(*) AS row_count, count(DISTINCT {1}) AS total_crops FROM {0}"
+    return spark.sql(" UNION ALL ".join(size.format(name, CROP_COLUMN_OF[name]) for name in sorted(set(listed))))
 
 
 def export_crop_requirements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +45,7 @@ def export_crop_requirements(spark: SparkSession, data_dir: str, out_dir: str |
     summary = compute_once(needs.crop_requirements(discover_samples(spark, data_dir, ("label", "crop"))))
     write_csv(summary, path)
     stored = read_csv(spark, path, summary.schema).fillna("", "crop")
-    written, found = together(summary.count, lambda: len(stored.collect()))
+    written, found = together(summary.count, lambda: len(collect_bounded(stored, "crops")))
     if found != written:
         raise OSError(f"Wrote {written} crops to {path} but read back {found}.")
     logger.info("Exported the requirements of %d crops to %s", found, path)

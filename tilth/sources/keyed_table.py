@@ -52,7 +52,8 @@ class KeyedTable:
                 merged = resolve(stored.unionByName(changes))
             else:
                 merged = stored.join(changes, list(self.key), "left_anti").unionByName(changes)
-            self._publish(write_table(merged.withColumn("bucket", self._bucket()), self._staging))
+            bucketed = merged.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            self._publish(write_table(bucketed, self._staging))
 
     @property
     def _staging(self) -> str:

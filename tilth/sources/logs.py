@@ -48,7 +48,8 @@ class Log:
         """Add every one of ``rows``, creating the log if it is absent."""
         rows = rows.select(StructType.fromDDL(self.schema).names)
         if self.time_column:
-            writer = rows.withColumn("month", self._month()).write.partitionBy("month")
+            # Rebalancing splits a busy month over many tasks and keeps a quiet one from getting many files.
+            writer = rows.withColumn("month", self._month()).hint("rebalance", "month").write.partitionBy("month")
         else:
             writer = rows.write
         writer.save(self.path, self.format, "append", maxRecordsPerFile=ROWS_PER_FILE, **self._options)

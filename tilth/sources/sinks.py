@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tilth.operators.bounded import literal_table
 from tilth.operators.passes import together
+from tilth.sources.storage import replacing_mode
 
 # One CSV dialect for writing and reading, which preserves padding, quotes, line breaks and microseconds.
 CSV_DIALECT = {
@@ -29,7 +30,7 @@ CSV_DIALECT = {
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode(replacing_mode(rows.sparkSession, path)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -37,7 +38,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Store ``rows`` as CSV with a header, nested columns as JSON."""
     nested = [f.name for f in rows.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
     flat = rows.withColumns({name: F.to_json(name) for name in nested}) if nested else rows
-    flat.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    flat.write.mode(replacing_mode(rows.sparkSession, path)).options(**CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -53,7 +54,7 @@ def write_reports(out_dir: str, reports: Mapping[str, DataFrame]) -> None:
 def save_parameters(spark: SparkSession, path: str, parameters: Mapping[str, Any]) -> None:
     """Store fitted parameters as one JSON document; NumPy arrays become lists."""
     document = json.dumps(parameters, default=lambda array: array.tolist())
-    literal_table(spark, [(document,)], "value string").write.mode("overwrite").text(path)
+    literal_table(spark, [(document,)], "value string").write.mode(replacing_mode(spark, path)).text(path)
 
 
 def load_parameters(spark: SparkSession, path: str) -> dict[str, Any]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _on_file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on whichever Hadoop file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _on_file_system(spark, path)
+    return file_system.exists(location)
+
+
+def replacing_mode(spark: SparkSession, path: str) -> str:
+    """The save mode that replaces an earlier output at ``path``. Anything else there is refused and kept."""
+    file_system, location = _on_file_system(spark, path)
+    if not file_system.exists(location):
+        return "errorifexists"
+    for entry in file_system.listStatus(location):
+        if not (name := entry.getPath().getName()).startswith(("part-", "_SUCCESS", "_temporary")):
+            raise FileExistsError(f"{path} is not the output of an earlier run: it holds {name}.")
+    return "overwrite"

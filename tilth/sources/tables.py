@@ -60,6 +60,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One Parquet input table as a stream of arriving files."""
+    if not _locate(spark, data_dir, name).endswith(".parquet"):
+        raise ValueError(f"Only Parquet tables can be streamed, and {name} is CSV.")
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -31,7 +31,9 @@ def _run(stream: DataFrame, sink: Callable[[DataFrame], None], progress_dir: str
     writer.foreachBatch(lambda batch, _: sink(batch)).start().awaitTermination()
 
 
-def _publish_totals(totals: DataFrame, path: str, key: tuple[str, ...], buckets: int, interval: str | None) -> DataFrame:
+def _publish_totals(
+    totals: DataFrame, path: str, key: tuple[str, ...], buckets: int, interval: str | None
+) -> DataFrame:
     """Upsert a streaming aggregate. Its state holds the totals, so a replayed batch writes the same rows."""
     table = KeyedTable(totals.sparkSession, path, totals.schema.toNullable().toDDL(), key, buckets)
     table.recover()
@@ -88,7 +90,7 @@ def stream_crop_requirements(
     return _publish_totals(totals, path, ("crop", "measurement"), 1, interval)
 
 
-def _saved_for_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> list:
+def _saved_for_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[Classifier, TrainingStatistics]:
     """The saved classifier and training statistics. They are fitted only if absent, so restarts score alike."""
     statistics_path = f"{out_dir}/training_statistics"
 
