@@ -35,7 +35,7 @@ def rmse(errors):
 )
 @pytest.mark.parametrize("tables, cell_rows", [("medium", 30), ("odd", 3)])
 def test_results_do_not_depend_on_cells_or_salting(spark, request, monkeypatch, job, tables, cell_rows):
-    monkeypatch.setattr(user_neighbors, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(user_neighbors, "BLOCK_ROWS", cell_rows)
     monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
     data_dir = request.getfixturevalue(tables)

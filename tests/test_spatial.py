@@ -8,8 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.support import assert_same_rows, complete, distances, measured_requests, run_sql, standardize, vector_table
-from tilth.operators import cells, density, neighbors, skew
-from tilth.operators.components import connected_components
+from tilth.operators import cells, components, density, neighbors, skew
 from tilth.operators.kdtree import KdTree, within
 from tilth.operators.scaling import Points
 from tilth.plans import advice, clustering, clustering_sql, training, training_sql
@@ -40,7 +39,7 @@ def test_a_crowd_of_visitors_is_dealt_over_several_tasks(spark, monkeypatch):
     tree = KdTree.single_cell()
     visitors, residents = (cells.locate(vector_table(spark, "id", np.ones((rows, 2))), tree) for rows in (1000, 3))
     met = cells.meet_in_cells(
-        visitors, residents, tree, "id", lambda a, b: pa.table({"a": [len(a)], "b": [len(b)]}), "a long, b long"
+        visitors, residents, tree.cells, "id", lambda a, b: pa.table({"a": [len(a)], "b": [len(b)]}), "a long, b long"
     ).toPandas()
     assert met.a.sum() == 1000 and met.a.max() < 100 and set(met.b) == {3}
 
@@ -87,11 +86,13 @@ def test_approximate_neighbors_are_mostly_the_true_ones(spark, request, monkeypa
     assert (measured <= np.sort(truth)[:, 4:5] + 1e-9).mean() >= 0.9
 
 
-def test_components_of_long_shuffled_chains_and_a_star(spark):
+@pytest.mark.parametrize("block_edges", [20, 1000])
+def test_components_of_long_shuffled_chains_and_a_star(spark, monkeypatch, block_edges):
+    monkeypatch.setattr(components, "BLOCK_EDGES", block_edges)
     ids = np.random.default_rng(4).permutation(260).tolist()
     groups = ids[:150], ids[150:152], ids[152:]
     links = [*zip(groups[0], groups[0][1:]), tuple(groups[1]), *((groups[2][0], node) for node in groups[2])]
-    found = connected_components(spark.createDataFrame(links * 2, "a long, b long")).collect()
+    found = components.connected_components(spark.createDataFrame(links * 2, "a long, b long")).collect()
     assert sorted(found) == sorted((node, min(group)) for group in groups for node in group if node != min(group))
 
 

@@ -253,7 +253,7 @@ class TreeModel:
 
         schema = rows.drop("vector").schema.toNullable().add("probabilities", ArrayType(DoubleType()))
         batches = self.batches.drop("feature_gains", "class_rows")
-        return meet_in_cells(locate(rows, self.regions), batches, self.regions, key, score, schema)
+        return meet_in_cells(locate(rows, self.regions), batches, self.regions.cells, key, score, schema)
 
     def split_gains(self) -> DataFrame:
         """A forest's summed impurity decrease, ``gain``, by ``feature_no``.

@@ -1,10 +1,12 @@
 """User-to-user collaborative filtering on the cosine of rating vectors.
 
 A self-join of the ratings on crop would pair every two raters of a popular crop. Instead each user becomes
-one unit vector over the crop catalogue, and the vectors are partitioned into cells. The most similar users
-are then a nearest-neighbour search. For sums over all neighbours, users of equal taste are merged, a user
-visits the cells that can hold a neighbour, and each task reduces its similarities to per-user sums by matrix
-products, so no pair is ever shuffled.
+one unit vector over the crop catalogue, and the most similar users are a nearest-neighbour search.
+
+Sums over all neighbours cannot be pruned that way, since about half of all users are neighbours of each
+other. For them, users of equal taste are merged and dealt into blocks of bounded size. A task reduces one
+block to per-user sums by matrix products, so pairs never become rows and no popular crop or user makes a
+hot key. The arithmetic is still quadratic in the number of distinct tastes; the factor models are linear.
 """
 
 from __future__ import annotations
@@ -20,9 +22,8 @@ from pyspark.sql import functions as F
 
 from tilth.models.encoding import text_array
 from tilth.operators.bounded import crop_names
-from tilth.operators.cells import fan_out, locate, meet_in_cells, partition_space
+from tilth.operators.cells import meet_in_cells
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, latest_ratings, usable_ratings
-from tilth.operators.kdtree import BoxTest
 from tilth.operators.neighbors import Search, nearest_neighbors
 from tilth.operators.passes import chunks, to_matrix
 from tilth.sources.sinks import load_parameters, save_parameters, write_table
@@ -31,16 +32,8 @@ from tilth.sources.storage import checkpoint
 # Users are neighbours from this similarity on. Similarities are rounded, so that ties are exact.
 MIN_SIMILARITY = 0.1
 DECIMALS = 9
-CELL_ROWS = 8_192
-_USERS_AT_ONCE = 128
-
-
-def _may_hold_neighbor(users: np.ndarray) -> BoxTest:
-    def test(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        best_corner = np.clip(np.where(users[rows] > 0, high, low), -1, 1)
-        return np.einsum("ij,ij->i", users[rows], best_corner) >= MIN_SIMILARITY - 10**-DECIMALS
-
-    return test
+BLOCK_ROWS = 16_384
+_USERS_AT_ONCE = 64
 
 
 def _neighbor_sums(
@@ -56,13 +49,13 @@ def _neighbor_sums(
     return weights, counts.astype(np.int64)
 
 
-def _connections_in_cell(users: pa.Table, tastes: pa.Table) -> pa.Table:
+def _connections_in_block(users: pa.Table, tastes: pa.Table) -> pa.Table:
     members = tastes["users"].to_numpy().astype(float)
     similarity_sum, neighbors = _neighbor_sums(users, tastes, members, members)
     return pa.table({"user_id": users["user_id"], "neighbors": neighbors, "similarity_sum": similarity_sum})
 
 
-def _opinions_in_cell(users: pa.Table, tastes: pa.Table) -> pa.Table:
+def _opinions_in_block(users: pa.Table, tastes: pa.Table) -> pa.Table:
     raters = to_matrix(tastes["rated"]) * tastes["users"].to_numpy().astype(float)[:, None]
     ratings = to_matrix(tastes["vector"]) * tastes["length"].to_numpy()[:, None]
     weighted, counts = _neighbor_sums(users, tastes, np.hstack([ratings, raters]), raters)
@@ -111,14 +104,15 @@ class NeighborModel:
         tastes = self.profiles.groupBy("vector", rated).agg(
             F.count("*").alias("users"), F.sum("length").alias("length")
         )
-        tree = partition_space(tastes, self.profiles.count(), CELL_ROWS)
-        visitors = fan_out(profiles.select("user_id", "vector", rated), tree, _may_hold_neighbor)
-        return meet_in_cells(visitors, locate(tastes, tree), tree, "user_id", work, f"user_id string, {schema}")
+        blocks = max(1, math.ceil(self.profiles.count() / BLOCK_ROWS))
+        dealt = tastes.withColumn("cell", F.pmod(F.hash("vector", "rated"), blocks))
+        visitors = profiles.select("user_id", "vector", rated, F.expr(f"explode(sequence(0, {blocks - 1})) AS cell"))
+        return meet_in_cells(visitors, dealt, blocks, "user_id", work, f"user_id string, {schema}")
 
     def connections(self) -> DataFrame:
         """Each user's number and mean of ratings, and the number and summed similarity of their neighbours."""
         partial_sums = self._over_neighbors(
-            self.profiles, _connections_in_cell, "neighbors bigint, similarity_sum double"
+            self.profiles, _connections_in_block, "neighbors bigint, similarity_sum double"
         )
         # Whoever has any neighbour was also counted as their own, with similarity 1.
         others = partial_sums.groupBy("user_id").agg(
@@ -137,7 +131,7 @@ class NeighborModel:
     def estimates(self, users: DataFrame | None = None) -> DataFrame:
         """For crops that a user has not rated but a neighbour has: the ``raters`` and their weighted ``rating``."""
         opinions = self._over_neighbors(
-            self._of(users), _opinions_in_cell, "crop_no int, rating_sum double, weight double, raters bigint"
+            self._of(users), _opinions_in_block, "crop_no int, rating_sum double, weight double, raters bigint"
         )
         mean = f"least(greatest(sum(rating_sum) / sum(weight), {LOWEST_RATING}), {HIGHEST_RATING}) AS rating"
         merged = opinions.groupBy("user_id", "crop_no").agg(F.expr(mean), F.sum("raters").alias("raters"))

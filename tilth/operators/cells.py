@@ -32,6 +32,7 @@ MIN_VISITORS = 512
 
 
 def _subdivide(sample: pa.Table) -> pa.Table:
+    sample = sample.sort_by("draw")
     class_no = sample["class_no"].to_numpy() if "class_no" in sample.column_names else None
     tree = KdTree.grow(to_matrix(sample["vector"]), SAMPLE_PER_CELL, class_no)
     return pa.table({"cell": sample["cell"][:1], "axis": [tree.axis], "cut": [tree.cut], "left": [tree.left]})
@@ -47,7 +48,7 @@ def partition_space(points: DataFrame, row_count: int, cell_rows: int, by_class:
     points = points.select("vector", "class_no") if by_class else points.select("vector")
     while size > target:
         size = max(target, size / CELLS_PER_STEP)
-        sample = points.where(uniform_draw("vector") < SAMPLE_PER_CELL / size)
+        sample = points.withColumn("draw", uniform_draw("vector")).where(F.col("draw") < SAMPLE_PER_CELL / size)
         subtrees = (
             locate(sample, tree)
             .groupBy("cell")
@@ -88,20 +89,20 @@ def fan_out(points: DataFrame, tree: KdTree, test: Callable[..., BoxTest], *inpu
 def meet_in_cells(
     visitors: DataFrame,
     residents: DataFrame,
-    tree: KdTree,
+    cells: int,
     salt: str,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """Call ``work(visitors, residents)`` for each cell that has both; neither table includes ``cell``.
+    """Call ``work(visitors, residents)`` for each of the ``cells`` that has both.
 
     A cell's residents are bounded by the partitioning, but any number of visitors may crowd into it. They
     are dealt into slices by a hash of the column ``salt``, and the residents are repeated for each slice.
     """
     spark = visitors.sparkSession
-    spare_cores = math.ceil(spark.sparkContext.defaultParallelism / tree.cells)
+    spare_cores = math.ceil(spark.sparkContext.defaultParallelism / cells)
     needed = f"greatest(ceil(count(*) / {MAX_VISITORS}), least({spare_cores}, count(*) DIV {MIN_VISITORS}))"
-    slices = lookup(visitors.groupBy("cell").agg(F.expr(f"int({needed}) AS slices")), 2 * MAX_CELLS)
+    slices = lookup(visitors.groupBy("cell").agg(F.expr(f"int({needed}) AS slices")), 3 * MAX_CELLS)
 
     def grouped(rows: DataFrame, slice_no: str) -> GroupedData:
         sliced = rows.join(slices, "cell").withColumn("slice", F.expr(slice_no)).drop("slices")

@@ -1,16 +1,23 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-The number of steps grows with the logarithm of the number of nodes, not with the length of the chains.
+Each block of edges is first reduced to stars within its task. The number of steps that join the blocks'
+stars grows with the logarithm of the number of nodes, not with the length of the chains.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.skew import salted_join
 from tilth.sources.storage import checkpoint
 
+BLOCK_EDGES = 500_000
+
 
 def _with_least_neighbor(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
@@ -33,6 +40,23 @@ def _only_stars(edges: DataFrame) -> bool:
     return ends.agg(F.expr("sum(hangs) > 0 AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the components of linked nodes, so that ``root`` gives each node the least one of its component."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _into_stars(edges: pa.Table) -> pa.Table:
+    ids, ends = np.unique([edges["node"].to_numpy(), edges["root"].to_numpy()], return_inverse=True)
+    root = np.arange(len(ids))
+    unite(root, *ends.reshape(2, -1))
+    ids, hanging = pa.array(ids, edges["node"].type), np.flatnonzero(root != np.arange(len(ids)))
+    return pa.table({"node": ids.take(hanging), "root": ids.take(root[hanging])})
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked ids: each ``node`` with the least id of its component as ``root``.
 
@@ -40,6 +64,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = checkpoint(ordered.distinct())
-    while not _only_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges).distinct())).distinct())
+    blocks = max(1, math.ceil(edges.count() / BLOCK_EDGES))
+    dealt = edges.withColumn("block", F.pmod(F.hash("node", "root"), blocks))
+    edges = dealt.groupBy("block").applyInArrow(_into_stars, edges.schema.toNullable())
+    if blocks > 1:
+        edges = checkpoint(edges.distinct())
+        while not _only_stars(edges):
+            edges = checkpoint(_small_star(checkpoint(_large_star(edges).distinct())).distinct())
     return edges

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.cells import fan_out, locate, meet_in_cells, partition_space
-from tilth.operators.components import connected_components
+from tilth.operators.components import connected_components, unite
 from tilth.operators.kdtree import BoxTest, KdTree, rows_by_cell, within
 from tilth.operators.passes import squared_distances, to_matrix
 from tilth.operators.scaling import Points
@@ -56,15 +56,6 @@ def _meet_leaf(guests: np.ndarray, hosts: np.ndarray, copies: np.ndarray, radius
     return neighbors, first, linked
 
 
-def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the clusters of linked nodes, so that ``root`` gives each node the least one of its cluster."""
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root[:] = root[root]
-
-
 def _cluster_cell(radius: float, visitors: pa.Table, residents: pa.Table) -> pa.Table:
     guests, hosts = to_matrix(visitors["vector"]), to_matrix(residents["vector"])
     copies = residents["copies"].to_numpy()
@@ -78,8 +69,8 @@ def _cluster_cell(radius: float, visitors: pa.Table, residents: pa.Table) -> pa.
         guest_node, host_node = node[rows], node[len(guests) + members[leaf]]
         neighbors, first, linked = _meet_leaf(guests[rows], hosts[members[leaf]], copies[members[leaf]], radius)
         in_reach[guest_node] += neighbors
-        _unite(root, *host_node[np.array(np.nonzero(linked))])
-        _unite(root, guest_node[neighbors > 0], host_node[first[neighbors > 0]])
+        unite(root, *host_node[np.array(np.nonzero(linked))])
+        unite(root, guest_node[neighbors > 0], host_node[first[neighbors > 0]])
     ids = pa.array(ids, visitors["point"].type)
     return pa.table({"point": ids, "local_cluster": ids.take(root), "in_reach": in_reach})
 
@@ -95,7 +86,7 @@ def density_clusters(points: Points, radius: float) -> DataFrame:
         meet_in_cells(
             fan_out(distinct.drop("copies"), tree, partial(_ball, radius)),
             locate(distinct, tree),
-            tree,
+            tree.cells,
             "point",
             partial(_cluster_cell, radius),
             f"point {id_type}, local_cluster {id_type}, in_reach bigint",
@@ -105,14 +96,15 @@ def density_clusters(points: Points, radius: float) -> DataFrame:
         F.min("local_cluster").alias("node"), (F.sum("in_reach") - 1).alias("neighbors")
     )
     roots = connected_components(seen.join(merged, "point").select("node", "local_cluster"))
+    join = partial(salted_join, at_most=points.count)
     clustered = checkpoint(
-        salted_join(distinct.join(merged, "point"), roots, "node", salt="point").select(
+        join(distinct.join(merged, "point"), roots, "node", salt="point").select(
             "vector", "point", "copies", "neighbors", F.coalesce("root", "node").alias("cluster_id")
         )
     )
     sizes = clustered.groupBy("cluster_id").agg(F.sum("copies").alias("cluster_size"))
-    sized = salted_join(clustered, sizes, "cluster_id", salt="point")
-    return salted_join(points.rows.select("id", "vector"), sized, "vector", salt="id").selectExpr(
+    sized = join(clustered, sizes, "cluster_id", salt="point")
+    return join(points.rows.select("id", "vector"), sized, "vector", salt="id").selectExpr(
         "id",
         "neighbors",
         "if(neighbors > 0, cluster_id, NULL) AS cluster_id",

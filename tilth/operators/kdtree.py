@@ -32,21 +32,36 @@ def rows_by_cell(cells: np.ndarray, rows: np.ndarray | None = None) -> Iterator[
     return zip(distinct.tolist(), np.split(order if rows is None else rows[order], starts[1:]))
 
 
-def _purities(points: np.ndarray, class_no: np.ndarray) -> np.ndarray:
-    """For each axis, how pure by the Gini criterion the two sides of its median are."""
-    classes = np.eye(class_no.max() + 1)[class_no]
-    above = (points > np.median(points, axis=0)).T @ classes
-    return sum((side**2).sum(axis=1) / np.maximum(side.sum(axis=1), 1) for side in (above, classes.sum(axis=0) - above))
+def _best_cut(values: np.ndarray, targets: np.ndarray) -> tuple[float, float]:
+    """The cut of ``values`` that removes the most variance from the rows of ``targets``, and how much.
 
+    Each side keeps a twentieth of the rows if the values allow it.
+    """
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    left = np.flatnonzero(values[:-1] < values[1:]) + 1
+    balanced = np.minimum(left, len(values) - left) >= len(values) / 20
+    left = left[balanced] if balanced.any() else left
+    sums = np.cumsum(targets[order] - targets.mean(axis=0), axis=0)[left - 1]
+    gains = np.einsum("ij,ij->i", sums, sums) / (left * (len(values) - left))
+    below, above = values[left[gains.argmax()] - 1], values[left[gains.argmax()]]
+    return min(below / 2 + above / 2, np.nextafter(above, below)), gains.max()
 
-def _even_cut(points: np.ndarray, merits: np.ndarray) -> tuple[int, float] | None:
-    """The cut nearest the median of the axis of highest merit that has points on both sides."""
-    for axis in np.argsort(-merits, kind="stable"):
-        values = np.sort(points[:, axis])
-        steps = np.flatnonzero(values[:-1] < values[1:])
-        if len(steps):
-            return axis, values[steps[np.abs(steps + 1 - len(values) / 2).argmin()]]
-    return None
+
+def _best_split(points: np.ndarray, class_no: np.ndarray | None) -> tuple[int, float] | None:
+    """Axis and cut that best part the classes or, without any, the points along their widest axis.
+
+    Such a cut falls into a gap where there is one, so that few searches have to cross it.
+    """
+    axes = np.flatnonzero(points.min(axis=0) < points.max(axis=0))
+    if not len(axes):
+        return None
+    if class_no is None:
+        widest = axes[points.var(axis=0)[axes].argmax()]
+        return widest, _best_cut(points[:, widest], points[:, [widest]])[0]
+    classes = np.eye(class_no.max() + 1)[class_no]
+    cuts, gains = zip(*(_best_cut(points[:, axis], classes) for axis in axes))
+    return axes[np.argmax(gains)], cuts[np.argmax(gains)]
 
 
 @dataclass(frozen=True)
@@ -66,16 +81,11 @@ class KdTree:
 
     @classmethod
     def grow(cls, points: np.ndarray, cell_size: int, class_no: np.ndarray | None = None) -> KdTree:
-        """Halve the points until no cell has more than ``cell_size``, unless they are all equal.
-
-        Each cut crosses the widest axis or, given the points' classes, the one that parts them best.
-        """
+        """Split the points until no cell has more than ``cell_size``, unless they are all equal."""
         nodes, members = [], [np.arange(len(points))]
         for rows in members:
-            split = None
-            if len(rows) > cell_size:
-                merits = points[rows].var(axis=0) if class_no is None else _purities(points[rows], class_no[rows])
-                split = _even_cut(points[rows], merits)
+            classes = None if class_no is None else class_no[rows]
+            split = _best_split(points[rows], classes) if len(rows) > cell_size else None
             nodes.append((*(split or (-1, 0.0)), len(members)))
             if split:
                 goes_left = points[rows, split[0]] <= split[1]

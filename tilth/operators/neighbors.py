@@ -107,7 +107,7 @@ def _search_cells(visitors: DataFrame, residents: DataFrame, tree: KdTree, searc
         return pa.concat_tables(parts)
 
     schema = StructType([StructField(field.name, field.dataType) for field in (*asked, *offered, *figures)])
-    return meet_in_cells(visitors, residents, tree, "query_id", search_cell, schema)
+    return meet_in_cells(visitors, residents, tree.cells, "query_id", search_cell, schema)
 
 
 def _first(rows: DataFrame, window: Window, count: int) -> DataFrame:

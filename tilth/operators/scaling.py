@@ -24,10 +24,13 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> Scaler:
-        moments = [f"array(avg(`{name}`), stddev_pop(`{name}`))" for name in columns]
-        row_count, *fitted = rows.selectExpr("count(*)", *moments).first()
-        means = {name: mean for name, (mean, _) in zip(columns, fitted)}
-        deviations = {name: deviation or 1.0 for name, (_, deviation) in zip(columns, fitted)}
+        # One group per column keeps the generated code small however many columns there are.
+        values = ", ".join(f"double(`{name}`)" for name in columns)
+        moments = rows.selectExpr(f"posexplode(array({values})) AS (position, value)").groupBy("position")
+        fitted = moments.agg(F.avg("value"), F.stddev_pop("value"), F.count("*")).collect()
+        means, deviations, row_count = dict.fromkeys(columns), dict.fromkeys(columns, 1.0), 0
+        for position, mean, deviation, row_count in fitted:
+            means[columns[position]], deviations[columns[position]] = mean, deviation or 1.0
         return cls(means, deviations, row_count)
 
     def standardized(self, name: str) -> Column:

@@ -16,12 +16,17 @@ from tilth.session import task_count
 HOT_KEY_ROWS = 500_000
 
 
-def salted_join(rows: DataFrame, details: DataFrame, key: str, salt: str, how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, details: DataFrame, key: str, salt: str, how: str = "left", at_most: float = math.inf
+) -> DataFrame:
     """Join ``details``, one row per ``key``, onto ``rows``, in which a few keys may be very frequent.
 
     The rows of a hot key are dealt into slices by a hash of the column ``salt``, and only that key's
-    detail row is repeated, once per slice.
+    detail row is repeated, once per slice. A caller who knows that there are ``at_most`` so many rows may
+    spare the scan for hot keys.
     """
+    if at_most <= HOT_KEY_ROWS:
+        return rows.join(details, key, how)
     slices = F.ceil(F.count("*") / HOT_KEY_ROWS).alias("slices")
     hot = lookup(rows.groupBy(key).agg(slices).where("slices > 1"))
     if hot.isEmpty():

@@ -41,6 +41,7 @@ def log_expert_feedback(spark: SparkSession, data_dir: str, out_dir: str | None
     Reviews have no key and equal ones all count, so every call appends its input.
     """
     log = logs.expert_log(spark, output_dir(spark, out_dir))
+    log.create()
     log.append(feedback.loggable_reviews(read_table(spark, data_dir, "expert_feedback")))
     return log.read()
 

@@ -69,7 +69,7 @@ def similar_users(spark: SparkSession, data_dir: str, count: int = 3) -> DataFra
     return NeighborModel.fit(_rating_log(spark, data_dir)).most_similar(count)
 
 
-def approx_similar_users(spark: SparkSession, data_dir: str, count: int = 3, reach: float = 0.5) -> DataFrame:
+def approx_similar_users(spark: SparkSession, data_dir: str, count: int = 3, reach: float = 0.35) -> DataFrame:
     """Find like-minded farmers for each farmer with a shorter search than the exact one."""
     return NeighborModel.fit(_rating_log(spark, data_dir)).most_similar(count, reach)
 
