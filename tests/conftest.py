@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_odd_tables
+from tests.support import store
 from tilth.session import build_session
+from tilth.sources.schemas import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -14,8 +16,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Small tables never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -44,6 +44,14 @@ def odd(spark, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        store(data_dir, name, [])
+    return str(data_dir)
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

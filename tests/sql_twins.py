@@ -65,8 +65,10 @@ SQL_OF_JOB = {
     evaluation.confidence_threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.confused_pairs: evaluation_sql.CONFUSED_PAIRS,
+    evaluation.confusion_case_study: evaluation_sql.WORST_PAIR_OVERLAPS,
     evaluation.per_crop_performance: evaluation_sql.PER_CROP_PERFORMANCE,
     evaluation.error_measurement_comparison: evaluation_sql.MEASUREMENTS_BY_OUTCOME,
+    evaluation.error_measurement_histograms: evaluation_sql.HISTOGRAMS_BY_OUTCOME,
     evaluation.weighted_vote_ensemble: evaluation_sql.WEIGHTED_VOTES,
     clustering.crop_density_outliers: clustering_sql.CROP_DENSITY_CLUSTERS,
     clustering.crop_separation_scores: clustering_sql.SEPARATION_SCORES,

@@ -6,7 +6,17 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 
-from tests.support import SEVEN, complete, frame, measured_requests, records, report, share_among_nearest_crops, store
+from tests.support import (
+    SEVEN,
+    assert_same_rows,
+    complete,
+    frame,
+    measured_requests,
+    records,
+    report,
+    share_among_nearest_crops,
+    store,
+)
 from tilth.functions.features import NUMERIC_FEATURES, TEXT_FEATURES
 from tilth.models import ensembles
 from tilth.models.classifier import Classifier
@@ -184,6 +194,17 @@ def test_requests_get_three_plausible_crops(spark, medium, out):
     assert spark.read.parquet(f"{out}/crop_rankings").count() == len(requests) * samples.label.nunique()
 
 
+def test_a_saved_classifier_feeds_the_other_advice_jobs(spark, small, out, tmp_path):
+    Classifier.fit(complete_samples(read_samples(spark, small)), Forest(trees=30)).save(spark, out)
+    for name in ("farm_requests", "crop_resources"):
+        data_dir = store(tmp_path, name, records(small, name))
+    advice.score_requests(spark, data_dir, model=out).write.parquet(f"{data_dir}/request_scores.parquet")
+    best = advice.top_crops_with_costs(spark, data_dir).select("request_id", "place", "crop", "confidence")
+    assert_same_rows(best.toArrow(), advice.recommend_crops(spark, data_dir, model=out).toArrow())
+    first = best.where("place = 1").orderBy("request_id").toPandas().crop
+    assert share_among_nearest_crops(complete(small), measured_requests(small), first) >= 0.8
+
+
 def test_a_changed_climate_is_scored_as_such(spark, medium):
     result = advice.climate_change_rescore(spark, medium).toPandas().sort_values("request_id")
     samples, now = complete(medium), measured_requests(medium)

@@ -15,6 +15,12 @@ def test_numeric_options_reach_the_job(spark, small, out):
     assert spark.read.parquet(out).selectExpr("max(place)").first()[0] == 2
 
 
+def test_one_farmer_can_be_looked_up(spark, odd, capsys):
+    assert main(["user_history_summary", "--data-dir", odd, "--user-id", "farmer 3"]) == 0
+    shown = capsys.readouterr().out
+    assert "farmer 3" in shown and "GUEST" not in shown
+
+
 def test_failures_are_reported_with_a_reason(spark, small, tmp_path, capsys):
     assert main(["train_neighbor_model", "--data-dir", store(tmp_path, "crop_ratings", [])]) == 1
     assert main(["crop_shortlists", "--data-dir", small, "--shortlist", "tasty"]) == 1

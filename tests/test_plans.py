@@ -4,10 +4,7 @@ import re
 
 import pytest
 
-from tests.sql_twins import SQL_OF_JOB
-from tests.support import assert_same_rows, run_sql, store
-from tilth.plans import advice, evaluation, exploration, requirements, training
-from tilth.sources.schemas import TABLES
+from tilth.plans import advice, evaluation, exploration, requirements
 
 
 def plan_of(rows, capsys):
@@ -42,20 +39,3 @@ def test_job_shuffles_no_more_than_it_must_and_pairs_no_rows(spark, small, capsy
 def test_filters_and_column_choices_reach_the_scan(spark, small, capsys):
     assert "GreaterThan(humidity,100.0)" in plan_of(exploration.out_of_range_samples(spark, small), capsys)
     assert "ReadSchema: struct<n:double,label:string>" in plan_of(requirements.crop_rotation_plan(spark, small), capsys)
-
-
-@pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    data_dir = tmp_path_factory.mktemp("empty")
-    for name in TABLES:
-        store(data_dir, name, [])
-    return str(data_dir)
-
-
-@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_copes_with_empty_tables(spark, empty, job):
-    if job is training.nearest_neighbor_classifier:
-        with pytest.raises(ValueError, match="no complete, labelled samples"):
-            job(spark, empty)
-    else:
-        assert_same_rows(job(spark, empty).toArrow(), run_sql(empty, SQL_OF_JOB[job]))

@@ -60,7 +60,7 @@ def test_neighbor_model_predicts_after_a_reload(spark, odd, out):
 
 
 @on_both
-def test_rating_model_beats_the_crop_means(spark, request, out, caplog, tables):
+def test_rating_model_beats_the_crop_means_and_can_drive_advice(spark, request, out, caplog, tables):
     data_dir = request.getfixturevalue(tables)
     ratings = usable(data_dir)
     result = preferences.retrain_rating_model(spark, data_dir, out).toPandas()
@@ -76,6 +76,12 @@ def test_rating_model_beats_the_crop_means(spark, request, out, caplog, tables):
     assert run.rmse == pytest.approx(report(f"{out}/rating_model_folds").rmse.mean())
     assert "outside 1 to 5" in caplog.text
 
+    advised = advice.hybrid_recommendations(spark, data_dir, rating_model=run.model_path).toPandas()
+    advised = advised.merge(frame(data_dir, "farm_requests"), on="request_id").query("method in ('hybrid', 'svm_only')")
+    advised = advised.merge(result, "left", left_on=["user_id", "recommended_crop"], right_on=PAIR)
+    liked = (advised.predicted_rating > 3.4) & advised.user_id.isin(frame(data_dir, "interactions").user_id)
+    assert (advised.method == "hybrid").equals(liked) and liked.any()
+
 
 def test_rating_model_generalises_to_unseen_ratings(spark, medium):
     ratings, result = usable(medium), preferences.cross_validate_rating_model(spark, medium).toPandas()

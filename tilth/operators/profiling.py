@@ -97,23 +97,16 @@ def _with_bounds(long: DataFrame, bounds: Bounds) -> DataFrame:
     return long.join(F.broadcast(table), "measurement")
 
 
-def histograms(samples: DataFrame, bins: int) -> DataFrame:
-    """Equal-width histograms of each measurement per crop and overall, all over the same bins."""
-    extremes = samples.selectExpr(*[f"array(min({name}), max({name})) AS {name}" for name in MEASUREMENTS])
+def histograms(rows: DataFrame, bins: int, *groups: str) -> DataFrame:
+    """The ``count`` in each non-empty bin of each measurement per group; all groups share equal-width bins."""
+    extremes = rows.selectExpr(*[f"array(min({name}), max({name})) AS {name}" for name in MEASUREMENTS])
     place = f"if(high = low, 0, least(int(floor({bins} * (reading - low) / (high - low))), {bins - 1})) AS bin"
+    edge = f"low + ({{}}) * (high - low) / {bins} AS {{}}".format
     return (
-        _with_bounds(readings(samples, "label"), extremes.first().asDict())
-        .groupBy("measurement", "low", "high", "label", F.expr(place))
+        _with_bounds(readings(rows, *groups), extremes.first().asDict())
+        .groupBy("measurement", "low", "high", *groups, F.expr(place))
         .count()
-        .withColumn("crop", with_overall("label"))
-        .groupBy(
-            "measurement",
-            "crop",
-            "bin",
-            F.expr(f"low + bin * (high - low) / {bins} AS bin_start"),
-            F.expr(f"low + (bin + 1) * (high - low) / {bins} AS bin_end"),
-        )
-        .agg(F.sum("count").alias("samples"))
+        .selectExpr("measurement", *groups, "bin", edge("bin", "bin_start"), edge("bin + 1", "bin_end"), "count")
     )
 
 

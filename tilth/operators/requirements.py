@@ -22,19 +22,29 @@ def _labelled(samples: DataFrame) -> DataFrame:
     return samples.where("label IS NOT NULL").withColumnRenamed("label", "crop")
 
 
-def crop_requirements(samples: DataFrame) -> DataFrame:
-    """One row per crop with mean, minimum, maximum and sample deviation of each measurement."""
+def crop_summaries(samples: DataFrame) -> DataFrame:
+    """One row per crop with a struct of figures for each measurement."""
+    return summarize(_labelled(samples), "crop")
+
+
+def requirement_columns(summaries: DataFrame) -> DataFrame:
+    """Crop summaries in the flat layout of the requirement table."""
     figures = [
         f"{name}.{statistic} AS {prefix}_{suffix}"
         for name, prefix in PREFIXES.items()
         for statistic, suffix in SUFFIXES.items()
     ]
-    return summarize(_labelled(samples), "crop").selectExpr("crop", *figures)
+    return summaries.selectExpr("crop", *figures)
+
+
+def crop_requirements(samples: DataFrame) -> DataFrame:
+    """One row per crop with mean, minimum, maximum and sample deviation of each measurement."""
+    return requirement_columns(crop_summaries(samples))
 
 
 def requirements_by_measurement(samples: DataFrame) -> DataFrame:
     """The same figures with one row per crop and measurement. Also works on a stream."""
-    return by_measurement(summarize(_labelled(samples), "crop"), "crop")
+    return by_measurement(crop_summaries(samples), "crop")
 
 
 def crop_means(samples: DataFrame) -> DataFrame:

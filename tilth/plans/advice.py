@@ -1,4 +1,9 @@
-"""Jobs that answer farmers' requests. A request that was delivered again counts once."""
+"""Jobs that answer farmers' requests. A request that was delivered again counts once.
+
+A job with a ``model`` option scores with the classifier saved at that path instead of training one. A job
+with a ``rating_model`` option takes its ratings from the factor model saved there instead of from like-minded
+farmers, which keeps its cost linear in the number of users.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +16,7 @@ from tilth.functions.measurements import MEASUREMENTS, fully_measured
 from tilth.functions.rules import IMPLAUSIBLE, WARNINGS, codes_that_apply, scenarios_that_apply
 from tilth.functions.scores import ranking, top_confidence, top_crop
 from tilth.models.classifier import Classifier
+from tilth.models.factors import FactorModel
 from tilth.models.serving import SERVING_LEARNER, publish_serving_model
 from tilth.models.user_neighbors import NeighborModel
 from tilth.operators import advice
@@ -36,11 +42,16 @@ def _measured_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_requests(spark, data_dir, fully_measured()).select("request_id", *MEASUREMENTS)
 
 
-def _known_farmers(spark: SparkSession, data_dir: str, interactions: int) -> tuple[DataFrame, DataFrame]:
+def _known_farmers(
+    spark: SparkSession, data_dir: str, interactions: int, rating_model: str | None
+) -> tuple[DataFrame, DataFrame]:
     """The users with a request and at least so many interactions, and the ratings predicted for them."""
     visits = tables.read_table(spark, data_dir, "interactions").select("user_id", "interaction_id").distinct()
     regulars = visits.groupBy("user_id").count().where(F.col("count") >= interactions).select("user_id")
     asking = tables.read_table(spark, data_dir, "farm_requests").select("user_id").distinct()
+    if rating_model:
+        ratings = FactorModel.load(spark, rating_model).score_all().withColumnRenamed("score", "rating")
+        return regulars.join(asking, "user_id"), ratings
     users, model = together(
         lambda: checkpoint(regulars.join(asking, "user_id")),
         lambda: NeighborModel.fit(tables.read_table(spark, data_dir, "crop_ratings")),
@@ -48,22 +59,39 @@ def _known_farmers(spark: SparkSession, data_dir: str, interactions: int) -> tup
     return users, model.predictions(users)
 
 
-def recommend_crops(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 3) -> DataFrame:
+def _classifier(spark: SparkSession, data_dir: str, model: str | None) -> Classifier:
+    if model:
+        return Classifier.load(spark, model)
+    return Classifier.fit(_training_samples(spark, data_dir), SERVING_LEARNER)
+
+
+def score_requests(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Give every complete request its class probabilities, as the table request_scores holds them.
+
+    Stored under that name, the result lets the other advice jobs run without an outside classifier.
+    """
+    scored = _classifier(spark, data_dir, model).predict(_measured_requests(spark, data_dir), "request_id")
+    return scored.select("request_id", "probs")
+
+
+def recommend_crops(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 3, model: str | None = None
+) -> DataFrame:
     """Give every complete request its best crops from a classifier trained on the samples.
 
     Stores the model and ``crop_rankings``, the ranking of all crops for each request.
     """
     out_dir = output_dir(spark, out_dir)
-    classifier = publish_serving_model(_training_samples(spark, data_dir), out_dir)
-    scored = classifier.predict(_measured_requests(spark, data_dir), "request_id").select("request_id", ranking())
-    return write_table(advice.ranked_rows(scored), f"{out_dir}/crop_rankings").where(F.col("place") <= count)
+    model = model or publish_serving_model(_training_samples(spark, data_dir), out_dir)
+    ranked = advice.ranked_rows(score_requests(spark, data_dir, model).select("request_id", ranking()))
+    return write_table(ranked, f"{out_dir}/crop_rankings").where(F.col("place") <= count)
 
 
 def climate_change_rescore(
-    spark: SparkSession, data_dir: str, warming: float = 2.0, rainfall_change: float = -10.0
+    spark: SparkSession, data_dir: str, warming: float = 2.0, rainfall_change: float = -10.0, model: str | None = None
 ) -> DataFrame:
     """Show how each farm's advice changes in a warmer and drier climate."""
-    classifier = Classifier.fit(_training_samples(spark, data_dir), SERVING_LEARNER)
+    classifier = _classifier(spark, data_dir, model)
     now = classifier.predict(_measured_requests(spark, data_dir), "request_id").selectExpr(
         "request_id", *MEASUREMENTS, "predicted_crop AS crop_now", "confidence AS confidence_now"
     )
@@ -89,7 +117,9 @@ def approx_nearest_samples(spark: SparkSession, data_dir: str, count: int = 5, r
     return found.selectExpr("query_id AS request_id", "place", "neighbor_id AS sample_id", "label", "distance")
 
 
-def hybrid_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hybrid_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rating_model: str | None = None
+) -> DataFrame:
     """Choose one crop per request from its scores, the farmer's limits and like-minded farmers' ratings.
 
     The stored ``recommendations`` add an explanation and, where nothing is feasible, the excluded crops.
@@ -98,7 +128,7 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, out_dir: str | No
     resources = tables.read_resources(spark, data_dir)
     chosen, (users, ratings) = together(
         lambda: checkpoint(advice.choose_within_limits(requests, resources).drop("runners_up")),
-        lambda: _known_farmers(spark, data_dir, 1),
+        lambda: _known_farmers(spark, data_dir, 1, rating_model),
     )
     outcome = ("request_id", "recommended_crop", "confidence", "method")
     explained = advice.boost_liked_crops(chosen, users, ratings).select(
@@ -109,9 +139,9 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_table(explained, f"{output_dir(spark, out_dir)}/recommendations").select(*outcome)
 
 
-def blended_ranking(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def blended_ranking(spark: SparkSession, data_dir: str, count: int = 3, rating_model: str | None = None) -> DataFrame:
     """Re-rank the crops of regular farmers' requests by blending scores with what like-minded farmers liked."""
-    users, ratings = _known_farmers(spark, data_dir, REGULAR_INTERACTIONS)
+    users, ratings = _known_farmers(spark, data_dir, REGULAR_INTERACTIONS, rating_model)
     requests = tables.read_scored_requests(spark, data_dir, F.col("probs"))
     return advice.blend_with_ratings(requests, users, ratings, count)
 

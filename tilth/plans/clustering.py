@@ -44,33 +44,48 @@ def _averages() -> list[Column]:
     return [F.avg(name).alias(f"avg_{name}") for name in MEASUREMENTS]
 
 
+def _write_cluster_study(crops: Points, samples: DataFrame, out_dir: str) -> DataFrame:
+    members = compute_once(_members(assign_clusters(crops, CLUSTERS), "cluster_id"))
+    judged = compute_once(with_silhouettes(members).selectExpr("id AS crop", "group AS cluster_id", "silhouette"))
+    silhouette = F.lit(judged.agg(F.avg("silhouette")).first()[0]).cast("double")
+    quality = separation_scores(members).withColumn("silhouette", silhouette)
+    reports = {
+        "crop_clusters": crop_requirements(samples).join(judged.drop("silhouette"), "crop"),
+        "cluster_quality": quality.withColumn("silhouette_verdict", grades.silhouette_verdict("silhouette")),
+    }
+    write_reports(out_dir, reports)
+    return judged
+
+
+def _write_principal_study(crops: Points, out_dir: str) -> None:
+    components = PrincipalComponents.fit(crops)
+    reports = {
+        "crop_coordinates": components.project(crops, 3).select("crop", "pc1", "pc2", "pc3"),
+        "crop_loadings": components.loadings(crops.rows.sparkSession).coalesce(1),
+    }
+    write_reports(out_dir, reports)
+
+
 def crop_clustering_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group crops with similar requirements into five clusters and write the clustering study."""
+    """Group crops with similar requirements into five clusters and write the clustering study.
+
+    The study also holds the sweep over cluster counts, quality scores, the isolated crops, Ward's hierarchy
+    and the principal components.
+    """
     out_dir, samples = output_dir(spark, out_dir), read_samples(spark, data_dir)
     crops = crop_points(samples)
 
-    def study_clusters() -> DataFrame:
-        members = compute_once(_members(assign_clusters(crops, CLUSTERS), "cluster_id"))
-        judged = compute_once(with_silhouettes(members).selectExpr("id AS crop", "group AS cluster_id", "silhouette"))
-        silhouette = F.lit(judged.agg(F.avg("silhouette")).first()[0]).cast("double")
-        quality = separation_scores(members).withColumn("silhouette", silhouette)
-        reports = {
-            "crop_clusters": crop_requirements(samples).join(judged.drop("silhouette"), "crop"),
-            "cluster_quality": quality.withColumn("silhouette_verdict", grades.silhouette_verdict("silhouette")),
-        }
-        write_reports(out_dir, reports)
-        return judged
-
-    def write(name: str, rows: DataFrame, *columns: str) -> None:
-        write_csv(rows.selectExpr("id AS crop", *columns), f"{out_dir}/{name}")
-
-    return together(
-        study_clusters,
-        lambda: write_csv(sweep_cluster_counts(crops, MOST_CLUSTERS).drop("centres"), f"{out_dir}/cluster_counts"),
-        lambda: write("isolated_crops", density_clusters(crops, CROP_RADIUS).where("neighbors = 0")),
-        lambda: write("crop_hierarchy", ward_groups(crops, range(2, CLUSTERS + 1)), "* EXCEPT (id)"),
-        lambda: write("crop_coordinates", PrincipalComponents.fit(crops).project(crops, 3), "pc1", "pc2", "pc3"),
-    )[0]
+    def write(name: str, rows: DataFrame) -> None:
+        write_csv(rows.withColumnRenamed("id", "crop"), f"{out_dir}/{name}")
+
+    clustered, *_ = together(
+        lambda: _write_cluster_study(crops, samples, out_dir),
+        lambda: _write_principal_study(crops, out_dir),
+        lambda: write("cluster_counts", sweep_cluster_counts(crops, MOST_CLUSTERS).drop("centres")),
+        lambda: write("isolated_crops", density_clusters(crops, CROP_RADIUS).where("neighbors = 0").select("id")),
+        lambda: write("crop_hierarchy", ward_groups(crops, range(2, CLUSTERS + 1))),
+    )
+    return clustered
 
 
 def crop_cluster_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -37,7 +37,8 @@ def export_dashboard_bundle(spark: SparkSession, data_dir: str, out_dir: str | N
     out_dir, samples = output_dir(spark, out_dir), read_samples(spark, data_dir)
     training, held_out = hold_out(complete_samples(samples))
     classifier, requirements = together(
-        lambda: publish_serving_model(training, out_dir), lambda: compute_once(crop_requirements(samples))
+        lambda: Classifier.load(spark, publish_serving_model(training, out_dir)),
+        lambda: compute_once(crop_requirements(samples)),
     )
     predictions = (
         classifier.predict(spread(samples, classifier.encoder.scaler.row_count, _SCORED_ROWS_PER_TASK))

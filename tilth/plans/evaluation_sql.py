@@ -1,6 +1,7 @@
 """The results of the evaluation jobs, stated in DuckDB SQL."""
 
 from tilth.plans.common_sql import CONFIDENCE_BANDS, LONG, PREDICTIONS, SEVEN
+from tilth.plans.requirements_sql import RANGE_OVERLAPS
 
 NUMBERED_PREDICTIONS = f"""
 WITH {PREDICTIONS}, {CONFIDENCE_BANDS}
@@ -107,6 +108,17 @@ FROM cells a
 LEFT JOIN cells b ON a.model = b.model AND a.true_crop = b.predicted_crop AND a.predicted_crop = b.true_crop
 """
 
+WORST_PAIR_OVERLAPS = f"""
+WITH {PREDICTIONS},
+worst AS (
+    SELECT model, least(true_crop, predicted_crop) AS crop_a, greatest(true_crop, predicted_crop) AS crop_b,
+           count(*) AS mutual_errors
+    FROM predictions WHERE NOT hit GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY model ORDER BY mutual_errors DESC, crop_a, crop_b) = 1
+)
+SELECT * FROM worst JOIN ({RANGE_OVERLAPS}) USING (crop_a, crop_b)
+"""
+
 PER_CROP_PERFORMANCE = f"""
 WITH {PREDICTIONS}
 SELECT model, true_crop AS crop, count(*) AS trials, count(*) FILTER (hit) AS correct,
@@ -124,6 +136,18 @@ SELECT model, coalesce(true_crop, '*') AS crop, measurement, avg(reading) FILTER
 FROM (SELECT *, {LONG} FROM predictions) GROUP BY model, measurement, ROLLUP (true_crop)
 """
 
+HISTOGRAMS_BY_OUTCOME = f"""
+WITH {PREDICTIONS},
+binned AS (
+    SELECT *, min(reading) OVER each AS low, max(reading) OVER each - low AS span,
+           if(span = 0, 0, least(floor(20 * (reading - low) / span), 19))::INT AS bin
+    FROM (SELECT model, hit, {LONG} FROM predictions) WINDOW each AS (PARTITION BY measurement)
+)
+SELECT model, measurement, bin, low + bin * span / 20 AS bin_start, low + (bin + 1) * span / 20 AS bin_end,
+       count(*) FILTER (hit) AS correct, count(*) FILTER (NOT hit) AS errors
+FROM binned GROUP BY ALL
+"""
+
 WEIGHTED_VOTES = f"""
 WITH {PREDICTIONS},
 weights AS (

@@ -64,7 +64,12 @@ def measurement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurement_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Give each measurement's distribution in equal bins, per crop and under '*' overall."""
-    return profiling.histograms(read_samples(spark, data_dir), bins)
+    return (
+        profiling.histograms(read_samples(spark, data_dir), bins, "label")
+        .withColumn("crop", profiling.with_overall("label"))
+        .groupBy("measurement", "crop", "bin", "bin_start", "bin_end")
+        .agg(F.sum("count").alias("samples"))
+    )
 
 
 def box_plot_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators import feedback
@@ -15,6 +15,10 @@ from tilth.sources.tables import read_interactions, read_samples, read_table
 _CURRENT_RATINGS = "user_id string, crop string, rating double, rated_at timestamp_ntz"
 
 
+def _is_user(user_id: str | None) -> Column:
+    return F.isnotnull("user_id") if user_id is None else F.col("user_id") == user_id
+
+
 def log_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append farmers' reactions to the CSV ``interaction_log``, each once, and return the whole log."""
     out_dir = output_dir(spark, out_dir)
@@ -73,15 +77,14 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rating_history(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """List the current ratings of every farmer, or of one, from their favourite crop down."""
-    log = read_table(spark, data_dir, "crop_ratings")
-    current = feedback.latest_ratings(log if user_id is None else log.where(F.col("user_id") == user_id))
+    current = feedback.latest_ratings(read_table(spark, data_dir, "crop_ratings").where(_is_user(user_id)))
     place = "row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, crop) AS place"
     return current.selectExpr("user_id", place, "crop", "rating", "rated_at")
 
 
-def user_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise how often each farmer came and what they plant most."""
-    return feedback.user_histories(read_interactions(spark, data_dir))
+def user_history_summary(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """Summarise for every farmer, or for one, how often they came and what they plant most."""
+    return feedback.user_histories(read_interactions(spark, data_dir, _is_user(user_id)))
 
 
 def regional_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,9 +114,9 @@ def read_scored_requests(
     return read_requests(spark, data_dir, condition).join(scores, "request_id", "left" if keep_unscored else "inner")
 
 
-def read_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Farmers' reactions to advice, each once however often it was delivered."""
-    return read_table(spark, data_dir, "interactions").dropDuplicates(["interaction_id"])
+def read_interactions(spark: SparkSession, data_dir: str, condition: Column | str = "true") -> DataFrame:
+    """The reactions to advice that meet ``condition``, each once however often it was delivered."""
+    return read_table(spark, data_dir, "interactions").where(condition).dropDuplicates(["interaction_id"])
 
 
 def read_resources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,9 +95,9 @@ def _saved_for_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> tupl
     statistics_path = f"{out_dir}/training_statistics"
 
     def classifier() -> Classifier:
-        if Classifier.is_saved(spark, serving_path(out_dir)):
-            return Classifier.load(spark, serving_path(out_dir))
-        return publish_serving_model(complete_samples(read_samples(spark, data_dir)), out_dir)
+        if not Classifier.is_saved(spark, serving_path(out_dir)):
+            publish_serving_model(complete_samples(read_samples(spark, data_dir)), out_dir)
+        return Classifier.load(spark, serving_path(out_dir))
 
     def statistics() -> TrainingStatistics:
         if not exists(spark, f"{statistics_path}/_SUCCESS"):
