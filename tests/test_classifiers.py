@@ -18,7 +18,7 @@ from tests.support import (
     store,
 )
 from tilth.functions.features import NUMERIC_FEATURES, TEXT_FEATURES
-from tilth.models import ensembles
+from tilth.models import regions
 from tilth.models.classifier import Classifier
 from tilth.models.ensembles import Boosting, Forest
 from tilth.models.kernel import RadialKernel
@@ -56,7 +56,7 @@ def test_classifier_predicts_held_out_samples(spark, medium, out, job, accuracy,
 
 @pytest.mark.parametrize("learner", LEARNERS, ids=lambda learner: type(learner).__name__)
 def test_saved_classifier_scores_odd_rows_alike(spark, odd, out, monkeypatch, learner):
-    monkeypatch.setattr(ensembles, "REGION_ROWS", 50)
+    monkeypatch.setattr(regions, "REGION_ROWS", 50)
     samples = complete_samples(read_samples(spark, odd))
     fitted = Classifier.fit(samples, learner, "codes")
     fitted.save(spark, out)
@@ -79,12 +79,12 @@ def test_copies_of_one_sample_train_a_certain_classifier(spark, tmp_path, learne
 
 
 def test_a_forest_of_many_regions_stays_accurate(spark, medium, monkeypatch):
-    monkeypatch.setattr(ensembles, "REGION_ROWS", 1000)
+    monkeypatch.setattr(regions, "REGION_ROWS", 1000)
     assert hits(training.forest_classifier(spark, medium).toPandas()).mean() >= 0.93
 
 
 def test_cuts_and_splits_together_account_for_all_impurity(spark, small, monkeypatch):
-    monkeypatch.setattr(ensembles, "REGION_ROWS", 100)
+    monkeypatch.setattr(regions, "REGION_ROWS", 100)
     forest = Classifier.fit(complete_samples(read_samples(spark, small)), Forest(trees=3, bootstrap=False))
     sizes = complete(small).label.value_counts()
     impurity = sizes.sum() - (sizes**2).sum() / sizes.sum()
@@ -127,7 +127,7 @@ def test_forest_search_tries_ten_settings_and_keeps_the_best(spark, small, out):
 
 
 def test_learning_curve_rises_with_the_training_rows(spark, small, monkeypatch):
-    monkeypatch.setattr(ensembles, "REGION_ROWS", 800)
+    monkeypatch.setattr(regions, "REGION_ROWS", 800)
     curve = training.learning_curve(spark, small).toPandas().sort_values("percent", ignore_index=True)
     assert curve.percent.tolist() == list(range(10, 101, 10))
     assert curve.train_rows.to_numpy() == pytest.approx(curve.percent / 100 * 0.8 * len(complete(small)), abs=5)
@@ -163,7 +163,7 @@ def test_top_features_are_ranked_candidates(spark, small):
 
 @pytest.mark.parametrize("region_rows", [30, 1000])
 def test_the_only_telling_measurement_is_the_most_important(spark, tmp_path, monkeypatch, region_rows):
-    monkeypatch.setattr(ensembles, "REGION_ROWS", region_rows)
+    monkeypatch.setattr(regions, "REGION_ROWS", region_rows)
     fields = [dict(zip(SEVEN, values)) for values in np.random.default_rng(0).random((400, 7))]
     rows = [{"sample_id": no, **it, "label": "tea" if it["ph"] < 0.5 else "rye"} for no, it in enumerate(fields)]
     ranked = training.measurement_importances(spark, store(tmp_path, "soil_samples", rows)).toPandas()

@@ -65,7 +65,7 @@ def test_creating_logs_leaves_existing_ones_alone(spark, odd, out):
     assert report(f"{out}/training_log").columns.tolist() == logs.training_log(spark, out).read().columns
 
 
-awkward_text = st.text(st.sampled_from(' ,"\\\r\n\t\0#é🌾a\N{BOM}\N{LINE SEPARATOR}'), min_size=1, max_size=6)
+awkward_text = st.text(st.sampled_from(' ,"\\\r\n\t\0#é🌾a\N{BOM}\N{LINE SEPARATOR}'), max_size=6)
 
 
 @settings(deadline=None, database=None, max_examples=8, phases=[Phase.generate])

@@ -51,7 +51,7 @@ def test_each_reaction_is_logged_and_rated_once(spark, odd, out, tmp_path, monke
     job, rows = jobs.stream_feedback_ratings, records(odd, "interactions")
     result = run_with_a_stop(spark, job, "interactions", rows, str(tmp_path), out, monkeypatch, (logs.Log, "append"))
     assert_same_rows(result, run_sql(odd, SQL_OF_JOB[job]))
-    logged = logs.interaction_log(spark, out).read().fillna("", "interaction_id")
+    logged = logs.interaction_log(spark, out).read()
     assert_same_rows(logged.toArrow(), run_sql(odd, feedback_sql.INTERACTION_LOG))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tilth.operators.shortlists import SHORTLISTS
 from tilth.plans import (
     advice,
     clustering,
@@ -44,6 +45,30 @@ _MODULES = (
     streams,
 )
 
+_OPTIONS = {
+    "out_dir": "folder for the tables, reports and models; by default a new one in spark.checkpoint.dir",
+    "model": "path of a saved classifier to use instead of training one",
+    "rating_model": "path of a saved factor model to take the ratings from",
+    "user_id": "only this farmer",
+    "shortlist": f"only this list: {', '.join(SHORTLISTS)}",
+    "count": "how many of the best to keep",
+    "crops": "how many crops to take",
+    "bins": "number of bins",
+    "test_share": "share of each crop's samples that is set aside",
+    "neighbors": "number of samples that vote",
+    "draws": "number of settings to try",
+    "clusters": "number of clusters",
+    "most": "largest number of clusters to try",
+    "radius": "standardised distance up to which two points are neighbours",
+    "reach": "share of the search radius within which other cells are visited; 1 is exact",
+    "warming": "degrees Celsius added to the temperature",
+    "rainfall_change": "millimetres added to the rainfall",
+    "batches": "number of periods that the log is applied in",
+    "buckets": "partitions of the stored table; keep it the same for the table's life",
+    "interval": "keep watching for files at this interval, such as '1 minute'",
+    "files_per_batch": "most files in one batch",
+}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name: the public functions of the job modules."""
@@ -63,8 +88,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
             parser.set_defaults(strict=True)
         else:
             kind = (typing.get_args(hints[name]) or (hints[name],))[0]
-            option = f"--{name.replace('_', '-')}"
-            parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+            meaning = _OPTIONS[name] + ("" if parameter.default is None else " (default: %(default)s)")
+            parser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default, help=meaning)
 
 
 def _parser() -> argparse.ArgumentParser:

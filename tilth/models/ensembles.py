@@ -1,10 +1,8 @@
 """Random forests and gradient-boosted trees, trained region by region.
 
-Spark cuts the feature space into regions of bounded size, along the features that best part the classes, and
-shuffles every training row to its region (after Gieseke and Igel, 2018). Tasks then grow batches of trees per
-region, and the model is a table of those batches. Scoring sends each row to its region's trees. So every row
-is learned from, a fit takes a fixed number of shuffles, and no task holds more than one region's rows or
-trees. Depth limits count from a region's top.
+Tasks grow batches of trees for each region of the feature space, and the model is a table of those batches.
+Scoring sends each row to its region's trees. So every row is learned from, a fit takes a fixed number of
+shuffles, and no task holds more than one region's rows or trees. Depth limits count from a region's top.
 
 Spark ML's tree learners instead run one job per tree level, hold the whole model in one process and boost
 only two classes, which puts fifty-fit searches and 2,500 boosted trees out of reach.
@@ -13,9 +11,9 @@ only two classes, which puts fifty-fit searches and 2,500 boosted trees out of r
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,46 +21,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tilth.functions.draws import SEED
 from tilth.models.encoding import TrainingSet
+from tilth.models.regions import Region, RegionalRows, cut_gains
 from tilth.models.trees import Binned, Entries, Growth, Trees, grow_trees
-from tilth.operators.cells import locate, meet_in_cells, partition_space
+from tilth.operators.cells import locate, meet_in_cells
 from tilth.operators.kdtree import KdTree
-from tilth.operators.passes import chunks, reuse_scratch_memory, to_lists, to_matrix, together
-from tilth.session import task_count
+from tilth.operators.passes import chunks, to_lists, to_matrix, together
 from tilth.sources.sinks import load_parameters, save_parameters, write_table
 from tilth.sources.storage import checkpoint
 
-REGION_ROWS = 16_384
 # With fewer regions than this, each region's trees are shared out over several tasks.
 MIN_TASKS = 8
 # Trees grow in batches of about this many entries, which stay in the processor's cache.
 _ENTRIES_AT_ONCE = 65_536
 _BATCH_SCHEMA = """
-    cell int, batch_no int, outputs array<bigint>, trees binary, feature_gains array<double>, class_rows array<double>
-"""
-
-
-class Region(NamedTuple):
-    """The distinct training rows of one region and how often each occurs."""
-
-    points: np.ndarray
-    class_no: np.ndarray
-    copies: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> Region:
-        return cls(to_matrix(rows["vector"]), *(rows[name].to_numpy().astype(int) for name in cls._fields[1:]))
-
-    def subset(self, chosen: np.ndarray) -> Region:
-        return Region(*(column[chosen] for column in self))
-
+    cell int, batch_no bigint, outputs array<bigint>, trees binary, feature_gains array<double>,
+    class_rows array<double>"""
 
 # Trees, and for each of them the first class that its leaf values are added to.
 Batch = tuple[Trees, np.ndarray]
 
 
-def _tally(batches: Iterable[Batch], points: np.ndarray, classes: int) -> np.ndarray:
+def tally(batches: Iterable[Batch], points: np.ndarray, classes: int) -> np.ndarray:
+    """Each point's leaf values, summed per class over all trees."""
     totals = np.zeros((len(points), classes), np.float32)
     for trees, outputs in batches:
         at_once = max(1, _ENTRIES_AT_ONCE // len(outputs))
@@ -95,7 +76,8 @@ class Forest:
         """Grow the given share of the trees."""
         rows, width = region.points.shape
         features = max(1, int({"sqrt": math.sqrt, "log2": math.log2}[self.max_features](width)))
-        data, growth = Binned.of(region.points), Growth(classes, self.max_depth, self.min_leaf, features, 1e-9)
+        data = Binned.of(region.points)
+        growth = Growth(classes, self.max_depth, min_mass=self.min_leaf, features=features, penalty=1e-9)
         wanted, at_once = len(range(self.trees)[share]), max(1, _ENTRIES_AT_ONCE // rows)
         for start in range(0, wanted, at_once):
             counts = np.tile(region.copies, (min(at_once, wanted - start), 1))
@@ -127,7 +109,7 @@ class Boosting:
     def grow(self, region: Region, classes: int, share: slice, rng: np.random.Generator) -> Iterator[Batch]:
         """Grow the series of the given share of the classes."""
         outputs, data = np.arange(classes)[share], Binned.of(region.points)
-        growth = Growth(1, self.max_depth, 1.0, region.points.shape[1], 1.0)
+        growth = Growth(1, self.max_depth, min_mass=1.0, features=region.points.shape[1], penalty=1.0)
         truth = region.class_no == outputs[:, None]
         margins = np.zeros(truth.shape)
         for _ in range(self.iterations if len(outputs) else 0):
@@ -143,78 +125,28 @@ class Boosting:
             yield trees, outputs
 
 
-def _in_regions(training: TrainingSet, *tags: str) -> tuple[DataFrame, KdTree]:
-    """The distinct rows with their ``copies`` and their region as ``cell``."""
-    distinct = training.rows.groupBy("vector", "class_no", *tags).agg(F.count("*").alias("copies"))
-    regions = partition_space(distinct, training.row_count, REGION_ROWS, by_class=True)
-    return locate(distinct.withColumn("order", F.xxhash64(*distinct.columns)), regions), regions
-
-
-def _per_region(
-    rows: DataFrame,
-    regions: KdTree,
-    chores: int,
-    work: Callable[[pa.Table, int, np.random.Generator], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call ``work(rows, chore, rng)`` for every region and chore, with reproducible order and seed."""
-
-    def run(table: pa.Table) -> pa.Table:
-        reuse_scratch_memory()
-        task = table["task"][0].as_py()
-        return work(table.sort_by("order"), task % chores, np.random.default_rng([SEED, task]))
-
-    tasks = rows.withColumn("task", F.expr(f"explode(sequence(cell * {chores}, (cell + 1) * {chores} - 1))"))
-    partitions = min(regions.cells * chores, 8 * task_count(rows.sparkSession))
-    return tasks.repartitionById(partitions, "task").groupBy("task").applyInArrow(run, schema)
-
-
 def _fit(settings: Forest | Boosting, training: TrainingSet) -> TreeModel:
-    rows, regions = _in_regions(training)
-    classes, shares = training.classes, max(1, MIN_TASKS // regions.cells)
+    classes = training.classes
 
-    def grow(table: pa.Table, share: int, rng: np.random.Generator) -> pa.Table:
+    def grow(table: pa.Table, share: slice, rng: np.random.Generator) -> pa.Table:
         region = Region.of(table)
-        batches = list(settings.grow(region, classes, slice(share, None, shares), rng))
-        if not batches:
-            return pa.table({})
         class_rows = np.bincount(region.class_no, region.copies, classes)
-        return pa.table(
+        batches = [
             {
-                "cell": pa.repeat(table["cell"][0], len(batches)),
-                "batch_no": np.arange(len(batches), dtype=np.int32) * shares + share,
-                "outputs": [outputs for _, outputs in batches],
-                "trees": [trees.to_bytes() for trees, _ in batches],
-                "feature_gains": [trees.feature_gains(region.points.shape[1]) for trees, _ in batches],
-                "class_rows": [len(outputs) * class_rows for _, outputs in batches],
+                "cell": table["cell"][0],
+                "batch_no": number * share.step + share.start,
+                "outputs": outputs,
+                "trees": trees.to_bytes(),
+                "feature_gains": trees.feature_gains(region.points.shape[1]),
+                "class_rows": len(outputs) * class_rows,
             }
-        )
-
-    batches = checkpoint(_per_region(rows, regions, shares, grow, _BATCH_SCHEMA))
-    return TreeModel(classes, settings.boosted, regions, batches)
-
-
-def _cut_gains(batches: DataFrame, regions: KdTree) -> DataFrame:
-    """The feature and the Gini decrease of every cut, from the class counts of the regions on its two sides."""
+            for number, (trees, outputs) in enumerate(settings.grow(region, classes, share, rng))
+        ]
+        return pa.Table.from_pylist(batches)
 
-    def sides(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tables:
-            rows, node, child = regions.paths(table["cell"].to_numpy())
-            steps = {"node": node, "axis": regions.axis[node], "is_left": child == regions.left[node]}
-            yield pa.record_batch(steps | {name: table[name].take(rows) for name in ("class_no", "mass")})
-
-    counts = batches.selectExpr("cell", "posexplode(class_rows) AS (class_no, mass)").where("mass > 0")
-    purity = "coalesce(try_divide(sum(pow({0}, 2)), sum({0})), 0)".format
-    return (
-        counts.groupBy("cell", "class_no")
-        .agg(F.sum("mass").alias("mass"))
-        .mapInArrow(sides, "node bigint, axis bigint, is_left boolean, class_no int, mass double")
-        .groupBy("node", "axis", "class_no")
-        .agg(F.expr("sum(if(is_left, mass, 0)) AS low"), F.expr("sum(if(is_left, 0, mass)) AS high"))
-        .groupBy("node", "axis")
-        .agg(F.expr(f"{purity('low')} + {purity('high')} - {purity('low + high')} AS gain"))
-        .drop("node")
-    )
+    divided = RegionalRows.of(training)
+    batches = checkpoint(divided.process(grow, _BATCH_SCHEMA, MIN_TASKS))
+    return TreeModel(classes, settings.boosted, divided.regions, batches)
 
 
 @dataclass(frozen=True)
@@ -246,7 +178,7 @@ class TreeModel:
         def score(visitors: pa.Table, batches: pa.Table) -> pa.Table:
             stored = batches.sort_by("batch_no").to_pylist()
             in_order = ((Trees.from_bytes(batch["trees"]), batch["outputs"]) for batch in stored)
-            totals = _tally(in_order, to_matrix(visitors["vector"]), classes)
+            totals = tally(in_order, to_matrix(visitors["vector"]), classes)
             odds = _against_the_rest(totals, classes) if boosted else totals
             shares = to_lists(odds / odds.sum(axis=1, keepdims=True))
             return visitors.drop_columns("vector").append_column("probabilities", shares)
@@ -262,40 +194,5 @@ class TreeModel:
         """
         gains = self.batches.selectExpr("posexplode(feature_gains) AS (feature_no, gain)")
         if self.regions.cells > 1 and not self.boosted:
-            gains = gains.union(_cut_gains(self.batches, self.regions))
+            gains = gains.union(cut_gains(self.batches, self.regions))
         return gains.groupBy("feature_no").agg(F.sum("gain").alias("gain"))
-
-
-class Trial(NamedTuple):
-    """One forest to fit on ``percent`` of the rows outside ``fold`` and to test on that fold."""
-
-    forest: Forest
-    fold: int
-    percent: int = 100
-
-
-def run_trials(training: TrainingSet, trials: Sequence[Trial], score_fitted: bool = False) -> DataFrame:
-    """Run many trials in one shuffle, discarding each forest in the task that grew it.
-
-    The rows need ``fold`` and ``percent``. The result has one row per ``trial`` index with ``fitted_rows``,
-    ``test_accuracy`` and, if ``score_fitted``, ``fit_accuracy``.
-    """
-    rows, regions = _in_regions(training, "fold", "percent")
-    classes = training.classes
-
-    def run(table: pa.Table, number: int, rng: np.random.Generator) -> pa.Table:
-        trial, region = trials[number], Region.of(table)
-        tested = table["fold"].to_numpy() == trial.fold
-        fitted = ~tested & (table["percent"].to_numpy() <= trial.percent)
-        scored, correct = tested | (fitted & score_fitted), np.zeros(len(tested), bool)
-        if fitted.any():
-            batches = trial.forest.grow(region.subset(fitted), classes, slice(None), rng)
-            votes = _tally(batches, region.points[scored], classes)
-            correct[scored] = votes.argmax(axis=1) == region.class_no[scored]
-        kinds = {"fitted": fitted, "fit_hits": fitted & correct, "tested": tested, "test_hits": tested & correct}
-        return pa.table({"trial": [number]} | {name: [region.copies[kind].sum()] for name, kind in kinds.items()})
-
-    schema = "trial bigint, fitted bigint, fit_hits bigint, tested bigint, test_hits bigint"
-    figures = ["sum(fitted) AS fitted_rows", "try_divide(sum(test_hits), sum(tested)) AS test_accuracy"]
-    figures += ["try_divide(sum(fit_hits), sum(fitted)) AS fit_accuracy"] if score_fitted else []
-    return _per_region(rows, regions, len(trials), run, schema).groupBy("trial").agg(*map(F.expr, figures))

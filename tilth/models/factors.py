@@ -84,6 +84,11 @@ class Factorization:
             gram[:, constant], pull[:, constant] = np.eye(self.width)[constant], 1
         return np.linalg.solve(gram, pull[:, :, None])[:, :, 0]
 
+    def fit_users(self, histories: pa.ListArray, crop_rows: np.ndarray, left_out: int) -> np.ndarray:
+        """The users' rows, given the crops'."""
+        evidence = self.evidence(histories, len(crop_rows), left_out)
+        return self.solve(self.equations(*evidence, crop_rows), for_users=True)
+
     def score(self, user_rows: np.ndarray, crop_rows: np.ndarray) -> np.ndarray:
         scores = user_rows @ crop_rows.T
         return scores if self.implicit else np.clip(scores + _MIDDLE_RATING, LOWEST_RATING, HIGHEST_RATING)
@@ -161,7 +166,7 @@ class FactorFit:
 
         @F.arrow_udf("array<double>")
         def factors(history: pa.Array) -> pa.Array:
-            return to_lists(_fit_users(settings, settings.evidence(history, len(crop_rows), NO_FOLD), crop_rows))
+            return to_lists(settings.fit_users(history, crop_rows, NO_FOLD))
 
         users = self.histories.users.select("user_id", factors("history").alias("factors"))
         return FactorModel(settings, self.histories.crops, crop_rows, users)
@@ -173,8 +178,8 @@ class FactorFit:
 
         @F.arrow_udf("array<double>")
         def scores(history: pa.Array) -> pa.Array:
-            users = (_fit_users(settings, settings.evidence(history, len(crops), it), rows) for it, rows in models)
-            return to_lists(np.hstack([settings.score(them, rows) for them, (_, rows) in zip(users, models)]))
+            by_fold = [settings.score(settings.fit_users(history, rows, fold), rows) for fold, rows in models]
+            return to_lists(np.hstack(by_fold))
 
         scored = self.histories.users.select("user_id", scores("history").alias("scores"))
         prediction = F.get("scores", (F.col("fold") - 1) * len(crops) + code_of("crop", crops))
@@ -182,14 +187,11 @@ class FactorFit:
         return joined.withColumn("predicted_rating", prediction).drop("scores", "row_no")
 
 
-def _fit_users(settings: Factorization, evidence: tuple[np.ndarray, np.ndarray], crop_rows: np.ndarray) -> np.ndarray:
-    return settings.solve(settings.equations(*evidence, crop_rows), for_users=True)
-
-
 def _one_pass(users: DataFrame, settings: Factorization, models: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     def crop_equations(histories: pa.ListArray, left_out: int) -> np.ndarray:
-        weights, targets = evidence = settings.evidence(histories, len(models[left_out]), left_out)
-        return settings.equations(weights.T, targets.T, _fit_users(settings, evidence, models[left_out]))
+        weights, targets = settings.evidence(histories, len(models[left_out]), left_out)
+        user_rows = settings.solve(settings.equations(weights, targets, models[left_out]), for_users=True)
+        return settings.equations(weights.T, targets.T, user_rows)
 
     def for_all_models(batch: pa.RecordBatch) -> np.ndarray:
         parts = [batch["history"].slice(start, _USERS_AT_ONCE) for start in range(0, len(batch), _USERS_AT_ONCE)]

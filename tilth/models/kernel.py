@@ -8,6 +8,7 @@ which Spark sums. Scores become probabilities through a softmax whose sharpness
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,30 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _distinct_sample(rows: DataFrame, row_count: int, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points and classes of up to ``_CALIBRATION_ROWS`` distinct rows, in random order."""
+    draw = uniform_draw("vector")
+    for share in sorted({min(_CALIBRATION_ROWS / row_count, 1), 1}):
+        sample = rows.where(draw < share).distinct().orderBy(draw, "class_no").limit(_CALIBRATION_ROWS).toArrow()
+        if sample.num_rows >= at_least:
+            break
+    return to_matrix(sample["vector"]), sample["class_no"].to_numpy()
+
+
+def _normal_equations(landmarks: np.ndarray, classes: int, batch: pa.RecordBatch) -> np.ndarray:
+    gram, pull, columns = 0, 0, (to_matrix(batch["vector"]), batch["class_no"].to_numpy())
+    for points, class_no in zip(*(chunks(column, _ROWS_AT_ONCE) for column in columns)):
+        design = _likeness(points, landmarks)
+        gram, pull = gram + design.T @ design, pull + design.T @ np.eye(classes)[class_no]
+    return np.hstack([gram, pull])
+
+
+def _best_sharpness(scores: np.ndarray, class_no: np.ndarray) -> float:
+    """The factor on the scores under which the true classes are most likely."""
+    actual = np.arange(len(class_no)), class_no
+    return max(_SHARPNESS_CHOICES, key=lambda factor: np.log(_softmax(factor * scores)[actual]).sum())
+
+
 @dataclass(frozen=True)
 class RadialKernel:
     """Settings of the classifier; a larger ``c`` follows the training rows more closely."""
@@ -45,31 +70,17 @@ class RadialKernel:
     landmarks: int = 512
 
     def fit(self, training: TrainingSet) -> KernelModel:
-        rows, classes = training.rows.select("vector", "class_no"), training.classes
-        draw = uniform_draw("vector")
-        sample = rows.where(draw < _CALIBRATION_ROWS / training.row_count).distinct()
-        sample = sample.orderBy(draw, "class_no").limit(_CALIBRATION_ROWS).toArrow()
-        if sample.num_rows < self.landmarks:
-            sample = rows.distinct().orderBy(draw, "class_no").limit(_CALIBRATION_ROWS).toArrow()
-        points, truth = to_matrix(sample["vector"]), sample["class_no"].to_numpy()
+        rows = training.rows.select("vector", "class_no")
+        points, class_no = _distinct_sample(rows, training.row_count, self.landmarks)
         landmarks = points[: self.landmarks]
-
-        def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-            gram, pull, columns = 0, 0, (to_matrix(batch["vector"]), batch["class_no"].to_numpy())
-            for part, class_no in zip(*(chunks(column, _ROWS_AT_ONCE) for column in columns)):
-                design = _likeness(part, landmarks)
-                gram, pull = gram + design.T @ design, pull + design.T @ np.eye(classes)[class_no]
-            return np.hstack([gram, pull])
-
-        size = len(landmarks) + 1
-        dealt = spread(rows, training.row_count, _ROWS_PER_TASK)
-        gram, pull = np.hsplit(sum_over_batches(dealt, normal_equations).reshape(size, -1), [size])
+        size, dealt = len(landmarks) + 1, spread(rows, training.row_count, _ROWS_PER_TASK)
+        sums = sum_over_batches(dealt, partial(_normal_equations, landmarks, training.classes))
+        gram, pull = np.hsplit(sums.reshape(size, -1), [size])
         gram[1:, 1:] += _likeness(landmarks, landmarks)[:, 1:] / self.c
-        weights = np.linalg.solve(gram + np.eye(size) * (1e-6 + 1e-13 * gram.trace()), pull)
-
-        scores, actual = _likeness(points, landmarks) @ weights, (np.arange(len(truth)), truth)
-        sharpness = max(_SHARPNESS_CHOICES, key=lambda factor: np.log(_softmax(factor * scores)[actual]).sum())
-        return KernelModel(landmarks, sharpness * weights)
+        # Landmarks that lie close together would otherwise leave the system singular.
+        jitter = np.eye(size) * (1e-6 + 1e-13 * gram.trace())
+        weights = np.linalg.solve(gram + jitter, pull)
+        return KernelModel(landmarks, weights * _best_sharpness(_likeness(points, landmarks) @ weights, class_no))
 
 
 @dataclass(frozen=True)

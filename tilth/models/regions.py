@@ -1,0 +1,101 @@
+"""The division of a training set into regions, which is how the tree ensembles scale.
+
+Spark cuts the feature space into regions of bounded size, along the features that best part the classes, and
+shuffles every training row to its region (after Gieseke and Igel, 2018). The cuts are the common top of all
+trees; below them, each region's trees are grown in tasks of their own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tilth.functions.draws import SEED
+from tilth.models.encoding import TrainingSet
+from tilth.operators.cells import locate, partition_space
+from tilth.operators.kdtree import KdTree
+from tilth.operators.passes import reuse_scratch_memory, to_matrix
+from tilth.session import task_count
+
+REGION_ROWS = 16_384
+# Tasks differ in length, so each core gets several.
+_WAVES = 8
+
+
+class Region(NamedTuple):
+    """The distinct training rows of one region and how often each occurs."""
+
+    points: np.ndarray
+    class_no: np.ndarray
+    copies: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Region:
+        return cls(to_matrix(rows["vector"]), rows["class_no"].to_numpy().astype(int), rows["copies"].to_numpy())
+
+    def subset(self, chosen: np.ndarray) -> Region:
+        return Region(*(column[chosen] for column in self))
+
+
+@dataclass(frozen=True)
+class RegionalRows:
+    """The distinct rows of a training set, each with its number of ``copies`` and its region as ``cell``."""
+
+    rows: DataFrame
+    regions: KdTree
+
+    @classmethod
+    def of(cls, training: TrainingSet, *tags: str, by_class: bool = True) -> RegionalRows:
+        """Rows that differ in one of the columns ``tags`` stay apart and keep those columns."""
+        distinct = training.rows.groupBy("vector", "class_no", *tags).agg(F.count("*").alias("copies"))
+        regions = partition_space(distinct, training.row_count, REGION_ROWS, by_class)
+        return cls(locate(distinct.withColumn("order", F.xxhash64(*distinct.columns)), regions), regions)
+
+    def process(
+        self, work: Callable[[pa.Table, slice, np.random.Generator], pa.Table], schema: str, min_tasks: int
+    ) -> DataFrame:
+        """Call ``work(rows, share, rng)`` for every region, with a reproducible row order and seed.
+
+        ``share`` selects all of the work, so each row is shuffled once. Only if there are fewer regions than
+        ``min_tasks`` is a region given to several tasks, whose shares together make up the work.
+        """
+        shares = max(1, min_tasks // self.regions.cells)
+
+        def run(table: pa.Table) -> pa.Table:
+            reuse_scratch_memory()
+            task = table["task"][0].as_py()
+            return work(table.sort_by("order"), slice(task % shares, None, shares), np.random.default_rng([SEED, task]))
+
+        tasks = self.rows.withColumn("task", F.expr(f"explode(sequence(cell * {shares}, (cell + 1) * {shares} - 1))"))
+        partitions = min(self.regions.cells * shares, _WAVES * task_count(tasks.sparkSession))
+        return tasks.repartitionById(partitions, "task").groupBy("task").applyInArrow(run, schema)
+
+
+def cut_gains(class_rows: DataFrame, regions: KdTree) -> DataFrame:
+    """The ``feature_no`` and Gini decrease, ``gain``, of every cut, from each ``cell``'s ``class_rows``."""
+
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, node, child = regions.paths(batch["cell"].to_numpy())
+            steps = {"node": node, "feature_no": regions.axis[node], "is_left": child == regions.left[node]}
+            yield pa.record_batch(steps | {name: batch[name].take(rows) for name in ("class_no", "mass")})
+
+    purity = "coalesce(try_divide(sum(pow({0}, 2)), sum({0})), 0)".format
+    return (
+        class_rows.selectExpr("cell", "posexplode(class_rows) AS (class_no, mass)")
+        .where("mass > 0")
+        .groupBy("cell", "class_no")
+        .agg(F.sum("mass").alias("mass"))
+        .mapInArrow(sides, "node bigint, feature_no bigint, is_left boolean, class_no int, mass double")
+        .groupBy("node", "feature_no", "class_no")
+        .agg(F.expr("sum(if(is_left, mass, 0)) AS low"), F.expr("sum(if(is_left, 0, mass)) AS high"))
+        .groupBy("node", "feature_no")
+        .agg(F.expr(f"{purity('low')} + {purity('high')} - {purity('low + high')} AS gain"))
+        .drop("node")
+    )

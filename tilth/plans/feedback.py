@@ -26,7 +26,7 @@ def log_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     new = log.unseen(read_interactions(spark, data_dir), ["interaction_id"], same_time=True)
     logs.create_logs(spark, out_dir)
     log.append(feedback.loggable_interactions(new))
-    return log.read().fillna("", "interaction_id")
+    return log.read()
 
 
 def log_implicit_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def export_crop_requirements(spark: SparkSession, data_dir: str, out_dir: str |
     path = f"{output_dir(spark, out_dir)}/crop_requirements_summary"
     summary = compute_once(needs.crop_requirements(discover_samples(spark, data_dir, ("label", "crop"))))
     write_csv(summary, path)
-    stored = read_csv(spark, path, summary.schema).fillna("", "crop")
+    stored = read_csv(spark, path, summary.schema)
     written, found = together(summary.count, lambda: len(collect_bounded(stored, "crops")))
     if found != written:
         raise OSError(f"Wrote {written} crops to {path} but read back {found}.")

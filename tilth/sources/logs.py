@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tilth.operators.bounded import literal_table
 from tilth.operators.passes import together
 from tilth.sources import schemas, storage
-from tilth.sources.sinks import CSV_DIALECT
+from tilth.sources.sinks import CSV_DIALECT, CSV_READING
 
 # CSV with line breaks inside fields cannot be split, so files are kept small enough for one task.
 ROWS_PER_FILE = 2_000_000
@@ -36,7 +36,7 @@ class Log:
         if not self.exists():
             folder = f"{self.path}/month=0" if self.time_column else self.path
             empty = literal_table(self.spark, [], self.schema)
-            empty.write.save(folder, self.format, "append", **self._options)
+            empty.write.save(folder, self.format, "append", **self._dialect)
 
     def read(self) -> DataFrame:
         """All rows, with the declared schema."""
@@ -52,7 +52,7 @@ class Log:
             writer = rows.withColumn("month", self._month()).hint("rebalance", "month").write.partitionBy("month")
         else:
             writer = rows.write
-        writer.save(self.path, self.format, "append", maxRecordsPerFile=ROWS_PER_FILE, **self._options)
+        writer.save(self.path, self.format, "append", maxRecordsPerFile=ROWS_PER_FILE, **self._dialect)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], same_time: bool = False) -> DataFrame:
         """Those of ``rows`` whose key is not logged yet.
@@ -67,12 +67,10 @@ class Log:
         if same_time:
             first, last = rows.agg(F.min(self._month()), F.max(self._month())).first()
             logged = logged.where(F.col("month").between(first, last))
-        if self.format == "csv":
-            logged = logged.fillna("", list(key))
         return rows.join(logged.select(*key).distinct(), list(key), "left_anti")
 
     @property
-    def _options(self) -> dict[str, str]:
+    def _dialect(self) -> dict[str, str]:
         return CSV_DIALECT if self.format == "csv" else {}
 
     def _month(self) -> Column:
@@ -80,7 +78,7 @@ class Log:
 
     def _scan(self) -> DataFrame:
         schema = f"{self.schema}, month int" if self.time_column else self.schema
-        return self.spark.read.load(self.path, self.format, schema, **self._options)
+        return self.spark.read.load(self.path, self.format, schema, **(CSV_READING if self.format == "csv" else {}))
 
 
 def interaction_log(spark: SparkSession, out_dir: str) -> Log:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 from functools import partial
 from typing import Any
@@ -26,6 +27,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# By default the reader takes quoted empty text for null as well; with a marker that no text equals it does not.
+CSV_READING = {**CSV_DIALECT, "nullValue": uuid.uuid4().hex, "enforceSchema": "false", "mode": "FAILFAST"}
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -43,7 +46,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` stored. A header or value that does not fit ``schema`` is an error."""
-    return spark.read.options(**CSV_DIALECT, enforceSchema="false", mode="FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**CSV_READING).schema(schema).csv(path)
 
 
 def write_reports(out_dir: str, reports: Mapping[str, DataFrame]) -> None:
