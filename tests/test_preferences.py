@@ -52,6 +52,21 @@ def test_approximately_similar_users_are_nearly_as_similar(spark, medium, monkey
     assert not found.duplicated(["user_id", "similar_user"]).any() and (found.user_id != found.similar_user).all()
 
 
+def test_a_panel_estimates_the_predicted_ratings(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    found = preferences.approx_predict_ratings(spark, data_dir, raters_per_crop=100).toPandas()
+    exact = run_sql(data_dir, preferences_sql.PREDICTED_RATINGS).to_pandas()
+    both = exact.merge(found, on=[*PAIR, "basis"], suffixes=("", "_found"))
+    errors = (both.predicted_rating_found - both.predicted_rating)[both.basis == "neighbors"]
+    assert len(found) == len(exact) and len(both) >= 0.99 * len(exact)
+    assert 0.001 < errors.abs().mean() < 0.1 and abs(errors.mean()) < 0.03
+
+
+def test_a_panel_of_everyone_is_exact(spark, odd):
+    found = preferences.approx_predict_ratings(spark, odd).toArrow()
+    assert_same_rows(found, run_sql(odd, preferences_sql.PREDICTED_RATINGS))
+
+
 def test_neighbor_model_predicts_after_a_reload(spark, odd, out):
     preferences.train_neighbor_model(spark, odd, out)
     fresh = NeighborModel.fit(read_table(spark, odd, "crop_ratings")).predictions()

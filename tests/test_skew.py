@@ -59,6 +59,17 @@ def test_partial_sums_merge_in_stages(spark, monkeypatch):
     assert total.tolist() == [80, sum(range(20, 100))]
 
 
+def test_passes_survive_the_loss_of_cached_blocks(spark):
+    def total(batch):
+        return np.array([batch["id"].to_numpy().sum()])
+
+    with passes.cached(passes.spread(spark.range(1000), 1000, 200)) as rows:
+        before = passes.sum_over_batches(rows, total)
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        assert passes.sum_over_batches(rows, total) == before == sum(range(1000))
+
+
 def test_quantiles_are_exact_on_awkward_columns(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(quantiles, "BINS", 16)
     rng = np.random.default_rng(1)

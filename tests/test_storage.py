@@ -1,6 +1,7 @@
 """What jobs store, and what happens when they run again or were stopped halfway."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -171,3 +172,14 @@ def test_a_folder_that_is_no_earlier_output_is_never_replaced(spark, odd, tmp_pa
 def test_outputs_default_to_the_shared_folder(spark):
     assert output_dir(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert output_dir(spark, None) != output_dir(spark, None)
+
+
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        output_dir(session, None)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+    session.sparkContext.master = "local[2]"
+    output_dir(session, None)
+    session.sparkContext.setCheckpointDir.assert_called_once()

@@ -1,5 +1,8 @@
 """Streams end where one batch would, whatever the batch boundaries, stops and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.sql_twins import SQL_OF_JOB
@@ -47,6 +50,24 @@ def test_totals_count_no_batch_twice(spark, odd, out, tmp_path, monkeypatch, job
     assert_same_rows(result, run_sql(odd, SQL_OF_JOB[job]))
 
 
+def test_a_watching_stream_picks_up_later_files(spark, odd, out, tmp_path):
+    job, rows = jobs.stream_rating_counts, records(odd, "crop_ratings")
+    data_dir, folder = store(tmp_path, "crop_ratings", rows[:50]), tmp_path / "crop_ratings.parquet"
+    store(tmp_path, "crop_ratings", rows[50:], "_arriving")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, data_dir, out, interval="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (folder / "_arriving.parquet").rename(folder / "part-1.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result().toArrow(), run_sql(odd, SQL_OF_JOB[job]))
+
+
 def test_each_reaction_is_logged_and_rated_once(spark, odd, out, tmp_path, monkeypatch):
     job, rows = jobs.stream_feedback_ratings, records(odd, "interactions")
     result = run_with_a_stop(spark, job, "interactions", rows, str(tmp_path), out, monkeypatch, (logs.Log, "append"))

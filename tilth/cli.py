@@ -61,6 +61,7 @@ _OPTIONS = {
     "most": "largest number of clusters to try",
     "radius": "standardised distance up to which two points are neighbours",
     "reach": "share of the search radius within which other cells are visited; 1 is exact",
+    "raters_per_crop": "how many of each crop's raters the estimates rest on",
     "warming": "degrees Celsius added to the temperature",
     "rainfall_change": "millimetres added to the rainfall",
     "batches": "number of periods that the log is applied in",

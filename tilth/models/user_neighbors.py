@@ -6,22 +6,24 @@ one unit vector over the crop catalogue, and the most similar users are a neares
 Sums over all neighbours cannot be pruned that way, since about half of all users are neighbours of each
 other. For them, users of equal taste are merged and dealt into blocks of bounded size. A task reduces one
 block to per-user sums by matrix products, so pairs never become rows and no popular crop or user makes a
-hot key. The arithmetic is still quadratic in the number of distinct tastes; the factor models are linear.
+hot key. The arithmetic is still quadratic in the number of distinct tastes, unless the sums are estimated
+from a panel of bounded size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilth.functions.draws import uniform_draw
 from tilth.models.encoding import text_array
-from tilth.operators.bounded import crop_names
+from tilth.operators.bounded import crop_names, lookup
 from tilth.operators.cells import meet_in_cells
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, latest_ratings, usable_ratings
 from tilth.operators.neighbors import Search, nearest_neighbors
@@ -46,17 +48,17 @@ def _neighbor_sums(
         near = (similarity >= MIN_SIMILARITY).astype(float)
         sums.append(((similarity * near) @ weighted, near @ counted))
     weights, counts = map(np.concatenate, zip(*sums))
-    return weights, counts.astype(np.int64)
+    return weights, counts.round().astype(np.int64)
 
 
 def _connections_in_block(users: pa.Table, tastes: pa.Table) -> pa.Table:
-    members = tastes["users"].to_numpy().astype(float)
+    members = tastes["users"].to_numpy()
     similarity_sum, neighbors = _neighbor_sums(users, tastes, members, members)
     return pa.table({"user_id": users["user_id"], "neighbors": neighbors, "similarity_sum": similarity_sum})
 
 
 def _opinions_in_block(users: pa.Table, tastes: pa.Table) -> pa.Table:
-    raters = to_matrix(tastes["rated"]) * tastes["users"].to_numpy().astype(float)[:, None]
+    raters = to_matrix(tastes["rated"]) * tastes["users"].to_numpy()[:, None]
     ratings = to_matrix(tastes["vector"]) * tastes["length"].to_numpy()[:, None]
     weighted, counts = _neighbor_sums(users, tastes, np.hstack([ratings, raters]), raters)
     rating_sum, weight = np.hsplit(weighted, 2)
@@ -67,10 +69,14 @@ def _opinions_in_block(users: pa.Table, tastes: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class NeighborModel:
-    """One profile per user: ``ratings`` along ``crops`` (null if unrated), their ``length`` and unit ``vector``."""
+    """One profile per user: ``ratings`` along ``crops`` (null if unrated), their ``length`` and unit ``vector``.
+
+    If there is a ``panel``, its profiles stand in for all neighbours, each for ``weight`` of them.
+    """
 
     crops: list[str]
     profiles: DataFrame
+    panel: DataFrame | None = None
 
     @classmethod
     def fit(cls, rating_log: DataFrame) -> NeighborModel:
@@ -94,6 +100,21 @@ class NeighborModel:
         save_parameters(spark, f"{path}/parameters", {"crops": self.crops})
         write_table(self.profiles, f"{path}/profiles")
 
+    def with_panel(self, raters_per_crop: int) -> NeighborModel:
+        """This model with neighbour sums estimated from a random panel, at a cost linear in the users.
+
+        A user's chance is set by the rarest crop they rated, so that every crop keeps at least about
+        ``raters_per_crop`` raters, or all that it has.
+        """
+        rated = self.own_ratings()
+        drawn = (
+            rated.join(lookup(rated.groupBy("crop").count()), "crop")
+            .groupBy("user_id")
+            .agg(F.expr(f"greatest(min(count) / {raters_per_crop}, 1) AS weight"))
+            .where(uniform_draw("user_id") * F.col("weight") < 1)
+        )
+        return replace(self, panel=checkpoint(self.profiles.join(drawn, "user_id")))
+
     def _of(self, users: DataFrame | None) -> DataFrame:
         return self.profiles if users is None else self.profiles.join(users, "user_id", "left_semi")
 
@@ -101,10 +122,11 @@ class NeighborModel:
         self, profiles: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         rated = F.expr("transform(ratings, it -> it IS NOT NULL) AS rated")
-        tastes = self.profiles.groupBy("vector", rated).agg(
-            F.count("*").alias("users"), F.sum("length").alias("length")
+        others = self.profiles.withColumn("weight", F.lit(1.0)) if self.panel is None else self.panel
+        tastes = others.groupBy("vector", rated).agg(
+            F.sum("weight").alias("users"), F.expr("sum(weight * length) AS length")
         )
-        blocks = max(1, math.ceil(self.profiles.count() / BLOCK_ROWS))
+        blocks = max(1, math.ceil(others.count() / BLOCK_ROWS))
         dealt = tastes.withColumn("cell", F.pmod(F.hash("vector", "rated"), blocks))
         visitors = profiles.select("user_id", "vector", rated, F.expr(f"explode(sequence(0, {blocks - 1})) AS cell"))
         return meet_in_cells(visitors, dealt, blocks, "user_id", work, f"user_id string, {schema}")

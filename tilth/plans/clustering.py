@@ -37,7 +37,7 @@ def _site_points(spark: SparkSession, data_dir: str) -> Points:
 
 
 def _members(rows: DataFrame, group: str) -> DataFrame:
-    return rows.selectExpr("id", "vector", "0 AS grouping", f"{group} AS group")
+    return rows.selectExpr("id", "vector", f"{group} AS group")
 
 
 def _averages() -> list[Column]:

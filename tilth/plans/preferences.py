@@ -74,11 +74,10 @@ def approx_similar_users(spark: SparkSession, data_dir: str, count: int = 3, rea
     return NeighborModel.fit(_rating_log(spark, data_dir)).most_similar(count, reach)
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict how each farmer would rate the crops that they were advised to grow."""
+def _ratings_of_advised_crops(spark: SparkSession, data_dir: str, model: NeighborModel) -> DataFrame:
     interactions = read_table(spark, data_dir, "interactions").where("user_id IS NOT NULL")
     advised = interactions.selectExpr("user_id", "recommended_crop AS crop").distinct()
-    known = NeighborModel.fit(_rating_log(spark, data_dir)).predictions(advised.select("user_id").distinct())
+    known = model.predictions(advised.select("user_id").distinct())
     return advised.join(known, ["user_id", "crop"], "left").selectExpr(
         "user_id",
         "crop",
@@ -88,6 +87,17 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict how each farmer would rate the crops that they were advised to grow."""
+    return _ratings_of_advised_crops(spark, data_dir, NeighborModel.fit(_rating_log(spark, data_dir)))
+
+
+def approx_predict_ratings(spark: SparkSession, data_dir: str, raters_per_crop: int = 2_000) -> DataFrame:
+    """Estimate every farmer's ratings of their advised crops when there are too many farmers to ask them all."""
+    model = NeighborModel.fit(_rating_log(spark, data_dir)).with_panel(raters_per_crop)
+    return _ratings_of_advised_crops(spark, data_dir, model)
+
+
 def recommend_unrated_crops(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Suggest crops that a farmer has not rated, by what like-minded farmers think of them."""
     estimates = NeighborModel.fit(_rating_log(spark, data_dir)).estimates()

@@ -36,7 +36,8 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def _read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
-        return spark.read.csv(path, header=True, escape='"', multiLine=True)
+        # Allowing line breaks inside fields keeps a file from being split; samples have no free text.
+        return spark.read.csv(path, header=True, escape='"', multiLine=not path.endswith("/soil_samples.csv"))
     return spark.read.parquet(path)
 
 
