@@ -19,6 +19,8 @@ _MODELS = {model.__name__: model for model in (KernelModel, TreeModel, VoteModel
 
 
 class Model(Protocol):
+    """What a fitted model must offer."""
+
     def probabilities(self, rows: DataFrame, key: str) -> DataFrame:
         """Replace ``vector`` by ``probabilities``, one per class. The column ``key`` identifies a row."""
 
@@ -27,12 +29,16 @@ class Model(Protocol):
 
 
 class Learner(Protocol):
+    """The settings of one kind of model, such as ``Forest`` or ``RadialKernel``."""
+
     def fit(self, training: TrainingSet) -> Model:
         """Learn from all rows of ``training``."""
 
 
 @dataclass(frozen=True)
 class Classifier:
+    """Predicts crops for any rows that have the seven measurements."""
+
     encoder: Encoder
     model: Model
 

@@ -52,6 +52,7 @@ class Factorization:
         return self.factors if self.implicit else self.factors + 2
 
     def first_crop_rows(self, crops: int) -> np.ndarray:
+        """Small random factors to start from."""
         rows = np.random.default_rng(SEED).normal(0, 0.1, (crops, self.width))
         if not self.implicit:
             rows[:, -2:] = 1, 0
@@ -90,6 +91,7 @@ class Factorization:
         return self.solve(self.equations(*evidence, crop_rows), for_users=True)
 
     def score(self, user_rows: np.ndarray, crop_rows: np.ndarray) -> np.ndarray:
+        """Every user's affinity for, or rating of, every crop."""
         scores = user_rows @ crop_rows.T
         return scores if self.implicit else np.clip(scores + _MIDDLE_RATING, LOWEST_RATING, HIGHEST_RATING)
 
@@ -188,6 +190,8 @@ class FactorFit:
 
 
 def _one_pass(users: DataFrame, settings: Factorization, models: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Solve the users and then the crops once, for each model's crop rows by the fold that it leaves out."""
+
     def crop_equations(histories: pa.ListArray, left_out: int) -> np.ndarray:
         weights, targets = settings.evidence(histories, len(models[left_out]), left_out)
         user_rows = settings.solve(settings.equations(weights, targets, models[left_out]), for_users=True)

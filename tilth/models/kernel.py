@@ -1,4 +1,4 @@
-"""A radial-kernel classifier that is fitted in a single scan.
+"""A radial-kernel classifier that is fitted without iterating over the data.
 
 It is a least-squares support vector machine (Suykens and Vandewalle, 1999) whose solution is spanned by a
 fixed number of landmark rows (the Nyström method). Every training row adds to one small linear system,

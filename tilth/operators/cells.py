@@ -1,7 +1,7 @@
 """Spatial partitioning: cut the space of a ``vector`` column into cells and bring rows together by cell.
 
 This turns work on nearby vectors into an equi-join on the cell number. Cuts follow the density of the
-data, so cells hold about equally many rows however the data is skewed.
+data, so no cell holds much more than the rows asked for, however the data is skewed.
 """
 
 from __future__ import annotations

@@ -36,6 +36,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either hangs on one root or is a root."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, hangs)").groupBy("node")
     return ends.agg(F.expr("sum(hangs) > 0 AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
 

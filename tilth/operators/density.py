@@ -57,6 +57,7 @@ def _meet_leaf(guests: np.ndarray, hosts: np.ndarray, copies: np.ndarray, radius
 
 
 def _cluster_cell(radius: float, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """For every point seen here: the residents ``in_reach`` of it and the least id that it is linked to."""
     guests, hosts = to_matrix(visitors["vector"]), to_matrix(residents["vector"])
     copies = residents["copies"].to_numpy()
     everyone = np.concatenate([side["point"].to_numpy() for side in (visitors, residents)])
@@ -95,6 +96,7 @@ def density_clusters(points: Points, radius: float) -> DataFrame:
     merged = seen.groupBy("point").agg(
         F.min("local_cluster").alias("node"), (F.sum("in_reach") - 1).alias("neighbors")
     )
+    # A point that fell into different local clusters in different tasks shows that they are one.
     roots = connected_components(seen.join(merged, "point").select("node", "local_cluster"))
     join = partial(salted_join, at_most=points.count)
     clustered = checkpoint(

@@ -87,6 +87,8 @@ def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
 
 
 def _scan(rows: DataFrame, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The cluster totals over all rows for each run's centres."""
+
     def totals(batch: pa.RecordBatch) -> np.ndarray:
         matrix = np.asfortranarray(to_matrix(batch["vector"]))
         return np.concatenate([_cluster_totals(matrix, 1.0, centres) for centres in runs])

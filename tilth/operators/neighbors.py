@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -48,6 +48,7 @@ class Search:
         return np.minimum(squared_radius + slack, self.max_distance**2)
 
     def other_cells(self, queries: np.ndarray, radius: np.ndarray) -> BoxTest:
+        """The test for the cells that queries must still visit, given the radius found at home."""
         return within(queries, self.padded(queries, (self.reach * radius) ** 2))
 
 
@@ -92,6 +93,7 @@ class _CellIndex:
 
 
 def _search_cells(visitors: DataFrame, residents: DataFrame, tree: KdTree, search: Search) -> DataFrame:
+    """Each visitor's neighbours within its ``radius`` among the residents of the ``cell`` that it visits."""
     asked = visitors.drop("vector", "radius", "cell").schema
     offered = residents.drop("vector", "cell").schema
     figures = StructType.fromDDL("place int, distance double, rank_value double")
@@ -110,7 +112,7 @@ def _search_cells(visitors: DataFrame, residents: DataFrame, tree: KdTree, searc
     return meet_in_cells(visitors, residents, tree.cells, "query_id", search_cell, schema)
 
 
-def _first(rows: DataFrame, window: Window, count: int) -> DataFrame:
+def _first(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
     return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= count)
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.operators.bounded import lookup
+from tilth.operators.bounded import compute_once, lookup
 from tilth.session import task_count
 
 # A key with more rows than this is joined in several tasks.
@@ -28,9 +28,10 @@ def salted_join(
     if at_most <= HOT_KEY_ROWS:
         return rows.join(details, key, how)
     slices = F.ceil(F.count("*") / HOT_KEY_ROWS).alias("slices")
-    hot = lookup(rows.groupBy(key).agg(slices).where("slices > 1"))
+    hot = compute_once(rows.groupBy(key).agg(slices).where("slices > 1"))
     if hot.isEmpty():
         return rows.join(details, key, how)
+    hot = lookup(hot)
     # A null key matches nothing, so its rows may go to any task.
     slice_of_row = f"if({key} IS NULL, xxhash64({salt}), pmod(xxhash64({salt}), coalesce(slices, 1)))"
     every_slice = "explode(sequence(0L, coalesce(slices, 1) - 1))"
