@@ -1,5 +1,6 @@
 """What jobs store, and what happens when they run again or were stopped halfway."""
 
+import shutil
 from datetime import datetime
 from unittest.mock import Mock
 
@@ -53,6 +54,17 @@ def test_overlapping_deliveries_add_up_to_the_whole(spark, odd, out, tmp_path, j
     assert_same_rows(result.toArrow(), run_sql(odd, SQL_OF_JOB[job]))
 
 
+@pytest.mark.parametrize(
+    "job, log", [(feedback.log_interactions, "interaction_log"), (feedback.log_implicit_ratings, "rating_log")]
+)
+def test_files_left_by_a_killed_append_are_not_logged_twice(spark, odd, out, tmp_path, job, log):
+    job(spark, odd, str(tmp_path / "whole"))
+    # This is where a finished task's files wait for the commit of their job.
+    pending = f"{out}/{log}/_temporary/0/task_202401010000_0001_m_000000/month=202401"
+    shutil.copytree(tmp_path / "whole" / log / "month=202401", pending)
+    assert_same_rows(job(spark, odd, out).toArrow(), run_sql(odd, SQL_OF_JOB[job]))
+
+
 def test_expert_reviews_accumulate(spark, odd, out):
     first = feedback.log_expert_feedback(spark, odd, out).count()
     assert feedback.log_expert_feedback(spark, odd, out).count() == 2 * first

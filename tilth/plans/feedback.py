@@ -33,8 +33,7 @@ def log_implicit_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     """Bring the ``rating_log`` up to date with the given ratings and those that reactions imply."""
     log = logs.rating_log(spark, output_dir(spark, out_dir))
     given = read_table(spark, data_dir, "crop_ratings").withColumn("added", F.lit(False))
-    # Ratings have no key, so those that are stored already are told apart by their number of copies.
-    log.append(given.exceptAll(log.read()) if log.exists() else given)
+    log.append(log.missing_copies(given))
     log.append(log.unseen(feedback.implicit_ratings(read_interactions(spark, data_dir)), ["interaction_id"]))
     return log.read()
 

@@ -54,6 +54,20 @@ class Log:
             writer = rows.write
         writer.save(self.path, self.format, "append", maxRecordsPerFile=ROWS_PER_FILE, **self._dialect)
 
+    def recover(self) -> None:
+        """Take in the files that the finished tasks of a killed append left pending.
+
+        The next commit would adopt them in any case. An empty append does so now, before the log is asked
+        what it lacks.
+        """
+        if storage.exists(self.spark, f"{self.path}/_temporary"):
+            self.append(literal_table(self.spark, [], self.schema))
+
+    def missing_copies(self, rows: DataFrame) -> DataFrame:
+        """For rows without a key: as many copies of each as the log has fewer than ``rows``."""
+        self.recover()
+        return rows.exceptAll(self.read()) if self.exists() else rows
+
     def unseen(self, rows: DataFrame, key: Sequence[str], same_time: bool = False) -> DataFrame:
         """Those of ``rows`` whose key is not logged yet.
 
@@ -63,6 +77,7 @@ class Log:
         """
         if not self.exists():
             return rows
+        self.recover()
         logged = self._scan()
         if same_time:
             first, last = rows.agg(F.min(self._month()), F.max(self._month())).first()
