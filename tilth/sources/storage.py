@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. Only a single-process session may go without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tilth-"))
     return configured or context.getCheckpointDir()
 
 
+def scratch_dir(spark: SparkSession) -> str:
+    """A new folder for intermediate tables, which may expire together with the checkpoints."""
+    return f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
+
+
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's output folder, or a new shared one if the caller named none."""
-    return out_dir or f"{shared_dir(spark)}/tilth-{uuid.uuid4().hex}"
+    """The caller's output folder, or else a new one in the warehouse, whose path is logged.
+
+    Spark's default warehouse is a folder of the local machine. A session that has no other one gets a folder
+    under ``outputs`` in the shared folder.
+    """
+    if out_dir:
+        return out_dir
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    is_default = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+    root = f"{shared_dir(spark)}/outputs" if is_default else f"{warehouse}/tilth"
+    out_dir = f"{root}/{uuid.uuid4().hex}"
+    _log.warning("No output folder was named; writing to %s", out_dir)
+    return out_dir
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,6 +61,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _on_file_system(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the tables in ``folder`` that Spark wrote to the end; none if the folder is absent."""
+    file_system, markers = _on_file_system(spark, f"{folder}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
+
+
 def replacing_mode(spark: SparkSession, path: str) -> str:
     """The save mode that replaces an earlier output at ``path``. Anything else there is refused and kept."""
     file_system, location = _on_file_system(spark, path)
