@@ -31,8 +31,10 @@ from tilth.llm.tokenizing import (
     ID_TYPE,
     Tokenizer,
     WordMemory,
+    as_strings,
     concatenate,
     from_symbols,
+    pack_ids,
     to_symbols,
     version_of,
 )
@@ -109,10 +111,9 @@ class ByteBpe(Tokenizer):
     def encoder(self) -> Callable[[pa.Array], pa.Array]:
         processor, split = SentencePieceProcessor(model_proto=self.model), regex.compile(self.pattern).findall
 
-        def merge(pre_tokens: list[str]) -> list[bytes]:
-            pieces = [to_symbols(pre_token.encode()) for pre_token in pre_tokens]
-            merged = map(self.unmerged.get, pieces, processor.encode(pieces, num_threads=1))
-            return [struct.pack(f"<{len(ids)}I", *ids) for ids in merged]
+        def merge(pre_tokens: pa.Array) -> pa.Array:
+            pieces = [to_symbols(pre_token.encode()) for pre_token in as_strings(pre_tokens)]
+            return pack_ids(map(self.unmerged.get, pieces, processor.encode(pieces, num_threads=1)))
 
         memory = WordMemory(merge)
         return lambda texts: memory(pa.array([split(text) for text in texts.to_pylist()], pa.list_(pa.string())))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from tilth.llm.batches import map_texts
 
 ID_TYPE = np.dtype("<u4")
-# Texts are encoded in slices of this size, and a task forgets what it has encoded when it knows so many words.
+# Texts are encoded in slices of this size, and a task keeps the ids of so many words from one slice to the next.
 ENCODED_BYTES = 4 * 2**20
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 
 # The byte alphabet of GPT-2: visible Latin-1 characters stand for themselves, the other bytes follow from U+0100.
 _INVISIBLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
@@ -29,7 +30,7 @@ _SYMBOL_BYTES = {ord(symbol): byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
 def to_symbols(data: bytes) -> str:
     """One visible character for each byte."""
-    return data.decode("latin-1").translate(BYTE_SYMBOLS)
+    return codecs.charmap_decode(data, "strict", BYTE_SYMBOLS)[0]
 
 
 def from_symbols(symbols: str) -> bytes:
@@ -61,22 +62,35 @@ def concatenate(parts: pa.Array, counts: np.ndarray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), pa.scalar(b"", parts.type))
 
 
+def pack_ids(rows: Iterable[list[int]]) -> pa.Array:
+    """Lists of ids in their binary form."""
+    flat, ends = [], [0]
+    for ids in rows:
+        flat += ids
+        ends.append(len(flat))
+    buffers = np.array(ends, np.int32) * ID_TYPE.itemsize, np.array(flat, ID_TYPE)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
+def as_strings(words: pa.Array) -> list[str]:
+    """The words as a Python list, without making an Arrow scalar of each on the way."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordMemory:
     """Encodes texts that are cut into independent words, passing each different word to ``encode_words`` once."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]) -> None:
         self.encode_words = encode_words
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, words: pa.ListArray) -> pa.Array:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        coded = words.flatten().dictionary_encode()
-        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if new := [word for word in different if word not in self.known]:
-            self.known.update(zip(new, self.encode_words(new)))
-        ids = pa.array([self.known[word] for word in different], pa.binary())
-        return concatenate(ids.take(coded.indices), words.value_lengths().to_numpy())
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, texts: pa.ListArray) -> pa.Array:
+        # Frequent words turn up early, so the first ones are those worth keeping.
+        known = min(len(self.words), REMEMBERED_WORDS)
+        coded = pa.concat_arrays([self.words[:known], texts.flatten().cast(pa.string())]).dictionary_encode()
+        self.words = coded.dictionary
+        self.ids = pa.concat_arrays([self.ids[:known], self.encode_words(self.words[known:])])
+        return concatenate(self.ids.take(coded.indices[known:]), texts.value_lengths().to_numpy())
 
 
 class Tokenizer(ABC):

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import json
 import re
-import struct
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tokenizers
 
-from tilth.llm.tokenizing import REMEMBERED_WORDS, Tokenizer, WordMemory, to_symbols, version_of
+from tilth.llm.tokenizing import Tokenizer, WordMemory, as_strings, concatenate, pack_ids, to_symbols, version_of
 
 # The normalisers and pre-tokenizers of such a vocabulary. With these, no token depends on another word.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -25,7 +24,14 @@ _PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Visible Latin characters: NFC leaves them alone, and all Unicode versions agree on their classes and cases.
-_LATIN_WORD = r"[!-~\u00a1-\u017f]*"
+_LATIN = "".join(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x180)]))
+_NOT_LATIN = r"[^\x21-\x7e\xa1-\x{17f}]"
+
+
+def _latin_split_pattern() -> str:
+    """The split pattern with its classes spelled out for Latin text, which is much faster, or else a space."""
+    letters, numbers = ("".join(regex.findall(kind, _LATIN)) for kind in (r"\p{L}", r"\p{N}"))
+    return " |" + _SPLIT_PATTERN.replace(r"\p{L}", letters).replace(r"\p{N}", numbers)
 
 
 @dataclass(frozen=True)
@@ -50,22 +56,24 @@ class WordBpe(Tokenizer):
         return cls(version_of(Path(path)), definition)
 
     def encoder(self) -> Callable[[pa.Array], pa.Array]:
-        tokenizer = tokenizers.Tokenizer.from_str(self.definition)
-        merge, split = tokenizer.model.tokenize, regex.compile(_SPLIT_PATTERN).findall
-        added = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
-        is_plain = re.compile("".join(f"(?!.*{token})" for token in added) + _LATIN_WORD).fullmatch
-
-        def packed(ids: list[int]) -> bytes:
-            return struct.pack(f"<{len(ids)}I", *ids)
+        tokenizer, split = tokenizers.Tokenizer.from_str(self.definition), re.compile(_latin_split_pattern()).findall
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
-        @lru_cache(REMEMBERED_WORDS // 2)
-        def of_pre_token(pre_token: str) -> bytes:
-            return packed([token.id for token in merge(to_symbols(pre_token.encode()))])
+        def of_latin_words(words: pa.Array) -> pa.Array:
+            # All words are split in one call. The space after each comes out as a pre-token, and gets no ids.
+            pre_tokens = pa.array(split(" ".join([*as_strings(words), ""]).lower()), pa.string()).dictionary_encode()
+            symbols = (to_symbols(it.strip(" ").encode()) for it in as_strings(pre_tokens.dictionary))
+            ids = pack_ids([token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, symbols))
+            ends = np.flatnonzero(pre_tokens.indices.to_numpy() == pre_tokens.dictionary.index(" ").as_py())
+            return concatenate(ids.take(pre_tokens.indices), np.diff(ends, prepend=-1))
 
-        def of_word(word: str) -> bytes:
-            if is_plain(word):
-                return b"".join(map(of_pre_token, split(word.lower())))
-            return packed(tokenizer.encode(word, add_special_tokens=False).ids)
+        def of_words(words: pa.Array) -> pa.Array:
+            unusual = pc.match_substring_regex(words, _NOT_LATIN)
+            for token in added:
+                unusual = pc.or_(unusual, pc.match_substring(words, token))
+            encoded = (tokenizer.encode(word, add_special_tokens=False) for word in as_strings(words.filter(unusual)))
+            latin = of_latin_words(pc.if_else(unusual, "", words))
+            return pc.replace_with_mask(latin, unusual, pack_ids(encoding.ids for encoding in encoded))
 
-        memory = WordMemory(lambda words: list(map(of_word, words)))
+        memory = WordMemory(of_words)
         return lambda texts: memory(pc.ascii_split_whitespace(texts))
