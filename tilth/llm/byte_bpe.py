@@ -136,3 +136,12 @@ class ByteBpe(Tokenizer):
     def decode(self, ids: Column | str) -> Column:
         """The bytes of each row's ids: empty for null, and null if an id is not in the vocabulary."""
         return map_texts(ids, "binary", self.decoder, ENCODED_BYTES)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of each text's ``ids`` and their ``decoded`` bytes, from one Python worker instead of two."""
+
+        def start() -> Callable[[pa.Array], pa.Array]:
+            encode, decode = self.encoder(), self.decoder()
+            return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "decoded"])
+
+        return map_texts(text, "struct<ids: binary, decoded: binary>", start, ENCODED_BYTES)

@@ -75,12 +75,12 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again; report the token count and both digests."""
     tokenizer = ByteBpe.load(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = read_documents(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_documents(spark, data_dir).select("doc_id", tokenizer.round_trip("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        id_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        id_count("coded.ids").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
