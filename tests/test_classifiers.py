@@ -1,5 +1,7 @@
 """Classifiers are judged by held-out accuracy and by exact round trips through storage."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
@@ -18,9 +20,10 @@ from tests.support import (
     store,
 )
 from tilth.functions.features import NUMERIC_FEATURES, TEXT_FEATURES
-from tilth.models import regions
+from tilth.models.boosting import Boosting
 from tilth.models.classifier import Classifier
-from tilth.models.ensembles import Boosting, Forest
+from tilth.models.encoding import Encoder
+from tilth.models.forests import Forest
 from tilth.models.kernel import RadialKernel
 from tilth.models.splits import hold_out
 from tilth.models.validation import FOREST_GRID
@@ -55,8 +58,7 @@ def test_classifier_predicts_held_out_samples(spark, medium, out, job, accuracy,
 
 
 @pytest.mark.parametrize("learner", LEARNERS, ids=lambda learner: type(learner).__name__)
-def test_saved_classifier_scores_odd_rows_alike(spark, odd, out, monkeypatch, learner):
-    monkeypatch.setattr(regions, "REGION_ROWS", 50)
+def test_saved_classifier_scores_odd_rows_alike(spark, odd, out, learner):
     samples = complete_samples(read_samples(spark, odd))
     fitted = Classifier.fit(samples, learner, "codes")
     fitted.save(spark, out)
@@ -78,17 +80,11 @@ def test_copies_of_one_sample_train_a_certain_classifier(spark, tmp_path, learne
     assert predicted.select("predicted_crop", "confidence").collect() == [("rice", 100.0)] * 3
 
 
-def test_a_forest_of_many_regions_stays_accurate(spark, medium, monkeypatch):
-    monkeypatch.setattr(regions, "REGION_ROWS", 1000)
-    assert hits(training.forest_classifier(spark, medium).toPandas()).mean() >= 0.93
-
-
-def test_cuts_and_splits_together_account_for_all_impurity(spark, small, monkeypatch):
-    monkeypatch.setattr(regions, "REGION_ROWS", 100)
+def test_the_splits_account_for_all_impurity(spark, small):
     forest = Classifier.fit(complete_samples(read_samples(spark, small)), Forest(trees=3, bootstrap=False))
     sizes = complete(small).label.value_counts()
     impurity = sizes.sum() - (sizes**2).sum() / sizes.sum()
-    assert forest.model.split_gains().toPandas().gain.sum() == pytest.approx(3 * impurity, rel=0.005)
+    assert forest.model.split_gains().sum() == pytest.approx(3 * impurity, rel=0.005)
 
 
 def test_the_forest_is_as_accurate_as_that_of_spark_ml(spark, small):
@@ -126,8 +122,7 @@ def test_forest_search_tries_ten_settings_and_keeps_the_best(spark, small, out):
     assert Classifier.is_saved(spark, f"{out}/tuned_forest_model")
 
 
-def test_learning_curve_rises_with_the_training_rows(spark, small, monkeypatch):
-    monkeypatch.setattr(regions, "REGION_ROWS", 800)
+def test_learning_curve_rises_with_the_training_rows(spark, small):
     curve = training.learning_curve(spark, small).toPandas().sort_values("percent", ignore_index=True)
     assert curve.percent.tolist() == list(range(10, 101, 10))
     assert curve.train_rows.to_numpy() == pytest.approx(curve.percent / 100 * 0.8 * len(complete(small)), abs=5)
@@ -153,17 +148,24 @@ def test_four_models_are_compared_on_the_same_samples(spark, small, out):
     assert all(Classifier.is_saved(spark, f"{out}/models/{name}") for name in accuracies.index)
 
 
-def test_top_features_are_ranked_candidates(spark, small):
+def test_top_features_are_ranked_candidates_that_suffice(spark, small):
     top = features.select_top_features(spark, small).toPandas().sort_values("place")
     assert top.place.tolist() == list(range(1, 16)) and top.feature.is_unique
     assert top.importance.is_monotonic_decreasing and top.importance.min() > 0
     assert 0.5 <= top.importance.sum() <= 1
     assert all(name in (*SEVEN, *NUMERIC_FEATURES) or name.startswith(TEXT_FEATURES) for name in top.feature)
 
+    train, unseen = hold_out(complete_samples(read_samples(spark, small)))
+    everything = Encoder.fit(train, "indicators")
+    means = {name: everything.scaler.means[name] for name in top.feature}
+
+    def accuracy(encoder):
+        return hits(Classifier(encoder, Forest().fit(encoder.training_set(train))).predict(unseen).toPandas()).mean()
+
+    assert accuracy(replace(everything, scaler=replace(everything.scaler, means=means))) >= accuracy(everything) - 0.05
+
 
-@pytest.mark.parametrize("region_rows", [30, 1000])
-def test_the_only_telling_measurement_is_the_most_important(spark, tmp_path, monkeypatch, region_rows):
-    monkeypatch.setattr(regions, "REGION_ROWS", region_rows)
+def test_the_only_telling_measurement_is_the_most_important(spark, tmp_path):
     fields = [dict(zip(SEVEN, values)) for values in np.random.default_rng(0).random((400, 7))]
     rows = [{"sample_id": no, **it, "label": "tea" if it["ph"] < 0.5 else "rye"} for no, it in enumerate(fields)]
     ranked = training.measurement_importances(spark, store(tmp_path, "soil_samples", rows)).toPandas()

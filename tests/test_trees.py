@@ -1,50 +1,106 @@
-"""The tree-growing step against brute force."""
+"""The tree learners against brute force, and what their saved models look like."""
+
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tilth.models.trees import Binned, Entries, Growth, grow_trees
+from tilth.models import binning, forests
+from tilth.models.binning import BinnedSets, to_bins
+from tilth.models.boosting import Boosting
+from tilth.models.classifier import Classifier
+from tilth.models.encoding import TrainingSet
+from tilth.models.forests import Forest
+from tilth.models.trees import Splits
+from tilth.models.trials import run_trials
+from tilth.plans.training import BOOSTED_TREES, PRIMARY_FOREST
+from tilth.sources.tables import complete_samples, read_samples
+
+RNG = np.random.default_rng(0)
+POINTS = RNG.integers(0, 6, (600, 4)).astype(float)
+LABELS = ((POINTS[:, 0] + POINTS[:, 1] * POINTS[:, 2] / 5 + RNG.normal(0, 1, 600)) // 3).clip(0, 2).astype(np.int32)
+FOLD, PERCENT = np.arange(600) % 5 + 1, np.arange(600) // 300 * 50 + 50
+
 
+def training_set(spark, chosen=slice(None), points=POINTS):
+    columns = {"sample_id": np.arange(600), "vector": points, "class_no": LABELS, "fold": FOLD, "percent": PERCENT}
+    table = pa.table({name: list(values[chosen]) for name, values in columns.items()})
+    return TrainingSet(spark.createDataFrame(table), len(table), 3)
 
-def grow_one(points, channel, value, mass, growth):
-    rows = np.arange(len(points))
-    entries = Entries(np.zeros_like(rows), rows, channel, value, mass)
-    return grow_trees(Binned.of(points), entries, 1, growth, np.random.default_rng(0))
+
+def leaves(model, root):
+    splits = Splits(model.trees.feature, model.trees.last_left, model.trees.child)
+    return splits.descend(to_bins(POINTS, model.edges), np.full(600, root), np.arange(600), 99)
 
 
 def impurity(labels):
     return len(labels) - (np.bincount(labels) ** 2).sum() / len(labels)
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_a_stump_takes_the_split_of_greatest_gini_decrease(seed):
-    rng = np.random.default_rng(seed)
-    points, labels, ones = rng.integers(0, 6, (200, 3)).astype(float), rng.integers(0, 4, 200), np.ones(200)
-    stump = grow_one(points, labels, ones, ones, Growth(4, 1, 1, 3, 1e-9))
-    sides = [points[:, feature] <= limit for feature in range(3) for limit in range(5)]
-    best = max(impurity(labels) - impurity(labels[left]) - impurity(labels[~left]) for left in sides)
-    assert stump.gain[0] == pytest.approx(best, rel=1e-4)
-    left = points[:, stump.feature[0]] <= stump.threshold[0]
-    assert stump.value[0] == pytest.approx(np.bincount(labels[left], minlength=4) / left.sum())
+def same_trees(left, right):
+    return all(map(np.array_equal, left.trees, right.trees)) and np.array_equal(left.edges, right.edges)
+
+
+def test_a_stump_takes_the_split_of_greatest_gini_decrease(spark, monkeypatch):
+    monkeypatch.setattr(Forest, "candidates", lambda _, width: width)
+    stump = Forest(trees=1, max_depth=1, bootstrap=False).fit(training_set(spark))
+    sides = [POINTS[:, feature] <= limit for feature in range(4) for limit in range(5)]
+    best = max(impurity(LABELS) - impurity(LABELS[left]) - impurity(LABELS[~left]) for left in sides)
+    assert stump.trees.gain[0] == pytest.approx(best, rel=1e-5)
+    left, shares = leaves(stump, 0) == 1, stump.trees.tally(to_bins(POINTS, stump.edges), 3, 1)
+    assert np.allclose(shares[left], np.bincount(LABELS[left], minlength=3) / left.sum())
 
 
 @pytest.mark.parametrize("max_depth, min_leaf", [(3, 1), (20, 7)])
-def test_depth_and_leaf_size_are_respected(max_depth, min_leaf):
-    rng = np.random.default_rng(0)
-    points, labels, ones = rng.normal(size=(500, 4)), rng.integers(0, 3, 500), np.ones(500)
-    tree = grow_one(points, labels, ones, ones, Growth(3, max_depth, min_leaf, 2, 1e-9))
-    sizes = np.bincount(tree.leaves(points, 1)[0], minlength=len(tree.value))
+def test_depth_and_leaf_size_are_respected(spark, max_depth, min_leaf):
+    model = Forest(1, max_depth, min_leaf, bootstrap=False).fit(training_set(spark))
+    sizes = np.unique(leaves(model, 0), return_counts=True)[1]
     assert 1 < len(sizes) <= 2**max_depth and sizes.min() >= min_leaf
 
 
-def test_boosting_leaves_hold_the_penalised_newton_step():
-    rng = np.random.default_rng(0)
-    points, gradient, hessian = rng.normal(size=(300, 2)), rng.normal(size=300), rng.random(300) / 4
-    tree = grow_one(points, np.zeros(300, int), gradient, hessian, Growth(1, 4, 1.0, 2, 1.0))
-    leaf = tree.leaves(points, 1)[0]
-    assert tree.value[:, 0] == pytest.approx(np.bincount(leaf, gradient) / (np.bincount(leaf, hessian) + 1), abs=1e-6)
+def test_boosting_leaves_hold_the_penalised_newton_step(spark):
+    model = Boosting(iterations=2, max_depth=3, rate=0.5, settled=1e-9).fit(training_set(spark))
+    margins = np.zeros((600, 3))
+    for tree in range(6):
+        belief = 1 / (1 + 2 * np.exp(-margins[:, tree % 3]))
+        leaf = leaves(model, np.flatnonzero(model.trees.tree == tree)[0])
+        steps = np.bincount(leaf, (LABELS == tree % 3) - belief) / (np.bincount(leaf, belief * (1 - belief)) + 1)
+        assert model.trees.vote_value[leaf] == pytest.approx(0.5 * steps[leaf], abs=1e-4) and len(set(leaf)) > 4
+        margins[:, tree % 3] += 0.5 * steps[leaf]
+
+
+def test_equal_points_of_different_classes_stay_in_one_leaf(spark):
+    model = Forest(trees=1, bootstrap=False).fit(training_set(spark, points=np.ones((600, 2))))
+    assert model.trees.vote_value == pytest.approx(np.bincount(LABELS) / 600)
+
+
+@pytest.mark.parametrize("learner", [Forest(trees=40, max_depth=5), Boosting(iterations=3, max_depth=3, settled=0.9)])
+def test_trees_depend_neither_on_the_partitioning_nor_on_other_sets(spark, monkeypatch, learner):
+    alone = learner.fit(training_set(spark, FOLD != 1))
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 27)
+    monkeypatch.setattr(forests, "NODES_PER_SHARD", 64)
+    sets = [training_set(spark, FOLD == 1), training_set(spark, np.flatnonzero(FOLD != 1)[::-1])]
+    assert same_trees(learner.fit_each(BinnedSets.of(sets))[1], alone)
+
+
+def test_a_trial_scores_the_very_forest_that_its_rows_alone_give(spark):
+    small, large = Forest(trees=5, max_depth=2), Forest(trees=9, max_depth=4)
+    outcomes = run_trials(training_set(spark), [small, large], (50, 100))
+    model = small.fit(training_set(spark, (FOLD != 3) & (PERCENT == 50)))
+    correct = model.trees.tally(to_bins(POINTS, model.edges), 3, 99).argmax(axis=1) == LABELS
+    trial = outcomes.where("forest_no = 1 AND percent = 50 AND fold = 3").first()
+    assert (trial.fitted_rows, trial.test_accuracy) == (240, correct[FOLD == 3].mean())
 
 
-def test_equal_points_of_different_classes_stay_in_one_leaf():
-    tree = grow_one(np.ones((4, 2)), np.array([0, 1, 1, 1]), np.ones(4), np.ones(4), Growth(2, 20, 1, 2, 1e-9))
-    assert tree.value.tolist() == [[0.25, 0.75]]
+@pytest.mark.parametrize("learner", [PRIMARY_FOREST, replace(BOOSTED_TREES, iterations=2)])
+def test_saved_trees_of_a_large_table_keep_their_depth_and_differ_at_the_root(spark, data_root, out, learner):
+    Classifier.fit(complete_samples(read_samples(spark, str(data_root / "sf0.1"))), learner).save(spark, out)
+    nodes = pd.read_parquet(f"{out}/TreeModel/nodes", columns=["node", "tree", "feature", "last_left", "child"])
+    nodes = nodes.sort_values("node", ignore_index=True)
+    level, depth = nodes.drop_duplicates("tree"), 0
+    assert len(level.drop_duplicates(["feature", "last_left"])) >= 7
+    while len(inner := level[level.child != level.node]):
+        level, depth = nodes.iloc[np.concatenate([inner.child, inner.child + 1])], depth + 1
+    assert depth == learner.max_depth

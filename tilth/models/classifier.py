@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.models.binning import BinnedSets
+from tilth.models.boosting import Boosting
 from tilth.models.encoding import Encoder, Inputs, TrainingSet, text_array
-from tilth.models.ensembles import TreeModel
+from tilth.models.forests import Forest
 from tilth.models.kernel import KernelModel
+from tilth.models.trees import TreeModel
 from tilth.models.voting import VoteModel
+from tilth.operators.bounded import literal_table
+from tilth.operators.passes import together
 from tilth.sources.sinks import load_parameters, save_parameters
 from tilth.sources.storage import exists
 
@@ -48,6 +55,19 @@ class Classifier:
         encoder = Encoder.fit(samples, inputs)
         return cls(encoder, learner.fit(encoder.training_set(samples)))
 
+    @classmethod
+    def fit_each(
+        cls, sample_sets: Sequence[DataFrame], learner: Learner, inputs: Inputs = "measurements"
+    ) -> list[Classifier]:
+        """What ``fit`` gives for each set of samples by itself. Tree learners share their scans among the sets."""
+        encoders = together(*(partial(Encoder.fit, samples, inputs) for samples in sample_sets))
+        sets = [encoder.training_set(samples) for encoder, samples in zip(encoders, sample_sets)]
+        if isinstance(learner, (Forest, Boosting)):
+            models = learner.fit_each(BinnedSets.of(sets))
+        else:
+            models = together(*(partial(learner.fit, training) for training in sets))
+        return list(map(cls, encoders, models))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         saved = load_parameters(spark, f"{path}/encoding")
@@ -77,10 +97,10 @@ class Classifier:
         }
         return self.model.probabilities(self.encoder.encode(rows), key).withColumns(columns).drop("probabilities")
 
-    def importances(self) -> DataFrame:
+    def importances(self, spark: SparkSession) -> DataFrame:
         """Each input's share of a tree model's impurity decrease, with its ``place``."""
-        gains = self.model.split_gains().withColumn("feature", F.get(text_array(self.encoder.features), "feature_no"))
-        return gains.selectExpr(
+        gains = zip(self.encoder.features, self.model.split_gains().tolist())
+        return literal_table(spark, gains, "feature string, gain double").coalesce(1).selectExpr(
             "row_number() OVER (ORDER BY gain DESC, feature) AS place",
             "feature",
             "coalesce(try_divide(gain, sum(gain) OVER ()), 0) AS importance",

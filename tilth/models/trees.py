@@ -1,177 +1,198 @@
-"""The step that the tree ensembles run inside a task: grow a batch of trees on one region's rows.
+"""Decision trees as arrays: how they gain a level, how rows descend them, and how they are stored.
 
-Trees grow level by level from histograms. A training entry adds a ``value`` to one ``channel`` of its node
-and has a ``mass``; a split maximises the children's squared channel sums over their mass. With classes as
-channels that is the Gini criterion, and with gradients as values and Hessians as mass it is Newton boosting.
+The learners in ``forests`` and ``boosting`` decide the splits. A model has at most ``2 ** (depth + 1)`` nodes per
+tree, however many rows it learned from. It travels with the tasks, so scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
-import io
-from itertools import pairwise
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-BINS = 32
-_MIN_GAIN = 1e-6
-_RUNNING_SUM = np.triu(np.ones((BINS, BINS)))
-_STEPS_AT_ONCE = 3
+from tilth.functions.draws import SEED
+from tilth.models.binning import BINS, to_bins
+from tilth.operators.passes import chunks, reuse_scratch_memory, to_lists, to_matrix, together
+from tilth.sources.sinks import load_parameters, save_parameters, write_table
 
+# Pairs of a tree and a row are handled about so many at a time, which stay in the processor's cache.
+PAIRS_AT_ONCE = 65_536
+MIN_GAIN = 1e-6
+_STEPS_AT_ONCE = 4
 
-class Binned(NamedTuple):
-    """Points with each feature cut at its quantiles; bin ``b`` holds the values up to ``edges[b]``."""
 
-    edges: np.ndarray
-    bins: np.ndarray
+def scramble(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """A well-mixed unsigned 64-bit hash of keys and salts, by the finaliser of SplitMix64."""
+    mixed = keys.astype(np.uint64) + (salts.astype(np.uint64) + SEED) * 0x9E3779B97F4A7C15
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    return mixed
 
-    @classmethod
-    def of(cls, points: np.ndarray) -> Binned:
-        edges = np.quantile(points, np.arange(1, BINS + 1) / BINS, axis=0).T
-        return cls(edges, np.column_stack(list(map(np.searchsorted, edges, points.T))).astype(np.uint8))
 
+def middle_of_gap(left_mass: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """The last left bin of each node's ``best`` cut, a flat index into its masses by feature and bin.
+
+    Empty bins after the cut split alike; cutting amid them leaves room on both sides.
+    """
+    masses = left_mass[np.arange(len(best)), best // BINS]
+    alike = masses == np.take_along_axis(masses, best[:, None] % BINS, axis=1)
+    return np.minimum(best % BINS + (np.count_nonzero(alike, axis=1) - 1) // 2, BINS - 1)
 
-class Entries(NamedTuple):
-    """What each tree learns from: one entry per tree and row."""
 
-    node: np.ndarray
-    row: np.ndarray
-    channel: np.ndarray
-    value: np.ndarray
-    mass: np.ndarray
+class Splits(NamedTuple):
+    """Per node: rows with a ``feature`` up to bin ``last_left`` go to ``child``, the others to the node after it.
 
+    A leaf is its own child.
+    """
 
-class Growth(NamedTuple):
-    """Limits of a tree. Each split chooses among ``features`` random ones; ``penalty`` is added to masses."""
+    feature: np.ndarray
+    last_left: np.ndarray
+    child: np.ndarray
 
-    channels: int
-    max_depth: int
-    min_mass: float
-    features: int
-    penalty: float
+    def descend(self, bins: np.ndarray, node: np.ndarray, row: np.ndarray, steps: int) -> np.ndarray:
+        """Where each ``row`` of ``bins`` is after up to ``steps`` steps from its ``node``."""
+        flat, start = bins.ravel(), row * bins.shape[1]
+        reached, moving = node.astype(np.int64), np.arange(len(node))
+        for done in range(0, steps, _STEPS_AT_ONCE):
+            for _ in range(min(_STEPS_AT_ONCE, steps - done)):
+                node = node.astype(np.int64)
+                node = self.child.take(node) + (flat.take(start + self.feature.take(node)) > self.last_left.take(node))
+            reached[moving] = node
+            inner = np.flatnonzero(self.child.take(node) != node)
+            moving, start, node = moving.take(inner), start.take(inner), node.take(inner)
+        return reached
 
 
 class Trees(NamedTuple):
-    """Trees whose roots are the first nodes. A leaf has feature -1, and its ``child`` indexes ``value``."""
+    """Per node its ``tree``, its split with the ``gain``, and its number of ``votes``; per vote a class and value.
 
+    A node comes before its children.
+    """
+
+    tree: np.ndarray
     feature: np.ndarray
-    threshold: np.ndarray
+    last_left: np.ndarray
     child: np.ndarray
     gain: np.ndarray
-    value: np.ndarray
+    votes: np.ndarray
+    vote_class: np.ndarray
+    vote_value: np.ndarray
 
     @classmethod
-    def from_bytes(cls, stored: bytes) -> Trees:
-        stream = io.BytesIO(stored)
-        return cls(*(np.load(stream) for _ in cls._fields))
-
-    def to_bytes(self) -> bytes:
-        """The arrays in NumPy's file format, one after another, which Spark can move without parsing."""
-        stream = io.BytesIO()
-        for array in self:
-            np.save(stream, array)
-        return stream.getvalue()
-
-    def feature_gains(self, features: int) -> np.ndarray:
-        """The summed gain of the splits on each feature."""
-        return np.bincount(np.maximum(self.feature, 0), self.gain, features)
-
-    def leaves(self, points: np.ndarray, roots: int) -> np.ndarray:
-        """For each tree and point, the row of ``value`` that the point ends at."""
-        count, width = points.shape
-        is_leaf, flat = self.feature < 0, points.ravel()
-        # Leaves lead to themselves, so finished points need to be set aside only every few steps.
-        feature, threshold = np.maximum(self.feature, 0, dtype=int), np.where(is_leaf, np.inf, self.threshold)
-        child = np.where(is_leaf, np.arange(len(is_leaf)), self.child)
-        node, start = np.repeat(np.arange(roots), count), np.tile(np.arange(count) * width, roots)
-        entry, reached = np.arange(len(node)), np.empty_like(node)
-        while len(entry):
-            for _ in range(_STEPS_AT_ONCE):
-                node = child.take(node) + (flat.take(feature.take(node) + start) > threshold.take(node))
-            reached[entry] = node
-            inner = np.flatnonzero(~is_leaf.take(node))
-            entry, start, node = entry.take(inner), start.take(inner), node.take(inner)
-        return self.child.take(reached).reshape(roots, count)
-
-
-def _running_histogram(group: np.ndarray, groups: int, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per group, candidate feature and bin: the summed weight in that bin and those below."""
-    width = len(slots) * BINS
-    totals = np.bincount((slots + group * width).ravel(), np.tile(weights, len(slots)), groups * width)
-    return (totals.reshape(-1, BINS) @ _RUNNING_SUM).reshape(groups, width)
-
-
-def _sum_channels(layered: np.ndarray, layer_ends: np.ndarray) -> np.ndarray:
-    """Add up rows that hold every node's first channel, then the second of those that have one, and so on."""
-    total = layered[: layer_ends[0]]
-    for start, end in pairwise(layer_ends):
-        total[: end - start] += layered[start:end]
-    return total
-
-
-def _best_splits(
-    data: Binned, entries: Entries, present: np.ndarray, growth: Growth, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature, last left bin and gain of each node's best split.
-
-    Only the channels ``present`` in a node are tallied; nodes must come by falling number of them.
-    """
-    nodes, width = len(present), data.bins.shape[1]
-    drawn = np.argsort(rng.random((nodes, width)), axis=1)[:, : growth.features].T.copy()
-    bins = data.bins.take(drawn.take(entries.node, axis=1) + entries.row * width)
-    slots = bins + np.arange(growth.features, dtype=np.int16)[:, None] * BINS
-
-    layer = np.cumsum(present, axis=1) - 1
-    layer_ends = np.bincount(layer[present]).cumsum()
-    pairs = np.append(0, layer_ends).take(layer) + np.arange(nodes)[:, None]
-    pair = pairs.take(entries.node * growth.channels + entries.channel)
-    left = _running_histogram(pair, layer_ends[-1], slots, entries.value)
-    left_mass = _running_histogram(entries.node, nodes, slots, entries.mass)
-    right, right_mass = left[:, -1:] - left, left_mass[:, -1:] - left_mass
-
-    score = _sum_channels(np.square(left, out=left), layer_ends) / (left_mass + growth.penalty)
-    unsplit = score[:, -1].copy()
-    score += _sum_channels(np.square(right, out=right), layer_ends) / (right_mass + growth.penalty)
-    score *= np.minimum(left_mass, right_mass, out=right_mass) >= growth.min_mass
-    each, best = np.arange(nodes), score.argmax(axis=1)
-    # Empty bins after the best one split alike; cutting amid them leaves room on both sides.
-    alike = left_mass.reshape(nodes, -1, BINS)[each, best // BINS] == left_mass[each, best, None]
-    middle = best % BINS + (np.count_nonzero(alike, axis=1) - 1) // 2
-    return drawn[best // BINS, each], np.minimum(middle, BINS - 1), score[each, best] - unsplit
-
-
-def grow_trees(data: Binned, entries: Entries, roots: int, growth: Growth, rng: np.random.Generator) -> Trees:
-    """Grow ``roots`` trees at once; each entry starts at the root that its ``node`` names."""
-    levels, nodes, nodes_so_far, leaves_so_far = [], roots, 0, 0
-    while nodes:
-        # Entries of nodes that stopped growing gather in one extra node, which is dropped here.
-        slot = entries.node * growth.channels + entries.channel
-        sums = np.bincount(slot, entries.value, (nodes + 1) * growth.channels).reshape(nodes + 1, -1)[:-1]
-        mass = np.bincount(entries.node, entries.mass, nodes + 1)[:-1]
-        present = (sums != 0) | (growth.channels == 1)
-        channels = np.count_nonzero(present, axis=1)
-        may_split = (channels >= min(2, growth.channels)) & (mass >= 2 * growth.min_mass)
-        may_split &= len(levels) < growth.max_depth
-
-        feature, last_left, gain = np.zeros(nodes, int), np.zeros(nodes, int), np.zeros(nodes)
-        kept = np.flatnonzero(np.append(may_split, False).take(entries.node))
-        if len(kept) < len(slot):
-            entries = Entries(*(column.take(kept) for column in entries))
-        if len(kept):
-            order = np.argsort(-channels * may_split, kind="stable")
-            growing, packed = order[: may_split.sum()], entries._replace(node=np.argsort(order).take(entries.node))
-            found = _best_splits(data, packed, present[growing], growth, rng)
-            feature[growing], last_left[growing], gain[growing] = found
-
-        split = gain > _MIN_GAIN
-        nodes_so_far, nodes = nodes_so_far + nodes, 2 * np.count_nonzero(split)
-        left_child = np.where(split, 2 * np.cumsum(split) - 2, nodes)
-        child = np.where(split, nodes_so_far + left_child, leaves_so_far + np.cumsum(~split) - 1)
-        values = (sums[~split] / (mass[~split, None] + growth.penalty)).astype(np.float32)
-        levels.append((np.where(split, feature, -1), data.edges[feature, last_left], child, gain * split, values))
-        leaves_so_far += len(values)
-
-        bins = data.bins.take(entries.row * data.bins.shape[1] + feature.take(entries.node))
-        goes_right = bins > np.where(split, last_left, BINS).astype(np.uint8).take(entries.node)
-        entries = entries._replace(node=left_child.take(entries.node) + goes_right)
-    return Trees(*map(np.concatenate, zip(*levels)))
+    def joined(cls, parts: Sequence[Trees]) -> Trees:
+        """All trees of ``parts``, numbered on from one part to the next."""
+        moved, trees, nodes = [], 0, 0
+        for part in parts:
+            moved.append(part._replace(tree=part.tree + trees, child=part.child + nodes))
+            trees, nodes = trees + int(part.tree.max()) + 1, nodes + len(part.tree)
+        return cls(*map(np.concatenate, zip(*moved)))
+
+    def only(self, first: int, count: int) -> Trees:
+        """The ``count`` trees from number ``first`` on, numbered from 0."""
+        kept = (self.tree >= first) & (self.tree < first + count)
+        nodes, votes = np.flatnonzero(kept), np.repeat(kept, self.votes)
+        part = Trees(*(column[nodes] for column in self[:-2]), *(column[votes] for column in self[-2:]))
+        return part._replace(tree=part.tree - first, child=np.searchsorted(nodes, part.child).astype(np.int32))
+
+    def tally(self, bins: np.ndarray, classes: int, depth: int, trees: int | None = None) -> np.ndarray:
+        """Each row's votes per class, summed over the first ``trees`` trees, or all, cut off at ``depth``."""
+        roots = np.flatnonzero(np.diff(np.maximum.accumulate(self.tree), prepend=-1))[:trees]
+        splits, ends, totals = Splits(self.feature, self.last_left, self.child), np.cumsum(self.votes), []
+        for part in chunks(bins, max(1, PAIRS_AT_ONCE // len(roots))):
+            row = np.tile(np.arange(len(part)), len(roots))
+            node = splits.descend(part, np.repeat(roots, len(part)), row, depth)
+            votes = self.votes.take(node)
+            vote = np.arange(votes.sum()) + np.repeat(ends.take(node) - np.cumsum(votes), votes)
+            cell = np.repeat(row * classes, votes) + self.vote_class.take(vote)
+            totals.append(np.bincount(cell, self.vote_value.take(vote), len(part) * classes))
+        return np.concatenate(totals).reshape(-1, classes)
+
+
+class Saplings:
+    """Trees that grow together, a level at a time. ``frontier`` holds the tree of each node yet to be decided."""
+
+    def __init__(self, count: int) -> None:
+        self.levels: list[Trees] = []
+        self.frontier, self.decided = np.arange(count, dtype=np.int32), 0
+
+    def add_level(self, feature: np.ndarray, last_left: np.ndarray, gain: np.ndarray, *votes: np.ndarray) -> np.ndarray:
+        """Split the frontier's nodes that have any gain, and return which those are. ``votes`` are as in ``Trees``."""
+        split, own = gain > MIN_GAIN, self.decided + np.arange(len(gain))
+        self.decided += len(gain)
+        child = np.where(split, self.decided + 2 * np.cumsum(split) - 2, own)
+        columns = (self.frontier, feature * split, np.where(split, last_left, BINS), child, gain * split, *votes)
+        types = (np.int32, np.int16, np.int8, np.int32, np.float32, np.int16, np.int16, np.float32)
+        self.levels.append(Trees(*map(np.asarray, columns, types)))
+        self.frontier = np.repeat(self.frontier[split], 2)
+        return split
+
+    def splits(self) -> Splits:
+        """The way to the frontier, whose nodes come last and count as leaves."""
+        count = len(self.frontier)
+        own = np.arange(self.decided, self.decided + count, dtype=np.int32)
+        levels = [(level.feature, level.last_left, level.child) for level in self.levels]
+        levels.append((np.zeros(count, np.int16), np.full(count, BINS, np.int8), own))
+        return Splits(*map(np.concatenate, zip(*levels)))
+
+    def trees(self) -> Trees:
+        """The finished trees."""
+        return Trees(*map(np.concatenate, zip(*self.levels)))
+
+
+def against_the_rest(margins: np.ndarray) -> np.ndarray:
+    """Each class's chance from its boosted margin; at margin 0 all classes are equally likely."""
+    return 1 / (1 + max(margins.shape[1] - 1, 1) * np.exp(-np.clip(margins, -50, 50)))
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A fitted forest or boosted ensemble, with the bin ``edges`` of each feature."""
+
+    classes: int
+    boosted: bool
+    max_depth: int
+    edges: np.ndarray
+    trees: Trees
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TreeModel:
+        saved = load_parameters(spark, f"{path}/parameters")
+        nodes = spark.read.parquet(f"{path}/nodes").toArrow().sort_by("node")
+        votes = [nodes[name].combine_chunks() for name in Trees._fields[-2:]]
+        columns = [*nodes.select(Trees._fields[:5]).columns, votes[0].value_lengths(), *(it.flatten() for it in votes)]
+        return cls(**saved | {"edges": np.array(saved["edges"])}, trees=Trees(*(it.to_numpy() for it in columns)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the parameters and a table with one row per node."""
+        columns = self.trees._asdict()
+        offsets = np.append(0, np.cumsum(columns.pop("votes"))).astype(np.int32)
+        columns |= {name: pa.ListArray.from_arrays(offsets, columns[name]) for name in Trees._fields[-2:]}
+        nodes = pa.record_batch({"node": np.arange(len(offsets) - 1), **columns})
+        # A task unpacks the nodes, since a local relation of as many rows would be part of the query plan.
+        schema = spark.createDataFrame(pa.Table.from_batches([nodes[:1]])).schema
+        table = spark.range(1, numPartitions=1).mapInArrow(lambda batches: (nodes for _ in batches), schema)
+        parameters = {name: getattr(self, name) for name in ("classes", "boosted", "max_depth", "edges")}
+        together(
+            lambda: save_parameters(spark, f"{path}/parameters", parameters),
+            lambda: write_table(table, f"{path}/nodes"),
+        )
+
+    def probabilities(self, rows: DataFrame, key: str) -> DataFrame:
+        @F.arrow_udf("array<double>")
+        def probabilities(vectors: pa.Array) -> pa.Array:
+            reuse_scratch_memory()
+            totals = self.trees.tally(to_bins(to_matrix(vectors), self.edges), self.classes, self.max_depth)
+            odds = against_the_rest(totals) if self.boosted else totals
+            return to_lists(odds / odds.sum(axis=1, keepdims=True))
+
+        return rows.withColumn("probabilities", probabilities("vector")).drop("vector")
+
+    def split_gains(self) -> np.ndarray:
+        """The summed gain of the splits on each feature; for a forest, its decrease in impurity."""
+        return np.bincount(self.trees.feature, self.trees.gain, len(self.edges))

@@ -21,8 +21,10 @@ from tilth.operators.kdtree import BoxTest, KdTree
 from tilth.operators.passes import reuse_scratch_memory, to_matrix
 from tilth.session import task_count
 
-# The tree is shipped to every task. Past this many cells they grow instead, which bounds it near 100 MB.
+# The tree is shipped to every task. Past this many cells they grow instead, which bounds it near 100 MB,
+# but never beyond the rows that a task can hold.
 MAX_CELLS = 2**20
+MAX_CELL_ROWS = 2**21
 # Cuts are placed with this many sampled points per resulting cell, for at most this many cells per task.
 SAMPLE_PER_CELL = 128
 CELLS_PER_STEP = 1024
@@ -33,19 +35,19 @@ MIN_VISITORS = 512
 
 def _subdivide(sample: pa.Table) -> pa.Table:
     sample = sample.sort_by("draw")
-    class_no = sample["class_no"].to_numpy() if "class_no" in sample.column_names else None
-    tree = KdTree.grow(to_matrix(sample["vector"]), SAMPLE_PER_CELL, class_no)
+    tree = KdTree.grow(to_matrix(sample["vector"]), SAMPLE_PER_CELL)
     return pa.table({"cell": sample["cell"][:1], "axis": [tree.axis], "cut": [tree.cut], "left": [tree.left]})
 
 
-def partition_space(points: DataFrame, row_count: int, cell_rows: int, by_class: bool = False) -> KdTree:
+def partition_space(points: DataFrame, row_count: int, cell_rows: int) -> KdTree:
     """Cells of up to about ``cell_rows`` points. Equal vectors cannot be parted, so merge them first.
 
     Each step samples every cell so far and subdivides it in a task of its own; only cuts are collected.
-    With ``by_class`` the cuts try to part the points by their ``class_no``.
     """
     tree, size, target = KdTree.single_cell(), row_count, max(cell_rows, row_count / MAX_CELLS)
-    points = points.select("vector", "class_no") if by_class else points.select("vector")
+    if target > MAX_CELL_ROWS:
+        raise ValueError(f"{row_count} different points are more than {MAX_CELLS} cells can hold.")
+    points = points.select("vector")
     while size > target:
         size = max(target, size / CELLS_PER_STEP)
         sample = points.withColumn("draw", uniform_draw("vector")).where(F.col("draw") < SAMPLE_PER_CELL / size)

@@ -32,36 +32,24 @@ def rows_by_cell(cells: np.ndarray, rows: np.ndarray | None = None) -> Iterator[
     return zip(distinct.tolist(), np.split(order if rows is None else rows[order], starts[1:]))
 
 
-def _best_cut(values: np.ndarray, targets: np.ndarray) -> tuple[float, float]:
-    """The cut of ``values`` that removes the most variance from the rows of ``targets``, and how much.
-
-    Each side keeps a twentieth of the rows if the values allow it.
-    """
-    order = np.argsort(values, kind="stable")
-    values = values[order]
+def _best_cut(values: np.ndarray) -> float:
+    """The cut that removes the most variance from ``values``. Each side keeps a twentieth if they allow it."""
+    values = np.sort(values)
     left = np.flatnonzero(values[:-1] < values[1:]) + 1
     balanced = np.minimum(left, len(values) - left) >= len(values) / 20
     left = left[balanced] if balanced.any() else left
-    sums = np.cumsum(targets[order] - targets.mean(axis=0), axis=0)[left - 1]
-    gains = np.einsum("ij,ij->i", sums, sums) / (left * (len(values) - left))
+    gains = np.cumsum(values - values.mean())[left - 1] ** 2 / (left * (len(values) - left))
     below, above = values[left[gains.argmax()] - 1], values[left[gains.argmax()]]
-    return min(below / 2 + above / 2, np.nextafter(above, below)), gains.max()
-
+    return min(below / 2 + above / 2, np.nextafter(above, below))
 
-def _best_split(points: np.ndarray, class_no: np.ndarray | None) -> tuple[int, float] | None:
-    """Axis and cut that best part the classes or, without any, the points along their widest axis.
 
-    Such a cut falls into a gap where there is one, so that few searches have to cross it.
-    """
+def _best_split(points: np.ndarray) -> tuple[int, float] | None:
+    """The points' widest axis and its best cut, which falls into a gap if there is one, so few searches cross it."""
     axes = np.flatnonzero(points.min(axis=0) < points.max(axis=0))
     if not len(axes):
         return None
-    if class_no is None:
-        widest = axes[points.var(axis=0)[axes].argmax()]
-        return widest, _best_cut(points[:, widest], points[:, [widest]])[0]
-    classes = np.eye(class_no.max() + 1)[class_no]
-    cuts, gains = zip(*(_best_cut(points[:, axis], classes) for axis in axes))
-    return axes[np.argmax(gains)], cuts[np.argmax(gains)]
+    widest = axes[points.var(axis=0)[axes].argmax()]
+    return widest, _best_cut(points[:, widest])
 
 
 @dataclass(frozen=True)
@@ -80,12 +68,11 @@ class KdTree:
         return cls(np.array([-1]), np.zeros(1), np.array([0]))
 
     @classmethod
-    def grow(cls, points: np.ndarray, cell_size: int, class_no: np.ndarray | None = None) -> KdTree:
+    def grow(cls, points: np.ndarray, cell_size: int) -> KdTree:
         """Split the points until no cell has more than ``cell_size``, unless they are all equal."""
         nodes, members = [], [np.arange(len(points))]
         for rows in members:
-            classes = None if class_no is None else class_no[rows]
-            split = _best_split(points[rows], classes) if len(rows) > cell_size else None
+            split = _best_split(points[rows]) if len(rows) > cell_size else None
             nodes.append((*(split or (-1, 0.0)), len(members)))
             if split:
                 goes_left = points[rows, split[0]] <= split[1]
@@ -113,18 +100,6 @@ class KdTree:
     def cells(self) -> int:
         return (len(self.axis) + 1) // 2
 
-    def paths(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every step down from the root to each of ``cells``: its position there, the node and the child."""
-        inner = np.flatnonzero(self.axis >= 0)
-        parent = np.zeros(len(self.axis), int)
-        parent[self.left[inner]] = parent[self.left[inner] + 1] = inner
-        rows, child, steps = np.arange(len(cells)), np.flatnonzero(self.axis < 0)[cells], []
-        while len(rows):
-            rows, child = rows[child > 0], child[child > 0]
-            steps.append((rows, parent[child], child))
-            child = parent[child]
-        return tuple(map(np.concatenate, zip(*steps)))
-
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell in which each point lies."""
         node, rows = np.zeros(len(points), np.int64), np.arange(len(points))

@@ -94,9 +94,9 @@ def sum_over_batches(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.n
     return _merged(partials.toArrow())
 
 
-def together(*actions: Callable[[], Any]) -> tuple[Any, ...]:
-    """Run independent Spark actions side by side and return their results in order."""
+def together(*actions: Callable[[], Any], at_once: int | None = None) -> tuple[Any, ...]:
+    """Run independent Spark actions side by side, all or ``at_once`` so many, and return their results in order."""
     spark = SparkSession.active()
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return tuple(action.result() for action in running)

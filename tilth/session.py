@@ -18,11 +18,14 @@ SETTINGS = {
     # Recording the Python call site of every column costs more than planning the wide feature projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Every Python task waits some 40 ms on a TCP socket. A cluster's temporary paths may be too long for the other kind.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tilth").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").startswith("local[") else {}
+    builder = SparkSession.builder.appName("tilth").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
