@@ -19,10 +19,11 @@ from tests.support import (
     standardize,
     store,
 )
-from tilth.operators import cluster_quality
 from tilth.plans import clustering
 
 on_both = pytest.mark.parametrize("tables", ["medium", "odd"])
+# An error that leaves 200 landmarks per group, so that these small tables are really sampled.
+COARSE = 200**-0.5
 
 
 def measured(data_dir, name, key):
@@ -60,11 +61,10 @@ def test_rare_points_among_copies_get_clusters_of_their_own(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["small", "odd"])
-def test_sweep_reports_the_inertia_and_silhouette_of_its_centres(spark, request, monkeypatch, tables):
-    monkeypatch.setattr(cluster_quality, "LANDMARKS", 200)
+def test_sweep_reports_the_inertia_and_silhouette_of_its_centres(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     points = standardize(measured(data_dir, "soil_samples", "sample_id"))
-    sweep = clustering.cluster_count_sweep(spark, data_dir).toPandas().sort_values("clusters")
+    sweep = clustering.cluster_count_sweep(spark, data_dir, error=COARSE).toPandas().sort_values("clusters")
     assert sweep.clusters.tolist() == list(range(2, 11))
     for row in sweep.itertuples():
         gaps = distances(np.stack(row.centres), points)
@@ -75,14 +75,13 @@ def test_sweep_reports_the_inertia_and_silhouette_of_its_centres(spark, request,
     assert sweep.index[sweep.is_elbow].tolist() == [sweep.bend.idxmax()]
 
 
-def test_crop_silhouettes_are_close_even_with_absurd_readings(spark, medium, tmp_path, monkeypatch):
-    monkeypatch.setattr(cluster_quality, "LANDMARKS", 200)
+def test_crop_silhouettes_are_close_even_with_absurd_readings(spark, medium, tmp_path):
     rows = records(medium, "soil_samples")
     rows[10]["k"], rows[20]["rainfall"] = 1e7, -1e5
     data_dir = store(tmp_path, "soil_samples", rows)
     samples = complete(data_dir)
     exact = samples.assign(value=silhouettes(standardize(samples), samples.label)).groupby("label").value
-    result = clustering.approx_crop_silhouette(spark, data_dir).toPandas().sort_values("crop")
+    result = clustering.approx_crop_silhouette(spark, data_dir, error=COARSE).toPandas().sort_values("crop")
     assert result.samples.tolist() == exact.size().tolist()
     assert result.silhouette.to_numpy() == pytest.approx(exact.mean().to_numpy(), abs=0.03)
     names = np.array(["POOR", "FAIR", "GOOD", "EXCELLENT"])

@@ -100,3 +100,14 @@ def cluster_insight(nitrogen: str, rainfall: str) -> Column:
         "heavy_feeder": f"{nitrogen} > 80",
     }
     return first_match(traits, "balanced")
+
+
+def cluster_advice(insight: str) -> Column:
+    """How to plan with a cluster that has this trait."""
+    advice = {
+        "low_nitrogen": "Sow these before hungry crops; they need little fertiliser and spare the soil.",
+        "high_water": "Keep these for wet seasons or irrigated land.",
+        "drought_tolerant": "Choose these where rain is scarce or uncertain.",
+        "heavy_feeder": "Budget for nitrogen, or sow these after pulses.",
+    }
+    return first_match({text: f"{insight} = '{name}'" for name, text in advice.items()}, "These fit most rotations.")

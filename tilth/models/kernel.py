@@ -2,11 +2,13 @@
 
 It is a least-squares support vector machine (Suykens and Vandewalle, 1999) whose solution is spanned by a
 fixed number of landmark rows (the Nyström method). Every training row adds to one small linear system,
-which Spark sums. Scores become probabilities through a softmax whose sharpness is fitted afterwards.
+which Spark sums. Scores become probabilities through a softmax whose sharpness is fitted on all rows in a
+second scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -20,7 +22,6 @@ from tilth.models.encoding import TrainingSet
 from tilth.operators.passes import chunks, spread, squared_distances, sum_over_batches, to_lists, to_matrix
 from tilth.sources.sinks import load_parameters, save_parameters
 
-_CALIBRATION_ROWS = 8_192
 _SHARPNESS_CHOICES = np.geomspace(1, 16, 25)
 _ROWS_PER_TASK = 4_096
 _ROWS_AT_ONCE = 512
@@ -38,41 +39,52 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _distinct_sample(rows: DataFrame, row_count: int, at_least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Points and classes of up to ``_CALIBRATION_ROWS`` distinct rows, in random order."""
+def _draw_landmarks(rows: DataFrame, row_count: int, count: int) -> np.ndarray:
+    """The ``count`` different points with the least draws, or all if there are fewer."""
     draw = uniform_draw("vector")
-    for share in sorted({min(_CALIBRATION_ROWS / row_count, 1), 1}):
-        sample = rows.where(draw < share).distinct().orderBy(draw, "class_no").limit(_CALIBRATION_ROWS).toArrow()
-        if sample.num_rows >= at_least:
+    # Unless most rows are copies, the first, narrow look finds them all and spares a shuffle of the table.
+    for share in sorted({min(8 * count / row_count, 1), 1}):
+        drawn = rows.select("vector").where(draw < share).distinct().orderBy(draw).limit(count).toArrow()
+        if drawn.num_rows == count:
             break
-    return to_matrix(sample["vector"]), sample["class_no"].to_numpy()
+    return to_matrix(drawn["vector"])
+
+
+def _in_chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    columns = to_matrix(batch["vector"]), batch["class_no"].to_numpy()
+    return zip(*(chunks(column, _ROWS_AT_ONCE) for column in columns))
 
 
 def _normal_equations(landmarks: np.ndarray, classes: int, batch: pa.RecordBatch) -> np.ndarray:
-    gram, pull, columns = 0, 0, (to_matrix(batch["vector"]), batch["class_no"].to_numpy())
-    for points, class_no in zip(*(chunks(column, _ROWS_AT_ONCE) for column in columns)):
+    gram, pull = 0, 0
+    for points, class_no in _in_chunks(batch):
         design = _likeness(points, landmarks)
         gram, pull = gram + design.T @ design, pull + design.T @ np.eye(classes)[class_no]
     return np.hstack([gram, pull])
 
 
-def _best_sharpness(scores: np.ndarray, class_no: np.ndarray) -> float:
-    """The factor on the scores under which the true classes are most likely."""
-    actual = np.arange(len(class_no)), class_no
-    return max(_SHARPNESS_CHOICES, key=lambda factor: np.log(_softmax(factor * scores)[actual]).sum())
+def _log_likelihoods(landmarks: np.ndarray, weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """How likely the true classes are under each factor on the scores."""
+    totals = np.zeros(len(_SHARPNESS_CHOICES))
+    for points, class_no in _in_chunks(batch):
+        scores, actual = _likeness(points, landmarks) @ weights, (np.arange(len(class_no)), class_no)
+        totals += [np.log(_softmax(factor * scores)[actual]).sum() for factor in _SHARPNESS_CHOICES]
+    return totals
 
 
 @dataclass(frozen=True)
 class RadialKernel:
-    """Settings of the classifier; a larger ``c`` follows the training rows more closely."""
+    """Settings of the classifier; a larger ``c`` follows the training rows more closely.
+
+    ``landmarks`` is the number of randomly drawn rows that span the solution. All rows count in fitting it.
+    """
 
     c: float = 10.0
     landmarks: int = 512
 
     def fit(self, training: TrainingSet) -> KernelModel:
         rows = training.rows.select("vector", "class_no")
-        points, class_no = _distinct_sample(rows, training.row_count, self.landmarks)
-        landmarks = points[: self.landmarks]
+        landmarks = _draw_landmarks(rows, training.row_count, self.landmarks)
         size, dealt = len(landmarks) + 1, spread(rows, training.row_count, _ROWS_PER_TASK)
         sums = sum_over_batches(dealt, partial(_normal_equations, landmarks, training.classes))
         gram, pull = np.hsplit(sums.reshape(size, -1), [size])
@@ -80,7 +92,8 @@ class RadialKernel:
         # Landmarks that lie close together would otherwise leave the system singular.
         jitter = np.eye(size) * (1e-6 + 1e-13 * gram.trace())
         weights = np.linalg.solve(gram + jitter, pull)
-        return KernelModel(landmarks, weights * _best_sharpness(_likeness(points, landmarks) @ weights, class_no))
+        likelihoods = sum_over_batches(dealt, partial(_log_likelihoods, landmarks, weights))
+        return KernelModel(landmarks, weights * _SHARPNESS_CHOICES[likelihoods.argmax()])
 
 
 @dataclass(frozen=True)

@@ -1,30 +1,27 @@
-"""Ward's hierarchy over any number of points.
+"""Hierarchies of groups: Ward's merges for the catalogue of crops, and bisection for points of any number.
 
-Spark condenses the points into a few hundred small groups, and Ward's merges run on those groups' sizes
-and means, which is all that the criterion needs. Up to ``MICRO_GROUPS`` points this is the exact hierarchy.
+Both give one column ``group_<count>`` per ``id`` for each cut, which names a group by its least id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions import vectors
-from tilth.functions.draws import SEED
-from tilth.operators.bounded import literal_table
-from tilth.operators.kmeans import nearest_centres, scatter_centres, seed_sample
-from tilth.operators.passes import squared_distances
+from tilth.operators.bounded import collect_bounded, literal_table
+from tilth.operators.kmeans import kmeans
+from tilth.operators.passes import squared_distances, together
 from tilth.operators.scaling import Points
 
-MICRO_GROUPS = 256
 
-
-def _ward_cuts(means: np.ndarray, sizes: np.ndarray) -> dict[int, np.ndarray]:
-    """For every number of groups, the least index in each input's group."""
-    alive, leader = np.arange(len(sizes)), np.arange(len(sizes))
+def _ward_cuts(means: np.ndarray) -> dict[int, np.ndarray]:
+    """For every number of groups, the least index in each point's group."""
+    alive, leader, sizes = np.arange(len(means)), np.arange(len(means)), np.ones(len(means))
     cuts = {len(alive): leader}
     while len(alive) > 1:
         weight = sizes[alive]
@@ -38,19 +35,45 @@ def _ward_cuts(means: np.ndarray, sizes: np.ndarray) -> dict[int, np.ndarray]:
     return cuts
 
 
-def ward_groups(points: Points, counts: Sequence[int]) -> DataFrame:
-    """Per ``id`` one column ``group_<count>`` for each cut, naming its group by the group's least id."""
-    names = [f"group_{count}" for count in counts]
-    if not points.count:
-        return points.rows.select("id", *[F.col("id").alias(name) for name in names])
-    centres = scatter_centres(*seed_sample(points, max(counts)), MICRO_GROUPS, np.random.default_rng(SEED))
-    assigned = points.rows.withColumn("micro", nearest_centres(centres)[0])
-    figures = F.min("id").alias("least_id"), F.count("*").alias("size"), vectors.mean_vector("vector")
-    groups = sorted(assigned.groupBy("micro").agg(*figures).collect(), key=lambda group: group.least_id)
-    micro, least_ids, sizes, means = zip(*groups)
-    cuts = _ward_cuts(np.array(means), np.array(sizes, dtype=float))
-    columns = [[least_ids[leader] for leader in cuts[min(count, len(groups))]] for count in counts]
-    id_type = points.rows.schema["id"].dataType.simpleString()
-    schema = ", ".join(["micro int", *(f"{name} {id_type}" for name in names)])
-    membership = literal_table(points.rows.sparkSession, zip(micro, *columns), schema)
-    return assigned.join(F.broadcast(membership), "micro", "left").select("id", *names)
+def ward_groups(crops: Points, counts: Sequence[int]) -> DataFrame:
+    """Ward's exact hierarchy of one point per crop."""
+    points = sorted(collect_bounded(crops.rows.select("id", "vector"), "crops"))
+    names, cuts = [point.id for point in points], _ward_cuts(np.array([point.vector for point in points]))
+    columns = [[names[leader] for leader in cuts[min(count, len(names))]] for count in counts]
+    schema = ", ".join(["id string", *(f"group_{count} string" for count in counts)])
+    return literal_table(crops.rows.sparkSession, zip(names, *columns), schema)
+
+
+class _Group(NamedTuple):
+    """The points that meet ``condition``, and the best split found: its ``gain`` in inertia and one ``side``."""
+
+    condition: Column
+    least_id: Any
+    gain: float = 0.0
+    side: Column | None = None
+
+
+def _examine(points: Points, condition: Column, may_split: bool) -> _Group:
+    members = points.rows.where(condition)
+    count, least_id = members.agg(F.count("*"), F.min("id")).first()
+    fitted = kmeans(Points(members, count), (1, 2)) if may_split else {}
+    if 2 not in fitted:
+        return _Group(condition, least_id)
+    first, second = (
+        sum(F.pow(F.col("vector")[axis] - value, 2) for axis, value in enumerate(centre))
+        for centre in fitted[2].centres.tolist()
+    )
+    return _Group(condition, least_id, fitted[1].inertia - fitted[2].inertia, first <= second)
+
+
+def bisected_groups(points: Points, most: int) -> DataFrame:
+    """Cuts at 2 to ``most`` groups. Each halves, by two-means on all its points, the group that gains most by it."""
+    groups, columns = [_examine(points, F.lit(True), True)], []
+    for count in range(2, most + 1):
+        if splittable := [at for at, group in enumerate(groups) if group.side is not None]:
+            parent = groups.pop(max(splittable, key=lambda at: groups[at].gain))
+            halves = (parent.condition & parent.side, parent.condition & ~parent.side)
+            groups += together(*(partial(_examine, points, half, count < most) for half in halves))
+        name = F.coalesce(*(F.when(group.condition, F.lit(group.least_id)) for group in groups))
+        columns.append(name.cast(points.rows.schema["id"].dataType).alias(f"group_{count}"))
+    return points.rows.select("id", *columns)

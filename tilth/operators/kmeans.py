@@ -1,13 +1,13 @@
 """K-means with many starts and cluster counts sharing each scan of the data.
 
 Spark ML fits one start at a time, so ten starts for nine counts would scan the table some two thousand
-times. Here the starts are seeded on a small weighted sample, one scan judges all of them on every point,
-and the best start of each count continues with Lloyd's steps, again in shared scans.
+times. Here all starts are seeded together by k-means++, one scan per centre, and then take Lloyd's steps
+together until each has converged. Every scan covers all points.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from tilth.functions import vectors
 from tilth.functions.draws import SEED, uniform_draw
-from tilth.functions.measurements import MEASUREMENTS
 from tilth.operators.bounded import lookup
 from tilth.operators.passes import cached, spread, squared_distances, sum_over_batches, to_lists, to_matrix
 from tilth.operators.scaling import Points
 
 STARTS = 10
-SEED_SAMPLE_ROWS = 4_096
 MAX_STEPS = 300
 _ROWS_PER_TASK = 16_384
+# A squared shift of the centres below this is rounding noise.
+_NOISE = 1e-20
 
 
 class Clustering(NamedTuple):
@@ -35,63 +35,45 @@ class Clustering(NamedTuple):
     inertia: float
 
 
-def seed_sample(points: Points, at_least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct vectors with weights that stand for all points, ``at_least`` of them if that many exist.
+def _next_seeds(rows: DataFrame, seeds: list[np.ndarray]) -> np.ndarray:
+    """For each start a point, drawn in proportion to its squared distance from that start's ``seeds`` so far.
 
-    Far points are favoured (Bachem et al., 2018), so an outlier that deserves a cluster is not missed. The
-    squared lengths of standardised vectors average their dimension, which bounds the expected size.
+    Each point runs an exponential race at that rate, and the first to finish wins. There are no winners if every
+    point is a seed already.
     """
-    farness = vectors.squared_length("vector") / len(MEASUREMENTS)
-    chance = F.least(F.lit(1.0), (1 + farness) * (SEED_SAMPLE_ROWS / 2 / points.count))
-    drawn = points.rows.where(uniform_draw("id") < chance).select("vector", (1 / chance).alias("weight"))
-    sample = drawn.toArrow()
-    if len(np.unique(to_matrix(sample["vector"]), axis=0)) < at_least:
-        rare = points.rows.select("vector", F.lit(1.0).alias("weight")).distinct().orderBy("vector")
-        sample = drawn.unionByName(rare.limit(at_least)).toArrow()
-    distinct, copy_of = np.unique(to_matrix(sample["vector"]), axis=0, return_inverse=True)
-    return np.asfortranarray(distinct), np.bincount(copy_of, sample["weight"].to_numpy())
-
-
-def scatter_centres(sample: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
-    """Choose up to ``count`` well-separated sample points, as k-means++ does."""
-    chosen, squared, odds = [], np.inf, weights
-    while len(chosen) < count and odds.sum() > 0:
-        chosen.append(rng.choice(len(sample), p=odds / odds.sum()))
-        squared = np.minimum(squared, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
-        odds = weights * squared
-    return sample[chosen]
-
-
-def _cluster_totals(matrix: np.ndarray, weights: np.ndarray | float, centres: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: their weight, squared distance and coordinate sums."""
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            matrix = to_matrix(batch["vector"])
+            rates = np.min([((matrix[:, None] - seed) ** 2).sum(axis=2) for seed in seeds] or [1.0], axis=0)
+            with np.errstate(divide="ignore"):
+                times = -np.log(to_matrix(batch["draws"])) / rates
+            winners = batch["vector"].take(times.argmin(axis=0))
+            yield pa.record_batch({"start": np.arange(STARTS), "time": times.min(axis=0), "vector": winners})
+
+    draws = F.array(*(uniform_draw("id", F.lit(len(seeds)), seed=SEED + start) for start in range(STARTS)))
+    heats = rows.select("vector", draws.alias("draws")).mapInArrow(race, "start long, time double, vector array<double>")
+    finals = heats.where(F.col("time") < np.inf).groupBy("start").agg(F.min_by("vector", "time"))
+    return np.array([vector for _, vector in sorted(finals.collect())])
+
+
+def _cluster_totals(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, over the points nearest to it: their number, squared distance and coordinate sums."""
     squared = squared_distances(centres, matrix)
     least = squared.min(axis=0)
     nearest = squared == least
     if np.count_nonzero(nearest) > len(matrix):
         nearest &= nearest.cumsum(axis=0) == 1
-    membership = nearest * weights
+    membership = nearest.astype(float)
     return np.column_stack([membership.sum(axis=1), membership @ least, membership @ matrix])
 
 
-def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps on the sample, stopping short of any step that would empty a cluster."""
-    moved = centres
-    for _ in range(MAX_STEPS):
-        totals = _cluster_totals(sample, weights, moved)
-        if not totals[:, 0].all():
-            break
-        centres, moved = moved, totals[:, 2:] / totals[:, :1]
-        if np.array_equal(centres, moved):
-            break
-    return centres
-
-
 def _scan(rows: DataFrame, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The cluster totals over all rows for each run's centres."""
 
     def totals(batch: pa.RecordBatch) -> np.ndarray:
         matrix = np.asfortranarray(to_matrix(batch["vector"]))
-        return np.concatenate([_cluster_totals(matrix, 1.0, centres) for centres in runs])
+        return np.concatenate([_cluster_totals(matrix, centres) for centres in runs])
 
     ends = np.cumsum([len(centres) for centres in runs])
     return np.split(sum_over_batches(rows, totals).reshape(ends[-1], -1), ends[:-1])
@@ -105,27 +87,24 @@ def kmeans(points: Points, counts: Iterable[int], tolerance: float = 1e-5) -> di
     """
     if not points.count:
         return {}
-    counts, rng = list(counts), np.random.default_rng(SEED)
-    sample, weights = seed_sample(points, max(counts))
-    runs = [
-        _settle(sample, weights, scatter_centres(sample, weights, count, rng))
-        for count in counts
-        for _ in range(STARTS)
-    ]
-    best: dict[int, Clustering] = {}
-    with cached(spread(points.rows.select("vector"), points.count, _ROWS_PER_TASK)) as rows:
-        while runs:
-            improved = {}
-            for centres, totals in zip(runs, _scan(rows, runs)):
-                count, inertia = len(centres), float(totals[:, 1].sum())
-                if totals[:, 0].all() and (count not in best or inertia < best[count].inertia):
-                    best[count], improved[count] = Clustering(centres, inertia), totals
-            runs = []
-            for count, totals in improved.items():
-                means = totals[:, 2:] / totals[:, :1]
-                gain = (totals[:, :1] * (means - best[count].centres) ** 2).sum()
-                if gain > tolerance * best[count].inertia:
-                    runs.append(means)
+    counts, seeds, best = list(counts), [], {}
+    with cached(spread(points.rows.select("id", "vector"), points.count, _ROWS_PER_TASK)) as rows:
+        while len(seeds) < max(counts) and len(drawn := _next_seeds(rows, seeds)) == STARTS:
+            seeds.append(drawn)
+        runs = [start for count in {min(it, len(seeds)) for it in counts} for start in np.stack(seeds[:count], axis=1)]
+        vectors_only = rows.select("vector")
+        for _ in range(MAX_STEPS):
+            moved = []
+            for centres, totals in zip(runs, _scan(vectors_only, runs)):
+                if not totals[:, 0].all():
+                    continue
+                inertia, means = float(totals[:, 1].sum()), totals[:, 2:] / totals[:, :1]
+                if len(centres) not in best or inertia < best[len(centres)].inertia:
+                    best[len(centres)] = Clustering(centres, inertia)
+                if (totals[:, :1] * (means - centres) ** 2).sum() > max(tolerance * inertia, _NOISE * points.count):
+                    moved.append(means)
+            if not (runs := moved):
+                break
     return best
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tilth.functions import grades
 from tilth.functions.measurements import MEASUREMENTS
 from tilth.operators.bounded import compute_once
-from tilth.operators.cluster_quality import separation_scores, sweep_cluster_counts, with_silhouettes
+from tilth.operators.cluster_quality import SILHOUETTE_ERROR, separation_scores, sweep_cluster_counts, with_silhouettes
 from tilth.operators.density import density_clusters
-from tilth.operators.hierarchy import ward_groups
+from tilth.operators.hierarchy import bisected_groups, ward_groups
 from tilth.operators.kmeans import assign_clusters
 from tilth.operators.passes import spread, together
 from tilth.operators.principal import PrincipalComponents
@@ -89,7 +89,7 @@ def crop_clustering_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def crop_cluster_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Describe and name each of the five crop clusters, and write ``cluster_summary``."""
+    """Describe and name each of the five crop clusters, and write ``cluster_summary`` with advice."""
     clustered = assign_clusters(crop_points(read_samples(spark, data_dir)), CLUSTERS)
     summary = compute_once(
         clustered.groupBy("cluster_id")
@@ -97,7 +97,8 @@ def crop_cluster_summary(spark: SparkSession, data_dir: str, out_dir: str | None
         .withColumn("cluster_type", grades.cluster_type("avg_n", "avg_rainfall"))
         .withColumn("insight", grades.cluster_insight("avg_n", "avg_rainfall"))
     )
-    write_csv(summary, f"{output_dir(spark, out_dir)}/cluster_summary")
+    advised = summary.withColumn("advice", grades.cluster_advice("insight"))
+    write_csv(advised, f"{output_dir(spark, out_dir)}/cluster_summary")
     return summary
 
 
@@ -128,9 +129,11 @@ def cluster_samples(
     return stored.select("sample_id", "cluster_id", "distance")
 
 
-def cluster_count_sweep(spark: SparkSession, data_dir: str, most: int = MOST_CLUSTERS) -> DataFrame:
+def cluster_count_sweep(
+    spark: SparkSession, data_dir: str, most: int = MOST_CLUSTERS, error: float = SILHOUETTE_ERROR
+) -> DataFrame:
     """Compare inertia and silhouette of two to ten clusters of the samples, to choose their number."""
-    return sweep_cluster_counts(_sample_points(spark, data_dir), most)
+    return sweep_cluster_counts(_sample_points(spark, data_dir), most, error)
 
 
 def crop_separation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,11 +143,11 @@ def crop_separation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumnsRenamed({"points": "samples", "groups": "crops"})
 
 
-def approx_crop_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_crop_silhouette(spark: SparkSession, data_dir: str, error: float = SILHOUETTE_ERROR) -> DataFrame:
     """Estimate how distinctly each crop's samples stand apart from those of other crops."""
     points = Points.of(complete_samples(read_samples(spark, data_dir)), "sample_id")
     return (
-        with_silhouettes(spread(_members(points.rows, "label"), points.count, _SILHOUETTES_PER_TASK))
+        with_silhouettes(spread(_members(points.rows, "label"), points.count, _SILHOUETTES_PER_TASK), error)
         .groupBy(F.col("group").alias("crop"))
         .agg(F.count("*").alias("samples"), F.avg("silhouette").alias("silhouette"))
         .withColumn("verdict", grades.silhouette_verdict("silhouette"))
@@ -158,7 +161,7 @@ def site_density_clusters(spark: SparkSession, data_dir: str, radius: float = SI
 
 def site_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrange the sites in a hierarchy of similar conditions, cut at two to five groups."""
-    return ward_groups(_site_points(spark, data_dir), range(2, CLUSTERS + 1)).withColumnRenamed("id", "site_id")
+    return bisected_groups(_site_points(spark, data_dir), CLUSTERS).withColumnRenamed("id", "site_id")
 
 
 def principal_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
