@@ -28,6 +28,7 @@ def rmse(errors):
     [
         preferences.train_neighbor_model,
         preferences.similar_users,
+        preferences.predict_ratings,
         preferences.recommend_unrated_crops,
         advice.hybrid_recommendations,
         advice.blended_ranking,
@@ -54,11 +55,11 @@ def test_approximately_similar_users_are_nearly_as_similar(spark, medium, monkey
 
 def test_a_panel_estimates_the_predicted_ratings(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    found = preferences.approx_predict_ratings(spark, data_dir, raters_per_crop=100).toPandas()
+    found = preferences.approx_predict_ratings(spark, data_dir, error=0.3).toPandas()
     exact = run_sql(data_dir, preferences_sql.PREDICTED_RATINGS).to_pandas()
     both = exact.merge(found, on=[*PAIR, "basis"], suffixes=("", "_found"))
     errors = (both.predicted_rating_found - both.predicted_rating)[both.basis == "neighbors"]
-    assert len(found) == len(exact) and len(both) >= 0.99 * len(exact)
+    assert len(found) == len(exact) == len(both) and rmse(errors[errors.abs() > 1e-9]) < 0.3
     assert 0.001 < errors.abs().mean() < 0.1 and abs(errors.mean()) < 0.03
 
 

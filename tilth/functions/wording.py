@@ -30,6 +30,12 @@ def choice_sentence() -> Column:
     return sentence
 
 
+def personalized_sentence() -> Column:
+    """The reason for the choice, with ``match_pct`` where like-minded farmers' ratings took effect."""
+    match = F.when(F.isnotnull("match_pct"), F.format_string("It matches your taste to %.1f%%.", "match_pct"))
+    return F.concat_ws(" ", choice_sentence(), match)
+
+
 def confidence_sentence() -> Column:
     """The ``confidence``, with a caution if it is low; null if there is no advice."""
     caution = F.when(F.col("confidence") <= WEAK_CONFIDENCE, "That is a weak match, so ask an adviser first.")

@@ -6,15 +6,16 @@ one unit vector over the crop catalogue, and the most similar users are a neares
 Sums over all neighbours cannot be pruned that way, since about half of all users are neighbours of each
 other. For them, users of equal taste are merged and dealt into blocks of bounded size. A task reduces one
 block to per-user sums by matrix products, so pairs never become rows and no popular crop or user makes a
-hot key. The arithmetic is still quadratic in the number of distinct tastes, unless the sums are estimated
-from a panel of bounded size.
+hot key. A single wanted rating meets only the raters of its crop, once for all users of equal taste. The
+work is still quadratic in the number of distinct tastes, unless the ratings are estimated from panels.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.draws import uniform_draw
-from tilth.models.encoding import text_array
-from tilth.operators.bounded import crop_names, lookup
+from tilth.models.encoding import code_of, text_array
+from tilth.operators.bounded import collect_bounded, crop_names
 from tilth.operators.cells import meet_in_cells
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, latest_ratings, usable_ratings
 from tilth.operators.neighbors import Search, nearest_neighbors
 from tilth.operators.passes import chunks, to_matrix
+from tilth.operators.skew import salted_join
 from tilth.sources.sinks import load_parameters, save_parameters, write_table
 from tilth.sources.storage import checkpoint
 
@@ -36,6 +38,8 @@ MIN_SIMILARITY = 0.1
 DECIMALS = 9
 BLOCK_ROWS = 16_384
 _USERS_AT_ONCE = 64
+# A panel has so many times the neighbours that an estimate needs, since not all of its members are neighbours.
+_PANEL_FACTOR = 5
 
 
 def _neighbor_sums(
@@ -67,16 +71,24 @@ def _opinions_in_block(users: pa.Table, tastes: pa.Table) -> pa.Table:
     return pa.table({"user_id": users["user_id"].take(found[0]), "crop_no": found[1].astype(np.int32), **figures})
 
 
+def _answers_in_block(questions: pa.Table, raters: pa.Table) -> pa.Table:
+    members = raters["users"].to_numpy()
+    sums, counts = _neighbor_sums(questions, raters, np.column_stack([raters["rating_sum"].to_numpy(), members]), members)
+    figures = {"rating_sum": sums[:, 0], "weight": sums[:, 1], "raters": counts}
+    return pa.table({"question": questions["question"], **figures}).filter(counts > 0)
+
+
+def _weighted_means(opinions: DataFrame, *keys: str) -> DataFrame:
+    mean = f"least(greatest(sum(rating_sum) / sum(weight), {LOWEST_RATING}), {HIGHEST_RATING}) AS rating"
+    return opinions.groupBy(*keys).agg(F.expr(mean), F.sum("raters").alias("raters"))
+
+
 @dataclass(frozen=True)
 class NeighborModel:
-    """One profile per user: ``ratings`` along ``crops`` (null if unrated), their ``length`` and unit ``vector``.
-
-    If there is a ``panel``, its profiles stand in for all neighbours, each for ``weight`` of them.
-    """
+    """One profile per user: ``ratings`` along ``crops`` (null if unrated), their ``length`` and unit ``vector``."""
 
     crops: list[str]
     profiles: DataFrame
-    panel: DataFrame | None = None
 
     @classmethod
     def fit(cls, rating_log: DataFrame) -> NeighborModel:
@@ -100,21 +112,6 @@ class NeighborModel:
         save_parameters(spark, f"{path}/parameters", {"crops": self.crops})
         write_table(self.profiles, f"{path}/profiles")
 
-    def with_panel(self, raters_per_crop: int) -> NeighborModel:
-        """This model with neighbour sums estimated from a random panel, at a cost linear in the users.
-
-        A user's chance is set by the rarest crop they rated, so that every crop keeps at least about
-        ``raters_per_crop`` raters, or all that it has.
-        """
-        rated = self.own_ratings()
-        drawn = (
-            rated.join(lookup(rated.groupBy("crop").count()), "crop")
-            .groupBy("user_id")
-            .agg(F.expr(f"greatest(min(count) / {raters_per_crop}, 1) AS weight"))
-            .where(uniform_draw("user_id") * F.col("weight") < 1)
-        )
-        return replace(self, panel=checkpoint(self.profiles.join(drawn, "user_id")))
-
     def _of(self, users: DataFrame | None) -> DataFrame:
         return self.profiles if users is None else self.profiles.join(users, "user_id", "left_semi")
 
@@ -122,11 +119,8 @@ class NeighborModel:
         self, profiles: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         rated = F.expr("transform(ratings, it -> it IS NOT NULL) AS rated")
-        others = self.profiles.withColumn("weight", F.lit(1.0)) if self.panel is None else self.panel
-        tastes = others.groupBy("vector", rated).agg(
-            F.sum("weight").alias("users"), F.expr("sum(weight * length) AS length")
-        )
-        blocks = max(1, math.ceil(others.count() / BLOCK_ROWS))
+        tastes = self.profiles.groupBy("vector", rated).agg(F.count("*").alias("users"), F.sum("length").alias("length"))
+        blocks = max(1, math.ceil(self.profiles.count() / BLOCK_ROWS))
         dealt = tastes.withColumn("cell", F.pmod(F.hash("vector", "rated"), blocks))
         visitors = profiles.select("user_id", "vector", rated, F.expr(f"explode(sequence(0, {blocks - 1})) AS cell"))
         return meet_in_cells(visitors, dealt, blocks, "user_id", work, f"user_id string, {schema}")
@@ -155,8 +149,7 @@ class NeighborModel:
         opinions = self._over_neighbors(
             self._of(users), _opinions_in_block, "crop_no int, rating_sum double, weight double, raters bigint"
         )
-        mean = f"least(greatest(sum(rating_sum) / sum(weight), {LOWEST_RATING}), {HIGHEST_RATING}) AS rating"
-        merged = opinions.groupBy("user_id", "crop_no").agg(F.expr(mean), F.sum("raters").alias("raters"))
+        merged = _weighted_means(opinions, "user_id", "crop_no")
         return merged.select("user_id", F.get(text_array(self.crops), "crop_no").alias("crop"), "rating", "raters")
 
     def predictions(self, users: DataFrame | None = None) -> DataFrame:
@@ -164,6 +157,50 @@ class NeighborModel:
         own = self.own_ratings(users).withColumn("basis", F.lit("own"))
         return own.unionByName(self.estimates(users).drop("raters").withColumn("basis", F.lit("neighbors")))
 
+    def _ask_raters(self, questions: DataFrame, panel: float = math.inf) -> DataFrame:
+        """Each ``question``'s ``rating`` by those ``raters`` of its crop, all or a random ``panel``, who are neighbours."""
+        rated = self.profiles.selectExpr("user_id", "vector", "posexplode(ratings) AS (crop_no, rating)").dropna()
+        counts = dict(collect_bounded(rated.groupBy("crop_no").count(), "crops"))
+        sizes = [counts[crop_no] for crop_no in range(len(self.crops))]
+        blocks = [math.ceil(min(size, panel) / BLOCK_ROWS) for size in sizes]
+        size, count, first = (
+            F.lit(values).cast("array<long>")[F.col("crop_no")] for values in (sizes, blocks, [0, *accumulate(blocks)])
+        )
+        raters = (
+            rated.where(uniform_draw("user_id", "crop_no") * size < panel)
+            .groupBy("crop_no", "vector")
+            .agg(F.count("*").alias("users"), F.sum("rating").alias("rating_sum"))
+            .withColumn("cell", (first + F.pmod(F.hash("vector"), count)).cast("int"))
+        )
+        cells = F.explode(F.sequence(first, first + count - 1).cast("array<int>")).alias("cell")
+        visitors = questions.select("question", "vector", cells)
+        schema = "question string, rating_sum double, weight double, raters bigint"
+        answers = meet_in_cells(visitors, raters, max(1, sum(blocks)), "question", _answers_in_block, schema)
+        return _weighted_means(answers, "question")
+
+    def ratings_of(self, pairs: DataFrame, error: float = 0.0) -> DataFrame:
+        """The ``rating`` and its ``basis`` for those of the distinct ``pairs`` of user and crop that have one.
+
+        Given an ``error``, ratings are estimated from a random panel of each crop's raters, with about that standard
+        error at worst. A pair with too few neighbours in the panel for that is computed from all raters instead.
+        """
+        coded = pairs.select("user_id", "crop", code_of("crop", self.crops).alias("crop_no")).where("crop_no >= 0")
+        question = "if(ratings[crop_no] IS NULL, md5(string(struct(crop_no, vector))), NULL) AS question"
+        wanted = checkpoint(
+            coded.join(self.profiles, "user_id").selectExpr(*coded.columns, "vector", "ratings[crop_no] AS own", question)
+        )
+        unrated = wanted.where("own IS NULL")
+        questions = unrated.select("question", "crop_no", "vector").distinct()
+        if error:
+            needed = math.ceil(((HIGHEST_RATING - LOWEST_RATING) / 2 / error) ** 2)
+            estimated = checkpoint(self._ask_raters(questions, _PANEL_FACTOR * needed).where(F.col("raters") >= needed))
+            answers = estimated.unionByName(self._ask_raters(questions.join(estimated, "question", "left_anti")))
+        else:
+            answers = self._ask_raters(questions)
+        answered = salted_join(unrated.drop("vector"), answers, "question", salt="user_id", how="inner")
+        own = wanted.where("own IS NOT NULL").selectExpr("user_id", "crop", "own AS rating", "'own' AS basis")
+        return own.union(answered.selectExpr("user_id", "crop", "rating", "'neighbors'"))
+
     def most_similar(self, count: int, reach: float = 1.0) -> DataFrame:
         """Each user's ``count`` most similar others of positive similarity; see ``Search`` for ``reach``."""
         # Between unit vectors the squared distance is 2 - 2 * cosine.

@@ -21,6 +21,8 @@ from tilth.operators.statistics import UNUSUAL_DISCOUNT, UNUSUAL_Z, TrainingStat
 # How many of a request's best crops are tried against its limits, and for how many a refusal is explained.
 CONSIDERED = 10
 EXPLAINED = 5
+# How many of the classifier's best crops are stored with a recommendation.
+SHOWN = 3
 # A rating above this raises the confidence of advice, by an eighth for each star of the excess.
 LIKED_RATING = 3.4
 BOOST_PER_STAR = 1 / 8
@@ -77,12 +79,13 @@ def choose_within_limits(requests: DataFrame, resources: DataFrame, runners_up:
     """Each request's ``recommended_crop``, the first in ``ranking`` that its limits allow, and the ``method``.
 
     Without a feasible crop, crop and ``confidence`` are null. ``runners_up`` lists the next feasible crops,
-    and ``excluded`` the leading ones that are not feasible, with their reasons.
+    and ``excluded`` the leading ones that are not feasible, with their reasons. ``top_crops`` and ``top_confidences``
+    are the head of the ranking, whatever the limits.
     """
     listed = "sort_array(collect_list(struct(place, crop, confidence, reasons, needs)) FILTER (WHERE {})) AS {}".format
     chosen = (
         _against_limits(requests, resources, "user_id")
-        .where(f"if(feasible, feasible_no <= {1 + runners_up}, place <= {EXPLAINED})")
+        .where(f"place <= {EXPLAINED} OR feasible AND feasible_no <= {1 + runners_up}")
         .withColumn("needs", F.expr(NEEDS))
         .fillna({"crop": UNKNOWN_CROP, "confidence": 0.0})
         .withColumn("method", first_match({"error": "place IS NULL", "constrained": "limited"}, "svm_only"))
@@ -90,10 +93,12 @@ def choose_within_limits(requests: DataFrame, resources: DataFrame, runners_up:
     figures = (
         "max(crop) FILTER (WHERE feasible AND feasible_no = 1) AS recommended_crop",
         "max(confidence) FILTER (WHERE feasible AND feasible_no = 1) AS confidence",
-        listed("feasible AND feasible_no > 1", "runners_up"),
+        listed(f"feasible AND feasible_no BETWEEN 2 AND {1 + runners_up}", "runners_up"),
         listed("NOT feasible", "excluded"),
+        listed(f"place <= {SHOWN}", "best"),
     )
-    return chosen.groupBy("request_id", "user_id", "method").agg(*map(F.expr, figures))
+    grouped = chosen.groupBy("request_id", "user_id", "method").agg(*map(F.expr, figures))
+    return grouped.selectExpr("* EXCEPT (best)", "best.crop AS top_crops", "best.confidence AS top_confidences")
 
 
 def _with_likings(requests: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -104,19 +109,25 @@ def _with_likings(requests: DataFrame, users: DataFrame, ratings: DataFrame) ->
     return salted_join(requests, per_user, "user_id", salt="request_id")
 
 
-def boost_liked_crops(advice: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Raise the confidence of unconstrained advice to ``users`` whose ``rating`` of the crop is high."""
+def boost_liked_crops(advice: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Raise the confidence of unconstrained advice where the user's ``rating`` of the first of ``top_crops`` is high.
+
+    Adds that rating as ``cf_score``, whether it is high as ``boosted_by_cf``, and ``match_pct`` where it took effect.
+    """
     liked = f"method = 'svm_only' AND rating > {LIKED_RATING}"
     boosted = f"least(confidence * (1 + (rating - {LIKED_RATING}) * {BOOST_PER_STAR}), 100)"
+    columns = {
+        "confidence": f"if({liked}, {boosted}, confidence)",
+        "method": f"if({liked}, 'hybrid', method)",
+        "cf_score": unit_rating("rating"),
+        "boosted_by_cf": f"coalesce(rating > {LIKED_RATING}, false)",
+        "match_pct": f"if({liked}, 100 * {unit_rating('rating')}, NULL)",
+    }
+    likings = ratings.groupBy("user_id").agg(F.expr("map_from_entries(collect_list(struct(crop, rating))) AS likings"))
     return (
-        _with_likings(advice, users, ratings.where(F.col("rating") > LIKED_RATING))
-        .withColumn("rating", F.expr("round(likings[recommended_crop], 9)"))
-        .withColumns(
-            {
-                "confidence": F.expr(f"if({liked}, {boosted}, confidence)"),
-                "method": F.expr(f"if({liked}, 'hybrid', method)"),
-            }
-        )
+        salted_join(advice, likings, "user_id", salt="request_id")
+        .withColumn("rating", F.expr("round(likings[get(top_crops, 0)], 9)"))
+        .withColumns({name: F.expr(formula) for name, formula in columns.items()})
         .drop("likings")
     )
 

@@ -32,6 +32,8 @@ from tilth.sources.storage import checkpoint, output_dir
 
 # Interactions after which a farmer's ranking is blended with ratings.
 REGULAR_INTERACTIONS = 3
+_CHOICE = ("request_id", "recommended_crop", "confidence", "method")
+_PERSONALIZATION = ("top_crops", "top_confidences", "cf_score", "boosted_by_cf", "match_pct")
 
 
 def _training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,23 +44,47 @@ def _measured_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_requests(spark, data_dir, fully_measured()).select("request_id", *MEASUREMENTS)
 
 
-def _known_farmers(
-    spark: SparkSession, data_dir: str, interactions: int, rating_model: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """The users with a request and at least so many interactions, and the ratings predicted for them."""
+def _regular_farmers(spark: SparkSession, data_dir: str, rating_model: str | None) -> tuple[DataFrame, DataFrame]:
+    """The users with a request and enough interactions for blending, and all ratings predicted for them."""
     visits = tables.read_table(spark, data_dir, "interactions").select("user_id", "interaction_id").distinct()
-    regulars = visits.groupBy("user_id").count().where(F.col("count") >= interactions).select("user_id")
+    regulars = visits.groupBy("user_id").count().where(F.col("count") >= REGULAR_INTERACTIONS).select("user_id")
     asking = tables.read_table(spark, data_dir, "farm_requests").select("user_id").distinct()
     if rating_model:
-        ratings = FactorModel.load(spark, rating_model).score_all().withColumnRenamed("score", "rating")
-        return regulars.join(asking, "user_id"), ratings
-    users, model = together(
-        lambda: checkpoint(regulars.join(asking, "user_id")),
-        lambda: NeighborModel.fit(tables.read_table(spark, data_dir, "crop_ratings")),
-    )
+        return regulars.join(asking, "user_id"), _factor_ratings(spark, rating_model)
+    users, model = together(lambda: checkpoint(regulars.join(asking, "user_id")), lambda: _neighbors(spark, data_dir))
     return users, model.predictions(users)
 
 
+def _neighbors(spark: SparkSession, data_dir: str) -> NeighborModel:
+    return NeighborModel.fit(tables.read_table(spark, data_dir, "crop_ratings"))
+
+
+def _factor_ratings(spark: SparkSession, rating_model: str) -> DataFrame:
+    return FactorModel.load(spark, rating_model).score_all().withColumnRenamed("score", "rating")
+
+
+def _stored_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None, rating_model: str | None
+) -> DataFrame:
+    """Choose and store each request's crop. Only a known farmer's rating of their top crop is ever worked out."""
+    requests = tables.read_scored_requests(spark, data_dir, ranking(advice.CONSIDERED), keep_unscored=True)
+    resources = tables.read_resources(spark, data_dir)
+    chosen, neighbors = together(
+        lambda: checkpoint(advice.choose_within_limits(requests, resources).drop("runners_up")),
+        lambda: None if rating_model else _neighbors(spark, data_dir),
+    )
+    known = tables.read_table(spark, data_dir, "interactions").select("user_id").distinct()
+    pairs = chosen.selectExpr("user_id", "get(top_crops, 0) AS crop").distinct().join(known, "user_id")
+    ratings = neighbors.ratings_of(pairs) if neighbors else _factor_ratings(spark, rating_model).join(pairs, pairs.columns)
+    explained = advice.boost_liked_crops(chosen, ratings).select(
+        *_CHOICE,
+        *_PERSONALIZATION,
+        wording.personalized_sentence().alias("explanation"),
+        F.when(F.isnull("recommended_crop"), F.col("excluded")).alias("excluded"),
+    )
+    return write_table(explained, f"{output_dir(spark, out_dir)}/recommendations")
+
+
 def _classifier(spark: SparkSession, data_dir: str, model: str | None) -> Classifier:
     if model:
         return Classifier.load(spark, model)
@@ -122,26 +148,24 @@ def hybrid_recommendations(
 ) -> DataFrame:
     """Choose one crop per request from its scores, the farmer's limits and like-minded farmers' ratings.
 
-    The stored ``recommendations`` add an explanation and, where nothing is feasible, the excluded crops.
+    The stored ``recommendations`` add the top three crops, the farmer's liking, an explanation and, where nothing
+    is feasible, the excluded crops.
     """
-    requests = tables.read_scored_requests(spark, data_dir, ranking(advice.CONSIDERED), keep_unscored=True)
-    resources = tables.read_resources(spark, data_dir)
-    chosen, (users, ratings) = together(
-        lambda: checkpoint(advice.choose_within_limits(requests, resources).drop("runners_up")),
-        lambda: _known_farmers(spark, data_dir, 1, rating_model),
-    )
-    outcome = ("request_id", "recommended_crop", "confidence", "method")
-    explained = advice.boost_liked_crops(chosen, users, ratings).select(
-        *outcome,
-        wording.choice_sentence().alias("explanation"),
-        F.when(F.isnull("recommended_crop"), F.col("excluded")).alias("excluded"),
-    )
-    return write_table(explained, f"{output_dir(spark, out_dir)}/recommendations").select(*outcome)
+    return _stored_recommendations(spark, data_dir, out_dir, rating_model).select(*_CHOICE)
+
+
+def explain_personalization(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rating_model: str | None = None
+) -> DataFrame:
+    """Show what lies behind each stored recommendation: the top three crops, the farmer's liking and its effect."""
+    stored = _stored_recommendations(spark, data_dir, out_dir, rating_model)
+    advised = stored.where("method != 'error' AND recommended_crop IS NOT NULL")
+    return advised.select("request_id", "recommended_crop", "method", *_PERSONALIZATION, "explanation")
 
 
 def blended_ranking(spark: SparkSession, data_dir: str, count: int = 3, rating_model: str | None = None) -> DataFrame:
     """Re-rank the crops of regular farmers' requests by blending scores with what like-minded farmers liked."""
-    users, ratings = _known_farmers(spark, data_dir, REGULAR_INTERACTIONS, rating_model)
+    users, ratings = _regular_farmers(spark, data_dir, rating_model)
     requests = tables.read_scored_requests(spark, data_dir, F.col("probs"))
     return advice.blend_with_ratings(requests, users, ratings, count)
 

@@ -74,10 +74,10 @@ def approx_similar_users(spark: SparkSession, data_dir: str, count: int = 3, rea
     return NeighborModel.fit(_rating_log(spark, data_dir)).most_similar(count, reach)
 
 
-def _ratings_of_advised_crops(spark: SparkSession, data_dir: str, model: NeighborModel) -> DataFrame:
+def _ratings_of_advised_crops(spark: SparkSession, data_dir: str, error: float = 0.0) -> DataFrame:
     interactions = read_table(spark, data_dir, "interactions").where("user_id IS NOT NULL")
     advised = interactions.selectExpr("user_id", "recommended_crop AS crop").distinct()
-    known = model.predictions(advised.select("user_id").distinct())
+    known = NeighborModel.fit(_rating_log(spark, data_dir)).ratings_of(advised, error)
     return advised.join(known, ["user_id", "crop"], "left").selectExpr(
         "user_id",
         "crop",
@@ -89,13 +89,15 @@ def _ratings_of_advised_crops(spark: SparkSession, data_dir: str, model: Neighbo
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how each farmer would rate the crops that they were advised to grow."""
-    return _ratings_of_advised_crops(spark, data_dir, NeighborModel.fit(_rating_log(spark, data_dir)))
+    return _ratings_of_advised_crops(spark, data_dir)
 
 
-def approx_predict_ratings(spark: SparkSession, data_dir: str, raters_per_crop: int = 2_000) -> DataFrame:
-    """Estimate every farmer's ratings of their advised crops when there are too many farmers to ask them all."""
-    model = NeighborModel.fit(_rating_log(spark, data_dir)).with_panel(raters_per_crop)
-    return _ratings_of_advised_crops(spark, data_dir, model)
+def approx_predict_ratings(spark: SparkSession, data_dir: str, error: float = 0.1) -> DataFrame:
+    """Estimate every farmer's ratings of their advised crops when there are too many farmers to ask them all.
+
+    An estimate's standard error is about ``error`` stars at worst, and the ``basis`` is always that of the exact job.
+    """
+    return _ratings_of_advised_crops(spark, data_dir, error)
 
 
 def recommend_unrated_crops(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
