@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -27,6 +28,7 @@ from tilth.sources.storage import output_dir
         features.build_feature_table,
         feedback.log_interactions,
         feedback.log_implicit_ratings,
+        feedback.log_explicit_ratings,
         feedback.merge_latest_ratings,
     ],
 )
@@ -90,21 +92,45 @@ def test_any_text_survives_the_csv_log(spark, texts):
     assert sorted(log.read().collect()) == sorted(rows)
 
 
-def test_an_upsert_that_was_stopped_while_publishing_is_recovered(spark, out, monkeypatch):
-    table = KeyedTable(spark, out, "name string, total int", ("name",), 4)
+def test_an_upsert_that_was_stopped_counts_only_when_it_is_repeated(spark, out):
+    table = KeyedTable(spark, out, "name string, total int", ("name",))
     table.upsert(literal_table(spark, [("a", 1), ("b", 1)], table.schema))
-
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_publish", stop)
-        table.upsert(literal_table(spark, [("b", 2), ("c", 2)], table.schema))
+    table.upsert(changes := literal_table(spark, [("b", 2), ("c", 2)], table.schema))
+    max(Path(out).glob("*/_SUCCESS")).unlink()
     assert sorted(table.read().collect()) == [("a", 1), ("b", 1)]
-    table.recover()
+    table.upsert(changes)
     assert sorted(table.read().collect()) == [("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_small_batches_leave_a_large_table_untouched(spark, out):
+    def files():
+        return {path: path.stat() for path in Path(out).rglob("*.parquet")}
+
+    table = KeyedTable(spark, out, "id long, total long", ("id",), max_segments=3)
+    table.upsert(spark.range(100_000).selectExpr("id", "xxhash64(id) AS total"))
+    large = {path: (stat.st_size, stat.st_mtime_ns) for path, stat in files().items()}
+    for batch in range(6):
+        table.upsert(literal_table(spark, [(0, batch), (-1 - batch, batch)], table.schema).coalesce(1))
+    assert all((files()[path].st_size, files()[path].st_mtime_ns) == state for path, state in large.items())
+    assert sum(stat.st_size for stat in files().values()) < 1.05 * sum(size for size, _ in large.values())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert dict(table.read().where("id <= 0").collect()) == {0: 5} | {-1 - batch: batch for batch in range(6)}
+    assert table.read().count() == 100_006
+
+
+def test_a_batch_reads_only_the_keys_of_its_own_days(spark, tmp_path):
+    log = logs.Log(spark, str(tmp_path / "a log"), "id int, at timestamp_ntz", "at", "csv")
+    log.append(literal_table(spark, [(day, datetime(2024, 3, day)) for day in range(1, 9)], log.schema))
+    batch = literal_table(spark, [(5, datetime(2024, 3, 5)), (9, datetime(2024, 3, 5, 9))], log.schema)
+    new = log.unseen(batch, ["id"], same_time=True)
+    assert {Path(file).parent.name for file in new.inputFiles()} == {"day=20240305"}
+    for file in Path(log.path).rglob("*.csv"):
+        # Corrupted on purpose: an indexed file must not be parsed again.
+        file.write_text("made up for the test")
+    log.append(new)
+    assert [row.id for row in new.collect()] == [9] and log.unseen(batch, ["id"], same_time=True).isEmpty()
+
+
 def test_ingestion_keeps_good_lines_and_quarantines_the_rest(spark, odd, out):
     lines = ingest.ingest_sample_files(spark, odd, out).toPandas()
     assert spark.read.parquet(f"{out}/cleaned_samples").count() == (lines.status == "ok").sum()

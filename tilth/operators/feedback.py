@@ -12,12 +12,17 @@ from tilth.functions import actions
 from tilth.functions.grades import confidence_category
 from tilth.functions.rules import in_validated_region, place_name
 from tilth.operators.profiling import with_overall
+from tilth.operators.skew import number_rows
 from tilth.operators.statistics import TrainingStatistics
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 # Ratings needed to train a model, and the step at which personalisation starts and retraining is due.
 MIN_RATINGS = 20
 MILESTONE = 50
+# What one to five stars say about a harvest.
+HARVEST_GRADES = ("Failed", "Poor", "Average", "Good", "Excellent")
+# The accuracy on past plantings that a place must exceed before the advice is rolled out there.
+ROLLOUT_ACCURACY = 0.85
 # Distinct users are sketched by their 2^14 smallest hashes, for a standard error below one percent.
 SKETCH_BITS = 14
 
@@ -49,6 +54,35 @@ def implicit_ratings(interactions: DataFrame) -> DataFrame:
     ).where("user_id IS NOT NULL AND rating IS NOT NULL")
 
 
+def receipts(submissions: DataFrame, logged: int) -> DataFrame:
+    """Grade a batch of submitted ratings, and count the accepted ones on from the ``logged`` rows, in order of time.
+
+    Only whole stars are accepted. Exact repeats are separate submissions.
+    """
+    given = ["user_id", "crop", "rating", "interaction_id"]
+    grade = F.coalesce(*(F.when(F.col("rating") == stars, name) for stars, name in enumerate(HARVEST_GRADES, 1)))
+    graded = submissions.select(*given, "rated_at", grade.alias("grade"), grade.isNotNull().alias("accepted"))
+    moment = F.expr("double(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', rated_at))")
+    numbered = number_rows(graded.where("accepted").withColumn("moment", moment), [], ["moment", "rated_at", *given])
+    return numbered.unionByName(graded.where("NOT accepted"), allowMissingColumns=True).selectExpr(
+        *graded.columns, f"{logged} + row_no AS total_ratings", f"({logged} + row_no) % {MILESTONE} <=> 0 AS at_milestone"
+    )
+
+
+def past_plantings(interactions: DataFrame) -> DataFrame:
+    """The interactions that tell where and what was planted, as trimmed, lower-case ``place_name`` and ``planted_crop``."""
+    planted = F.lower(F.trim(F.coalesce("crop_planted", actions.planted_crop())))
+    named = interactions.withColumns({"place_name": place_name(), "planted_crop": planted})
+    return named.where("place_name IS NOT NULL AND planted_crop != ''")
+
+
+def place_verdicts(cases: DataFrame) -> DataFrame:
+    """Per ``place_name``: the cases, the share of them that ``is_correct`` and whether that suffices for rollout."""
+    figures = F.count("*").alias("place_cases"), F.avg("is_correct").alias("place_accuracy")
+    passed = F.col("place_accuracy") > ROLLOUT_ACCURACY
+    return cases.groupBy("place_name").agg(*figures).withColumn("place_passed", passed)
+
+
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """The log rows that have both a user and a rating."""
     return ratings.where("user_id IS NOT NULL AND rating IS NOT NULL")

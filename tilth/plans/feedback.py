@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.functions.measurements import MEASUREMENTS, fully_measured
+from tilth.models.classifier import Classifier
+from tilth.models.serving import publish_serving_model
 from tilth.operators import feedback
+from tilth.operators.skew import salted_join
 from tilth.operators.statistics import TrainingStatistics
 from tilth.sources import logs
 from tilth.sources.keyed_table import KeyedTable
-from tilth.sources.storage import output_dir
-from tilth.sources.tables import read_interactions, read_samples, read_table
+from tilth.sources.sinks import write_csv, write_table
+from tilth.sources.storage import checkpoint, exists, output_dir
+from tilth.sources.tables import complete_samples, read_interactions, read_samples, read_table
+
+logger = logging.getLogger(__name__)
 
+_IS_SUBMISSION = "rating_type <=> 'explicit'"
 _CURRENT_RATINGS = "user_id string, crop string, rating double, rated_at timestamp_ntz"
 
 
@@ -38,6 +49,47 @@ def log_implicit_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     return log.read()
 
 
+def _take_in(submissions: DataFrame, out_dir: str, batch: str | None = None) -> DataFrame:
+    """Store a batch's receipts, then log what they accept. Offered again, the batch adds only what the log lacks."""
+    spark = submissions.sparkSession
+    batch = batch or "{}_{}".format(*submissions.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first())
+    log, path = logs.submitted_rating_log(spark, out_dir), f"{out_dir}/rating_receipts/{batch}"
+    log.create()
+    resumed = exists(spark, f"{path}/_SUCCESS")
+    receipts = spark.read.parquet(path) if resumed else write_table(feedback.receipts(submissions, log.read().count()), path)
+    accepted = receipts.where("accepted").selectExpr("*", "'explicit' AS rating_type", "false AS added")
+    accepted = accepted.withColumn("submission", F.concat_ws("/", F.lit(batch), "total_ratings"))
+    log.append(log.unseen(accepted, ["submission"]) if resumed else accepted)
+    size, milestones = receipts.selectExpr("max(total_ratings)", "count_if(at_milestone)").first()
+    logger.info("Batch %s brings the rating log to %s rows and reaches %d milestones.", batch, size, milestones)
+    return receipts
+
+
+def submit_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Take one delivery of farmers' star ratings into the ``rating_log``, and return a receipt for each.
+
+    A delivery is known by the name ``batch``, by default a digest of its rows, and is never logged twice.
+    """
+    submissions = read_table(spark, data_dir, "crop_ratings").where(_IS_SUBMISSION)
+    return _take_in(submissions, output_dir(spark, out_dir), batch)
+
+
+def log_explicit_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """Start the ``rating_log`` from the derived ratings and take in the star ratings, one period after another.
+
+    Returns every submission's receipt, and writes those that call for retraining as ``rating_milestones``.
+    """
+    out_dir, ratings = output_dir(spark, out_dir), read_table(spark, data_dir, "crop_ratings")
+    log, submissions = logs.rating_log(spark, out_dir), ratings.where(_IS_SUBMISSION)
+    log.append(log.missing_copies(ratings.where(f"NOT {_IS_SUBMISSION}").withColumn("added", F.lit(False))))
+    periods = feedback.periods(submissions, "rated_at", batches) or [submissions]
+    receipts = reduce(DataFrame.unionByName, [_take_in(period, out_dir) for period in periods])
+    write_csv(receipts.where("at_milestone").select("rated_at", "total_ratings"), f"{out_dir}/rating_milestones")
+    return receipts
+
+
 def log_expert_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a delivery of experts' reviews to the ``expert_log`` and return the whole log.
 
@@ -49,18 +101,15 @@ def log_expert_feedback(spark: SparkSession, data_dir: str, out_dir: str | None
     return log.read()
 
 
-def merge_latest_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3, buckets: int = 8
-) -> DataFrame:
+def merge_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Upsert the rating log, one period after another, into the table ``current_ratings``.
 
     The latest rating wins whenever it arrives, so after a stop the batches are simply applied again.
     """
     path, key = f"{output_dir(spark, out_dir)}/current_ratings", ("user_id", "crop")
-    table = KeyedTable(spark, path, _CURRENT_RATINGS, key, buckets)
-    table.recover()
+    table = KeyedTable(spark, path, _CURRENT_RATINGS, key, resolve=feedback.latest_ratings)
     for batch in feedback.periods(read_table(spark, data_dir, "crop_ratings"), "rated_at", batches):
-        table.upsert(feedback.latest_ratings(batch), resolve=feedback.latest_ratings)
+        table.upsert(feedback.latest_ratings(batch))
     return table.read()
 
 
@@ -92,6 +141,22 @@ def regional_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.uptake_by_place(read_interactions(spark, data_dir), training)
 
 
+def regional_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Test the serving classifier on what farmers planted, and write each place's verdict to ``place_backtest``."""
+    out_dir = output_dir(spark, out_dir)
+    model = model or publish_serving_model(complete_samples(read_samples(spark, data_dir)), out_dir)
+    plantings = feedback.past_plantings(read_interactions(spark, data_dir, fully_measured()))
+    case = ("interaction_id", "place_name", "planted_crop")
+    predicted = Classifier.load(spark, model).predict(plantings.select(*case, *MEASUREMENTS), "interaction_id")
+    is_correct = "int(lower(trim(predicted_crop)) = planted_crop) AS is_correct"
+    cases = checkpoint(predicted.selectExpr(*case, "predicted_crop", is_correct))
+    places = checkpoint(feedback.place_verdicts(cases))
+    write_csv(places, f"{out_dir}/place_backtest")
+    return salted_join(cases, places, "place_name", salt="interaction_id").select(*cases.columns, *places.columns[1:])
+
+
 def expert_agreement_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per crop and confidence level how often experts agree, and what they would plant instead."""
     return feedback.expert_agreement(read_table(spark, data_dir, "expert_feedback"))

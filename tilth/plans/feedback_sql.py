@@ -109,3 +109,20 @@ SELECT crop, confidence_category, count(*) AS reviews, count(*) FILTER (verdict
        avg((verdict = 'Agree')::INT) AS agree_share, top_alternative
 FROM forms LEFT JOIN favourites USING (crop, confidence_category) GROUP BY ALL
 """
+
+RATING_RECEIPTS = """
+WITH graded AS (
+    SELECT user_id, crop, rating, interaction_id, rated_at,
+           CASE rating WHEN 1 THEN 'Failed' WHEN 2 THEN 'Poor' WHEN 3 THEN 'Average' WHEN 4 THEN 'Good'
+                       WHEN 5 THEN 'Excellent' END AS grade,
+           grade IS NOT NULL AS accepted
+    FROM crop_ratings WHERE rating_type = 'explicit'
+),
+counted AS (
+    SELECT *, if(accepted, (SELECT count(*) FROM crop_ratings WHERE rating_type != 'explicit') + row_number() OVER (
+                  PARTITION BY accepted ORDER BY rated_at, user_id NULLS FIRST, crop, rating, interaction_id NULLS FIRST
+              ), NULL) AS total_ratings
+    FROM graded
+)
+SELECT *, coalesce(total_ratings % 50 = 0, false) AS at_milestone FROM counted
+"""

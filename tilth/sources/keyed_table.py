@@ -1,72 +1,78 @@
-"""Upserts into a plain Parquet folder."""
+"""Upserts into plain Parquet folders."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.bounded import literal_table
-from tilth.operators.passes import cached
-from tilth.sources.sinks import write_table
-from tilth.sources.storage import exists
+from tilth.sources.storage import finished_outputs, stored_bytes
+
+
+class _Segment(NamedTuple):
+    """The folder that holds the outcome of the batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, hashed into ``buckets`` partitions so that a batch rewrites only those it touches.
+    """One row per key, for one writer at a time. Each batch is stored by itself, and keys are resolved on reading.
 
-    The new content of those partitions is staged in full before it replaces the old. A writer that was
-    stopped in between is made good by ``recover``. ``buckets`` must stay the same for the table's life.
+    The latest batch wins, unless ``resolve`` is given to reduce all rows of a key to one. A folder counts once Spark
+    has marked it finished and is never changed, so a stopped writer leaves the table as it was. Beyond
+    ``max_segments`` folders the newest are merged, taking in an older one only if it is no larger than they are
+    together; a row is thus rewritten a logarithmic number of times. Merged folders are left for the owner to expire.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...]
-    buckets: int
+    resolve: Callable[[DataFrame], DataFrame] | None = None
+    max_segments: int = 16
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was stored yet."""
-        return self._scan(self.path).drop("bucket")
-
-    def recover(self) -> None:
-        """Finish the last upsert of an earlier run. Call it once before writing; repeating it is harmless."""
-        if exists(self.spark, f"{self._staging}/_SUCCESS"):
-            self._publish(self._scan(self._staging))
-
-    def upsert(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Insert new keys and update known ones; ``changes`` holds each key at most once.
-
-        A change replaces the stored row, unless ``resolve`` is given to reduce the stored and the new rows
-        to one per key.
-        """
-        with cached(changes):
-            touched = changes.agg(F.collect_set(self._bucket())).first()[0]
-            if not touched:
-                return
-            stored = self._scan(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
-            if resolve:
-                merged = resolve(stored.unionByName(changes))
-            else:
-                merged = stored.join(changes, list(self.key), "left_anti").unionByName(changes)
-            bucketed = merged.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-            self._publish(write_table(bucketed, self._staging))
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}_staged"
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.key), self.buckets)
-
-    def _scan(self, path: str) -> DataFrame:
-        schema = f"{self.schema}, bucket int"
-        if not exists(self.spark, path):
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _publish(self, staged: DataFrame) -> None:
-        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "bucket")
+        segments = self._segments()
+        return self._resolved(segments) if segments else literal_table(self.spark, [], self.schema)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert new keys and update known ones; ``changes`` holds each key at most once."""
+        batch = max((segment.last for segment in self._segments()), default=0) + 1
+        self._write(changes, batch, batch)
+        segments = self._segments()
+        if len(segments) > self.max_segments:
+            sizes, count = [stored_bytes(self.spark, segment.path) for segment in segments], 2
+            while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+                count += 1
+            self._write(self._resolved(segments[-count:]), segments[-count].first, batch)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        folder = f"{self.path}/{first:012d}-{last:012d}-{uuid.uuid4().hex}"
+        rows.withColumn("batch", F.lit(last).cast("bigint")).write.parquet(folder)
+
+    def _segments(self) -> list[_Segment]:
+        """The finished folders that no other one covers, oldest first."""
+        names, current = finished_outputs(self.spark, self.path), []
+        finished = (_Segment(*map(int, name.split("-")[:2]), f"{self.path}/{name}") for name in names)
+        for segment in sorted(finished, key=lambda segment: (segment.first, -segment.last)):
+            if not current or segment.first > current[-1].last:
+                current.append(segment)
+        return current
+
+    def _resolved(self, segments: list[_Segment]) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*(segment.path for segment in segments))
+        columns = rows.columns[:-1]
+        if len(segments) == 1:
+            return rows.select(columns)
+        if self.resolve:
+            return self.resolve(rows.select(columns))
+        return rows.groupBy(*self.key).agg(F.max_by(F.struct(*columns), "batch").alias("latest")).select("latest.*")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,17 +74,35 @@ class Log:
 
         The log itself is the record of what was written, so appending the result is safe to repeat after
         any failure and needs no watermark that would lose late rows. If rows of equal key have the
-        ``same_time``, only the months that ``rows`` span are read.
+        ``same_time``, only the keys logged on the days of ``rows`` are read, from an index.
         """
         if not self.exists():
             return rows
         self.recover()
-        logged = self._scan()
-        if same_time:
-            first, last = rows.agg(F.min(self._month()), F.max(self._month())).first()
-            logged = logged.where(F.col("month").between(first, last))
+        logged = self._keys_on_days_of(rows, key) if same_time else self._scan()
         return rows.join(logged.select(*key).distinct(), list(key), "left_anti")
 
+    def _keys_on_days_of(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Bring the Parquet index of the keys up to date for the months of ``rows``, and read their days from it.
+
+        A file of the log is read once, and listed as indexed only afterwards, so the index can repeat a key after
+        a failure but never lack one.
+        """
+        days, index = rows.agg(F.collect_set(self._day())).first()[0], f"{self.path}_by_{'_'.join(key)}"
+        months = self._present(f"{self.path}/month={month}" for month in {day // 100 for day in days})
+        indexed = Log(self.spark, f"{index}/files", "file string")
+        files = literal_table(self.spark, zip(self._load(months).inputFiles() if months else ()), indexed.schema)
+        if fresh := [unquote(row.file) for row in indexed.unseen(files, ["file"]).collect()]:
+            keys = self._load(fresh).select(*key, self._day().alias("day")).hint("rebalance", "day")
+            keys.write.parquet(f"{index}/keys", "append", "day")
+            indexed.append(indexed.unseen(files, ["file"]).coalesce(1))
+        schema = StructType([StructType.fromDDL(self.schema)[name] for name in key])
+        folders = self._present(f"{index}/keys/day={day}" for day in days)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else rows.select(*key).limit(0)
+
+    def _present(self, paths: Iterable[str]) -> list[str]:
+        return [path for path in paths if storage.exists(self.spark, path)]
+
     @property
     def _dialect(self) -> dict[str, str]:
         return CSV_DIALECT if self.format == "csv" else {}
@@ -91,9 +110,15 @@ class Log:
     def _month(self) -> Column:
         return F.year(self.time_column) * 100 + F.month(self.time_column)
 
+    def _day(self) -> Column:
+        return self._month() * 100 + F.dayofmonth(self.time_column)
+
+    def _load(self, paths: list[str], schema: str | None = None) -> DataFrame:
+        options = CSV_READING if self.format == "csv" else {}
+        return self.spark.read.load(paths, self.format, schema or self.schema, **options)
+
     def _scan(self) -> DataFrame:
-        schema = f"{self.schema}, month int" if self.time_column else self.schema
-        return self.spark.read.load(self.path, self.format, schema, **(CSV_READING if self.format == "csv" else {}))
+        return self._load([self.path], f"{self.schema}, month int" if self.time_column else None)
 
 
 def interaction_log(spark: SparkSession, out_dir: str) -> Log:
@@ -106,6 +131,11 @@ def rating_log(spark: SparkSession, out_dir: str) -> Log:
     return Log(spark, f"{out_dir}/rating_log", schemas.RATING_LOG, "rated_at")
 
 
+def submitted_rating_log(spark: SparkSession, out_dir: str) -> Log:
+    """The same log with the ``submission`` that names each rating taken in by batch; it is null on the others."""
+    return replace(rating_log(spark, out_dir), schema=f"{schemas.RATING_LOG}, submission string")
+
+
 def training_log(spark: SparkSession, out_dir: str) -> Log:
     """One row per training run of a rating model."""
     return Log(spark, f"{out_dir}/training_log", schemas.TRAINING_LOG, format="csv")

@@ -36,8 +36,8 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     """
     if out_dir:
         return out_dir
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    is_default = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+    warehouse = (spark.conf.get("spark.sql.warehouse.dir", None) or "").rstrip("/")
+    is_default = not warehouse or (warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse"))
     root = f"{shared_dir(spark)}/outputs" if is_default else f"{warehouse}/tilth"
     out_dir = f"{root}/{uuid.uuid4().hex}"
     _log.warning("No output folder was named; writing to %s", out_dir)

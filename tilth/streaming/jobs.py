@@ -31,12 +31,9 @@ def _run(stream: DataFrame, sink: Callable[[DataFrame], None], progress_dir: str
     writer.foreachBatch(lambda batch, _: sink(batch)).start().awaitTermination()
 
 
-def _publish_totals(
-    totals: DataFrame, path: str, key: tuple[str, ...], buckets: int, interval: str | None
-) -> DataFrame:
+def _publish_totals(totals: DataFrame, path: str, key: tuple[str, ...], interval: str | None) -> DataFrame:
     """Upsert a streaming aggregate. Its state holds the totals, so a replayed batch writes the same rows."""
-    table = KeyedTable(totals.sparkSession, path, totals.schema.toNullable().toDDL(), key, buckets)
-    table.recover()
+    table = KeyedTable(totals.sparkSession, path, totals.schema.toNullable().toDDL(), key)
     _run(totals, table.upsert, f"{path}_progress", interval)
     return table.read()
 
@@ -69,12 +66,11 @@ def stream_rating_counts(
     out_dir: str | None = None,
     interval: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = 8,
 ) -> DataFrame:
     """Keep ``rating_totals`` current for the whole log, each crop and each user."""
     totals = feedback.rating_totals(stream_table(spark, data_dir, "crop_ratings", files_per_batch))
     path = f"{output_dir(spark, out_dir)}/rating_totals"
-    return _publish_totals(totals, path, ("scope", "name"), buckets, interval)
+    return _publish_totals(totals, path, ("scope", "name"), interval)
 
 
 def stream_crop_requirements(
@@ -87,7 +83,7 @@ def stream_crop_requirements(
     """Keep ``live_requirements`` current as samples arrive, without reading earlier samples again."""
     totals = requirements_by_measurement(stream_table(spark, data_dir, "soil_samples", files_per_batch))
     path = f"{output_dir(spark, out_dir)}/live_requirements"
-    return _publish_totals(totals, path, ("crop", "measurement"), 1, interval)
+    return _publish_totals(totals, path, ("crop", "measurement"), interval)
 
 
 def _saved_for_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[Classifier, TrainingStatistics]:
