@@ -36,6 +36,11 @@ def code_of(column: str, vocabulary: Sequence[str]) -> Column:
     return F.coalesce(F.array_position(text_array(vocabulary), F.col(column)), F.lit(0)).cast("int") - 1
 
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    """The rows of a stored feature table as they are; others with the features derived."""
+    return rows if {*NUMERIC_FEATURES, *TEXT_FEATURES} <= set(rows.columns) else rows.withColumns(feature_columns())
+
+
 def _numeric(rows: DataFrame, inputs: Inputs, vocabularies: dict[str, list[str]]) -> tuple[DataFrame, list[str]]:
     """The rows with every input as a numeric column, and the names of those columns."""
     if inputs == "measurements":
@@ -45,7 +50,7 @@ def _numeric(rows: DataFrame, inputs: Inputs, vocabularies: dict[str, list[str]]
     else:
         values = [(name, value) for name in TEXT_FEATURES for value in vocabularies[name]]
         encoded = {f"{name}_{value}": F.expr(f"int({name} <=> '{value}')") for name, value in values}
-    return rows.withColumns(feature_columns()).withColumns(encoded), [*MEASUREMENTS, *NUMERIC_FEATURES, *encoded]
+    return _with_features(rows).withColumns(encoded), [*MEASUREMENTS, *NUMERIC_FEATURES, *encoded]
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,7 @@ class Encoder:
     def fit(cls, samples: DataFrame, inputs: Inputs = "measurements") -> Encoder:
         if inputs == "measurements":
             return cls(inputs, *together(lambda: fit_vocabularies(samples, ["label"]), lambda: Scaler.fit(samples)))
-        vocabularies = fit_vocabularies(samples.withColumns(feature_columns()), ["label", *TEXT_FEATURES])
+        vocabularies = fit_vocabularies(_with_features(samples), ["label", *TEXT_FEATURES])
         return cls(inputs, vocabularies, Scaler.fit(*_numeric(samples, inputs, vocabularies)))
 
     @classmethod
