@@ -41,6 +41,7 @@ SQL_OF_JOB = {
     exploration.frequent_crop_samples: exploration_sql.FREQUENT_CROP_SAMPLES,
     exploration.region_generalization_check: exploration_sql.SITE_COVERAGE,
     requirements.build_crop_database: requirements_sql.STORED_TABLE_SIZES,
+    requirements.query_crop_database: requirements_sql.SAMPLES_WITH_CROP_MEANS,
     requirements.export_crop_requirements: requirements_sql.CROP_REQUIREMENTS,
     requirements.crop_shortlists: requirements_sql.SHORTLISTS,
     requirements.crop_requirement_classes: requirements_sql.REQUIREMENT_CLASSES,
@@ -88,6 +89,7 @@ SQL_OF_JOB = {
     advice.recommended_crop_profiles: advice_sql.RECOMMENDED_CROP_PROFILES,
     feedback.log_interactions: feedback_sql.INTERACTION_LOG,
     feedback.log_implicit_ratings: feedback_sql.MERGED_RATING_LOG,
+    feedback.log_explicit_ratings: feedback_sql.RATING_RECEIPTS,
     feedback.log_expert_feedback: feedback_sql.EXPERT_LOG,
     feedback.merge_latest_ratings: feedback_sql.LATEST_RATINGS,
     feedback.rating_log_health: feedback_sql.RATING_LOG_HEALTH,

@@ -8,6 +8,7 @@ import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,7 +47,7 @@ _MODULES = (
 )
 
 _OPTIONS = {
-    "out_dir": "folder for the tables, reports and models; by default a new one in spark.checkpoint.dir",
+    "out_dir": "folder for the tables, reports and models; by default a new one, whose path is logged",
     "model": "path of a saved classifier to use instead of training one",
     "rating_model": "path of a saved factor model to take the ratings from",
     "user_id": "only this farmer",
@@ -61,21 +62,24 @@ _OPTIONS = {
     "most": "largest number of clusters to try",
     "radius": "standardised distance up to which two points are neighbours",
     "reach": "share of the search radius within which other cells are visited; 1 is exact",
-    "raters_per_crop": "how many of each crop's raters the estimates rest on",
+    "error": "error that an estimate may have; a smaller one takes more work",
+    "database": "folder that build_crop_database wrote; --data-dir is then not needed",
+    "sql": "text of the query",
+    "batch": "name of this delivery; one that was taken in before is not counted again",
+    "tokenizer_dir": "folder of the vocabulary files; by default the one that TOKENIZER_DIR names",
     "warming": "degrees Celsius added to the temperature",
     "rainfall_change": "millimetres added to the rainfall",
     "batches": "number of periods that the log is applied in",
-    "buckets": "partitions of the stored table; keep it the same for the table's life",
     "interval": "keep watching for files at this interval, such as '1 minute'",
     "files_per_batch": "most files in one batch",
 }
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name: the public functions of the job modules."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -93,22 +97,23 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
             parser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default, help=meaning)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tilth", description="Soil, climate and crop analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="folder of the input tables")
+        needs_tables = "database" not in inspect.signature(job).parameters
+        command.add_argument("--data-dir", required=needs_tables, help="folder of the input tables")
         command.add_argument("--result", help="new folder for the result: CSV if it ends in .csv, else Parquet")
         _add_job_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job; show the start of its result or store all of it. Returns the exit status."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> int:
+    """Run one job of ``modules``; show the start of its result or store all of it. Returns the exit status."""
+    options = vars(_parser(modules).parse_args(arguments))
     job, target = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tilth").setLevel(logging.INFO)

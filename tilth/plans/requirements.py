@@ -12,12 +12,18 @@ from tilth.operators import requirements as needs
 from tilth.operators.bounded import collect_bounded, compute_once
 from tilth.operators.passes import together
 from tilth.operators.shortlists import CROP_COLUMN_OF, register_views, run_shortlists
+from tilth.sources.database import query_database
 from tilth.sources.sinks import read_csv, write_csv, write_table
 from tilth.sources.storage import output_dir
 from tilth.sources.tables import discover_samples, read_requests, read_samples
 
 logger = logging.getLogger(__name__)
 
+_SAMPLES_BESIDE_REQUIREMENTS = """
+SELECT crops.*, n_avg, p_avg, k_avg, temp_avg, humidity_avg, ph_avg, rainfall_avg
+FROM crops LEFT JOIN crop_requirements ON label = crop
+"""
+
 
 def _requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     return needs.crop_requirements(read_samples(spark, data_dir))
@@ -36,6 +42,19 @@ def build_crop_database(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.sql(" UNION ALL ".join(size.format(name, CROP_COLUMN_OF[name]) for name in sorted(set(listed))))
 
 
+def query_crop_database(
+    spark: SparkSession, data_dir: str | None, database: str | None = None, sql: str | None = None
+) -> DataFrame:
+    """Answer SQL on the stored ``crops`` and ``crop_requirements``; by default, list each sample beside its crop's means.
+
+    Without the location of a ``database``, one is built from the samples first.
+    """
+    if not database:
+        database = output_dir(spark, None)
+        build_crop_database(spark, data_dir, database)
+    return query_database(spark, database, sql or _SAMPLES_BESIDE_REQUIREMENTS)
+
+
 def export_crop_requirements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-crop summary ``crop_requirements_summary`` as CSV and return it as read back.
 

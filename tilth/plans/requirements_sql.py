@@ -130,3 +130,10 @@ SELECT * EXCLUDE (shared) FROM (
     FROM by_crop a JOIN by_crop b USING (measurement) WHERE a.crop < b.crop AND a.samples * b.samples > 0
 )
 """
+
+SAMPLES_WITH_CROP_MEANS = f"""
+WITH {CROP_MEANS}
+SELECT s.*, m.n AS n_avg, m.p AS p_avg, m.k AS k_avg, m.temperature AS temp_avg, m.humidity AS humidity_avg,
+       m.ph AS ph_avg, m.rainfall AS rainfall_avg
+FROM soil_samples s LEFT JOIN means m ON label = crop
+"""
