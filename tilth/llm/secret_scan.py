@@ -34,10 +34,11 @@ class Rule:
     group: int = 0
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Values assigned to a telling name, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
-    Rule("access", r"AKIA[A-Z0-9]+", 16),
+    Rule("assign", _ASSIGNMENT, min_length=8, group=2),
+    Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 # Published formats of keys and tokens.
@@ -72,8 +73,10 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     return let(found, lambda matches: F.when(F.size(matches) > 0, F.array_compact(located(matches))))
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every match, in code points, end exclusive.
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None, column: str = "secrets"
+) -> DataFrame:
+    """Add ``column``: the ``kind``, ``start`` and ``end`` of every match, in code points, end exclusive.
 
     Spans are ordered by start, then as their rules are; those of different rules may overlap. ``postings`` may be
     a stored index of these documents from ``trigram_postings``; otherwise the lists needed are built here.
@@ -96,7 +99,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataF
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
     marked = docs.join(suspects, F.col("doc_id").eqNullSafe(F.col(key)), "left")
-    return marked.withColumn("secrets", secrets).drop(key, kinds)
+    return marked.withColumn(column, secrets).drop(key, kinds)
 
 
 def redacted(text: Column, spans: Column, mask: str) -> Column:
@@ -119,10 +122,9 @@ def redacted(text: Column, spans: Column, mask: str) -> Column:
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[REDACTED]") -> DataFrame:
     """The same rows and columns with every secret masked. ``n_chars``, if present, follows a changed text."""
-    scanned = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("row")), rules)
-    masked = scanned.withColumn("text", redacted(F.col("text"), F.col("secrets"), mask))
-    row = F.col("row").withField("text", F.col("text"))
+    spans = unused_name(docs, "secrets")
+    masked = find_secrets(docs, rules, column=spans).withColumn("text", redacted(F.col("text"), F.col(spans), mask))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.size("secrets") > 0, length).otherwise(F.col("row.n_chars")))
-    return masked.select(row.alias("row")).select("row.*")
+        masked = masked.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
+    return masked.drop(spans)
