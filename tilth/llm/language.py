@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.llm.batches import count_features, map_texts, mix, slices, word_hashes
-from tilth.llm.scripts import OTHER_SCRIPT, Words, script_ranges, split_words
+from tilth.llm.scripts import OTHER_SCRIPT, Words, script_ranges, script_table, split_words
 from tilth.operators.bounded import collect_bounded
 from tilth.sources.sinks import load_parameters, save_parameters
 from tilth.sources.storage import checkpoint
@@ -81,13 +81,16 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages``, most frequent first, with their log ``priors``, the log ``likelihoods`` of each hashed
-    feature in each of them, and for each script which of them are ``written`` in it."""
+    """The ``languages``, most frequent first, with their log ``priors`` and each hashed feature's log ``likelihoods``.
+
+    ``written`` tells for each script of the ``ranges`` which languages use it.
+    """
 
     languages: list[str]
     priors: np.ndarray
     likelihoods: np.ndarray
     written: np.ndarray
+    ranges: np.ndarray
 
     def identify(self, text: Column | str, penalty: float = SWITCH_PENALTY) -> Column:
         """A struct of ``lang``, the language that covers most letters, its ``score`` and the ``spans``.
@@ -95,10 +98,9 @@ class LanguageModel:
         The score, from 0 to 1, is that language's share of the letters times its probability on them. Spans run
         from the first to the last letter of a stretch in one language, in code points, end exclusive.
         """
-        ranges = script_ranges()
 
         def start() -> Callable[[pa.Array], pa.Array]:
-            scripts = np.repeat(*ranges)
+            scripts = script_table(self.ranges)
             return lambda texts: self._label(texts, scripts, penalty)
 
         return map_texts(text, _RESULT, start, DECODED_BYTES // (len(self.languages) + 4))
@@ -155,15 +157,14 @@ class LanguageModel:
         """Read what ``save`` stored."""
         stored = load_parameters(spark, path)
         likelihoods, written = np.array(stored["likelihoods"], np.float32), np.array(stored["written"], bool)
-        return cls(stored["languages"], np.array(stored["priors"]), likelihoods, written)
+        return cls(stored["languages"], np.array(stored["priors"]), likelihoods, written, np.array(stored["ranges"]))
 
 
-def _count_by_language(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+def _count_by_language(examples: DataFrame, ranges: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The languages, most frequent first, and a matrix of counts with a row per feature and a column for each."""
-    ranges = script_ranges()
 
     def start() -> Callable[[pa.Array], np.ndarray]:
-        scripts = np.repeat(*ranges)
+        scripts = script_table(ranges)
 
         def extract(texts: pa.Array) -> np.ndarray:
             words, points = split_words(texts, scripts)
@@ -187,13 +188,14 @@ def fit_languages(examples: DataFrame, min_script_share: float = 0.02) -> Langua
 
     A language is a candidate for the scripts that at least ``min_script_share`` of its words are written in.
     """
-    languages, counts = _count_by_language(examples)
+    ranges = script_ranges()
+    languages, counts = _count_by_language(examples, ranges)
     features, scripts, texts = counts[:_FIRST_SCRIPT], counts[_FIRST_SCRIPT:_EVERY_TEXT], counts[_EVERY_TEXT]
     shares = features / np.maximum(features.sum(axis=0), 1)
     pooled = (shares.sum(axis=1, keepdims=True) + 1 / len(features)) / (len(languages) + 1)
     likelihoods = np.log((1 - SMOOTHING) * shares + SMOOTHING * pooled).astype(np.float32)
     written = (scripts > 0) & (scripts >= min_script_share * scripts.sum(axis=0))
-    return LanguageModel(languages, np.log(texts / texts.sum()), likelihoods, written)
+    return LanguageModel(languages, np.log(texts / texts.sum()), likelihoods, written, ranges)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +22,8 @@ OTHER_SCRIPT = len(SCRIPTS) + 1
 COMBINING_MARK = OTHER_SCRIPT + 1
 
 
-@cache
-def script_ranges() -> tuple[np.ndarray, np.ndarray]:
-    """All code points as consecutive ranges: each range's script number and its length."""
+def script_ranges() -> np.ndarray:
+    """All code points as consecutive ranges: a row of their script numbers and a row of their lengths."""
     everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
 
     def having(unicode_property: str) -> np.ndarray:
@@ -38,7 +36,12 @@ def script_ranges() -> tuple[np.ndarray, np.ndarray]:
     kinds = [*(letters & having(f"Script_Extensions={name}") for name in SCRIPTS), letters, having("Mark")]
     numbers = np.select(kinds, np.arange(1, len(kinds) + 1, dtype=np.int8), np.int8(0))
     firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    return numbers[firsts], np.diff(firsts, append=len(numbers))
+    return np.array([numbers[firsts], np.diff(firsts, append=len(numbers))])
+
+
+def script_table(ranges: np.ndarray) -> np.ndarray:
+    """Each code point's script number."""
+    return np.repeat(ranges[0].astype(np.int8), ranges[1])
 
 
 class Words(NamedTuple):
@@ -53,7 +56,7 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, scripts: np.ndarray) -> tuple[Words, np.ndarray]:
     """The words of ``texts``, and their lower-cased code points with a zero for everything between them.
 
-    ``scripts`` gives each code point's script number. A combining mark belongs to the letter before it.
+    ``scripts`` is a ``script_table``. A combining mark belongs to the letter before it.
     """
     points, beginnings = code_points(pc.utf8_lower(texts))
     script = scripts[points]
