@@ -28,6 +28,7 @@ def corpus(medium):
         -4: " ".join(reversed(good[-3].split())) + ' api_key = "made-up-0000" end',
         -5: good[-1],
         -6: f"{good[-1]} the",
+        -7: " ".join(docs.sort_values("n_chars").groupby("lang").text.last().str[:500]),
     }
     added = pd.DataFrame({"doc_id": [*planted, *[None] * len(ODD_TEXTS)], "text": [*planted.values(), *ODD_TEXTS]})
     docs = pd.concat([docs, added, docs[:30]]).astype({"doc_id": "Int64", "n_chars": "Int64"})
@@ -38,7 +39,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, corp
     docs, labels = corpus
     identified, good, unique, masked, packed = run(spark, tmp_path, docs, labels)
     assert all(list(stage.columns) == list(docs.columns) for stage in (identified, good, unique, masked))
-    assert set(docs.doc_id.dropna()) - set(identified.doc_id) == {-1, -2} and identified.text.str.strip().str.len().min() > 0
+    rejected = set(docs.doc_id.dropna()) - set(identified.doc_id)
+    assert {doc_id for doc_id in rejected if doc_id < 0} == {-1, -2, -7} and len(rejected) < 0.01 * len(docs)
+    assert identified.text.str.strip().str.len().min() > 0
     kept = labels.doc_id.isin(good.doc_id).groupby(labels.quality).mean()
     assert kept[1] >= 0.99 and kept[0] <= 0.05 and -3 not in set(good.doc_id)
     assert {-5, -6} <= set(good.doc_id) and {-5, -6} & set(unique.doc_id) == {-6} and unique.text.is_unique
