@@ -69,10 +69,17 @@ def test_nothing_to_tell_apart_gives_one_score(spark, rows, score):
     assert scores.to_pylist() == pytest.approx([score, score])
 
 
+def test_a_flood_of_copies_does_not_empty_the_sample(spark):
+    rows = [*((prose(70, seed), 1) for seed in range(10)), *((stutter(seed), 0) for seed in range(10))]
+    score = quality.fit_quality(examples(spark, rows * 200), max_rows=40).scorer()
+    assert [value >= 0.7 for value in score(pa.array([prose(70, 77), stutter(77)])).to_pylist()] == [True, False]
+
+
 def test_only_unambiguous_labels_make_examples(spark):
     rows = [(0, 1), (0, 1), (0, None), (1, 0), (1, 1), (2, None), (None, 1), (9, 0)]
     docs = with_extras(documents(spark, ["a", "b", "c", "d"], [0, 1, 2, None]), "label", "quality")
-    assert quality.labelled_examples(docs, literal_table(spark, rows, "doc_id long, quality int")).collect() == [("a", 1)]
+    labels = literal_table(spark, rows, "doc_id long, quality int")
+    assert quality.labelled_examples(docs, labels).collect() == [("a", 1)]
 
 
 def test_the_job_is_accurate_on_labels_that_it_never_saw(spark, medium, tmp_path):

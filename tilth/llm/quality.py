@@ -45,7 +45,9 @@ def _outlines() -> np.ndarray:
     return np.select([test(characters) for test in kinds.values()], [np.uint32(ord(kind)) for kind in kinds], points)
 
 
-def _indicators(texts: pa.Array, outlines: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _indicators(
+    texts: pa.Array, outlines: np.ndarray, known: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's different n-grams, or its ``known`` ones, as parallel arrays of text numbers and features."""
     points, beginnings = code_points(texts)
     outline = outlines[points]
@@ -124,11 +126,17 @@ class QualityModel:
     def load(cls, spark: SparkSession, path: str) -> QualityModel:
         """Read what ``save`` stored."""
         stored = load_parameters(spark, path)
-        return cls(np.array(stored["features"], int), np.array(stored["ratios"]), np.array(stored["weights"]), stored["bias"])
+        ratios, weights = np.array(stored["ratios"]), np.array(stored["weights"])
+        return cls(np.array(stored["features"], int), ratios, weights, stored["bias"])
 
 
 def dual_coordinate_descent(
-    rows: list[np.ndarray], ratios: np.ndarray, signs: np.ndarray, cost: float, tolerance: float = 0.01, epochs: int = 100
+    rows: list[np.ndarray],
+    ratios: np.ndarray,
+    signs: np.ndarray,
+    cost: float,
+    tolerance: float = 0.01,
+    epochs: int = 100,
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """Minimise ``(|w|² + b²) / 2 + cost * hinge loss``; returns ``w``, ``b`` and the rows' margins.
 
@@ -193,8 +201,8 @@ def _naive_bayes(counts: DataFrame, good: int, bad: int, size: int) -> QualityMo
     return QualityModel(chosen["feature"].to_numpy(), ratios, np.zeros(len(ratios)), 0.0)
 
 
-def _sample(examples: DataFrame, model: QualityModel, share: float, max_rows: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The indicators and labels of a share of the different examples, drawn by a hash of the text."""
+def _sample(examples: DataFrame, count: int, model: QualityModel, max_rows: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Indicators and labels of up to ``max_rows`` different ones of ``count`` examples, drawn by hash."""
 
     def start() -> Callable[[pa.Array], pa.Array]:
         vectorize = model.vectorizer()
@@ -205,10 +213,14 @@ def _sample(examples: DataFrame, model: QualityModel, share: float, max_rows: in
 
         return as_lists
 
-    drawn = examples.withColumn("draw", uniform_draw("text")).where(F.col("draw") < share)
-    vectors = drawn.select("draw", "good", map_texts("text", "array<int>", start).alias("places")).distinct()
-    sample = vectors.orderBy("draw", "good").limit(max_rows).toArrow()
-    return list(sample["places"].to_numpy()), sample["good"].to_numpy()
+    share, places = max_rows / count, map_texts("text", "array<int>", start).alias("places")
+    while True:
+        drawn = examples.withColumn("draw", uniform_draw("text")).where(F.col("draw") < share)
+        sample = drawn.select("draw", "good", places).distinct().orderBy("draw", "good").limit(max_rows).toArrow()
+        if share >= 1 or 2 * sample.num_rows >= max_rows:
+            return list(sample["places"].to_numpy()), sample["good"].to_numpy()
+        # Most examples are copies of each other.
+        share *= 8
 
 
 def fit_quality(
@@ -226,7 +238,7 @@ def fit_quality(
     if not good or not bad:
         return QualityModel(np.empty(0, int), np.empty(0), np.empty(0), -np.inf if bad else np.inf)
     model = _naive_bayes(counts, good, bad, vocabulary)
-    rows, is_good = _sample(examples, model, max_rows / (good + bad), max_rows)
+    rows, is_good = _sample(examples, good + bad, model, max_rows)
     weights, bias, margins = dual_coordinate_descent(rows, model.ratios, np.where(is_good, 1.0, -1.0), cost)
     slope, intercept = _calibrate(margins, is_good)
     return replace(model, weights=slope * weights, bias=float(slope * bias + intercept))
