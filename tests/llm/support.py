@@ -12,10 +12,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "it's  42,  isn't it?\n\n\n  I'LL  see\x1c\x85 ",
-    "ÉCOLE İstanbul ΟΔΟΣ straße é ́x ǅ ½ µ",
+    "it's  42,  isn't\u00a0it?\n\n\n  I'LL  see\x1c\x85 ",
+    "ÉCOLE İstanbul ΟΔΟΣ straße e\u0301 \u0301x ǅ ½ µ",
     "数据管道の設計 한국어 ไทย",
-    "🌾👩‍🌾 \x00 ﻿ � ▁ <unk> <s>",
+    "🌾👩\u200d🌾 \x00 \ufeff � ▁ <unk> <s>",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>",
     "x" * 20_000,
     "same " * 5_000,

@@ -17,7 +17,8 @@ VECTORS = "id long, weights array<long>"
 def brute_force(queries, vectors, k):
     rows = []
     for query in queries:
-        scored = sorted((-sum(map(int.__mul__, vectors[query], it)), key) for key, it in vectors.items() if key != query)
+        others = vectors.keys() - {query}
+        scored = sorted((-sum(map(int.__mul__, vectors[query], vectors[key])), key) for key in others)
         rows += [(query, rank, key, -score) for rank, (score, key) in enumerate(scored[:k], 1)]
     return rows
 

@@ -60,7 +60,7 @@ def test_scripts_decide_where_letters_were_never_seen(spark, model):
 
 
 def test_odd_rows_have_defined_results(spark, model, out):
-    texts = [*ODD_TEXTS, "12 + 34", "́", speak("south", 100_000), *ODD_TEXTS]
+    texts = [*ODD_TEXTS, "12 + 34", "\u0301", speak("south", 100_000), *ODD_TEXTS]
     docs = with_extras(documents(spark, texts, [None] * len(texts), [None] * len(texts)), "language", "score")
     model.save(spark, out)
     results = [row.language for row in with_language(docs, LanguageModel.load(spark, out)).collect()]

@@ -61,10 +61,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, word_bpe, word_id
     placed = pack(with_extras(cut_pieces(docs, word_bpe, 1, 64), "number", "row", "first", "offset"), 64)
     rows, sequences = placed.collect(), {row.sequence_id: row for row in assemble(placed).collect()}
     assert_best_fit([(row.sequence_id, row.offset, row.length) for row in rows], 64)
-    found = Counter(
-        (row.doc_id, row.piece, row.start, *np.frombuffer(sequences[row.sequence_id].ids, "<u4")[row.offset :][: row.length])
-        for row in rows
-    )
+    tokens = {number: np.frombuffer(sequence.ids, "<u4") for number, sequence in sequences.items()}
+    found = Counter((*row[:3], *tokens[row.sequence_id][row.offset :][: row.length]) for row in rows)
     whole = [(doc_id, [*word_ids(text), 1]) for doc_id, text in zip(ids, texts)]
     assert found == Counter((key, at // 64, at, *it[at : at + 64]) for key, it in whole for at in range(0, len(it), 64))
     assert all((row.doc_id, row.offset) in zip(*sequences[row.sequence_id][2:]) for row in rows)
@@ -80,5 +78,6 @@ def test_the_job_packs_every_token(spark, medium, word_ids):
     rows = jobs.plan_sequences(spark, medium).collect()
     whole = [(doc["doc_id"], np.array([*word_ids(doc["text"]), 1], "<u4")) for doc in records(medium, "documents")]
     pieces = [(doc_id, at, ids[at : at + 4_096]) for doc_id, ids in whole for at in range(0, len(ids), 4_096)]
-    assert sorted(row[:5] for row in rows) == sorted((key, at // 4_096, at, len(it), zlib.crc32(it)) for key, at, it in pieces)
+    expected = [(doc_id, at // 4_096, at, len(ids), zlib.crc32(ids)) for doc_id, at, ids in pieces]
+    assert sorted(row[:5] for row in rows) == sorted(expected)
     assert_best_fit([(row.sequence_id, row.offset, row.length) for row in rows], 4_096)

@@ -21,7 +21,8 @@ def spark_hash(words):
 def closed_positions(text, k, s):
     words = re.findall(WORD, (text or "").lower(), re.ASCII)
     inner = [spark_hash(words[at : at + s]) for at in range(len(words) - s + 1)]
-    closed = [at for at in range(len(words) - k + 1) if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])]
+    windows = [inner[at : at + k - s + 1] for at in range(len(words) - k + 1)]
+    closed = [at for at, window in enumerate(windows) if min(window) in (window[0], window[-1])]
     return closed or [0] * bool(words)
 
 

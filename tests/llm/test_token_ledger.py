@@ -28,7 +28,8 @@ def test_totals_equal_a_recount_after_every_batch(spark, out):
     chance, corpus, ledger = random.Random(9), [], TokenLedger(spark, out, snapshot_every=2)
 
     def draw(size):
-        return [(*map(chance.choice, (["web", "wiki", None], ["en", None], "12")), chance.randrange(99)) for _ in range(size)]
+        groups = ["web", "wiki", None], ["en", None], ["1", "2"]
+        return [(*map(chance.choice, groups), chance.randrange(99)) for _ in range(size)]
 
     for batch in range(5):
         gone, before, added = corpus[:6], corpus[6:10], draw(14)
@@ -55,7 +56,8 @@ def test_an_interrupted_commit_counts_only_when_it_is_repeated(spark, out):
 
 def test_odd_documents_are_counted_per_tokenizer_version(spark, out, byte_bpe, word_bpe, byte_ids, word_ids):
     texts, ledger = ODD_TEXTS * 2, TokenLedger(spark, out)
-    docs = with_extras(documents(spark, texts, [None] * len(texts), [None] * len(texts)), "tokenizer", "n_tokens", "tokens")
+    nulls = [None] * len(texts)
+    docs = with_extras(documents(spark, texts, nulls, nulls), "tokenizer", "n_tokens", "tokens")
     ledger.commit("nothing", inserts(count_tokens(docs.limit(0), byte_bpe)))
     ledger.commit("both", inserts(count_tokens(docs, byte_bpe)), inserts(count_tokens(docs, word_bpe)))
     assert set(ledger.totals().collect()) == {
@@ -65,6 +67,7 @@ def test_odd_documents_are_counted_per_tokenizer_version(spark, out, byte_bpe, w
 
 
 def test_the_job_adds_a_batch_once(spark, small, out, byte_bpe, byte_ids):
-    rows = [(it["source"], it["lang"], byte_bpe.version, len(byte_ids(it["text"]))) for it in records(small, "documents")]
+    docs = records(small, "documents")
+    rows = [(doc["source"], doc["lang"], byte_bpe.version, len(byte_ids(doc["text"]))) for doc in docs]
     for batch, times in (("monday", 1), ("monday", 1), ("tuesday", 2)):
         assert set(jobs.add_token_counts(spark, small, out, batch).collect()) == recount(rows * times)

@@ -15,7 +15,7 @@ from tilth.llm.batches import slices
 from tilth.llm.byte_bpe import ByteBpe
 from tilth.llm.word_bpe import WordBpe
 
-CHARACTERS = st.characters(max_codepoint=0x24F) | st.sampled_from("'stl \n 　Σσς́中文かな한🌾") | st.just(" ")
+CHARACTERS = st.characters(max_codepoint=0x24F) | st.sampled_from("'stl \n\u2003\u3000Σσς\u0301中文かな한🌾") | st.just(" ")
 
 
 def unpacked(ids):
@@ -72,6 +72,6 @@ def test_unsuitable_vocabularies_are_refused():
 def test_the_job_digests_ids_and_decoded_bytes(spark, medium, byte_ids):
     def digests(doc):
         ids = np.array(byte_ids(doc["text"]), "<u4")
-        return doc["doc_id"], len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(doc["text"].encode()).hexdigest()
+        return doc["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, doc["text"].encode()))
 
     assert sorted(jobs.round_trip_tokens(spark, medium).collect()) == sorted(map(digests, records(medium, "documents")))

@@ -70,7 +70,8 @@ def _message(fields: Mapping[int, bytes | float | int]) -> bytes:
 
 def serialize_model(tokens: Sequence[bytes]) -> bytes:
     """A SentencePiece BPE model in which the id of each of ``tokens`` is its rank."""
-    pieces = [{_PIECE_TEXT: to_symbols(token).encode(), _PIECE_SCORE: -float(rank)} for rank, token in enumerate(tokens)]
+    texts = (to_symbols(token).encode() for token in tokens)
+    pieces = [{_PIECE_TEXT: text, _PIECE_SCORE: -float(rank)} for rank, text in enumerate(texts)]
     pieces.append({_PIECE_TEXT: _UNKNOWN_PIECE.encode(), _PIECE_TYPE: _UNKNOWN_TYPE})
     identity = {_NORMALIZER_NAME: b"identity", _ADD_DUMMY_PREFIX: 0, _REMOVE_EXTRA_SPACES: 0, _ESCAPE_SPACES: 0}
     settings = _message({_TRAINER: _message({_MODEL_TYPE: _BPE_TYPE}), _NORMALIZER: _message(identity)})

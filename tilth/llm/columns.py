@@ -25,7 +25,10 @@ def running_sums(values: Column) -> Column:
         stride = F.pow(2, step).cast("int")
         return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - stride), F.lit(0)))
 
-    return let(values, lambda array: F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(array)))), array, add_earlier))
+    def steps(array: Column) -> Column:
+        return F.sequence(F.lit(0), F.ceil(F.log2(F.size(array))))
+
+    return let(values, lambda array: F.aggregate(steps(array), array, add_earlier))
 
 
 def in_fold(key: Column | str, folds: int, fold: int) -> Column:

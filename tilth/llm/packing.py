@@ -143,7 +143,7 @@ def manifest(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int =
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """From packed pieces: each ``sequence_id`` with its ``ids`` and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     return (

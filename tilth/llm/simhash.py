@@ -112,7 +112,8 @@ def _group_leaders(members: DataFrame, max_distance: int) -> DataFrame:
     """For rows of ``member`` and ``fingerprint``: each fingerprint with the least member that it reaches."""
     classes = checkpoint(members.groupBy("fingerprint").agg(F.min("member").alias("member")))
     roots = connected_components(close_links(classes, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = checkpoint(classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    linked = classes.join(roots, "fingerprint", "left")
+    rooted = checkpoint(linked.withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = rooted.groupBy("root").agg(F.min("member").alias("leader"))
     return salted_join(rooted, leaders, "root", salt="fingerprint").select("fingerprint", "leader")
 

@@ -106,5 +106,6 @@ class TokenLedger:
         """The latest snapshot, if there is one, and the batches after it."""
         snapshot = finished_outputs(self.spark, f"{self.path}/snapshots")[-1:]
         covered = _serial(snapshot[0]) if snapshot else 0
-        later = (name for name in finished_outputs(self.spark, f"{self.path}/batches") if _serial(name) > covered)
-        return [*(f"{self.path}/snapshots/{name}" for name in snapshot), *(f"{self.path}/batches/{name}" for name in later)]
+        later = [name for name in finished_outputs(self.spark, f"{self.path}/batches") if _serial(name) > covered]
+        folders = [f"snapshots/{name}" for name in snapshot] + [f"batches/{name}" for name in later]
+        return [f"{self.path}/{folder}" for folder in folders]

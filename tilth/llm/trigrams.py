@@ -41,7 +41,7 @@ class TrigramQuery:
 
     def holds(self, present: Column) -> Column:
         """Whether a text with the array of trigrams ``present`` satisfies the query."""
-        tests = (F.array_contains(present, term) if isinstance(term, str) else term.holds(present) for term in self.terms)
+        tests = (F.array_contains(present, it) if isinstance(it, str) else it.holds(present) for it in self.terms)
         return reduce(operator.and_ if self.needs_all else operator.or_, tests, F.lit(self.needs_all))
 
 
