@@ -25,7 +25,8 @@ from tilth.sources.storage import scratch_dir
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is in a language learned from those that state their ``lang``.
 
-    Null, empty and letterless texts go. A document needs no ``lang`` of its own, and repeated rows fare alike.
+    Null, empty and letterless texts go, as do those without a dominant language. A document needs no ``lang`` of
+    its own, and repeated rows fare alike.
     """
     return keep_identified(docs, fit_languages(docs))
 
