@@ -79,7 +79,7 @@ def test_personalization_details(spark, village):
 
 def test_lab_file_lines(spark, tmp_path):
     lines = [
-        "﻿crop, K ,N,P,temperature,humidity,ph,rainfall,Label",
+        "\ufeffcrop, K ,N,P,temperature,humidity,ph,rainfall,Label",
         "x,3,1,2,-4.5,5,6,7, Rice ",
         "",
         "x,3,,2,4,5,6,7,",
@@ -100,10 +100,11 @@ def test_lab_file_lines(spark, tmp_path):
 def test_confusion_matrix(spark, tmp_path):
     trials = [("b", probs(b=0.5, a=0.5)), ("b", probs(b=1.0)), ("b", probs(f=1.0)), ("e", probs(f=1.0, c=0.0, d=0.0))]
     rows = [{"model": "m", "true_crop": crop, "probs": it} for crop, it in [*trials, (None, probs(z=1.0))]]
-    cells = {row[1] + row[2]: row[3:] for row in evaluation.confusion_matrix(spark, store(tmp_path, "trial_scores", rows)).collect()}
+    matrix = evaluation.confusion_matrix(spark, store(tmp_path, "trial_scores", rows))
+    cells = {row.true_crop + row.predicted_crop: row[3:] for row in matrix.collect()}
     assert len(cells) == 36
     assert [cells[pair] for pair in ("ba", "bb", "bc", "bf")] == [(1, 1 / 3, 0.5)] * 2 + [(0, 0, 0), (1, 1 / 3, None)]
-    assert [cells[pair] for pair in ("ee", "ef", "aa", "fa")] == [(0, 0, None), (1, 1, None), (0, 0, None), (0, 0, None)]
+    assert [cells[pair] for pair in ("ee", "ef", "aa", "fa")] == [(0, 0, None), (1, 1, None), *[(0, 0, None)] * 2]
 
 
 def test_features_on_boundaries_and_nulls(spark, tmp_path):

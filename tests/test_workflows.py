@@ -38,7 +38,8 @@ def test_a_saved_classifier_is_audited_without_refitting(spark, small, out, tmp_
     audit = evaluation.audit_saved_classifier(spark, small, out).toPandas().sort_values("sample_id")
     assert audit.sample_id.tolist() == complete(small).query("fold == 5").sample_id.tolist()
     assert audit.is_correct.mean() >= 0.8
-    assert audit.crop_accuracy_pct.tolist() == pytest.approx(100 * audit.groupby("true_crop").is_correct.transform("mean"))
+    by_crop = audit.groupby("true_crop").is_correct.transform("mean")
+    assert audit.crop_accuracy_pct.tolist() == pytest.approx(100 * by_crop)
     trusted = [it for it in (50, 60, 70, 75, 80, 85, 90, 95) if audit.is_correct[audit.confidence >= it].mean() >= 0.99]
     assert set(audit.recommended_threshold) == {trusted[0]}
     assert evaluation.model_scoreboard(spark, out).first().accuracy == pytest.approx(audit.is_correct.mean())
@@ -94,7 +95,8 @@ def test_the_backtest_judges_every_place_by_its_plantings(spark, request, out, t
     visits = visits.assign(planted=planted, place=visits.location.str.strip(" ").str.lower())
     cases = visits.dropna(subset=[*SEVEN, "planted", "place"]).query("planted != '' and place != ''")
     assert result.iloc[:, :3].values.tolist() == cases[["interaction_id", "place", "planted"]].values.tolist()
-    assert result.is_correct.tolist() == (result.predicted_crop.str.strip(" ").str.lower() == result.planted_crop).tolist()
+    predicted = result.predicted_crop.str.strip(" ").str.lower()
+    assert result.is_correct.tolist() == (predicted == result.planted_crop).tolist()
     by_place = result.groupby("place_name").is_correct
     assert result.place_cases.tolist() == by_place.transform("size").tolist()
     assert result.place_passed.tolist() == (by_place.transform("mean") > 0.85).tolist()

@@ -59,7 +59,7 @@ def _best_splits(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     left = histogram.cumsum(axis=3)
     whole = left[:, :, :1, -1:]
     right = whole - left
-    left_worth, right_worth, worth = (gradient**2 / (hessian + MIN_HESSIAN) for gradient, hessian in (left, right, whole))
+    left_worth, right_worth, worth = (sums[0] ** 2 / (sums[1] + MIN_HESSIAN) for sums in (left, right, whole))
     gains = (left_worth + right_worth - worth) * (np.minimum(left[1], right[1]) >= MIN_HESSIAN)
     best = gains.reshape(len(gains), -1).argmax(axis=1)
     at = np.arange(len(best)), best // BINS, best % BINS

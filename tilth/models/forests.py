@@ -40,6 +40,10 @@ def _run_starts(ascending: np.ndarray) -> np.ndarray:
     return np.append(0, np.flatnonzero(ascending[1:] != ascending[:-1]) + 1)
 
 
+def _cut_into_bytes(values: np.ndarray, firsts: np.ndarray) -> list[bytes]:
+    return [part.tobytes() for part in np.split(values.astype(np.int32), firsts[1:])]
+
+
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The sum of sparse histograms, each given as ascending cells and their counts."""
     cells, counts = map(np.concatenate, zip(*parts))
@@ -106,8 +110,8 @@ class _Level:
                 counts = np.add.reduceat(weighted & (2**_WEIGHT_BITS - 1), starts)
                 shard, cells = np.divmod(weighted.take(starts) >> _WEIGHT_BITS, shard_cells)
                 firsts = _run_starts(shard)
-                parts = ([it.tobytes() for it in np.split(both.astype(np.int32), firsts[1:])] for both in (cells, counts))
-                yield pa.record_batch([shard[firsts].astype(np.int32), *parts], ["shard", "cells", "counts"])
+                parts = {"cells": _cut_into_bytes(cells, firsts), "counts": _cut_into_bytes(counts, firsts)}
+                yield pa.record_batch({"shard": shard[firsts].astype(np.int32), **parts})
 
     def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(_rows_of(batches), itemgetter("shard")):

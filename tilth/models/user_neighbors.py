@@ -72,8 +72,8 @@ def _opinions_in_block(users: pa.Table, tastes: pa.Table) -> pa.Table:
 
 
 def _answers_in_block(questions: pa.Table, raters: pa.Table) -> pa.Table:
-    members = raters["users"].to_numpy()
-    sums, counts = _neighbor_sums(questions, raters, np.column_stack([raters["rating_sum"].to_numpy(), members]), members)
+    ratings, members = raters["rating_sum"].to_numpy(), raters["users"].to_numpy()
+    sums, counts = _neighbor_sums(questions, raters, np.column_stack([ratings, members]), members)
     figures = {"rating_sum": sums[:, 0], "weight": sums[:, 1], "raters": counts}
     return pa.table({"question": questions["question"], **figures}).filter(counts > 0)
 
@@ -119,7 +119,9 @@ class NeighborModel:
         self, profiles: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         rated = F.expr("transform(ratings, it -> it IS NOT NULL) AS rated")
-        tastes = self.profiles.groupBy("vector", rated).agg(F.count("*").alias("users"), F.sum("length").alias("length"))
+        tastes = self.profiles.groupBy("vector", rated).agg(
+            F.count("*").alias("users"), F.sum("length").alias("length")
+        )
         blocks = max(1, math.ceil(self.profiles.count() / BLOCK_ROWS))
         dealt = tastes.withColumn("cell", F.pmod(F.hash("vector", "rated"), blocks))
         visitors = profiles.select("user_id", "vector", rated, F.expr(f"explode(sequence(0, {blocks - 1})) AS cell"))
@@ -158,7 +160,7 @@ class NeighborModel:
         return own.unionByName(self.estimates(users).drop("raters").withColumn("basis", F.lit("neighbors")))
 
     def _ask_raters(self, questions: DataFrame, panel: float = math.inf) -> DataFrame:
-        """Each ``question``'s ``rating`` by those ``raters`` of its crop, all or a random ``panel``, who are neighbours."""
+        """Each ``question``'s ``rating`` by the neighbours among its crop's ``raters``, or a random ``panel``."""
         rated = self.profiles.selectExpr("user_id", "vector", "posexplode(ratings) AS (crop_no, rating)").dropna()
         counts = dict(collect_bounded(rated.groupBy("crop_no").count(), "crops"))
         sizes = [counts[crop_no] for crop_no in range(len(self.crops))]
@@ -186,9 +188,8 @@ class NeighborModel:
         """
         coded = pairs.select("user_id", "crop", code_of("crop", self.crops).alias("crop_no")).where("crop_no >= 0")
         question = "if(ratings[crop_no] IS NULL, md5(string(struct(crop_no, vector))), NULL) AS question"
-        wanted = checkpoint(
-            coded.join(self.profiles, "user_id").selectExpr(*coded.columns, "vector", "ratings[crop_no] AS own", question)
-        )
+        known = coded.join(self.profiles, "user_id")
+        wanted = checkpoint(known.selectExpr(*coded.columns, "vector", "ratings[crop_no] AS own", question))
         unrated = wanted.where("own IS NULL")
         questions = unrated.select("question", "crop_no", "vector").distinct()
         if error:

@@ -64,13 +64,14 @@ def receipts(submissions: DataFrame, logged: int) -> DataFrame:
     graded = submissions.select(*given, "rated_at", grade.alias("grade"), grade.isNotNull().alias("accepted"))
     moment = F.expr("double(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', rated_at))")
     numbered = number_rows(graded.where("accepted").withColumn("moment", moment), [], ["moment", "rated_at", *given])
-    return numbered.unionByName(graded.where("NOT accepted"), allowMissingColumns=True).selectExpr(
-        *graded.columns, f"{logged} + row_no AS total_ratings", f"({logged} + row_no) % {MILESTONE} <=> 0 AS at_milestone"
+    total = F.col("row_no") + logged
+    return numbered.unionByName(graded.where("NOT accepted"), allowMissingColumns=True).select(
+        *graded.columns, total.alias("total_ratings"), (total % MILESTONE).eqNullSafe(0).alias("at_milestone")
     )
 
 
 def past_plantings(interactions: DataFrame) -> DataFrame:
-    """The interactions that tell where and what was planted, as trimmed, lower-case ``place_name`` and ``planted_crop``."""
+    """The interactions that have a ``place_name`` and a ``planted_crop``, both trimmed and in lower case."""
     planted = F.lower(F.trim(F.coalesce("crop_planted", actions.planted_crop())))
     named = interactions.withColumns({"place_name": place_name(), "planted_crop": planted})
     return named.where("place_name IS NOT NULL AND planted_crop != ''")

@@ -52,7 +52,8 @@ def _next_seeds(rows: DataFrame, seeds: list[np.ndarray]) -> np.ndarray:
             yield pa.record_batch({"start": np.arange(STARTS), "time": times.min(axis=0), "vector": winners})
 
     draws = F.array(*(uniform_draw("id", F.lit(len(seeds)), seed=SEED + start) for start in range(STARTS)))
-    heats = rows.select("vector", draws.alias("draws")).mapInArrow(race, "start long, time double, vector array<double>")
+    runners = rows.select("vector", draws.alias("draws"))
+    heats = runners.mapInArrow(race, "start long, time double, vector array<double>")
     finals = heats.where(F.col("time") < np.inf).groupBy("start").agg(F.min_by("vector", "time"))
     return np.array([vector for _, vector in sorted(finals.collect())])
 

@@ -75,7 +75,10 @@ def _stored_recommendations(
     )
     known = tables.read_table(spark, data_dir, "interactions").select("user_id").distinct()
     pairs = chosen.selectExpr("user_id", "get(top_crops, 0) AS crop").distinct().join(known, "user_id")
-    ratings = neighbors.ratings_of(pairs) if neighbors else _factor_ratings(spark, rating_model).join(pairs, pairs.columns)
+    if rating_model:
+        ratings = _factor_ratings(spark, rating_model).join(pairs, pairs.columns)
+    else:
+        ratings = neighbors.ratings_of(pairs)
     explained = advice.boost_liked_crops(chosen, ratings).select(
         *_CHOICE,
         *_PERSONALIZATION,

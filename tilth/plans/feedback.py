@@ -52,11 +52,14 @@ def log_implicit_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
 def _take_in(submissions: DataFrame, out_dir: str, batch: str | None = None) -> DataFrame:
     """Store a batch's receipts, then log what they accept. Offered again, the batch adds only what the log lacks."""
     spark = submissions.sparkSession
-    batch = batch or "{}_{}".format(*submissions.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first())
+    digest = submissions.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))")
+    batch = batch or "{}_{}".format(*digest.first())
     log, path = logs.submitted_rating_log(spark, out_dir), f"{out_dir}/rating_receipts/{batch}"
     log.create()
     resumed = exists(spark, f"{path}/_SUCCESS")
-    receipts = spark.read.parquet(path) if resumed else write_table(feedback.receipts(submissions, log.read().count()), path)
+    if not resumed:
+        write_table(feedback.receipts(submissions, log.read().count()), path)
+    receipts = spark.read.parquet(path)
     accepted = receipts.where("accepted").selectExpr("*", "'explicit' AS rating_type", "false AS added")
     accepted = accepted.withColumn("submission", F.concat_ws("/", F.lit(batch), "total_ratings"))
     log.append(log.unseen(accepted, ["submission"]) if resumed else accepted)

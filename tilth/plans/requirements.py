@@ -45,9 +45,10 @@ def build_crop_database(spark: SparkSession, data_dir: str, out_dir: str | None
 def query_crop_database(
     spark: SparkSession, data_dir: str | None, database: str | None = None, sql: str | None = None
 ) -> DataFrame:
-    """Answer SQL on the stored ``crops`` and ``crop_requirements``; by default, list each sample beside its crop's means.
+    """Answer SQL on the stored ``crops`` and ``crop_requirements``.
 
-    Without the location of a ``database``, one is built from the samples first.
+    The default query lists each sample beside its crop's means. Without the location of a ``database``, one is built
+    from the samples first.
     """
     if not database:
         database = output_dir(spark, None)
