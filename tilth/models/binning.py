@@ -81,7 +81,7 @@ class BinnedSets:
 
         cores, full_blocks = rows.sparkSession.sparkContext.defaultParallelism, math.ceil(largest / BLOCK_ROWS)
         per_set = max(2, full_blocks, min(math.ceil(cores / len(classes)), largest // LEAST_BLOCK_ROWS))
-        tasks = min(len(classes) * per_set, max(2 * cores, len(classes) * largest // BLOCK_ROWS))
+        tasks = min(len(classes) * per_set, max(cores, len(classes) * largest // BLOCK_ROWS))
         block_no = f"int(set_no * {per_set} + pmod(key, {per_set})) AS block_no"
         dealt = rows.selectExpr("set_no", "vector", "class_no", "xxhash64(sample_id) AS key").selectExpr("*", block_no)
         blocks = dealt.repartitionById(tasks, "block_no").groupBy("block_no")
