@@ -67,7 +67,7 @@ def test_odd_rows_have_defined_results(spark, model, out):
     assert model.languages == ["north", "east", "south"]
     assert [result.lang != "und" for result in results] == [any(map(str.isalpha, text or "")) for text in texts]
     assert all(0 <= result.score <= 1 for result in results) and results[: len(ODD_TEXTS)] == results[-len(ODD_TEXTS) :]
-    confident = [doc for doc, result in zip(docs.collect(), results) if result.score >= 0.65]
+    confident = [doc for doc, result in zip(docs.collect(), results) if result.score >= 0.5]
     assert keep_identified(docs, model).collect() == confident
     assert identify(spark, model, [None, "..."]) == [("und", 0, [])] * 2 and identify(spark, model, []) == []
 

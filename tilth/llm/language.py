@@ -203,9 +203,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("language", model.identify("text"))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows whose main language scores at least ``min_score``, with their columns unchanged.
 
-    The default rejects texts without letters, in an unknown script, or with a third or more in other languages.
+    The default rejects texts without letters, in an unknown script, or of which no language covers half.
     """
     return docs.where(model.identify("text")["score"] >= min_score)
