@@ -38,7 +38,12 @@ def map_texts(
         reuse_scratch_memory()
         function = start()
         for batch in batches:
-            yield from map(function, slices(batch, size))
+            for texts in slices(batch, size):
+                yield function(texts)
+                pa.default_memory_pool().release_unused()
+        # Workers outlive their tasks, and Arrow would keep what this one used from the NumPy code of the next.
+        del function
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(text)
 

@@ -38,7 +38,7 @@ EVIDENCE_WEIGHT = 1 / 3
 # The share of each language's distribution that comes from all languages together.
 SMOOTHING = 0.01
 # Texts are decoded side by side in slices of this size divided by the number of languages.
-DECODED_BYTES = 32 * 2**20
+DECODED_BYTES = 24 * 2**20
 
 # After the hashed features come one per script, which counts its words, and one that counts the texts.
 _FIRST_SCRIPT = 2**HASH_BITS

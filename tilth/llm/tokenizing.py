@@ -19,7 +19,7 @@ from tilth.llm.batches import map_texts
 
 ID_TYPE = np.dtype("<u4")
 # Texts are encoded in slices of this size, and a task keeps the ids of so many words from one slice to the next.
-ENCODED_BYTES = 4 * 2**20
+ENCODED_BYTES = 3 * 2**20
 REMEMBERED_WORDS = 400_000
 
 # The byte alphabet of GPT-2: visible Latin-1 characters stand for themselves, the other bytes follow from U+0100.
