@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, frame, records, report, run_sql, sto
 from tilth.models import user_neighbors
 from tilth.models.user_neighbors import NeighborModel
 from tilth.operators import neighbors, skew
+from tilth.operators.bounded import literal_table
 from tilth.plans import advice, preferences, preferences_sql
 from tilth.sources.tables import read_table
 
@@ -43,6 +44,32 @@ def test_results_do_not_depend_on_cells_or_salting(spark, request, monkeypatch,
     assert_same_rows(job(spark, data_dir).toArrow(), run_sql(data_dir, SQL_OF_JOB[job]))
 
 
+@pytest.mark.parametrize("block_rows", [300, 10_000])
+def test_sums_over_merged_tastes_are_those_over_all_users(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(user_neighbors, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    chance = np.random.default_rng(7)
+    stars, rated = chance.integers(0, 6, (1_200, 9)).astype(float), chance.random((1_200, 9)) < 0.4
+    # A third of the users have one taste, which half of them express with twice as many stars.
+    stars[:400], rated[:400], rated[:, 0] = np.tile([[1.0], [2.0]], (200, 9)), np.arange(9) < 3, True
+    rows = [(f"{user:04d}", str(crop), stars[user, crop], 0) for user, crop in zip(*np.nonzero(rated))]
+    log = literal_table(spark, rows, "user_id string, crop string, rating double, rated_at long")
+    model = NeighborModel.fit(log.selectExpr("*", "'explicit' AS rating_type", "string(NULL) AS interaction_id"))
+
+    stars *= rated
+    unit = stars / np.linalg.norm(stars, axis=1, keepdims=True).clip(1)
+    similarity = (unit @ unit.T).round(9) * ~np.eye(len(unit), dtype=bool)
+    similarity[similarity < 0.1] = 0
+    connections = model.connections().toPandas().sort_values("user_id")
+    assert connections.neighbors.tolist() == np.count_nonzero(similarity, axis=1).tolist()
+    assert connections.similarity_sum.to_numpy() == pytest.approx(similarity.sum(axis=1))
+    raters = (similarity > 0).astype(int) @ rated
+    wanted, estimates = (raters > 0) & ~rated, model.estimates().toPandas().sort_values(PAIR)
+    means = (similarity @ stars)[wanted] / (similarity @ rated)[wanted]
+    assert estimates.raters.tolist() == raters[wanted].tolist()
+    assert estimates.rating.to_numpy() == pytest.approx(means.clip(1, 5))
+
+
 def test_approximately_similar_users_are_nearly_as_similar(spark, medium, monkeypatch):
     monkeypatch.setattr(neighbors, "CELL_ROWS", 30)
     found = preferences.approx_similar_users(spark, medium).toPandas()

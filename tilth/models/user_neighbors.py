@@ -4,10 +4,10 @@ A self-join of the ratings on crop would pair every two raters of a popular crop
 one unit vector over the crop catalogue, and the most similar users are a nearest-neighbour search.
 
 Sums over all neighbours cannot be pruned that way, since about half of all users are neighbours of each
-other. For them, users of equal taste are merged and dealt into blocks of bounded size. A task reduces one
-block to per-user sums by matrix products, so pairs never become rows and no popular crop or user makes a
-hot key. A single wanted rating meets only the raters of its crop, once for all users of equal taste. The
-work is still quadratic in the number of distinct tastes, unless the ratings are estimated from panels.
+other. For them, users of equal taste are merged on both sides, and both sides are dealt into tiles of
+bounded size. A task reduces a tile by matrix products to one array of sums per asking taste, so pairs never
+become rows and no popular crop or user makes a hot key. A single wanted rating meets only the raters of its
+crop. The work is still quadratic in the number of distinct tastes, unless the ratings are estimated from panels.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tilth.operators.bounded import collect_bounded, crop_names
 from tilth.operators.cells import meet_in_cells
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, latest_ratings, usable_ratings
 from tilth.operators.neighbors import Search, nearest_neighbors
-from tilth.operators.passes import chunks, to_matrix
+from tilth.operators.passes import to_lists, to_matrix
 from tilth.operators.skew import salted_join
 from tilth.sources.sinks import load_parameters, save_parameters, write_table
 from tilth.sources.storage import checkpoint
@@ -36,51 +36,67 @@ from tilth.sources.storage import checkpoint
 # Users are neighbours from this similarity on. Similarities are rounded, so that ties are exact.
 MIN_SIMILARITY = 0.1
 DECIMALS = 9
-BLOCK_ROWS = 16_384
-_USERS_AT_ONCE = 64
+# A tile holds at most so many answering tastes, and fewer if their vectors would have more than so many values.
+BLOCK_ROWS = 262_144
+BLOCK_VALUES = 2**23
+# So many asking and answering tastes are compared at a time; their similarities stay in the processor's cache.
+_ASKING_AT_ONCE = 128
+_ANSWERING_AT_ONCE = 512
 # A panel has so many times the neighbours that an estimate needs, since not all of its members are neighbours.
 _PANEL_FACTOR = 5
 
+_MEAN_RATING = f"least(greatest(rating_sum / weight, {LOWEST_RATING}), {HIGHEST_RATING}) AS rating"
 
-def _neighbor_sums(
-    users: pa.Table, tastes: pa.Table, weighted: np.ndarray, counted: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per user, the rows of ``weighted`` times similarity and of ``counted``, summed over neighbours."""
-    vectors, others, sums = to_matrix(users["vector"]), to_matrix(tastes["vector"]).T, []
-    for part in chunks(vectors, _USERS_AT_ONCE):
-        similarity = (part @ others).round(DECIMALS)
-        near = (similarity >= MIN_SIMILARITY).astype(float)
-        sums.append(((similarity * near) @ weighted, near @ counted))
-    weights, counts = map(np.concatenate, zip(*sums))
-    return weights, counts.round().astype(np.int64)
+# Gives each taste's row of figures to be summed with the similarity as weight, and of those to be summed plainly.
+Figures = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
-def _connections_in_block(users: pa.Table, tastes: pa.Table) -> pa.Table:
-    members = tastes["users"].to_numpy()
-    similarity_sum, neighbors = _neighbor_sums(users, tastes, members, members)
-    return pa.table({"user_id": users["user_id"], "neighbors": neighbors, "similarity_sum": similarity_sum})
+def _neighbor_sums(asking: pa.Table, answering: pa.Table, figures: Figures) -> np.ndarray:
+    """Per asking taste, the weighted and then the plain sums of its neighbours' ``figures``."""
+    vectors, sums = to_matrix(asking["vector"]), None
+    for tastes in answering.to_batches(_ANSWERING_AT_ONCE):
+        others, (weighted, plain) = to_matrix(tastes["vector"]).T, figures(tastes)
+        if sums is None:
+            sums = np.zeros((len(vectors), weighted.shape[1] + plain.shape[1]))
+        for first in range(0, len(vectors), _ASKING_AT_ONCE):
+            part = slice(first, first + _ASKING_AT_ONCE)
+            similarity = vectors[part] @ others
+            near = (similarity.round(DECIMALS, out=similarity) >= MIN_SIMILARITY).astype(float)
+            similarity *= near
+            sums[part] += np.hstack([similarity @ weighted, near @ plain])
+    return sums
 
 
-def _opinions_in_block(users: pa.Table, tastes: pa.Table) -> pa.Table:
-    raters = to_matrix(tastes["rated"]) * tastes["users"].to_numpy()[:, None]
-    ratings = to_matrix(tastes["vector"]) * tastes["length"].to_numpy()[:, None]
-    weighted, counts = _neighbor_sums(users, tastes, np.hstack([ratings, raters]), raters)
-    rating_sum, weight = np.hsplit(weighted, 2)
-    found = np.nonzero((counts > 0) & ~to_matrix(users["rated"]))
-    figures = {"rating_sum": rating_sum[found], "weight": weight[found], "raters": counts[found]}
-    return pa.table({"user_id": users["user_id"].take(found[0]), "crop_no": found[1].astype(np.int32), **figures})
+def _members(tastes: pa.RecordBatch) -> np.ndarray:
+    return tastes["users"].to_numpy().astype(float)[:, None]
+
+
+def _connection_figures(tastes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """These sum to the neighbours' similarity and their number."""
+    return _members(tastes), _members(tastes)
+
+
+def _opinion_figures(tastes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """These sum to every crop's weighted ratings, then to every crop's weight, then to every crop's raters."""
+    raters = to_matrix(tastes["rated"]) * _members(tastes)
+    return np.hstack([to_matrix(tastes["vector"]) * tastes["length"].to_numpy()[:, None], raters]), raters
+
+
+def _rater_figures(raters: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """These sum to one crop's weighted ratings, weight and raters."""
+    return np.column_stack([raters["rating_sum"].to_numpy(), _members(raters)]), _members(raters)
 
 
 def _answers_in_block(questions: pa.Table, raters: pa.Table) -> pa.Table:
-    ratings, members = raters["rating_sum"].to_numpy(), raters["users"].to_numpy()
-    sums, counts = _neighbor_sums(questions, raters, np.column_stack([ratings, members]), members)
-    figures = {"rating_sum": sums[:, 0], "weight": sums[:, 1], "raters": counts}
+    rating_sum, weight, counts = _neighbor_sums(questions, raters, _rater_figures).T
+    figures = {"rating_sum": rating_sum, "weight": weight, "raters": counts.astype(np.int64)}
     return pa.table({"question": questions["question"], **figures}).filter(counts > 0)
 
 
-def _weighted_means(opinions: DataFrame, *keys: str) -> DataFrame:
-    mean = f"least(greatest(sum(rating_sum) / sum(weight), {LOWEST_RATING}), {HIGHEST_RATING}) AS rating"
-    return opinions.groupBy(*keys).agg(F.expr(mean), F.sum("raters").alias("raters"))
+def _with_taste(profiles: DataFrame) -> DataFrame:
+    """Add which crops are ``rated`` and a ``taste``, which users share if both that and their vector are equal."""
+    rated = profiles.withColumn("rated", F.expr("transform(ratings, it -> it IS NOT NULL)"))
+    return rated.withColumn("taste", F.expr("md5(string(struct(vector, rated)))"))
 
 
 @dataclass(frozen=True)
@@ -115,30 +131,43 @@ class NeighborModel:
     def _of(self, users: DataFrame | None) -> DataFrame:
         return self.profiles if users is None else self.profiles.join(users, "user_id", "left_semi")
 
-    def _over_neighbors(
-        self, profiles: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        rated = F.expr("transform(ratings, it -> it IS NOT NULL) AS rated")
-        tastes = self.profiles.groupBy("vector", rated).agg(
-            F.count("*").alias("users"), F.sum("length").alias("length")
+    def _blocks(self, rows: float) -> int:
+        return math.ceil(rows / min(BLOCK_ROWS, BLOCK_VALUES // max(1, len(self.crops))))
+
+    def _over_neighbors(self, profiles: DataFrame, figures: Figures) -> DataFrame:
+        """The ``profiles`` with the array of ``sums`` of their neighbours' figures, worked out once per taste."""
+
+        def in_tile(asking: pa.Table, answering: pa.Table) -> pa.Table:
+            return pa.table({"taste": asking["taste"], "sums": to_lists(_neighbor_sums(asking, answering, figures))})
+
+        users = self.profiles.count()
+        blocks = max(1, self._blocks(users))
+        answering = (
+            _with_taste(self.profiles)
+            .groupBy("vector", "rated")
+            .agg(F.count("*").alias("users"), F.sum("length").alias("length"))
+            .withColumn("cell", F.pmod(F.hash("vector", "rated"), blocks))
         )
-        blocks = max(1, math.ceil(self.profiles.count() / BLOCK_ROWS))
-        dealt = tastes.withColumn("cell", F.pmod(F.hash("vector", "rated"), blocks))
-        visitors = profiles.select("user_id", "vector", rated, F.expr(f"explode(sequence(0, {blocks - 1})) AS cell"))
-        return meet_in_cells(visitors, dealt, blocks, "user_id", work, f"user_id string, {schema}")
+        tasted = _with_taste(profiles)
+        asking = tasted.select("taste", "vector").distinct()
+        asking = asking.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        sums = meet_in_cells(asking, answering, blocks, "taste", in_tile, "taste string, sums array<double>")
+        if blocks > 1:
+            added = "reduce(slice(parts, 2, size(parts)), parts[0], (a, b) -> zip_with(a, b, (x, y) -> x + y)) AS sums"
+            sums = sums.groupBy("taste").agg(F.collect_list("sums").alias("parts")).selectExpr("taste", added)
+        return salted_join(tasted, sums, "taste", salt="user_id", how="inner", at_most=users)
 
     def connections(self) -> DataFrame:
         """Each user's number and mean of ratings, and the number and summed similarity of their neighbours."""
-        partial_sums = self._over_neighbors(
-            self.profiles, _connections_in_block, "neighbors bigint, similarity_sum double"
-        )
+        summed = self._over_neighbors(self.profiles, _connection_figures).withColumn("own", F.array_compact("ratings"))
         # Whoever has any neighbour was also counted as their own, with similarity 1.
-        others = partial_sums.groupBy("user_id").agg(
-            *[F.expr(f"greatest(sum({name}) - 1, 0) AS {name}") for name in ("neighbors", "similarity_sum")]
+        return summed.selectExpr(
+            "user_id",
+            "bigint(size(own)) AS crops_rated",
+            "reduce(own, 0D, (total, it) -> total + it) / size(own) AS mean_rating",
+            "bigint(greatest(sums[1] - 1, 0)) AS neighbors",
+            "greatest(sums[0] - 1, 0) AS similarity_sum",
         )
-        own = self.own_ratings().groupBy("user_id")
-        summaries = own.agg(F.count("*").alias("crops_rated"), F.avg("rating").alias("mean_rating"))
-        return summaries.join(others, "user_id", "left").fillna(0, ["neighbors", "similarity_sum"])
 
     def own_ratings(self, users: DataFrame | None = None) -> DataFrame:
         """The ``rating`` that ``users``, by default all, last gave each ``crop``."""
@@ -148,11 +177,12 @@ class NeighborModel:
 
     def estimates(self, users: DataFrame | None = None) -> DataFrame:
         """For crops that a user has not rated but a neighbour has: the ``raters`` and their weighted ``rating``."""
-        opinions = self._over_neighbors(
-            self._of(users), _opinions_in_block, "crop_no int, rating_sum double, weight double, raters bigint"
-        )
-        merged = _weighted_means(opinions, "user_id", "crop_no")
-        return merged.select("user_id", F.get(text_array(self.crops), "crop_no").alias("crop"), "rating", "raters")
+        summed, width = self._over_neighbors(self._of(users), _opinion_figures), len(self.crops)
+        names = ("rating_sum", "weight", "raters")
+        figures = (F.slice("sums", place * width + 1, width).alias(name) for place, name in enumerate(names))
+        by_crop = F.inline(F.arrays_zip(text_array(self.crops).alias("crop"), "rated", *figures))
+        opinions = summed.select("user_id", by_crop).where("NOT rated AND raters > 0")
+        return opinions.selectExpr("user_id", "crop", _MEAN_RATING, "bigint(raters) AS raters")
 
     def predictions(self, users: DataFrame | None = None) -> DataFrame:
         """Every known or estimated ``rating`` by ``users``, with its ``basis``: 'own' or 'neighbors'."""
@@ -164,7 +194,7 @@ class NeighborModel:
         rated = self.profiles.selectExpr("user_id", "vector", "posexplode(ratings) AS (crop_no, rating)").dropna()
         counts = dict(collect_bounded(rated.groupBy("crop_no").count(), "crops"))
         sizes = [counts[crop_no] for crop_no in range(len(self.crops))]
-        blocks = [math.ceil(min(size, panel) / BLOCK_ROWS) for size in sizes]
+        blocks = [self._blocks(min(size, panel)) for size in sizes]
         size, count, first = (
             F.lit(values).cast("array<long>")[F.col("crop_no")] for values in (sizes, blocks, [0, *accumulate(blocks)])
         )
@@ -178,7 +208,8 @@ class NeighborModel:
         visitors = questions.select("question", "vector", cells)
         schema = "question string, rating_sum double, weight double, raters bigint"
         answers = meet_in_cells(visitors, raters, max(1, sum(blocks)), "question", _answers_in_block, schema)
-        return _weighted_means(answers, "question")
+        totals = (F.sum(name).alias(name) for name in ("rating_sum", "weight", "raters"))
+        return answers.groupBy("question").agg(*totals).selectExpr("question", _MEAN_RATING, "raters")
 
     def ratings_of(self, pairs: DataFrame, error: float = 0.0) -> DataFrame:
         """The ``rating`` and its ``basis`` for those of the distinct ``pairs`` of user and crop that have one.
