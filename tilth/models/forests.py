@@ -60,13 +60,17 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 @dataclass(frozen=True)
 class _Level:
-    """One level of the forests of all sets. Its nodes, the last of ``splits``, choose among their ``candidates``."""
+    """One level of the forests of all sets. Its nodes, the last of ``splits``, choose among their ``candidates``.
+
+    ``awaited`` tells for each tree which classes its nodes' parents hold; no row of another class can arrive.
+    """
 
     forest: Forest
     classes: int
     depth: int
     splits: Splits
     candidates: np.ndarray
+    awaited: np.ndarray
 
     def decide(self, blocks: DataFrame) -> tuple[np.ndarray, ...]:
         """Each node's split and votes, as ``Saplings.add_level`` takes them."""
@@ -84,13 +88,15 @@ class _Level:
 
     def _cells(self, block: Block, trees: np.ndarray) -> np.ndarray:
         """For each drawn row that reaches this level and each candidate: its cell, and its weight in the low bits."""
+        roots = block.set_no * self.forest.trees + trees
+        setting_out = self.awaited[roots].take(block.class_no, axis=1).ravel()
         if self.forest.bootstrap:
             hashes = scramble(block.key, trees[:, None]).ravel()
-            pairs = np.flatnonzero(hashes > _DRAW_LIMITS[0])
-        else:
-            pairs = np.arange(len(trees) * len(block.key))
-        tree, row = np.divmod(pairs, len(block.key))
-        node = self.splits.descend(block.bins, tree + (block.set_no * self.forest.trees + trees[0]), row, self.depth)
+            setting_out &= hashes > _DRAW_LIMITS[0]
+        pairs = np.flatnonzero(setting_out)
+        tree = pairs // len(block.key)
+        row = pairs - tree * len(block.key)
+        node = self.splits.descend(block.bins, tree + roots[0], row, self.depth)
         node -= len(self.splits.child) - len(self.candidates)
         arrived = np.flatnonzero(node >= 0)
         node, row, slots = node.take(arrived), row.take(arrived), self.candidates.shape[1]
@@ -180,12 +186,16 @@ class Forest:
         """One forest for each set, in one Spark job per level."""
         saplings = Saplings(len(sets.classes) * self.trees)
         paths = scramble(np.zeros(1), saplings.frontier % self.trees)
+        awaited = np.ones((len(paths), max(sets.classes)), bool)
         while len(paths):
             shuffled = np.argsort(scramble(paths[:, None], np.arange(2, 2 + sets.width)))
             candidates = shuffled[:, : self.candidates(sets.width)].astype(np.int16)
-            level = _Level(self, max(sets.classes), len(saplings.levels), saplings.splits(), candidates)
+            level = _Level(self, max(sets.classes), len(saplings.levels), saplings.splits(), candidates, awaited)
             split = saplings.add_level(*level.decide(sets.blocks))
             paths = scramble(paths[split, None], np.arange(2)).ravel()
+            parents, awaited = saplings.levels[-1], np.zeros_like(awaited)
+            passed_on = np.repeat(split, parents.votes)
+            awaited[np.repeat(parents.tree, parents.votes)[passed_on], parents.vote_class[passed_on]] = True
         trees = saplings.trees()
         return [
             TreeModel(classes, False, self.max_depth, sets.edges[set_no], trees.only(set_no * self.trees, self.trees))

@@ -45,6 +45,11 @@ def middle_of_gap(left_mass: np.ndarray, best: np.ndarray) -> np.ndarray:
     return np.minimum(best % BINS + (np.count_nonzero(alike, axis=1) - 1) // 2, BINS - 1)
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that are known to exist; NumPy wraps them faster than it checks them."""
+    return values.take(places, mode="wrap")
+
+
 class Splits(NamedTuple):
     """Per node: rows with a ``feature`` up to bin ``last_left`` go to ``child``, the others to the node after it.
 
@@ -62,10 +67,11 @@ class Splits(NamedTuple):
         for done in range(0, steps, _STEPS_AT_ONCE):
             for _ in range(min(_STEPS_AT_ONCE, steps - done)):
                 node = node.astype(np.int64)
-                node = self.child.take(node) + (flat.take(start + self.feature.take(node)) > self.last_left.take(node))
+                node = _at(self.child, node) + (_at(flat, start + _at(self.feature, node)) > _at(self.last_left, node))
             reached[moving] = node
-            inner = np.flatnonzero(self.child.take(node) != node)
-            moving, start, node = moving.take(inner), start.take(inner), node.take(inner)
+            if done + _STEPS_AT_ONCE >= steps or not len(inner := np.flatnonzero(_at(self.child, node) != node)):
+                break
+            moving, start, node = _at(moving, inner), _at(start, inner), _at(node, inner)
         return reached
 
 
@@ -133,12 +139,18 @@ class Saplings:
         return split
 
     def splits(self) -> Splits:
-        """The way to the frontier, whose nodes come last and count as leaves."""
+        """The way to the frontier, whose nodes come last. They count as leaves, as do those that lead to none."""
         count = len(self.frontier)
-        own = np.arange(self.decided, self.decided + count, dtype=np.int32)
-        levels = [(level.feature, level.last_left, level.child) for level in self.levels]
-        levels.append((np.zeros(count, np.int16), np.full(count, BINS, np.int8), own))
-        return Splits(*map(np.concatenate, zip(*levels)))
+        own = np.arange(self.decided + count, dtype=np.int32)
+        levels = [(np.zeros(count, np.int16), np.full(count, BINS, np.int8), own[self.decided :])]
+        leads, stop = own >= self.decided, self.decided
+        for level in reversed(self.levels):
+            nodes = slice(stop - len(level.child), stop)
+            leads[nodes] = live = leads[level.child] | leads[level.child + (level.child >= stop)]
+            child = np.where(live, level.child, own[nodes])
+            levels.append((level.feature, np.where(live, level.last_left, BINS), child))
+            stop = nodes.start
+        return Splits(*map(np.concatenate, zip(*reversed(levels))))
 
     def trees(self) -> Trees:
         """The finished trees."""
