@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.llm.support import ODD_TEXTS, documents, with_extras
 from tests.support import records
@@ -71,3 +72,24 @@ def test_the_job_adds_a_batch_once(spark, small, out, byte_bpe, byte_ids):
     rows = [(doc["source"], doc["lang"], byte_bpe.version, len(byte_ids(doc["text"]))) for doc in docs]
     for batch, times in (("monday", 1), ("monday", 1), ("tuesday", 2)):
         assert set(jobs.add_token_counts(spark, small, out, batch).collect()) == recount(rows * times)
+
+
+def test_a_stream_that_dies_after_a_commit_counts_that_batch_once(spark, tmp_path, monkeypatch):
+    ledger, inbox, commit = TokenLedger(spark, str(tmp_path / "ledger")), str(tmp_path / "inbox"), TokenLedger.commit
+    delivery = spark.range(1, 4).selectExpr("'web' AS source", "'en' AS lang", "'v1' AS tokenizer", "id AS n_tokens")
+
+    def deliver_and_catch_up():
+        delivery.write.mode("append").parquet(inbox)
+        arrivals = spark.readStream.schema(delivery.schema).parquet(inbox)
+        ledger.follow("crawl", inserts(arrivals)).trigger(availableNow=True).start().awaitTermination()
+
+    def commit_and_die(*arguments):
+        commit(*arguments)
+        raise OSError("lost before the progress was stored")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+        patch.setattr(TokenLedger, "commit", commit_and_die)
+        deliver_and_catch_up()
+    deliver_and_catch_up()
+    assert ledger.batches() == ["crawl.0", "crawl.1"]
+    assert ledger.totals().collect() == [("web", "en", "v1", 6, 12)]

@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tilth.llm.tokenizing import Tokenizer, id_count
 from tilth.operators.bounded import literal_table
@@ -95,6 +96,14 @@ class TokenLedger:
             self.totals().write.parquet(f"{self.path}/snapshots/{attempt}")
         return True
 
+    def follow(self, name: str, changes: DataFrame) -> DataStreamWriter:
+        """A writer that commits every micro-batch of a stream of ``changes`` exactly once.
+
+        The stream's progress is kept in the ledger under its ``name``, so a restart continues where it stopped.
+        """
+        writer = changes.writeStream.option("checkpointLocation", f"{self.path}/streams/{name}")
+        return writer.foreachBatch(lambda batch, number: self.commit(f"{name}.{number}", batch))
+
     def totals(self) -> DataFrame:
         """``documents`` and ``tokens`` per ``source``, ``lang`` and ``tokenizer`` after all committed batches."""
         tables = self._current_tables()
