@@ -6,8 +6,9 @@ import pytest
 import tiktoken
 import tokenizers
 
-from tilth.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
+from tilth.llm.byte_bpe import ByteBpe
 from tilth.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
+from tilth.llm.pre_tokens import SPLIT_PATTERN
 from tilth.llm.tokenizing import vocabulary_path
 from tilth.llm.word_bpe import WordBpe
 

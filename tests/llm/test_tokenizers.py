@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,9 +14,11 @@ from tests.support import records
 from tilth.llm import jobs, tokenizing
 from tilth.llm.batches import slices
 from tilth.llm.byte_bpe import ByteBpe
+from tilth.llm.pre_tokens import SPLIT_PATTERN, pre_tokenizer
 from tilth.llm.word_bpe import WordBpe
 
 CHARACTERS = st.characters(max_codepoint=0x24F) | st.sampled_from("'stl \n\u2003\u3000Σσς\u0301中文かな한🌾") | st.just(" ")
+FRAGMENTS = [*"' \n\x1c\x85\u3000.stmdrevlSé中7½🌾", "'", " ", "'ll", "'r", "'ve"]
 
 
 def unpacked(ids):
@@ -37,6 +40,30 @@ def test_any_text_is_encoded_as_the_libraries_do(coders, byte_ids, word_ids, tex
     assert [unpacked(ids) for ids in encode_words(pa.array(texts)).to_pylist()] == [word_ids(text) for text in texts]
 
 
+@pytest.fixture(scope="module")
+def split():
+    return pre_tokenizer()
+
+
+@settings(max_examples=1_000, deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=5))
+def test_pre_tokens_are_the_matches_of_the_pattern_within_each_text(split, texts):
+    assert split(pa.array(texts)).to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+def test_every_character_is_classed_as_tiktoken_classes_it(coders, byte_ids):
+    characters = list(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    texts = ["'s ".join(characters[first : first + 256]) + "'s" for first in range(0, len(characters), 256)]
+    encoded = coders[0](pa.array(texts)).to_pylist()
+    assert [hex(ord(text[0])) for text, ids in zip(texts, encoded) if unpacked(ids) != byte_ids(text)] == []
+
+
+def test_another_pattern_decides_where_merges_stop():
+    tokenizer = ByteBpe.from_tokens([*(bytes([byte]) for byte in range(256)), b"23"], "tiny", r"\d{1,2}|\D+")
+    encoded = tokenizer.encoder()(pa.array(["123", "231", ""]))
+    assert [unpacked(ids) for ids in encoded.to_pylist()] == [[49, 50, 51], [256, 49], []]
+
+
 def test_odd_rows_are_encoded_and_decoded_whole(spark, byte_bpe, word_bpe, byte_ids, word_ids):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(100_000), " ".join(f"a{chr(code)}1{chr(code)}" for code in range(0x250))]
     docs = with_extras(documents(spark, texts, [None] * len(texts)), "ids")

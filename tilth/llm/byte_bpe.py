@@ -21,11 +21,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
 from tilth.llm.batches import map_texts
+from tilth.llm.pre_tokens import SPLIT_PATTERN, pre_tokenizer
 from tilth.llm.tokenizing import (
     ENCODED_BYTES,
     ID_TYPE,
@@ -39,9 +39,6 @@ from tilth.llm.tokenizing import (
     version_of,
 )
 
-# The pre-tokens of GPT-2, which merges never cross.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Field numbers and enumeration values of SentencePiece's ModelProto.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_SCORE, _PIECE_TYPE, _UNKNOWN_TYPE = 1, 2, 3, 2
@@ -80,7 +77,7 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
 
 @dataclass(frozen=True)
 class ByteBpe(Tokenizer):
-    """A byte-level BPE vocabulary as a serialised SentencePiece ``model``.
+    """A byte-level BPE vocabulary as a serialised SentencePiece ``model``, and how to ``split`` texts for it.
 
     A pre-token that is in the vocabulary is always one token. ``unmerged`` holds those, usually none, that merging
     alone would not arrive at.
@@ -89,7 +86,7 @@ class ByteBpe(Tokenizer):
     version: str
     model: bytes
     unmerged: Mapping[str, list[int]]
-    pattern: str
+    split: Callable[[pa.Array], pa.ListArray]
 
     @classmethod
     def from_tokens(cls, tokens: Sequence[bytes], version: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -98,7 +95,8 @@ class ByteBpe(Tokenizer):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         model, pieces = serialize_model(tokens), [to_symbols(token) for token in tokens]
         merged = SentencePieceProcessor(model_proto=model).encode(pieces, num_threads=1)
-        return cls(version, model, {pieces[rank]: [rank] for rank, ids in enumerate(merged) if ids != [rank]}, pattern)
+        unmerged = {pieces[rank]: [rank] for rank, ids in enumerate(merged) if ids != [rank]}
+        return cls(version, model, unmerged, pre_tokenizer(pattern))
 
     @classmethod
     def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -110,14 +108,14 @@ class ByteBpe(Tokenizer):
         return cls.from_tokens([tokens[rank] for rank in range(len(tokens))], version_of(Path(path)), pattern)
 
     def encoder(self) -> Callable[[pa.Array], pa.Array]:
-        processor, split = SentencePieceProcessor(model_proto=self.model), regex.compile(self.pattern).findall
+        processor = SentencePieceProcessor(model_proto=self.model)
 
         def merge(pre_tokens: pa.Array) -> pa.Array:
             pieces = [to_symbols(pre_token.encode()) for pre_token in as_strings(pre_tokens)]
             return pack_ids(map(self.unmerged.get, pieces, processor.encode(pieces, num_threads=1)))
 
         memory = WordMemory(merge)
-        return lambda texts: memory(pa.array([split(text) for text in texts.to_pylist()], pa.list_(pa.string())))
+        return lambda texts: memory(self.split(texts))
 
     def decoder(self) -> Callable[[pa.Array], pa.Array]:
         """A function from ids to the bytes that they stand for, for use within one task."""
