@@ -207,6 +207,15 @@ def test_a_folder_that_is_no_earlier_output_is_never_replaced(spark, odd, tmp_pa
     assert notes.read_text() == "keep me"
 
 
+def test_a_file_that_was_added_to_an_earlier_output_is_kept(spark, odd, tmp_path):
+    features.build_feature_table(spark, odd, str(tmp_path))
+    notes = tmp_path / "sample_features" / "notes.txt"
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        features.build_feature_table(spark, odd, str(tmp_path))
+    assert notes.read_text() == "keep me"
+
+
 def test_outputs_default_to_the_shared_folder(spark):
     assert output_dir(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert output_dir(spark, None) != output_dir(spark, None)

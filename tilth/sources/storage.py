@@ -78,8 +78,7 @@ def replacing_mode(spark: SparkSession, path: str) -> str:
     file_system, location = _on_file_system(spark, path)
     if not file_system.exists(location):
         return "errorifexists"
-    if not exists(spark, f"{path}/_SUCCESS"):
-        for entry in file_system.listStatus(location):
-            if not (name := entry.getPath().getName()).startswith(("part-", "_temporary")):
-                raise FileExistsError(f"{path} is not the output of an earlier run: it holds {name}.")
+    for entry in file_system.listStatus(location):
+        if not (name := entry.getPath().getName()).removeprefix(".").startswith(("part-", "_temporary", "_SUCCESS")):
+            raise FileExistsError(f"{path} is not just the output of an earlier run: it holds {name}.")
     return "overwrite"
