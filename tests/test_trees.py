@@ -86,12 +86,17 @@ def test_trees_depend_neither_on_the_partitioning_nor_on_other_sets(spark, monke
 
 
 def test_a_trial_scores_the_very_forest_that_its_rows_alone_give(spark):
-    small, large = Forest(trees=5, max_depth=2), Forest(trees=9, max_depth=4)
-    outcomes = run_trials(training_set(spark), [small, large], (50, 100))
-    model = small.fit(training_set(spark, (FOLD != 3) & (PERCENT == 50)))
-    correct = model.trees.tally(to_bins(POINTS, model.edges), 3, 99).argmax(axis=1) == LABELS
-    trial = outcomes.where("forest_no = 1 AND percent = 50 AND fold = 3").first()
-    assert (trial.fitted_rows, trial.test_accuracy) == (240, correct[FOLD == 3].mean())
+    tried = [Forest(trees=5, max_depth=2), Forest(trees=9, max_depth=2), Forest(trees=3, max_depth=4)]
+    outcomes = run_trials(training_set(spark), tried, (50, 100)).where("percent = 50 AND fold = 3")
+    for forest, trial in zip(tried, outcomes.orderBy("forest_no").collect(), strict=True):
+        model = forest.fit(training_set(spark, (FOLD != 3) & (PERCENT == 50)))
+        correct = model.trees.tally(to_bins(POINTS, model.edges), 3, 99).argmax(axis=1) == LABELS
+        assert (trial.fitted_rows, trial.test_accuracy) == (240, correct[FOLD == 3].mean())
+
+
+def test_each_tree_stops_at_its_own_depth(spark):
+    (model,) = Forest(trees=3, max_depth=2).fit_each(BinnedSets.of([training_set(spark)]), depths=[2, 1, 0])
+    assert np.bincount(model.trees.tree).tolist() == [7, 3, 1]
 
 
 @pytest.mark.parametrize("learner", [PRIMARY_FOREST, replace(BOOSTED_TREES, iterations=2)])

@@ -21,6 +21,7 @@ from pyspark import RDD, StorageLevel
 from tilth.models.binning import BINS, BinnedSets, Block
 from tilth.models.encoding import TrainingSet
 from tilth.models.trees import Saplings, Splits, TreeModel, Trees, against_the_rest, middle_of_gap, scramble
+from tilth.operators.passes import spare_libraries
 
 ROUNDS_PER_CHECKPOINT = 10
 # A child needs this sum of Hessians, and as much is added to it in a leaf's Newton step.
@@ -42,6 +43,7 @@ class _Residuals(NamedTuple):
 
 def _histogram(splits: Splits, depth: int, places: np.ndarray, sizes: np.ndarray, state: _Residuals) -> dict:
     """The block's summed slopes by node, feature and bin, under its set. ``places`` numbers each set's open nodes."""
+    spare_libraries()
     bins, set_no = state.block.bins, state.block.set_no
     place = places.take(splits.descend(bins, state.tree, state.row, depth))
     arrived, width = np.flatnonzero(place >= 0), bins.shape[1]
@@ -123,10 +125,11 @@ class Boosting:
         while nodes := len(saplings.frontier):
             chosen, sides = np.zeros((3, nodes)), np.zeros((2, nodes, 2))
             if is_open.any():
-                set_no, places = set_of_tree[saplings.frontier[is_open]], np.full(saplings.decided + nodes, -1)
-                places[saplings.decided :][is_open] = np.arange(len(set_no)) - np.searchsorted(set_no, set_no)
+                set_no, splits = set_of_tree[saplings.frontier[is_open]], saplings.splits()
+                places = np.full(len(splits), -1)
+                places[-nodes:][is_open] = np.arange(len(set_no)) - np.searchsorted(set_no, set_no)
                 sizes = np.bincount(set_no, minlength=set_of_tree[-1] + 1)
-                count = partial(_histogram, saplings.splits(), len(saplings.levels), places, sizes)
+                count = partial(_histogram, splits, len(saplings.levels), places, sizes)
                 by_set = states.map(count).treeReduce(_added, stages)
                 chosen[:, is_open], sides[:, is_open] = _best_splits(np.hstack([by_set[it] for it in sorted(by_set)]))
                 sums[:, is_open] = sides[:, is_open].sum(axis=2)

@@ -12,8 +12,8 @@ fewer trees or less depth is exactly the beginning of a larger one.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from tilth.models.binning import BINS, BinnedSets, Block
 from tilth.models.encoding import TrainingSet
 from tilth.models.trees import PAIRS_AT_ONCE, Saplings, Splits, TreeModel, middle_of_gap, scramble
-from tilth.operators.passes import chunks, reuse_scratch_memory
+from tilth.operators.passes import chunks, reuse_scratch_memory, spare_libraries
 
 # Nodes are searched in shards of this many, and a shard's counts are merged whenever so many parts are waiting.
 NODES_PER_SHARD = 512
@@ -55,6 +55,7 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     reuse_scratch_memory()
+    spare_libraries()
     return (row for batch in batches for row in batch.to_pylist())
 
 
@@ -68,7 +69,7 @@ class _Level:
     forest: Forest
     classes: int
     depth: int
-    splits: Splits
+    splits: Splits | None
     candidates: np.ndarray
     awaited: np.ndarray
 
@@ -78,7 +79,8 @@ class _Level:
         tasks = min(tasks, math.ceil(len(self.candidates) / NODES_PER_SHARD))
         counts = blocks.mapInArrow(self._count, "shard int, cells binary, counts binary")
         shards = counts.repartitionById(tasks, "shard").sortWithinPartitions("shard")
-        found = shards.mapInArrow(self._search, _DECISIONS).toArrow().sort_by("node")
+        # The search needs no splits, which are most of what a task would be sent.
+        found = shards.mapInArrow(replace(self, splits=None)._search, _DECISIONS).toArrow().sort_by("node")
         votes = [found[name].combine_chunks() for name in ("vote_class", "vote_value")]
         # The root of a tree that drew no row at all stays a leaf without votes.
         per_node = np.zeros((4, len(self.candidates)))
@@ -97,13 +99,14 @@ class _Level:
         tree = pairs // len(block.key)
         row = pairs - tree * len(block.key)
         node = self.splits.descend(block.bins, tree + roots[0], row, self.depth)
-        node -= len(self.splits.child) - len(self.candidates)
+        node -= len(self.splits) - len(self.candidates)
         arrived = np.flatnonzero(node >= 0)
         node, row, slots = node.take(arrived), row.take(arrived), self.candidates.shape[1]
         weight = np.searchsorted(_DRAW_LIMITS, hashes.take(pairs.take(arrived))) if self.forest.bootstrap else 1
-        first = ((node * slots * self.classes + block.class_no.take(row)) * BINS << _WEIGHT_BITS) + weight
-        bins = block.bins.take(self.candidates.take(node, axis=0).T + row * block.bins.shape[1])
-        return ((bins + np.arange(slots)[:, None] * (self.classes * BINS) << _WEIGHT_BITS) + first).ravel()
+        first = (node * (slots * self.classes) + block.class_no.take(row)) * (BINS << _WEIGHT_BITS) + weight
+        bins = block.bins.take(self.candidates.T.take(node, axis=1) + row * block.bins.shape[1])
+        slot_starts = np.arange(slots, dtype=np.int32)[:, None] * (self.classes * BINS)
+        return ((bins + slot_starts << _WEIGHT_BITS) + first).ravel()
 
     def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard_cells = NODES_PER_SHARD * self.candidates.shape[1] * self.classes * BINS
@@ -114,7 +117,9 @@ class _Level:
                     continue
                 starts = _run_starts(weighted >> _WEIGHT_BITS)
                 counts = np.add.reduceat(weighted & (2**_WEIGHT_BITS - 1), starts)
-                shard, cells = np.divmod(weighted.take(starts) >> _WEIGHT_BITS, shard_cells)
+                cells = weighted.take(starts) >> _WEIGHT_BITS
+                shard = cells // shard_cells
+                cells -= shard * shard_cells
                 firsts = _run_starts(shard)
                 parts = {"cells": _cut_into_bytes(cells, firsts), "counts": _cut_into_bytes(counts, firsts)}
                 yield pa.record_batch({"shard": shard[firsts].astype(np.int32), **parts})
@@ -145,7 +150,7 @@ class _Level:
         rows, squares = left_rows[:, :1, -1:], left_squares[:, :1, -1:]
         right_rows, right_squares = rows - left_rows, squares - up_to_each_cut(counts * (2 * right + counts))
         gains = left_squares / left_rows.clip(1) + right_squares / right_rows.clip(1) - squares / rows.clip(1)
-        gains *= (np.minimum(left_rows, right_rows) >= self.forest.min_leaf) & (self.depth < self.forest.max_depth)
+        gains *= np.minimum(left_rows, right_rows) >= self.forest.min_leaf
 
         node = np.flatnonzero(rows)
         gains = gains[node].reshape(len(node), -1)
@@ -182,16 +187,19 @@ class Forest:
     def fit(self, training: TrainingSet) -> TreeModel:
         return self.fit_each(BinnedSets.of([training]))[0]
 
-    def fit_each(self, sets: BinnedSets) -> list[TreeModel]:
-        """One forest for each set, in one Spark job per level."""
+    def fit_each(self, sets: BinnedSets, depths: Sequence[int] | None = None) -> list[TreeModel]:
+        """One forest for each set, in one Spark job per level. ``depths`` may stop each tree short of the maximum."""
         saplings = Saplings(len(sets.classes) * self.trees)
+        depth_of_tree = np.tile(depths or [self.max_depth] * self.trees, len(sets.classes))
         paths = scramble(np.zeros(1), saplings.frontier % self.trees)
         awaited = np.ones((len(paths), max(sets.classes)), bool)
         while len(paths):
             shuffled = np.argsort(scramble(paths[:, None], np.arange(2, 2 + sets.width)))
-            candidates = shuffled[:, : self.candidates(sets.width)].astype(np.int16)
+            candidates = shuffled[:, : self.candidates(sets.width)].astype(np.int16, order="F")
             level = _Level(self, max(sets.classes), len(saplings.levels), saplings.splits(), candidates, awaited)
-            split = saplings.add_level(*level.decide(sets.blocks))
+            feature, last_left, gain, *votes = level.decide(sets.blocks)
+            gain *= level.depth < depth_of_tree[saplings.frontier]
+            split = saplings.add_level(feature, last_left, gain, *votes)
             paths = scramble(paths[split, None], np.arange(2)).ravel()
             parents, awaited = saplings.levels[-1], np.zeros_like(awaited)
             passed_on = np.repeat(split, parents.votes)

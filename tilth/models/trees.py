@@ -24,6 +24,9 @@ from tilth.sources.sinks import load_parameters, save_parameters, write_table
 PAIRS_AT_ONCE = 65_536
 MIN_GAIN = 1e-6
 _STEPS_AT_ONCE = 4
+# Where the fields of a packed split begin, from the lowest bit: the bin limit, the child and the feature.
+_CHILD_BIT, _FEATURE_BIT = 8, 40
+_LIMIT_MASK, _CHILD_MASK = 2**_CHILD_BIT - 1, 2 ** (_FEATURE_BIT - _CHILD_BIT) - 1
 
 
 def scramble(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
@@ -50,28 +53,39 @@ def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, mode="wrap")
 
 
-class Splits(NamedTuple):
+class Splits:
     """Per node: rows with a ``feature`` up to bin ``last_left`` go to ``child``, the others to the node after it.
 
-    A leaf is its own child.
+    A leaf is its own child, with ``last_left`` beyond all bins. The three are packed into one number, so that a step
+    takes one look-up. The limit is stored as its complement: adding a greater bin carries over into the child.
     """
 
-    feature: np.ndarray
-    last_left: np.ndarray
-    child: np.ndarray
+    def __init__(self, feature: np.ndarray, last_left: np.ndarray, child: np.ndarray) -> None:
+        self.packed = feature.astype(np.int64) << _FEATURE_BIT
+        self.packed |= child.astype(np.int64) << _CHILD_BIT
+        self.packed |= ~last_left.astype(np.uint8)
+
+    def __len__(self) -> int:
+        return len(self.packed)
 
     def descend(self, bins: np.ndarray, node: np.ndarray, row: np.ndarray, steps: int) -> np.ndarray:
         """Where each ``row`` of ``bins`` is after up to ``steps`` steps from its ``node``."""
         flat, start = bins.ravel(), row * bins.shape[1]
-        reached, moving = node.astype(np.int64), np.arange(len(node))
-        for done in range(0, steps, _STEPS_AT_ONCE):
-            for _ in range(min(_STEPS_AT_ONCE, steps - done)):
-                node = node.astype(np.int64)
-                node = _at(self.child, node) + (_at(flat, start + _at(self.feature, node)) > _at(self.last_left, node))
-            reached[moving] = node
-            if done + _STEPS_AT_ONCE >= steps or not len(inner := np.flatnonzero(_at(self.child, node) != node)):
-                break
-            moving, start, node = _at(moving, inner), _at(start, inner), _at(node, inner)
+        reached, moving = np.empty(len(node), np.int64), np.arange(len(node))
+        for step in range(1, steps + 1):
+            split = _at(self.packed, node)
+            if step % _STEPS_AT_ONCE == 0:
+                inner = split & _LIMIT_MASK != _LIMIT_MASK - BINS
+                # Setting the rows in leaves aside costs about a step, so it waits until they are a quarter of all.
+                if 4 * np.count_nonzero(inner) <= 3 * len(inner):
+                    reached[moving], inner = node, np.flatnonzero(inner)
+                    if not len(inner):
+                        return reached
+                    moving, start, split = _at(moving, inner), _at(start, inner), _at(split, inner)
+            split += _at(flat, (split >> _FEATURE_BIT) + start)
+            split >>= _CHILD_BIT
+            node = np.bitwise_and(split, _CHILD_MASK, out=split)
+        reached[moving] = node
         return reached
 
 
@@ -139,18 +153,23 @@ class Saplings:
         return split
 
     def splits(self) -> Splits:
-        """The way to the frontier, whose nodes come last. They count as leaves, as do those that lead to none."""
-        count = len(self.frontier)
-        own = np.arange(self.decided + count, dtype=np.int32)
-        levels = [(np.zeros(count, np.int16), np.full(count, BINS, np.int8), own[self.decided :])]
-        leads, stop = own >= self.decided, self.decided
+        """The way from the roots, which come first, to the frontier, which comes last.
+
+        The frontier's nodes count as leaves. So do those that lead to none of them, and their subtrees are left out.
+        """
+        leads, deeper = np.ones(len(self.frontier), bool), []
+        feature, last_left = np.zeros(len(leads), np.int16), np.full(len(leads), BINS, np.int8)
         for level in reversed(self.levels):
-            nodes = slice(stop - len(level.child), stop)
-            leads[nodes] = live = leads[level.child] | leads[level.child + (level.child >= stop)]
-            child = np.where(live, level.child, own[nodes])
-            levels.append((level.feature, np.where(live, level.last_left, BINS), child))
-            stop = nodes.start
-        return Splits(*map(np.concatenate, zip(*reversed(levels))))
+            live = leads[::2] | leads[1::2]
+            children = np.flatnonzero(np.repeat(live, 2))
+            deeper.append((_at(feature, children), _at(last_left, children)))
+            leads = np.zeros(len(level.child), bool)
+            leads[level.last_left < BINS] = live
+            feature, last_left = level.feature, np.where(leads, level.last_left, BINS)
+        feature, last_left = map(np.concatenate, zip((feature, last_left), *reversed(deeper)))
+        child, inner = np.arange(len(feature), dtype=np.int32), np.flatnonzero(last_left < BINS)
+        child[inner] = np.arange(len(leads), len(child), 2)
+        return Splits(feature, last_left, child)
 
     def trees(self) -> Trees:
         """The finished trees."""

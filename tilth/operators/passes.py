@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 FAN_IN = 64
 # From this many rows per core on, a table's own file splits keep the cluster busy.
 WELL_SPLIT_ROWS = 1_000_000
+# Loading NumPy, Arrow or pandas makes more objects than this; a task's own functions make far fewer.
+_LIBRARY_OBJECTS = 20_000
 
 
 def reuse_scratch_memory() -> None:
@@ -27,6 +30,15 @@ def reuse_scratch_memory() -> None:
     np.empty(30 * 2**20, np.uint8)
 
 
+def spare_libraries() -> None:
+    """Call at the start of a task that is one of very many short ones.
+
+    A worker collects its garbage after every task, and would spend some 30 ms on the loaded libraries each time.
+    """
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
+        gc.freeze()
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix; null entries become NaN."""
     if isinstance(vectors, pa.ChunkedArray):
