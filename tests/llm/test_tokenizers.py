@@ -82,11 +82,13 @@ def test_a_whole_pre_token_wins_even_if_no_merge_leads_to_it():
     assert tokenizer.decoder()(pa.array([np.array([97, 259], "<u4").tobytes(), b""])).to_pylist() == [None, b""]
 
 
-def test_forgetting_words_changes_no_ids(monkeypatch, byte_bpe, byte_ids):
+def test_forgetting_words_changes_no_ids(monkeypatch, byte_bpe, word_bpe, byte_ids, word_ids):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 10)
-    encode, texts = byte_bpe.encoder(), [prose(30, seed) for seed in range(20)]
-    encoded = [ids for part in slices(pa.array(texts), 400) for ids in encode(part).to_pylist()]
-    assert list(map(unpacked, encoded)) == list(map(byte_ids, texts))
+    monkeypatch.setattr("tilth.llm.word_bpe.FREQUENT_WORDS", 4)
+    texts = [prose(30, seed, "abAé,") for seed in range(20)]
+    for encode, expected in (byte_bpe.encoder(), byte_ids), (word_bpe.encoder(), word_ids):
+        encoded = [ids for part in slices(pa.array(texts), 400) for ids in encode(part).to_pylist()]
+        assert list(map(unpacked, encoded)) == list(map(expected, texts))
 
 
 def test_unsuitable_vocabularies_are_refused():

@@ -80,13 +80,13 @@ def as_strings(words: pa.Array) -> list[str]:
 class WordMemory:
     """Encodes texts that are cut into independent words, passing each different word to ``encode_words`` once."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]) -> None:
-        self.encode_words = encode_words
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], capacity: int | None = None) -> None:
+        self.encode_words, self.capacity = encode_words, capacity or REMEMBERED_WORDS
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, texts: pa.ListArray) -> pa.Array:
         # Frequent words turn up early, so the first ones are those worth keeping.
-        known = min(len(self.words), REMEMBERED_WORDS)
+        known = min(len(self.words), self.capacity)
         coded = pa.concat_arrays([self.words[:known], texts.flatten().cast(pa.string())]).dictionary_encode()
         self.words = coded.dictionary
         self.ids = pa.concat_arrays([self.ids[:known], self.encode_words(self.words[known:])])

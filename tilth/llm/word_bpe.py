@@ -14,7 +14,10 @@ import pyarrow.compute as pc
 import regex
 import tokenizers
 
-from tilth.llm.tokenizing import Tokenizer, WordMemory, as_strings, concatenate, pack_ids, to_symbols, version_of
+from tilth.llm.tokenizing import Tokenizer, WordMemory, as_strings, pack_ids, to_symbols, version_of
+
+# A task remembers so many words as written. Rarer ones mostly differ from known ones only in case or punctuation.
+FREQUENT_WORDS = 50_000
 
 # The normalisers and pre-tokenizers of such a vocabulary. With these, no token depends on another word.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -42,7 +45,7 @@ def _latin_split_pattern() -> str:
 class WordBpe(Tokenizer):
     """Gives the ids that ``tokenizers`` gives a whole text when it adds no special tokens.
 
-    Each different word is encoded once per task. Most of the library's time goes into tracking offsets through
+    Each different pre-token is encoded once per task. Most of the library's time goes into tracking offsets through
     normalisation, so Latin words are lower-cased and split here and passed straight to its BPE model.
     """
 
@@ -63,13 +66,16 @@ class WordBpe(Tokenizer):
         tokenizer, split = tokenizers.Tokenizer.from_str(self.definition), re.compile(_latin_split_pattern()).findall
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
+        def of_pre_tokens(pre_tokens: pa.Array) -> pa.Array:
+            visible = as_strings(pc.ascii_trim_whitespace(pre_tokens))
+            symbols = [it if it.isascii() else to_symbols(it.encode()) for it in visible]
+            return pack_ids([token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, symbols))
+
         def of_latin_words(words: pa.Array) -> pa.Array:
             # All words are split in one call. The space after each comes out as a pre-token, and gets no ids.
-            pre_tokens = pa.array(split(" ".join([*as_strings(words), ""]).lower()), pa.string()).dictionary_encode()
-            symbols = (to_symbols(it.strip(" ").encode()) for it in as_strings(pre_tokens.dictionary))
-            ids = pack_ids([token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, symbols))
-            ends = np.flatnonzero(pre_tokens.indices.to_numpy() == pre_tokens.dictionary.index(" ").as_py())
-            return concatenate(ids.take(pre_tokens.indices), np.diff(ends, prepend=-1))
+            pre_tokens = pa.array(split(" ".join([*as_strings(words), ""]).lower()), pa.string())
+            ends = pc.indices_nonzero(pc.equal(pre_tokens, " ")).to_numpy() + 1
+            return pre_token_memory(pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pre_tokens))
 
         def of_words(words: pa.Array) -> pa.Array:
             unusual = pc.match_substring_regex(words, _NOT_LATIN)
@@ -79,5 +85,5 @@ class WordBpe(Tokenizer):
             latin = of_latin_words(pc.if_else(unusual, "", words))
             return pc.replace_with_mask(latin, unusual, pack_ids(encoding.ids for encoding in encoded))
 
-        memory = WordMemory(of_words)
-        return lambda texts: memory(pc.ascii_split_whitespace(texts))
+        pre_token_memory, word_memory = WordMemory(of_pre_tokens), WordMemory(of_words, FREQUENT_WORDS)
+        return lambda texts: word_memory(pc.ascii_split_whitespace(texts))
