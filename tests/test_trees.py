@@ -1,4 +1,4 @@
-"""The tree learners against brute force, and what their saved models look like."""
+"""The tree learners against trees grown node by node from the rows, and what their saved models look like."""
 
 from dataclasses import replace
 
@@ -6,20 +6,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
-from tilth.models import binning, forests
-from tilth.models.binning import BinnedSets, to_bins
+from tilth.models import binning, boosting, forests, lots, tree_model
+from tilth.models.binning import BINS, BinnedSets, Block, to_bins
 from tilth.models.boosting import Boosting
 from tilth.models.classifier import Classifier
 from tilth.models.encoding import TrainingSet
-from tilth.models.forests import Forest
-from tilth.models.trees import Splits
+from tilth.models.forests import Forest, shared_rules
+from tilth.models.gini import child_paths, root_paths
 from tilth.models.trials import run_trials
 from tilth.plans.training import BOOSTED_TREES, PRIMARY_FOREST
 from tilth.sources.tables import complete_samples, read_samples
 
 RNG = np.random.default_rng(0)
 POINTS = RNG.integers(0, 6, (600, 4)).astype(float)
+# A third of the rows are copies, which no split can part.
+POINTS[::3] = POINTS[0]
 LABELS = ((POINTS[:, 0] + POINTS[:, 1] * POINTS[:, 2] / 5 + RNG.normal(0, 1, 600)) // 3).clip(0, 2).astype(np.int32)
 FOLD, PERCENT = np.arange(600) % 5 + 1, np.arange(600) // 300 * 50 + 50
 
@@ -27,85 +30,187 @@ FOLD, PERCENT = np.arange(600) % 5 + 1, np.arange(600) // 300 * 50 + 50
 def training_set(spark, chosen=slice(None), points=POINTS):
     columns = {"sample_id": np.arange(600), "vector": points, "class_no": LABELS, "fold": FOLD, "percent": PERCENT}
     table = pa.table({name: list(values[chosen]) for name, values in columns.items()})
-    return TrainingSet(spark.createDataFrame(table), len(table), 3)
+    return TrainingSet(spark.createDataFrame(table).coalesce(2), len(table), 3)
 
 
-def leaves(model, root):
-    splits = Splits(model.trees.feature, model.trees.last_left, model.trees.child)
-    return splits.descend(to_bins(POINTS, model.edges), np.full(600, root), np.arange(600), 99)
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Tasks so small that 600 rows take every path of a large table."""
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 70)
+    monkeypatch.setattr(lots, "SUBTREE_ROWS", 60)
+    monkeypatch.setattr(forests, "LEVELS_PER_DEAL", 3)
+    monkeypatch.setattr(boosting, "SUBTREE_ROWS", 300)
+    monkeypatch.setattr(tree_model, "SHARD_NODES", 40)
+    monkeypatch.setattr(tree_model, "BATCH_VOTES", 700)
 
 
-def impurity(labels):
-    return len(labels) - (np.bincount(labels) ** 2).sum() / len(labels)
+def grown(bins, figures, candidates, worth, allowed, depth, rows, node=1):
+    """{node: (feature, last left bin, gain, summed figures)}, by trying every cut on the rows themselves."""
+    best, total = (0, BINS, 0.0), figures[rows].sum(axis=0)
+    for feature in candidates(node) if depth else ():
+        present = np.unique(bins[rows, feature]).tolist()
+        for low, high in zip(present, present[1:]):
+            left = figures[rows[bins[rows, feature] <= low]].sum(axis=0)
+            gain = worth(left) + worth(total - left) - worth(total)
+            if allowed(left, total - left) and gain > max(best[2], 1e-6):
+                best = feature, (low + high - 1) // 2, gain
+    nodes, goes_right = {node: (*best, total)}, bins[rows, best[0]] > best[1]
+    for side in (0, 1) if best[2] else ():
+        nodes |= grown(bins, figures, candidates, worth, allowed, depth - 1, rows[goes_right == side], 2 * node + side)
+    return nodes
+
+
+def leaf_figures(tree, bins):
+    def leaf(row, node=1):
+        feature, last_left, _, figures = tree[node]
+        return figures if last_left == BINS else leaf(row, 2 * node + int(row[feature] > last_left))
+
+    return np.array([leaf(row) for row in bins])
+
+
+def plain_forest(forest, sets):
+    block, (rules, _) = Block.of(*sets.blocks.collect()), shared_rules([forest], sets)
+
+    def path(tree, node):
+        return root_paths(tree) if node == 1 else child_paths(path(tree, node // 2))[[node % 2]]
+
+    def allowed(left, right):
+        return min(left.sum(), right.sum()) >= forest.min_leaf and (left + right).sum() >= forest.min_split
+
+    def plain_tree(tree):
+        weights = rules.weights(block, np.arange(len(block.key)), tree)
+        return grown(
+            block.bins,
+            np.eye(3)[block.class_no] * weights[:, None],
+            lambda node: rules.candidates(tree, path(tree, node))[:, 0],
+            lambda counts: (counts**2).sum() / counts.sum(),
+            allowed,
+            forest.max_depth,
+            np.flatnonzero(weights),
+        )
+
+    return [plain_tree(np.array([tree])) for tree in range(forest.trees)]
+
+
+def plain_shares(trees, edges):
+    counts = np.array([leaf_figures(tree, to_bins(POINTS, edges)) for tree in trees])
+    return (counts / counts.sum(axis=2, keepdims=True)).astype(np.float32).mean(axis=0, dtype=float)
+
+
+def assert_same_trees(model, trees):
+    found = {(it.tree, it.node): (it.feature, it.last_left, it.gain) for it in model.nodes().collect()}
+    assert found == {
+        (number, node): (feature, last_left, pytest.approx(gain, rel=1e-4, abs=1e-4))
+        for number, tree in enumerate(trees)
+        for node, (feature, last_left, gain, _) in tree.items()
+    }
+
+
+def scored(spark, model):
+    rows = model.probabilities(training_set(spark).rows, "sample_id").collect()
+    return np.array([row.probabilities for row in sorted(rows, key=lambda row: row.sample_id)])
+
+
+@pytest.mark.parametrize(
+    "forest", [Forest(6, 20), Forest(3, 3, min_leaf=7, bootstrap=False), Forest(3, 9, min_split=40), Forest(2, 0)]
+)
+def test_every_node_takes_the_allowed_split_of_greatest_gini_decrease(spark, forest):
+    sets = BinnedSets.of([training_set(spark)])
+    assert_same_trees(forest.fit_each(sets)[0], plain_forest(forest, sets))
+
+
+def test_a_forest_depends_neither_on_where_it_grows_nor_on_other_sets(spark, tiny_tasks):
+    forest, alone = Forest(trees=5, max_depth=4), BinnedSets.of([training_set(spark, FOLD != 1)])
+    sets = BinnedSets.of([training_set(spark, FOLD == 1), training_set(spark, np.flatnonzero(FOLD != 1)[::-1])])
+    model, trees = forest.fit_each(sets)[1], plain_forest(forest, alone)
+    assert_same_trees(model, trees)
+    assert scored(spark, model) == pytest.approx(plain_shares(trees, alone.edges[0]), abs=1e-6)
+
+
+def test_no_task_gets_more_rows_than_its_bound(spark, tiny_tasks):
+    sets = BinnedSets.of([training_set(spark)])
+    ripe = next(forests.grow(sets, shared_rules([Forest(trees=20)], sets)[0])).ripe
+    sizes = ripe.meet(lambda block, _: pa.table({"rows": [len(block.key)]}), "rows long").toPandas().rows
+    assert len(sizes) > 5 and sizes.max() <= 3 * lots.SUBTREE_ROWS
+
+
+def test_bootstrap_weights_are_poisson_draws(spark):
+    sets = BinnedSets.of([training_set(spark)])
+    block, (rules, _) = Block.of(*sets.blocks.collect()), shared_rules([Forest()], sets)
+    weights = rules.weights(block, np.tile(np.arange(600), 100), np.arange(100).repeat(600))
+    assert [weights.mean(), weights.var(), (weights == 0).mean()] == pytest.approx([1, 1, 1 / np.e], abs=0.03)
+
+
+@pytest.mark.parametrize("task_rows", [10, 450, 10_000])
+def test_boosting_takes_the_best_newton_steps_wherever_its_nodes_are_split(spark, monkeypatch, tiny_tasks, task_rows):
+    monkeypatch.setattr(boosting, "SUBTREE_ROWS", task_rows)
+    model = Boosting(iterations=2, max_depth=4, rate=0.5, settled=1e-9).fit(training_set(spark))
+    bins, margins, trees = to_bins(POINTS, model.edges), np.zeros((3, 600), np.float32), []
+    rules = lambda _: range(4), lambda sums: sums[0] ** 2 / (sums[1] + 1), lambda *sides: min(np.array(sides).T[1]) >= 1
+    for class_no in [0, 1, 2] * 2:
+        belief = 1 / (1 + 2 * np.exp(-margins[class_no].astype(float)))
+        slopes = np.ceil(np.column_stack([(LABELS == class_no) - belief, belief * (1 - belief)]) * 2**20) / 2**20
+        trees.append(grown(bins, slopes, *rules, 4, np.arange(600)))
+        gradient, hessian = leaf_figures(trees[-1], bins).T
+        margins[class_no] += (0.5 * gradient / (hessian + 1)).astype(np.float32)
+    assert_same_trees(model, trees)
+    beliefs = 1 / (1 + 2 * np.exp(-margins.T))
+    assert scored(spark, model) == pytest.approx(beliefs / beliefs.sum(axis=1, keepdims=True), abs=1e-5)
 
 
-def same_trees(left, right):
-    return all(map(np.array_equal, left.trees, right.trees)) and np.array_equal(left.edges, right.edges)
-
-
-def test_a_stump_takes_the_split_of_greatest_gini_decrease(spark, monkeypatch):
-    monkeypatch.setattr(Forest, "candidates", lambda _, width: width)
-    stump = Forest(trees=1, max_depth=1, bootstrap=False).fit(training_set(spark))
-    sides = [POINTS[:, feature] <= limit for feature in range(4) for limit in range(5)]
-    best = max(impurity(LABELS) - impurity(LABELS[left]) - impurity(LABELS[~left]) for left in sides)
-    assert stump.trees.gain[0] == pytest.approx(best, rel=1e-5)
-    left, shares = leaves(stump, 0) == 1, stump.trees.tally(to_bins(POINTS, stump.edges), 3, 1)
-    assert np.allclose(shares[left], np.bincount(LABELS[left], minlength=3) / left.sum())
-
-
-@pytest.mark.parametrize("max_depth, min_leaf", [(3, 1), (20, 7)])
-def test_depth_and_leaf_size_are_respected(spark, max_depth, min_leaf):
-    model = Forest(1, max_depth, min_leaf, bootstrap=False).fit(training_set(spark))
-    sizes = np.unique(leaves(model, 0), return_counts=True)[1]
-    assert 1 < len(sizes) <= 2**max_depth and sizes.min() >= min_leaf
-
-
-def test_boosting_leaves_hold_the_penalised_newton_step(spark):
-    model = Boosting(iterations=2, max_depth=3, rate=0.5, settled=1e-9).fit(training_set(spark))
-    margins = np.zeros((600, 3))
-    for tree in range(6):
-        belief = 1 / (1 + 2 * np.exp(-margins[:, tree % 3]))
-        leaf = leaves(model, np.flatnonzero(model.trees.tree == tree)[0])
-        steps = np.bincount(leaf, (LABELS == tree % 3) - belief) / (np.bincount(leaf, belief * (1 - belief)) + 1)
-        assert model.trees.vote_value[leaf] == pytest.approx(0.5 * steps[leaf], abs=1e-4) and len(set(leaf)) > 4
-        margins[:, tree % 3] += 0.5 * steps[leaf]
+def test_boosting_draws_alike_whatever_the_partitioning_and_the_other_sets(spark, request):
+    learner = Boosting(iterations=3, max_depth=3, settled=0.9)
+    alone = learner.fit(training_set(spark, FOLD != 1))
+    request.getfixturevalue("tiny_tasks")
+    sets = [training_set(spark, [0]), training_set(spark, np.flatnonzero(FOLD != 1)[::-1])]
+    assert sorted(learner.fit_each(BinnedSets.of(sets))[1].subtrees.collect()) == sorted(alone.subtrees.collect())
 
 
 def test_equal_points_of_different_classes_stay_in_one_leaf(spark):
     model = Forest(trees=1, bootstrap=False).fit(training_set(spark, points=np.ones((600, 2))))
-    assert model.trees.vote_value == pytest.approx(np.bincount(LABELS) / 600)
+    (leaf,) = model.subtrees.collect()
+    assert leaf.node == [1] and leaf.vote_value == pytest.approx(np.bincount(LABELS) / 600)
 
 
-@pytest.mark.parametrize("learner", [Forest(trees=40, max_depth=5), Boosting(iterations=3, max_depth=3, settled=0.9)])
-def test_trees_depend_neither_on_the_partitioning_nor_on_other_sets(spark, monkeypatch, learner):
-    alone = learner.fit(training_set(spark, FOLD != 1))
-    monkeypatch.setattr(binning, "BLOCK_ROWS", 27)
-    monkeypatch.setattr(forests, "NODES_PER_SHARD", 64)
-    sets = [training_set(spark, FOLD == 1), training_set(spark, np.flatnonzero(FOLD != 1)[::-1])]
-    assert same_trees(learner.fit_each(BinnedSets.of(sets))[1], alone)
+def test_a_trial_scores_the_very_forest_that_its_rows_alone_give(spark, tiny_tasks):
+    tried = [Forest(5, 1), Forest(9, 2), Forest(3, 4), Forest(3, 3, min_leaf=9, bootstrap=False)]
+    outcomes = run_trials(training_set(spark), tried, (50, 100), score_fitted=True).where("percent = 50 AND fold = 3")
+    fitted = (FOLD != 3) & (PERCENT == 50)
+    sets = BinnedSets.of([training_set(spark, fitted)])
+    for forest, trial in zip(tried, outcomes.orderBy("forest_no").collect(), strict=True):
+        correct = plain_shares(plain_forest(forest, sets), sets.edges[0]).argmax(axis=1) == LABELS
+        assert trial[3:] == (240, correct[FOLD == 3].mean(), correct[fitted].mean())
 
 
-def test_a_trial_scores_the_very_forest_that_its_rows_alone_give(spark):
-    tried = [Forest(trees=5, max_depth=2), Forest(trees=9, max_depth=2), Forest(trees=3, max_depth=4)]
-    outcomes = run_trials(training_set(spark), tried, (50, 100)).where("percent = 50 AND fold = 3")
-    for forest, trial in zip(tried, outcomes.orderBy("forest_no").collect(), strict=True):
-        model = forest.fit(training_set(spark, (FOLD != 3) & (PERCENT == 50)))
-        correct = model.trees.tally(to_bins(POINTS, model.edges), 3, 99).argmax(axis=1) == LABELS
-        assert (trial.fitted_rows, trial.test_accuracy) == (240, correct[FOLD == 3].mean())
+def test_what_the_driver_sends_to_tasks_does_not_grow_with_the_forest(spark, small, medium, monkeypatch):
+    dumps, sent, nodes = cloudpickle.dumps, [], []
+
+    def measured(*arguments):
+        pickled = dumps(*arguments)
+        sent[-1] = max(sent[-1], len(pickled))
+        return pickled
+
+    monkeypatch.setattr(cloudpickle, "dumps", measured)
+    for data_dir in (small, medium):
+        sent.append(0)
+        samples = complete_samples(read_samples(spark, data_dir))
+        fitted = Classifier.fit(samples, Forest(trees=20))
+        fitted.predict(samples)
+        nodes.append(fitted.model.nodes().count())
+    assert nodes[1] > 3 * nodes[0] and sent[1] <= 1.02 * sent[0] < 100_000
 
 
-def test_each_tree_stops_at_its_own_depth(spark):
-    (model,) = Forest(trees=3, max_depth=2).fit_each(BinnedSets.of([training_set(spark)]), depths=[2, 1, 0])
-    assert np.bincount(model.trees.tree).tolist() == [7, 3, 1]
+@pytest.mark.parametrize("settings", [{"trees": 0}, {"max_depth": 62}, {"min_leaf": 0}])
+def test_impossible_forests_are_refused(settings):
+    with pytest.raises(ValueError, match="A forest needs"):
+        Forest(**settings)
 
 
 @pytest.mark.parametrize("learner", [PRIMARY_FOREST, replace(BOOSTED_TREES, iterations=2)])
-def test_saved_trees_of_a_large_table_keep_their_depth_and_differ_at_the_root(spark, data_root, out, learner):
-    Classifier.fit(complete_samples(read_samples(spark, str(data_root / "sf0.1"))), learner).save(spark, out)
-    nodes = pd.read_parquet(f"{out}/TreeModel/nodes", columns=["node", "tree", "feature", "last_left", "child"])
-    nodes = nodes.sort_values("node", ignore_index=True)
-    level, depth = nodes.drop_duplicates("tree"), 0
-    assert len(level.drop_duplicates(["feature", "last_left"])) >= 7
-    while len(inner := level[level.child != level.node]):
-        level, depth = nodes.iloc[np.concatenate([inner.child, inner.child + 1])], depth + 1
-    assert depth == learner.max_depth
+def test_saved_trees_of_a_large_table_keep_their_depth_and_differ_at_the_root(spark, data_root, tmp_path, learner):
+    samples = complete_samples(read_samples(spark, str(data_root / "sf0.1")))
+    Classifier.fit(samples, learner).save(spark, str(tmp_path / "model"))
+    (folder,), columns = tmp_path.rglob("subtrees"), ["node", "feature", "last_left"]
+    nodes = pd.read_parquet(folder, columns=columns).explode(columns)
+    assert len(nodes[nodes.node == 1].drop_duplicates()) >= 7
+    assert int(nodes.node.max()).bit_length() - 1 == learner.max_depth

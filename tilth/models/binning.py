@@ -7,7 +7,7 @@ bins of its own, from the quantiles of its own rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any, NamedTuple
@@ -25,6 +25,7 @@ BINS = 32
 # The size of the blocks decides how the work is spread, and has no effect on any tree.
 BLOCK_ROWS = 262_144
 LEAST_BLOCK_ROWS = 2_048
+BLOCK_COLUMNS = "bins binary, class_no binary, key binary, held_out binary"
 
 
 def to_bins(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -32,61 +33,110 @@ def to_bins(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.column_stack(list(map(np.searchsorted, edges, points.T))).astype(np.int8)
 
 
+def within_boxes(columns: np.ndarray, boxes: pa.Table) -> Iterator[np.ndarray]:
+    """For each box, which rows have all their bins between its ``low`` and ``high``. ``columns`` are by feature."""
+    for low, high in zip(to_matrix(boxes["low"]).tolist(), to_matrix(boxes["high"]).tolist()):
+        inside = np.ones(columns.shape[1], bool)
+        for column, first, last in zip(columns, low, high):
+            if first > 0:
+                inside &= column >= first
+            if last < BINS - 1:
+                inside &= column <= last
+        yield inside
+
+
+def pairs_in_boxes(
+    columns: np.ndarray, boxes: pa.Table, at_once: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Runs of boxes that hold about ``at_once`` rows, each with the box, counted within the run, and row of a pair."""
+    first, members, held = 0, [], 0
+    for stop, inside in enumerate(within_boxes(columns, boxes), start=1):
+        members.append(np.flatnonzero(inside))
+        held += len(members[-1])
+        if held >= at_once or stop == len(boxes):
+            box = np.repeat(np.arange(len(members)), list(map(len, members)))
+            yield slice(first, stop), box, np.concatenate(members)
+            first, members, held = stop, [], 0
+
+
 class Block(NamedTuple):
-    """Some rows of one training set. Whatever is drawn at random for a row is a hash of its ``key``."""
+    """Some rows of one training set. Whatever is drawn at random for a row is a hash of its ``key``.
+
+    Rows that are ``held_out`` travel along to be tested, and teach nothing.
+    """
 
-    set_no: int
     bins: np.ndarray
     class_no: np.ndarray
     key: np.ndarray
+    held_out: np.ndarray
 
     @classmethod
-    def of(cls, stored: Mapping[str, Any]) -> Block:
-        key = np.frombuffer(stored["key"], np.uint64)
-        bins = np.frombuffer(stored["bins"], np.int8).reshape(len(key), -1)
-        return cls(stored["set_no"], bins, np.frombuffer(stored["class_no"], np.int32), key)
+    def of(cls, *stored: Mapping[str, Any]) -> Block:
+        """All rows of one or more ``stored`` blocks."""
+        bins, class_no, key, held_out = (
+            np.frombuffer(b"".join(part[name] for part in stored), kind)
+            for name, kind in zip(cls._fields, (np.int8, np.int32, np.uint64, bool))
+        )
+        return cls(bins.reshape(len(key), -1), class_no, key, held_out)
+
+    def take(self, rows: np.ndarray) -> Block:
+        return Block(*(column.take(rows, axis=0) for column in self))
+
+    def columns(self) -> np.ndarray:
+        """The bins by feature instead of by row."""
+        return np.ascontiguousarray(self.bins.T)
+
+    def stored(self) -> dict[str, bytes]:
+        return {name: column.tobytes() for name, column in self._asdict().items()}
 
 
 @dataclass(frozen=True)
 class BinnedSets:
-    """A table of ``blocks``, the bin ``edges`` by set and feature, and each set's number of ``classes``."""
+    """A table of ``blocks``, the bin ``edges`` by set and feature, and each set's number of ``classes`` and ``rows``.
+
+    A block has a ``set_no`` and a ``part`` below ``parts``.
+    """
 
     blocks: DataFrame
     edges: np.ndarray
     classes: list[int]
+    rows: list[int]
+    parts: int
 
     @classmethod
     def of(cls, sets: Sequence[TrainingSet]) -> BinnedSets:
         tagged = (
-            training.rows.select("sample_id", "vector", "class_no", F.lit(set_no).alias("set_no"))
+            training.rows.selectExpr("sample_id", "vector", "class_no", f"{set_no} AS set_no", "false AS held_out")
             for set_no, training in enumerate(sets)
         )
-        largest = max(training.row_count for training in sets)
-        return cls.of_tagged(reduce(DataFrame.union, tagged), [training.classes for training in sets], largest)
+        return cls.of_tagged(reduce(DataFrame.union, tagged), [training.classes for training in sets])
 
     @classmethod
-    def of_tagged(cls, rows: DataFrame, classes: list[int], largest: int) -> BinnedSets:
-        """From training rows that have a ``set_no``, of which the ``largest`` set has so many."""
+    def of_tagged(cls, rows: DataFrame, classes: list[int]) -> BinnedSets:
+        """From encoded rows with a ``set_no``. Those that are ``held_out`` have no say in the edges."""
         width, shares = len(rows.select("vector").first()[0]), [step / BINS for step in range(1, BINS)]
-        quantiles = F.array(*(F.percentile_approx(F.col("vector")[feature], shares) for feature in range(width)))
-        edges = np.zeros((len(classes), width, BINS - 1))
-        for set_no, found in rows.groupBy("set_no").agg(quantiles).collect():
-            edges[set_no] = found
+        taught = (F.when(~F.col("held_out"), F.col("vector")[feature]) for feature in range(width))
+        quantiles = F.array(*(F.percentile_approx(values, shares) for values in taught))
+        edges, sizes = np.zeros((len(classes), width, BINS - 1)), [0] * len(classes)
+        for set_no, size, found in rows.groupBy("set_no").agg(F.count("*"), quantiles).collect():
+            sizes[set_no], edges[set_no] = size, found if found[0] else 0
 
         def pack(table: pa.Table) -> pa.Table:
-            set_no = table["set_no"][:1]
-            arrays = {name: table[name].to_numpy() for name in ("class_no", "key")}
-            arrays["bins"] = to_bins(to_matrix(table["vector"]), edges[set_no[0].as_py()])
-            return pa.table({"set_no": set_no, **{name: [array.tobytes()] for name, array in arrays.items()}})
-
-        cores, full_blocks = rows.sparkSession.sparkContext.defaultParallelism, math.ceil(largest / BLOCK_ROWS)
-        per_set = max(2, full_blocks, min(math.ceil(cores / len(classes)), largest // LEAST_BLOCK_ROWS))
-        tasks = min(len(classes) * per_set, max(cores, len(classes) * largest // BLOCK_ROWS))
-        block_no = f"int(set_no * {per_set} + pmod(key, {per_set})) AS block_no"
-        dealt = rows.selectExpr("set_no", "vector", "class_no", "xxhash64(sample_id) AS key").selectExpr("*", block_no)
+            (place,) = table.select(["set_no", "part"])[:1].to_pylist()
+            bins = to_bins(to_matrix(table["vector"]), edges[place["set_no"]])
+            block = Block(bins, *(table[name].to_numpy() for name in Block._fields[1:]))
+            return pa.Table.from_pylist([place | block.stored()])
+
+        cores, largest = rows.sparkSession.sparkContext.defaultParallelism, max(sizes)
+        for_all_cores = min(math.ceil(cores / len(classes)), largest // LEAST_BLOCK_ROWS)
+        parts = max(2, math.ceil(largest / BLOCK_ROWS), for_all_cores)
+        tasks = min(len(classes) * parts, max(cores, sum(sizes) // BLOCK_ROWS))
+        dealt = rows.selectExpr("set_no", "vector", "class_no", "held_out", "xxhash64(sample_id) AS key").selectExpr(
+            "*", f"pmod(key, {parts}) AS part", f"int(set_no * {parts} + pmod(key, {parts})) AS block_no"
+        )
         blocks = dealt.repartitionById(tasks, "block_no").groupBy("block_no")
-        schema = "set_no int, bins binary, class_no binary, key binary"
-        return cls(checkpoint(blocks.applyInArrow(pack, schema)), edges, classes)
+        packed = blocks.applyInArrow(pack, f"set_no long, part long, {BLOCK_COLUMNS}")
+        return cls(checkpoint(packed), edges, classes, sizes, parts)
 
     @property
     def width(self) -> int:

@@ -1,71 +1,246 @@
 """Gradient-boosted trees, one series for each class against the rest, by Newton steps.
 
-The trees of a round grow together, level by level. For each level, tasks add up their rows' gradients and
-Hessians by node, feature and bin, and Spark merges these histograms, whose size is set by the depth alone. The
-rows' margins stay with their blocks on the executors, and are checkpointed every few rounds.
+The trees of a round grow together, and every drawn row remembers its node from level to level. Tasks add up their
+rows' gradients and Hessians by node, feature and bin, but only for the lighter of two siblings: the other's sums are
+what is left of their parent's. Spark merges these histograms tree by tree and searches them on the executors. Once
+all nodes fit a task, the rows are shuffled by node and the remaining levels are finished there.
 
-A fit takes up to a thousand short passes, and planning a query for each would cost more than running it. So this
-is the one place where the library works on an RDD.
+The rows' margins stay with their blocks. Every few rounds they are checkpointed, and the trees, whose size is set
+by the depth alone, leave the driver for a table.
+
+A fit takes hundreds of short passes, and planning a query for each would cost more than running it. So these
+passes work on RDDs. Their elements are plain tuples, since a class would be pickled along with each instance.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import zip_longest
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tilth.models.binning import BINS, BinnedSets, Block
 from tilth.models.encoding import TrainingSet
-from tilth.models.trees import Saplings, Splits, TreeModel, Trees, against_the_rest, middle_of_gap, scramble
-from tilth.operators.passes import spare_libraries
+from tilth.models.tree_model import TreeModel
+from tilth.models.trees import MIN_GAIN, PAIRS_AT_ONCE, Saplings, Splits, Subtrees, Trees, middle_of_gap, scramble
+from tilth.operators.passes import chunks, reuse_scratch_memory, spare_libraries
+from tilth.sources.storage import checkpoint
 
 ROUNDS_PER_CHECKPOINT = 10
+# A node with at most so many drawn rows fits a task, which finishes nodes with about as many in all.
+SUBTREE_ROWS = 2**19
 # A child needs this sum of Hessians, and as much is added to it in a leaf's Newton step.
 MIN_HESSIAN = 1.0
 # Gradients are rounded to multiples of this, which makes their sums independent of the order of addition.
 _GRAIN = 2.0**-20
-_FAN_IN = 16
+# Less work than this, in rows or in histograms, is not worth a task of its own.
+_LEAST_ROWS, _LEAST_HISTOGRAMS = 2**12, 2**11
+
+
+class _Level(NamedTuple):
+    """Per node: the ``chosen`` feature, last left bin and gain, and the summed slopes of its two ``sides``."""
+
+    chosen: np.ndarray
+    sides: np.ndarray
+
+    @classmethod
+    def best(cls, histograms: np.ndarray) -> _Level:
+        """From the slopes summed by node, kind of slope, feature and bin."""
+        left = histograms.swapaxes(0, 1).cumsum(axis=3)
+        whole = left[:, :, :1, -1:]
+        right = whole - left
+        left_worth, right_worth, worth = (sums[0] ** 2 / (sums[1] + MIN_HESSIAN) for sums in (left, right, whole))
+        gains = (left_worth + right_worth - worth) * (np.minimum(left[1], right[1]) >= MIN_HESSIAN)
+        at = np.arange(len(gains)), *np.divmod(gains.reshape(len(gains), -1).argmax(axis=1), BINS)
+        chosen = at[1], middle_of_gap(left[1, at[0], at[1]], at[2]), gains[at]
+        return cls(np.column_stack(chosen), np.stack([left[:, *at].T, right[:, *at].T], axis=1))
+
+    @classmethod
+    def without_rows(cls, nodes: int) -> _Level:
+        return cls(np.zeros((nodes, 3)), np.zeros((nodes, 2, 2)))
+
+    @classmethod
+    def joined(cls, parts: Iterable[tuple | None]) -> _Level:
+        return cls(*map(np.concatenate, zip(*filter(None, parts))))
+
+    @property
+    def split(self) -> np.ndarray:
+        return self.chosen[:, 2] > MIN_GAIN
+
+    @property
+    def lighter(self) -> np.ndarray:
+        """For each node that is split, the side with the smaller sum of Hessians."""
+        return self.sides[self.split, :, 1].argmin(axis=1)
+
+    def of_children(self, own: np.ndarray, of_lighter: np.ndarray) -> np.ndarray:
+        """The histograms of all children, from the nodes' ``own`` and those of their lighter children."""
+        both, pair = np.empty((2 * len(of_lighter), *own.shape[1:])), 2 * np.arange(len(of_lighter))
+        both[pair + self.lighter], both[pair + 1 - self.lighter] = of_lighter, own[self.split] - of_lighter
+        return both
+
+
+class _Drawn(NamedTuple):
+    """The rows that a round learns from, once per tree: the ``node`` reached, the ``bins`` and the two ``slopes``."""
 
+    node: np.ndarray
+    bins: np.ndarray
+    slopes: np.ndarray
 
-class _Residuals(NamedTuple):
-    """A block's margins, and what the next round learns from: pairs of ``row`` and ``tree`` with two ``slopes``."""
+    def moved_to(self, node: np.ndarray) -> _Drawn:
+        """Those rows that have a new ``node``, which is not negative."""
+        kept = np.flatnonzero(node >= 0)
+        return _Drawn(node.take(kept), self.bins.take(kept, axis=0), self.slopes.take(kept, axis=0))
 
-    block: Block
-    margins: np.ndarray
-    row: np.ndarray | None = None
-    tree: np.ndarray | None = None
-    slopes: np.ndarray | None = None
+    def descended(self, level: _Level) -> _Drawn:
+        """The rows of the nodes that are split, in their children."""
+        feature, last_left = level.chosen.T[:2].astype(np.int64).take(self.node, axis=1)
+        goes_right = self.bins.take(np.arange(len(feature)) * self.bins.shape[1] + feature) > last_left
+        return self.moved_to(np.where(level.split, 2 * np.cumsum(level.split) - 2, -2).take(self.node) + goes_right)
 
+    def histograms(self, nodes: int) -> np.ndarray:
+        first_cell, slopes = self.node * BINS, np.ascontiguousarray(self.slopes.T)
+        in_cells = (first_cell + values for values in self.bins.T)
+        sums = [[np.bincount(cell, slope, nodes * BINS) for slope in slopes] for cell in in_cells]
+        return np.reshape(sums, (len(sums), 2, nodes, BINS)).swapaxes(0, 2)
 
-def _histogram(splits: Splits, depth: int, places: np.ndarray, sizes: np.ndarray, state: _Residuals) -> dict:
-    """The block's summed slopes by node, feature and bin, under its set. ``places`` numbers each set's open nodes."""
+    def of_lighter(self, parents: _Level) -> np.ndarray:
+        """The histogram of the lighter child of each node that was split."""
+        pair, lighter = self.node >> 1, parents.lighter
+        return self.moved_to(np.where(lighter.take(pair) == self.node & 1, pair, -1)).histograms(len(lighter))
+
+
+def _advance(number: int, settled: float, last_round: tuple[Splits, np.ndarray, int] | None, state: tuple) -> tuple:
+    """Add the last round's steps, if there was one, to a block's margins, and draw what round ``number`` learns from.
+
+    A ``state`` is the number of the first tree of the block's set, the block, its margins by class and its drawn rows.
+    """
+    reuse_scratch_memory()
     spare_libraries()
-    bins, set_no = state.block.bins, state.block.set_no
-    place = places.take(splits.descend(bins, state.tree, state.row, depth))
-    arrived, width = np.flatnonzero(place >= 0), bins.shape[1]
-    cells = (place.take(arrived)[:, None] * width + np.arange(width)) * BINS + bins.take(state.row[arrived], axis=0)
-    sums = [np.bincount(cells.ravel(), it[arrived].repeat(width), sizes[set_no] * width * BINS) for it in state.slopes]
-    return {set_no: np.reshape(sums, (2, -1, width, BINS))}
+    (first_tree, (bins, class_no, key), margins, _), parts = state, []
+    margins, rows = margins.copy(), np.arange(len(key))
+    for classes in chunks(np.arange(len(margins)), max(1, PAIRS_AT_ONCE // len(rows))):
+        if last_round:
+            splits, steps, depth = last_round
+            roots = np.repeat(first_tree + classes, len(rows))
+            leaves = splits.descend(bins, roots, np.tile(rows, len(classes)), depth)
+            margins[classes] += steps.take(leaves).reshape(len(classes), -1)
+        # At margin 0 all classes are equally likely.
+        belief = 1 / (1 + max(len(margins) - 1, 1) * np.exp(-margins[classes].clip(-50, 50).astype(float)))
+        gradient = (class_no == classes[:, None]) - belief
+        chance = np.minimum(np.abs(gradient) / settled, 1)
+        drawn = np.flatnonzero(scramble(key, number * len(margins) + classes[:, None]) < chance * 2.0**64)
+        (tree, row), belief = np.divmod(drawn, len(rows)), belief.take(drawn)
+        slopes = np.column_stack([gradient.take(drawn), belief * (1 - belief)]) / chance.take(drawn)[:, None]
+        parts.append((first_tree + classes[tree], bins.take(row, axis=0), np.ceil(slopes / _GRAIN) * _GRAIN))
+    return *state[:2], margins, tuple(map(np.concatenate, zip(*parts)))
+
+
+def _descend(level: _Level, drawn: tuple) -> tuple:
+    return tuple(_Drawn(*drawn).descended(level))
+
+
+def _by_tree(tree_of_node: np.ndarray) -> dict[int, slice]:
+    trees, firsts, counts = np.unique(tree_of_node, return_index=True, return_counts=True)
+    return {int(tree): slice(first, first + count) for tree, first, count in zip(trees, firsts, counts)}
+
+
+def _count(tree_of_node: np.ndarray, parents: _Level | None, drawn: tuple) -> Iterator[tuple[int, tuple]]:
+    """Per tree: each node's rows, the histograms of the roots or of the lighter children, and none of any parent."""
+    drawn = _Drawn(*drawn)
+    rows, step = np.bincount(drawn.node, minlength=len(tree_of_node)), 2 if parents else 1
+    histograms = drawn.of_lighter(parents) if parents else drawn.histograms(len(rows))
+    for tree, own in _by_tree(tree_of_node).items():
+        if rows[own].any():
+            yield tree, (rows[own], histograms[own.start // step : own.stop // step], 0)
+
 
+def _added(left: tuple, right: tuple) -> tuple:
+    return tuple(map(np.add, left, right))
 
-def _added(left: dict, right: dict) -> dict:
-    return {set_no: left.get(set_no, 0) + right.get(set_no, 0) for set_no in left | right}
 
+def _summed(drawn: RDD, tree_of_node: np.ndarray, above: tuple[RDD, dict[int, _Level]] | None) -> RDD:
+    """Per tree, its nodes' rows and histograms. ``above`` are those of the level before, and its splits by tree."""
+    tasks = min(tree_of_node[-1] + 1, math.ceil(drawn.getNumPartitions() * len(tree_of_node) / _LEAST_HISTOGRAMS))
+    if above is None:
+        counted = drawn.flatMap(partial(_count, tree_of_node, None))
+        return counted.reduceByKey(_added, int(tasks), int).map(lambda sums: (sums[0], *sums[1][:2]))
+    earlier, levels = above
+    counted = drawn.flatMap(partial(_count, tree_of_node, _Level.joined(levels.values())))
+    parents = earlier.filter(lambda sums: levels[sums[0]].split.any()).map(lambda sums: (sums[0], (0, 0, sums[2])))
 
-def _best_splits(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's feature, last left bin and gain, and the summed slopes of its two sides."""
-    left = histogram.cumsum(axis=3)
-    whole = left[:, :, :1, -1:]
-    right = whole - left
-    left_worth, right_worth, worth = (sums[0] ** 2 / (sums[1] + MIN_HESSIAN) for sums in (left, right, whole))
-    gains = (left_worth + right_worth - worth) * (np.minimum(left[1], right[1]) >= MIN_HESSIAN)
-    best = gains.reshape(len(gains), -1).argmax(axis=1)
-    at = np.arange(len(best)), best // BINS, best % BINS
-    return np.array([at[1], middle_of_gap(left[1], best), gains[at]]), np.stack([left[:, *at], right[:, *at]], axis=2)
+    def with_siblings(tree: int, rows: np.ndarray, of_lighter: np.ndarray, of_parents: np.ndarray) -> tuple:
+        return tree, rows, levels[tree].of_children(of_parents, of_lighter)
+
+    return counted.union(parents).reduceByKey(_added, int(tasks), int).map(lambda it: with_siblings(it[0], *it[1]))
+
+
+def _search(sums: tuple) -> tuple:
+    tree, rows, histograms = sums
+    return tree, rows, tuple(_Level.best(histograms))
+
+
+def _deal(firsts: np.ndarray, drawn: tuple) -> Iterator[tuple[int, tuple]]:
+    """The rows by lot. A lot is the nodes from one of ``firsts`` up to the next, numbered from 0."""
+    lot_of_row = np.searchsorted(firsts, drawn[0], side="right") - 1
+    order = np.argsort(lot_of_row, kind="stable")
+    for lot, rows in enumerate(np.split(order, np.cumsum(np.bincount(lot_of_row))[:-1])):
+        node, bins, slopes = (column.take(rows, axis=0) for column in drawn)
+        if len(rows):
+            yield lot, (node - firsts[lot], bins, slopes)
+
+
+def _finish(depth: int, nodes: np.ndarray, lot: int, parts: Iterable[tuple[int, tuple]]) -> Iterator[list[tuple]]:
+    """Up to ``depth`` further levels of a lot's ``nodes``, all of whose rows are among ``parts``."""
+    reuse_scratch_memory()
+    spare_libraries()
+    levels = [_Level.without_rows(nodes[lot])]
+    if columns := list(zip(*(part for _, part in parts))):
+        drawn = _Drawn(*map(np.concatenate, columns))
+        levels = [_Level.best(histograms := drawn.histograms(nodes[lot]))]
+    while len(levels) < depth and levels[-1].split.any():
+        drawn = drawn.descended(levels[-1])
+        histograms = levels[-1].of_children(histograms, drawn.of_lighter(levels[-1]))
+        levels.append(_Level.best(histograms))
+    yield list(map(tuple, levels))
+
+
+def _levels_by_lot(drawn: RDD, rows: np.ndarray, depth: int) -> Iterator[_Level]:
+    """Shuffle the rows of nodes that have at most so many ``rows``, and grow ``depth`` levels where they arrive."""
+    room = np.clip(rows.sum() // drawn.context.defaultParallelism + 1, _LEAST_ROWS, SUBTREE_ROWS)
+    _, firsts, nodes = np.unique((np.cumsum(rows) - rows) // room, return_index=True, return_counts=True)
+    lots = drawn.flatMap(partial(_deal, firsts)).partitionBy(len(firsts), int)
+    return map(_Level.joined, zip_longest(*lots.mapPartitionsWithIndex(partial(_finish, depth, nodes)).collect()))
+
+
+def _levels(drawn: RDD, rows: np.ndarray, depth: int) -> Iterator[_Level]:
+    """The splits of up to ``depth`` levels of trees that drew at most so many ``rows``."""
+    tree_of_node, above, cached = np.arange(len(rows)), None, []
+    levels = dict.fromkeys(range(len(rows)), _Level.without_rows(1))
+    while depth and rows.max(initial=0) > SUBTREE_ROWS:
+        if above:
+            cached.append(drawn.persist(StorageLevel.MEMORY_AND_DISK))
+        summed = _summed(drawn, tree_of_node, above)
+        found = [(tree, counts, _Level(*best)) for tree, counts, best in sorted(summed.map(_search).collect())]
+        levels |= {tree: best for tree, _, best in found}
+        yield (level := _Level.joined(levels.values()))
+        if len(cached) > 1:
+            cached.pop(0).unpersist()
+        drawn, depth = drawn.map(partial(_descend, level)), depth - 1
+        rows = np.concatenate([rows[:0], *(counts[best.split] for _, counts, best in found)]).repeat(2)
+        tree_of_node, above, levels = np.repeat(tree_of_node[level.split], 2), (summed, levels), {}
+    if depth and len(rows):
+        yield from _levels_by_lot(drawn, rows, depth)
+    for positions in cached:
+        positions.unpersist()
 
 
 @dataclass(frozen=True)
@@ -81,60 +256,57 @@ class Boosting:
     rate: float = 0.1
     settled: float = 0.1
 
+    def __post_init__(self) -> None:
+        if self.iterations < 1 or self.max_depth < 1:
+            raise ValueError("Boosting needs a round, and trees with a split.")
+
     def fit(self, training: TrainingSet) -> TreeModel:
         return self.fit_each(BinnedSets.of([training]))[0]
 
     def fit_each(self, sets: BinnedSets) -> list[TreeModel]:
-        """One ensemble for each set, in one Spark job per level of each round."""
-        classes, rounds = sets.classes, []
-        firsts = (np.cumsum(classes) - classes).tolist()
-        blocks = sets.blocks.rdd.map(Block.of)
-        states = blocks.map(lambda block: _Residuals(block, np.zeros((len(block.key), classes[block.set_no]), "f4")))
+        """One ensemble for each set, all from the same passes."""
+        spark, classes, tables, held = sets.blocks.sparkSession, sets.classes, [], []
+        set_no, class_no = np.repeat(np.arange(len(classes)), classes), np.concatenate(list(map(np.arange, classes)))
+        for number, trees in enumerate(self._rounds(sets, class_no)):
+            subtrees = Subtrees.whole(number * np.take(classes, set_no) + class_no, sets.width, trees)
+            held.append(subtrees.stored().append_column("set_no", pa.array(set_no)))
+            if len(held) == ROUNDS_PER_CHECKPOINT or number + 1 == self.iterations:
+                tables.append(checkpoint(spark.createDataFrame(pa.concat_tables(held)).coalesce(1)))
+                held = []
+        stored = reduce(DataFrame.union, tables)
+        return [
+            TreeModel(count, True, sets.edges[number], stored.where(F.col("set_no") == number).drop("set_no"))
+            for number, count in enumerate(classes)
+        ]
+
+    def _rounds(self, sets: BinnedSets, class_of_tree: np.ndarray) -> Iterator[Trees]:
+        """Each round's trees, in the order of their sets and classes."""
+        classes, last_round = sets.classes, None
+
+        def at_start(stored: Row) -> tuple:
+            block, set_no = Block.of(stored), stored.set_no
+            return sum(classes[:set_no]), block[:3], np.zeros((classes[set_no], len(block.key)), np.float32), None
+
+        states = sets.blocks.rdd.map(at_start)
         for number in range(self.iterations):
-            earlier = states
-            states = earlier.map(partial(self._advance, number, rounds[-1:], firsts))
-            states.persist(StorageLevel.MEMORY_AND_DISK)
+            earlier, advance = states, partial(_advance, number, self.settled, last_round)
+            states = earlier.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
             if number % ROUNDS_PER_CHECKPOINT == 0:
                 states.checkpoint()
-            trees = self._grow(states, np.repeat(np.arange(len(classes)), classes), np.repeat(firsts, classes))
-            rounds.append(list(map(trees.only, firsts, classes)))
+            yield (trees := self._grow(states.map(itemgetter(-1)), np.repeat(sets.rows, classes), class_of_tree))
+            last_round = trees.splits(), trees.vote_value, self.max_depth
             earlier.unpersist()
         states.unpersist()
-        return [
-            TreeModel(count, True, self.max_depth, edges, Trees.joined(series))
-            for count, edges, series in zip(classes, sets.edges, zip(*rounds))
-        ]
 
-    def _advance(self, number: int, last_round: list[list[Trees]], firsts: list[int], state: _Residuals) -> _Residuals:
-        """Add the last round's trees, if there was one, to the margins, and draw what round ``number`` learns from."""
-        block, margins = state.block, state.margins
-        classes = np.arange(margins.shape[1])
-        for trees in last_round:
-            margins = margins + trees[block.set_no].tally(block.bins, len(classes), self.max_depth).astype("f4")
-        belief = against_the_rest(margins.astype(float))
-        gradient = (block.class_no[:, None] == classes) - belief
-        chance = np.minimum(np.abs(gradient) / self.settled, 1)
-        drawn = np.nonzero(scramble(block.key[:, None], number * len(classes) + classes) < chance * 2.0**64)
-        slopes = np.array([gradient[drawn], belief[drawn] * (1 - belief[drawn])]) / chance[drawn]
-        return _Residuals(block, margins, drawn[0], firsts[block.set_no] + drawn[1], np.ceil(slopes / _GRAIN) * _GRAIN)
-
-    def _grow(self, states: RDD, set_of_tree: np.ndarray, first_of_tree: np.ndarray) -> Trees:
-        """One round's trees. Each is given by its set and the number of that set's first tree."""
-        saplings, stages = Saplings(len(set_of_tree)), max(1, math.ceil(math.log(states.getNumPartitions(), _FAN_IN)))
-        sums, is_open = np.zeros((2, len(set_of_tree))), np.ones(len(set_of_tree), bool)
-        while nodes := len(saplings.frontier):
-            chosen, sides = np.zeros((3, nodes)), np.zeros((2, nodes, 2))
-            if is_open.any():
-                set_no, splits = set_of_tree[saplings.frontier[is_open]], saplings.splits()
-                places = np.full(len(splits), -1)
-                places[-nodes:][is_open] = np.arange(len(set_no)) - np.searchsorted(set_no, set_no)
-                sizes = np.bincount(set_no, minlength=set_of_tree[-1] + 1)
-                count = partial(_histogram, splits, len(saplings.levels), places, sizes)
-                by_set = states.map(count).treeReduce(_added, stages)
-                chosen[:, is_open], sides[:, is_open] = _best_splits(np.hstack([by_set[it] for it in sorted(by_set)]))
-                sums[:, is_open] = sides[:, is_open].sum(axis=2)
-            steps = self.rate * sums[0] / (sums[1] + MIN_HESSIAN)
-            class_no = saplings.frontier - first_of_tree[saplings.frontier]
-            sums = sides[:, saplings.add_level(*chosen, np.ones(nodes), class_no, steps)].reshape(2, -1)
-            is_open = (sums[1] >= 2 * MIN_HESSIAN) & (len(saplings.levels) < self.max_depth)
+    def _grow(self, drawn: RDD, rows: np.ndarray, class_of_tree: np.ndarray) -> Trees:
+        """One round's trees, each from a set of so many ``rows``."""
+        saplings = Saplings(np.ones(len(class_of_tree), np.int64))
+
+        def add(chosen: np.ndarray, sums: np.ndarray) -> None:
+            steps = self.rate * sums[:, 0] / (sums[:, 1] + MIN_HESSIAN)
+            saplings.add_level(*chosen.T, np.ones(len(steps)), class_of_tree[saplings.frontier], steps)
+
+        for level in _levels(drawn, rows, self.max_depth):
+            add(level.chosen, level.sides.sum(axis=1))
+        add(np.zeros((len(saplings.frontier), 3)), level.sides[level.split].reshape(-1, 2))
         return saplings.trees()

@@ -15,7 +15,7 @@ from tilth.models.boosting import Boosting
 from tilth.models.encoding import Encoder, Inputs, TrainingSet, text_array
 from tilth.models.forests import Forest
 from tilth.models.kernel import KernelModel
-from tilth.models.trees import TreeModel
+from tilth.models.tree_model import TreeModel
 from tilth.models.voting import VoteModel
 from tilth.operators.bounded import literal_table
 from tilth.operators.passes import together

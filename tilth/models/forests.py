@@ -1,12 +1,13 @@
-"""Random forests, grown level by level from histograms that Spark adds up over all rows.
+"""Random forests that grow and stay on the executors.
 
-For each level, tasks send their rows down all trees and count them by node, candidate feature, class and bin. The
-counts are shuffled by node, summed, and searched for each node's greatest Gini decrease; only the chosen splits
-and class shares come back. Counts are sparse, so a deep level costs no more than its rows.
+The open nodes of all trees are a table. For each level, tasks count their rows by node, candidate feature, class
+and bin; Spark adds up the counts, and other tasks turn them into splits and the next table of open nodes. Once a
+node fits a task, its rows are shuffled to one, which finishes its subtree. Every few levels the rows of the nodes
+that are still too large are shuffled by node as well, so no task ever meets more than a fixed number of nodes.
+The driver holds the settings and the bin edges, whatever the size of the table.
 
-Bootstrap weights are hashes of the row and the tree, and candidate features hashes of the node's path. The forest
-therefore does not depend on how the rows are split into blocks, or on which tasks had to be repeated, and one with
-fewer trees or less depth is exactly the beginning of a larger one.
+A forest does not depend on how the rows are split, where a subtree is finished or which tasks had to be repeated,
+and one with fewer trees or less depth is exactly the beginning of a larger one.
 """
 
 from __future__ import annotations
@@ -14,171 +15,148 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
+from functools import partial, reduce
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tilth.models.binning import BINS, BinnedSets, Block
+from tilth.models import lots
+from tilth.models.binning import BINS, BinnedSets, Block, within_boxes
 from tilth.models.encoding import TrainingSet
-from tilth.models.trees import PAIRS_AT_ONCE, Saplings, Splits, TreeModel, middle_of_gap, scramble
-from tilth.operators.passes import chunks, reuse_scratch_memory, spare_libraries
-
-# Nodes are searched in shards of this many, and a shard's counts are merged whenever so many parts are waiting.
-NODES_PER_SHARD = 512
-_PARTS_AT_ONCE = 16
-# A row is drawn a Poisson(1) number of times: as often as its hash exceeds one of these limits.
-_DRAW_LIMITS = (np.cumsum([1 / math.e / math.factorial(draws) for draws in range(15)]) * 2.0**64).astype(np.uint64)
-_WEIGHT_BITS = 4
-_DECISIONS = """
-    node long, feature long, last_left long, gain double, vote_class array<short>, vote_value array<float>"""
-
-
-def _run_starts(ascending: np.ndarray) -> np.ndarray:
-    return np.append(0, np.flatnonzero(ascending[1:] != ascending[:-1]) + 1)
-
-
-def _cut_into_bytes(values: np.ndarray, firsts: np.ndarray) -> list[bytes]:
-    return [part.tobytes() for part in np.split(values.astype(np.int32), firsts[1:])]
-
-
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of sparse histograms, each given as ascending cells and their counts."""
-    cells, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(cells, kind="stable")
-    cells = cells.take(order)
-    starts = _run_starts(cells)
-    return cells.take(starts), np.add.reduceat(counts.take(order), starts, dtype=np.int64)
-
-
-def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    reuse_scratch_memory()
-    spare_libraries()
-    return (row for batch in batches for row in batch.to_pylist())
+from tilth.models.gini import Rules, child_paths, class_shares, root_paths
+from tilth.models.lots import LOT_COLUMNS, Lots
+from tilth.models.tree_model import TreeModel
+from tilth.models.trees import MAX_DEPTH, SUBTREE_COLUMNS, Saplings, Subtrees
+from tilth.operators.passes import to_lists, to_matrix
+from tilth.sources.storage import checkpoint
+
+# So many levels always come from summed counts, which leaves several subtrees of each tree to be spread over tasks.
+SUMMED_LEVELS = 2
+LEVELS_PER_DEAL = 6
+_NODES_AT_ONCE = 512
+_CHILDREN = "children array<struct<node long, path long, rows long, low array<byte>, high array<byte>>>"
+
+
+def _count(rules: Rules, block: Block, buds: pa.Table) -> pa.Table:
+    """The block's rows in each open node, counted by ``cell``: the slot of a candidate, the class and the bin."""
+    columns, tree, first_cell, found = block.columns(), buds["tree"].to_numpy(), block.class_no * np.int64(BINS), []
+    candidates = rules.candidates(tree, buds["path"].to_numpy())
+    for bud, inside in enumerate(within_boxes(columns, buds)):
+        row = np.flatnonzero(inside)
+        weight, first = rules.weights(block, row, tree[bud : bud + 1]), first_cell.take(row)
+        in_cells = (first + columns[feature].take(row) for feature in candidates[:, bud])
+        counts = np.concatenate([np.bincount(cell, weight, rules.classes * BINS) for cell in in_cells])
+        cells = np.flatnonzero(counts)
+        found.append((np.full(len(cells), bud), cells, counts[cells].astype(np.int64)))
+    bud, cell, rows = map(np.concatenate, zip(*found))
+    return pa.table({"tree": tree[bud], "node": buds["node"].take(bud), "cell": cell, "rows": rows})
+
+
+def _split(rules: Rules, buds: pa.Table) -> pa.Table:
+    """Open nodes with their summed ``counts`` as subtrees of one node, each with the ``children`` that it would have."""
+    tree, node, paths = (buds[name].to_numpy() for name in ("tree", "node", "path"))
+    bud = np.repeat(np.arange(len(buds)), pc.list_value_length(buds["counts"]).to_numpy())
+    cell, counts = (column.to_numpy() for column in pc.list_flatten(buds["counts"]).flatten())
+    slot, class_no, bin_no = np.unravel_index(cell, (rules.slots.max(), rules.classes, BINS))
+    owner, classes = np.divmod(np.arange(len(buds) * rules.classes), rules.classes)
+    group, candidates = bud * rules.classes + class_no, rules.candidates(tree, paths)
+    order = np.argsort(cells := (slot * len(owner) + group) * BINS + bin_no)
+    feature, last_left, gain = rules.best_splits(tree, candidates, owner, cells[order], counts[order].astype(float))
+
+    rows, saplings = np.bincount(bud, counts * (slot == 0)), Saplings(node)
+    votes = class_shares(owner, classes, np.bincount(group, counts * (slot == 0), len(owner)), len(buds))
+    saplings.add_level(feature, last_left, gain * rules.may_split(tree, node, rows), *votes)
+
+    goes_left = (slot == (candidates == feature).argmax(axis=0)[bud]) & (bin_no <= last_left[bud])
+    left_rows, left = np.bincount(bud, counts * goes_left), 2 * np.arange(len(buds))
+    low, high = (to_matrix(buds[name]).repeat(2, axis=0) for name in ("low", "high"))
+    high[left, feature.astype(int)], low[left + 1, feature.astype(int)] = last_left, last_left + 1
+    children = {
+        "node": (2 * node[:, None] + np.arange(2)).ravel(),
+        "path": child_paths(paths).astype(np.int64),
+        "rows": np.column_stack([left_rows, rows - left_rows]).astype(np.int64).ravel(),
+        "low": to_lists(low),
+        "high": to_lists(high),
+    }
+    pairs = pa.ListArray.from_arrays(np.append(left, len(low)), pa.record_batch(children).to_struct_array())
+    decided = Subtrees(buds, saplings.trees()).stored().append_column("children", pairs)
+    return reduce(lambda table, name: table.append_column(name, buds[name]), LOT_COLUMNS, decided)
+
+
+def _decide(rules: Rules, level: Lots) -> DataFrame:
+    """Split the open nodes of one ``level``. The root of a tree that drew no row at all is left out."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _NODES_AT_ONCE):
+                yield from _split(rules, pa.table(batch[first : first + _NODES_AT_ONCE])).to_batches()
+
+    key = ["set_no", "tree", "node"]
+    counts = level.meet(partial(_count, rules), "tree long, node long, cell long, rows long")
+    summed = counts.groupBy(*key, "cell").agg(F.sum("rows").alias("rows"))
+    histograms = summed.repartition(level.tasks, *key).groupBy(key).agg(F.collect_list(F.struct("cell", "rows")))
+    schema = f"{SUBTREE_COLUMNS}, {_CHILDREN}, {level.nodes.select(*LOT_COLUMNS).schema.toNullable().toDDL()}"
+    return checkpoint(histograms.toDF(*key, "counts").join(level.nodes.hint("merge"), key).mapInArrow(search, schema))
+
+
+class Stage(NamedTuple):
+    """Some levels of growth: the nodes ``decided`` from summed counts, and those below that are ``ripe`` for a task."""
+
+    decided: Lots
+    ripe: Lots
+
+
+def grow(sets: BinnedSets, rules: Rules) -> Iterator[Stage]:
+    """Split the nodes of all trees on all sets, in one Spark job per level, until each fits a task."""
+    low = np.zeros((len(rules.seed), sets.width), np.int8)
+    roots = {
+        "tree": np.arange(len(low)),
+        "node": np.ones(len(low), np.int64),
+        "path": root_paths(rules.seed).astype(np.int64),
+        "low": to_lists(low),
+        "high": to_lists(low + (BINS - 1)),
+    }
+    level, decided, ripe = Lots.of_roots(sets, pa.table(roots)), [], []
+    for depth in count(1):
+        decided.append(_decide(rules, level))
+        children = decided[-1].where(f"last_left[0] < {BINS}").selectExpr(*LOT_COLUMNS, "tree", "inline(children)")
+        fits = F.col("rows") <= (lots.SUBTREE_ROWS if depth >= SUMMED_LEVELS else 0)
+        ripe.append(children.where(fits))
+        level = replace(level, nodes=children.where(~fits))
+        done = depth >= SUMMED_LEVELS and level.nodes.isEmpty()
+        if done or len(decided) == LEVELS_PER_DEAL:
+            above, below = (replace(level, nodes=reduce(DataFrame.union, nodes)) for nodes in (decided, ripe))
+            yield Stage(above, below.dealt())
+            if done:
+                return
+            level, decided, ripe = level.dealt(), [], []
+            level = replace(level, blocks=checkpoint(level.blocks))
 
 
 @dataclass(frozen=True)
-class _Level:
-    """One level of the forests of all sets. Its nodes, the last of ``splits``, choose among their ``candidates``.
+class Forest:
+    """Settings of a random forest. ``max_features`` is 'sqrt' or 'log2'.
 
-    ``awaited`` tells for each tree which classes its nodes' parents hold; no row of another class can arrive.
+    A node is split only if it has ``min_split`` rows and leaves ``min_leaf`` on each side, a row counting as often
+    as the tree drew it.
     """
 
-    forest: Forest
-    classes: int
-    depth: int
-    splits: Splits | None
-    candidates: np.ndarray
-    awaited: np.ndarray
-
-    def decide(self, blocks: DataFrame) -> tuple[np.ndarray, ...]:
-        """Each node's split and votes, as ``Saplings.add_level`` takes them."""
-        tasks = blocks.sparkSession.sparkContext.defaultParallelism
-        tasks = min(tasks, math.ceil(len(self.candidates) / NODES_PER_SHARD))
-        counts = blocks.mapInArrow(self._count, "shard int, cells binary, counts binary")
-        shards = counts.repartitionById(tasks, "shard").sortWithinPartitions("shard")
-        # The search needs no splits, which are most of what a task would be sent.
-        found = shards.mapInArrow(replace(self, splits=None)._search, _DECISIONS).toArrow().sort_by("node")
-        votes = [found[name].combine_chunks() for name in ("vote_class", "vote_value")]
-        # The root of a tree that drew no row at all stays a leaf without votes.
-        per_node = np.zeros((4, len(self.candidates)))
-        columns = (found["feature"], found["last_left"], found["gain"], votes[0].value_lengths())
-        per_node[:, found["node"].to_numpy()] = [column.to_numpy() for column in columns]
-        return *per_node, *(column.flatten().to_numpy() for column in votes)
-
-    def _cells(self, block: Block, trees: np.ndarray) -> np.ndarray:
-        """For each drawn row that reaches this level and each candidate: its cell, and its weight in the low bits."""
-        roots = block.set_no * self.forest.trees + trees
-        setting_out = self.awaited[roots].take(block.class_no, axis=1).ravel()
-        if self.forest.bootstrap:
-            hashes = scramble(block.key, trees[:, None]).ravel()
-            setting_out &= hashes > _DRAW_LIMITS[0]
-        pairs = np.flatnonzero(setting_out)
-        tree = pairs // len(block.key)
-        row = pairs - tree * len(block.key)
-        node = self.splits.descend(block.bins, tree + roots[0], row, self.depth)
-        node -= len(self.splits) - len(self.candidates)
-        arrived = np.flatnonzero(node >= 0)
-        node, row, slots = node.take(arrived), row.take(arrived), self.candidates.shape[1]
-        weight = np.searchsorted(_DRAW_LIMITS, hashes.take(pairs.take(arrived))) if self.forest.bootstrap else 1
-        first = (node * (slots * self.classes) + block.class_no.take(row)) * (BINS << _WEIGHT_BITS) + weight
-        bins = block.bins.take(self.candidates.T.take(node, axis=1) + row * block.bins.shape[1])
-        slot_starts = np.arange(slots, dtype=np.int32)[:, None] * (self.classes * BINS)
-        return ((bins + slot_starts << _WEIGHT_BITS) + first).ravel()
-
-    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard_cells = NODES_PER_SHARD * self.candidates.shape[1] * self.classes * BINS
-        for block in map(Block.of, _rows_of(batches)):
-            for trees in chunks(np.arange(self.forest.trees), max(1, PAIRS_AT_ONCE // len(block.key))):
-                weighted = np.sort(self._cells(block, trees))
-                if not len(weighted):
-                    continue
-                starts = _run_starts(weighted >> _WEIGHT_BITS)
-                counts = np.add.reduceat(weighted & (2**_WEIGHT_BITS - 1), starts)
-                cells = weighted.take(starts) >> _WEIGHT_BITS
-                shard = cells // shard_cells
-                cells -= shard * shard_cells
-                firsts = _run_starts(shard)
-                parts = {"cells": _cut_into_bytes(cells, firsts), "counts": _cut_into_bytes(counts, firsts)}
-                yield pa.record_batch({"shard": shard[firsts].astype(np.int32), **parts})
-
-    def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in groupby(_rows_of(batches), itemgetter("shard")):
-            parts = []
-            for row in rows:
-                parts.append((np.frombuffer(row["cells"], np.int32), np.frombuffer(row["counts"], np.int32)))
-                if len(parts) > _PARTS_AT_ONCE:
-                    parts = [_merged(parts)]
-            yield self._best_splits(shard * NODES_PER_SHARD, *_merged(parts))
-
-    def _best_splits(self, first_node: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """The best cut maximises, over both sides, the summed squares of the class counts divided by the rows."""
-        slots, starts = self.candidates.shape[1], _run_starts(cells // BINS)
-        lengths, running = np.diff(starts, append=len(cells)), np.cumsum(counts)
-        class_rows = np.add.reduceat(counts, starts)
-        left = (running - np.repeat((running - counts).take(starts), lengths)).astype(float)
-        right = np.repeat(class_rows, lengths) - left
-        cut = (cells // (self.classes * BINS) * BINS + cells % BINS).astype(np.int64)
-        nodes = cut[-1] // (slots * BINS) + 1
-
-        def up_to_each_cut(changes: np.ndarray) -> np.ndarray:
-            return np.bincount(cut, changes, nodes * slots * BINS).reshape(nodes, slots, BINS).cumsum(axis=2)
-
-        left_rows, left_squares = up_to_each_cut(counts), up_to_each_cut(counts * (2 * left - counts))
-        rows, squares = left_rows[:, :1, -1:], left_squares[:, :1, -1:]
-        right_rows, right_squares = rows - left_rows, squares - up_to_each_cut(counts * (2 * right + counts))
-        gains = left_squares / left_rows.clip(1) + right_squares / right_rows.clip(1) - squares / rows.clip(1)
-        gains *= np.minimum(left_rows, right_rows) >= self.forest.min_leaf
-
-        node = np.flatnonzero(rows)
-        gains = gains[node].reshape(len(node), -1)
-        best = gains.argmax(axis=1)
-        voter, vote_class = np.divmod(cells.take(starts) // BINS, slots * self.classes)
-        voting = vote_class < self.classes
-        offsets = np.append(np.searchsorted(voter[voting], node), voting.sum()).astype(np.int32)
-        shares = class_rows[voting] / rows.ravel()[voter[voting]]
-        columns = {
-            "node": first_node + node,
-            "feature": self.candidates[first_node + node, best // BINS].astype(np.int64),
-            "last_left": middle_of_gap(left_rows[node], best),
-            "gain": gains.max(axis=1),
-            "vote_class": pa.ListArray.from_arrays(offsets, vote_class[voting].astype(np.int16)),
-            "vote_value": pa.ListArray.from_arrays(offsets, shares.astype(np.float32)),
-        }
-        return pa.record_batch(columns)
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Settings of a random forest. ``max_features`` is 'sqrt' or 'log2'."""
-
     trees: int = 100
     max_depth: int = 20
     min_leaf: int = 1
     max_features: str = "sqrt"
     bootstrap: bool = True
+    min_split: int = 2
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.min_leaf < 1 or not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"A forest needs a tree, a row in each leaf and a depth from 0 to {MAX_DEPTH}.")
 
     def candidates(self, width: int) -> int:
         """Among how many of ``width`` features each node chooses."""
@@ -187,25 +165,31 @@ class Forest:
     def fit(self, training: TrainingSet) -> TreeModel:
         return self.fit_each(BinnedSets.of([training]))[0]
 
-    def fit_each(self, sets: BinnedSets, depths: Sequence[int] | None = None) -> list[TreeModel]:
-        """One forest for each set, in one Spark job per level. ``depths`` may stop each tree short of the maximum."""
-        saplings = Saplings(len(sets.classes) * self.trees)
-        depth_of_tree = np.tile(depths or [self.max_depth] * self.trees, len(sets.classes))
-        paths = scramble(np.zeros(1), saplings.frontier % self.trees)
-        awaited = np.ones((len(paths), max(sets.classes)), bool)
-        while len(paths):
-            shuffled = np.argsort(scramble(paths[:, None], np.arange(2, 2 + sets.width)))
-            candidates = shuffled[:, : self.candidates(sets.width)].astype(np.int16, order="F")
-            level = _Level(self, max(sets.classes), len(saplings.levels), saplings.splits(), candidates, awaited)
-            feature, last_left, gain, *votes = level.decide(sets.blocks)
-            gain *= level.depth < depth_of_tree[saplings.frontier]
-            split = saplings.add_level(feature, last_left, gain, *votes)
-            paths = scramble(paths[split, None], np.arange(2)).ravel()
-            parents, awaited = saplings.levels[-1], np.zeros_like(awaited)
-            passed_on = np.repeat(split, parents.votes)
-            awaited[np.repeat(parents.tree, parents.votes)[passed_on], parents.vote_class[passed_on]] = True
-        trees = saplings.trees()
+    def fit_each(self, sets: BinnedSets) -> list[TreeModel]:
+        """One forest for each set, all from the same passes."""
+        (rules, _), parts = shared_rules([self], sets), []
+
+        def finish(block: Block, buds: pa.Table) -> pa.Table:
+            return pa.concat_tables(subtrees.stored() for subtrees in rules.finish(block, buds))
+
+        for decided, ripe in grow(sets, rules):
+            parts.append(decided.nodes.select(*StructType.fromDDL(SUBTREE_COLUMNS).names, "set_no"))
+            parts.append(ripe.meet(finish, SUBTREE_COLUMNS))
+        subtrees = checkpoint(reduce(DataFrame.union, parts))
         return [
-            TreeModel(classes, False, self.max_depth, sets.edges[set_no], trees.only(set_no * self.trees, self.trees))
+            TreeModel(classes, False, sets.edges[set_no], subtrees.where(F.col("set_no") == set_no).drop("set_no"))
             for set_no, classes in enumerate(sets.classes)
         ]
+
+
+def shared_rules(forests: Sequence[Forest], sets: BinnedSets) -> tuple[Rules, np.ndarray]:
+    """The different trees of ``forests``, each as deep as any of them needs it, and which forest has which."""
+    deepest: dict[tuple, int] = {}
+    members = []
+    for forest in forests:
+        kind = forest.min_leaf, forest.min_split, forest.candidates(sets.width), forest.bootstrap
+        members.append({(seed, *kind) for seed in range(forest.trees)})
+        deepest |= {tree: max(forest.max_depth, deepest.get(tree, 0)) for tree in sorted(members[-1])}
+    seed, *kinds = map(np.array, zip(*deepest))
+    rules = Rules(sets.width, max(sets.classes), seed, np.array(list(deepest.values())), *kinds)
+    return rules, np.array([[tree in own for tree in deepest] for own in members])

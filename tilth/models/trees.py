@@ -1,28 +1,32 @@
-"""Decision trees as arrays: how they gain a level, how rows descend them, and how they are stored.
+"""Decision trees as arrays: how they gain a level, how rows descend them, and how they become rows of a table.
 
-The learners in ``forests`` and ``boosting`` decide the splits. A model has at most ``2 ** (depth + 1)`` nodes per
-tree, however many rows it learned from. It travels with the tasks, so scoring needs no shuffle.
+A root is node 1, and node ``n`` has the children ``2n`` and ``2n + 1``. Tables hold trees as subtrees of bounded
+size, one per row, each with the box of bins from ``low`` to ``high`` that leads to its top node. So a subtree can
+vote without the rest of its tree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
 from tilth.functions.draws import SEED
-from tilth.models.binning import BINS, to_bins
-from tilth.operators.passes import chunks, reuse_scratch_memory, to_lists, to_matrix, together
-from tilth.sources.sinks import load_parameters, save_parameters, write_table
+from tilth.models.binning import BINS, pairs_in_boxes
+from tilth.operators.passes import to_lists
 
 # Pairs of a tree and a row are handled about so many at a time, which stay in the processor's cache.
 PAIRS_AT_ONCE = 65_536
 MIN_GAIN = 1e-6
+# Node numbers of deeper trees would not fit a long.
+MAX_DEPTH = 61
+# The nodes of a subtree are listed level by level. A subtree of one inner node has its children in other rows.
+SUBTREE_COLUMNS = """
+    tree long, low array<byte>, high array<byte>, node array<long>, feature array<short>, last_left array<byte>,
+    gain array<float>, votes array<short>, vote_class array<short>, vote_value array<float>"""
 _STEPS_AT_ONCE = 4
 # Where the fields of a packed split begin, from the lowest bit: the bin limit, the child and the feature.
 _CHILD_BIT, _FEATURE_BIT = 8, 40
@@ -38,14 +42,13 @@ def scramble(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def middle_of_gap(left_mass: np.ndarray, best: np.ndarray) -> np.ndarray:
-    """The last left bin of each node's ``best`` cut, a flat index into its masses by feature and bin.
+def middle_of_gap(left_mass: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """The last left bin for each node's best ``cut``, given its masses up to each bin of the chosen feature.
 
     Empty bins after the cut split alike; cutting amid them leaves room on both sides.
     """
-    masses = left_mass[np.arange(len(best)), best // BINS]
-    alike = masses == np.take_along_axis(masses, best[:, None] % BINS, axis=1)
-    return np.minimum(best % BINS + (np.count_nonzero(alike, axis=1) - 1) // 2, BINS - 1)
+    alike = left_mass == np.take_along_axis(left_mass, cut[:, None], axis=1)
+    return np.minimum(cut + (np.count_nonzero(alike, axis=1) - 1) // 2, BINS - 1)
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -65,9 +68,6 @@ class Splits:
         self.packed |= child.astype(np.int64) << _CHILD_BIT
         self.packed |= ~last_left.astype(np.uint8)
 
-    def __len__(self) -> int:
-        return len(self.packed)
-
     def descend(self, bins: np.ndarray, node: np.ndarray, row: np.ndarray, steps: int) -> np.ndarray:
         """Where each ``row`` of ``bins`` is after up to ``steps`` steps from its ``node``."""
         flat, start = bins.ravel(), row * bins.shape[1]
@@ -90,12 +90,13 @@ class Splits:
 
 
 class Trees(NamedTuple):
-    """Per node its ``tree``, its split with the ``gain``, and its number of ``votes``; per vote a class and value.
+    """Per node its ``tree``, its number, its split with the ``gain``, and how many ``votes`` it has.
 
-    A node comes before its children.
+    Each vote has a class and a value. The nodes of a tree come level by level.
     """
 
     tree: np.ndarray
+    node: np.ndarray
     feature: np.ndarray
     last_left: np.ndarray
     child: np.ndarray
@@ -104,126 +105,112 @@ class Trees(NamedTuple):
     vote_class: np.ndarray
     vote_value: np.ndarray
 
+    def roots(self) -> np.ndarray:
+        return np.flatnonzero(np.diff(np.maximum.accumulate(self.tree), prepend=-1))
+
+    def splits(self, depth: int = MAX_DEPTH) -> Splits:
+        """The splits down to ``depth``."""
+        own = np.arange(len(self.child))
+        ends = (self.child == own) | (self.node >> depth > 0)
+        return Splits(self.feature, np.where(ends, BINS, self.last_left), np.where(ends, own, self.child))
+
+
+def _runs(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places in the runs that have these ``lengths`` and stop before these ``ends``."""
+    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+class Subtrees(NamedTuple):
+    """``trees``, and for each a row of ``tops``: the ``tree`` that it is part of, and its ``low`` and ``high``."""
+
+    tops: pa.Table
+    trees: Trees
+
     @classmethod
-    def joined(cls, parts: Sequence[Trees]) -> Trees:
-        """All trees of ``parts``, numbered on from one part to the next."""
-        moved, trees, nodes = [], 0, 0
-        for part in parts:
-            moved.append(part._replace(tree=part.tree + trees, child=part.child + nodes))
-            trees, nodes = trees + int(part.tree.max()) + 1, nodes + len(part.tree)
-        return cls(*map(np.concatenate, zip(*moved)))
-
-    def only(self, first: int, count: int) -> Trees:
-        """The ``count`` trees from number ``first`` on, numbered from 0."""
-        kept = (self.tree >= first) & (self.tree < first + count)
-        nodes, votes = np.flatnonzero(kept), np.repeat(kept, self.votes)
-        part = Trees(*(column[nodes] for column in self[:-2]), *(column[votes] for column in self[-2:]))
-        return part._replace(tree=part.tree - first, child=np.searchsorted(nodes, part.child).astype(np.int32))
-
-    def tally(self, bins: np.ndarray, classes: int, depth: int, trees: int | None = None) -> np.ndarray:
-        """Each row's votes per class, summed over the first ``trees`` trees, or all, cut off at ``depth``."""
-        roots = np.flatnonzero(np.diff(np.maximum.accumulate(self.tree), prepend=-1))[:trees]
-        splits, ends, totals = Splits(self.feature, self.last_left, self.child), np.cumsum(self.votes), []
-        for part in chunks(bins, max(1, PAIRS_AT_ONCE // len(roots))):
-            row = np.tile(np.arange(len(part)), len(roots))
-            node = splits.descend(part, np.repeat(roots, len(part)), row, depth)
-            votes = self.votes.take(node)
-            vote = np.arange(votes.sum()) + np.repeat(ends.take(node) - np.cumsum(votes), votes)
-            cell = np.repeat(row * classes, votes) + self.vote_class.take(vote)
-            totals.append(np.bincount(cell, self.vote_value.take(vote), len(part) * classes))
-        return np.concatenate(totals).reshape(-1, classes)
+    def whole(cls, numbers: np.ndarray, width: int, trees: Trees) -> Subtrees:
+        """Trees from their roots on, which all rows of ``width`` features reach."""
+        low = np.zeros((len(numbers), width), np.int8)
+        return cls(pa.table({"tree": numbers, "low": to_lists(low), "high": to_lists(low + (BINS - 1))}), trees)
+
+    @classmethod
+    def of(cls, stored: pa.Table) -> Subtrees:
+        sizes = pc.list_value_length(stored["node"]).to_numpy()
+        names = set(Trees._fields) - {"tree", "child"}
+        columns = {name: pc.list_flatten(stored[name]).to_numpy() for name in names}
+        tree = np.repeat(np.arange(len(sizes)), sizes)
+        inner = (columns["last_left"] < BINS) & (sizes > 1)[tree]
+        # Every earlier subtree takes up its top, and every earlier inner node two children.
+        child = np.where(inner, tree + 2 * np.cumsum(inner) - 1, np.arange(len(tree)))
+        return cls(stored.select(["tree", "low", "high"]), Trees(tree=tree, child=child, **columns))
+
+    def stored(self) -> pa.Table:
+        """One row per subtree. A node whose children are listed with it loses its votes."""
+        trees, order = self.trees, np.argsort(self.trees.tree, kind="stable")
+        votes, sizes = (trees.votes * (trees.child == np.arange(len(order))))[order], np.bincount(trees.tree)
+        kept, voiced = _runs(np.cumsum(trees.votes)[order], votes), np.bincount(trees.tree[order], votes)
+        columns = {name: self.tops[name] for name in ("tree", "low", "high")}
+        for name in ("node", "feature", "last_left", "gain"):
+            columns[name] = _lists(getattr(trees, name)[order], sizes)
+        columns["votes"] = _lists(votes, sizes)
+        return pa.table(columns | {name: _lists(getattr(trees, name)[kept], voiced) for name in Trees._fields[-2:]})
+
+    def ballots(
+        self, bins: np.ndarray, columns: np.ndarray, classes: int, depths: Sequence[int] = (MAX_DEPTH,)
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """The votes on the rows of ``bins``, which ``columns`` holds by feature, from trees cut off at each depth.
+
+        They come in parts: the depth, and per vote its ``tree``, its place ``row * classes + class`` and its value.
+        """
+        trees, numbers = self.trees, self.tops["tree"].to_numpy()
+        roots, ends, cuts = trees.roots(), np.cumsum(trees.votes), {}
+        for depth in sorted(depths):
+            level = trees.node >> depth
+            cuts[depth] = trees.splits(depth), trees.votes * ((level == 1) | (level == 0) & (trees.last_left == BINS))
+        for run, box, row in pairs_in_boxes(columns, self.tops, PAIRS_AT_ONCE):
+            node, tree = roots[run].take(box), numbers[run].take(box)
+            for depth, (splits, counted) in cuts.items():
+                node = splits.descend(bins, node, row, depth)
+                votes = counted.take(node)
+                pair = np.repeat(np.arange(len(node)), votes)
+                vote = np.arange(len(pair)) + (ends.take(node) - np.cumsum(votes)).take(pair)
+                place = (row * classes).take(pair) + trees.vote_class.take(vote)
+                yield depth, tree.take(pair), place, trees.vote_value.take(vote).astype(float)
+
+    def tally(self, bins: np.ndarray, classes: int) -> np.ndarray:
+        """Each row's votes per class."""
+        totals = np.zeros(len(bins) * classes)
+        for _, _, place, value in self.ballots(bins, np.ascontiguousarray(bins.T), classes):
+            np.add.at(totals, place, value)
+        return totals.reshape(-1, classes)
 
 
 class Saplings:
-    """Trees that grow together, a level at a time. ``frontier`` holds the tree of each node yet to be decided."""
+    """Trees that grow together, a level at a time, from the nodes numbered ``tops``.
 
-    def __init__(self, count: int) -> None:
+    ``frontier`` holds the tree of each node yet to be decided, and ``numbers`` its number.
+    """
+
+    def __init__(self, tops: np.ndarray) -> None:
         self.levels: list[Trees] = []
-        self.frontier, self.decided = np.arange(count, dtype=np.int32), 0
+        self.frontier, self.numbers, self.decided = np.arange(len(tops), dtype=np.int32), tops, 0
 
     def add_level(self, feature: np.ndarray, last_left: np.ndarray, gain: np.ndarray, *votes: np.ndarray) -> np.ndarray:
         """Split the frontier's nodes that have any gain, and return which those are. ``votes`` are as in ``Trees``."""
         split, own = gain > MIN_GAIN, self.decided + np.arange(len(gain))
         self.decided += len(gain)
         child = np.where(split, self.decided + 2 * np.cumsum(split) - 2, own)
-        columns = (self.frontier, feature * split, np.where(split, last_left, BINS), child, gain * split, *votes)
-        types = (np.int32, np.int16, np.int8, np.int32, np.float32, np.int16, np.int16, np.float32)
-        self.levels.append(Trees(*map(np.asarray, columns, types)))
+        splits = feature * split, np.where(split, last_left, BINS), child, gain * split
+        types = (np.int32, np.int64, np.int16, np.int8, np.int32, np.float32, np.int16, np.int16, np.float32)
+        self.levels.append(Trees(*map(np.asarray, (self.frontier, self.numbers, *splits, *votes), types)))
         self.frontier = np.repeat(self.frontier[split], 2)
+        self.numbers = (2 * self.numbers[split, None] + np.arange(2)).ravel()
         return split
 
-    def splits(self) -> Splits:
-        """The way from the roots, which come first, to the frontier, which comes last.
-
-        The frontier's nodes count as leaves. So do those that lead to none of them, and their subtrees are left out.
-        """
-        leads, deeper = np.ones(len(self.frontier), bool), []
-        feature, last_left = np.zeros(len(leads), np.int16), np.full(len(leads), BINS, np.int8)
-        for level in reversed(self.levels):
-            live = leads[::2] | leads[1::2]
-            children = np.flatnonzero(np.repeat(live, 2))
-            deeper.append((_at(feature, children), _at(last_left, children)))
-            leads = np.zeros(len(level.child), bool)
-            leads[level.last_left < BINS] = live
-            feature, last_left = level.feature, np.where(leads, level.last_left, BINS)
-        feature, last_left = map(np.concatenate, zip((feature, last_left), *reversed(deeper)))
-        child, inner = np.arange(len(feature), dtype=np.int32), np.flatnonzero(last_left < BINS)
-        child[inner] = np.arange(len(leads), len(child), 2)
-        return Splits(feature, last_left, child)
-
     def trees(self) -> Trees:
-        """The finished trees."""
-        return Trees(*map(np.concatenate, zip(*self.levels)))
-
-
-def against_the_rest(margins: np.ndarray) -> np.ndarray:
-    """Each class's chance from its boosted margin; at margin 0 all classes are equally likely."""
-    return 1 / (1 + max(margins.shape[1] - 1, 1) * np.exp(-np.clip(margins, -50, 50)))
-
-
-@dataclass(frozen=True)
-class TreeModel:
-    """A fitted forest or boosted ensemble, with the bin ``edges`` of each feature."""
-
-    classes: int
-    boosted: bool
-    max_depth: int
-    edges: np.ndarray
-    trees: Trees
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> TreeModel:
-        saved = load_parameters(spark, f"{path}/parameters")
-        nodes = spark.read.parquet(f"{path}/nodes").toArrow().sort_by("node")
-        votes = [nodes[name].combine_chunks() for name in Trees._fields[-2:]]
-        columns = [*nodes.select(Trees._fields[:5]).columns, votes[0].value_lengths(), *(it.flatten() for it in votes)]
-        return cls(**saved | {"edges": np.array(saved["edges"])}, trees=Trees(*(it.to_numpy() for it in columns)))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the parameters and a table with one row per node."""
-        columns = self.trees._asdict()
-        offsets = np.append(0, np.cumsum(columns.pop("votes"))).astype(np.int32)
-        columns |= {name: pa.ListArray.from_arrays(offsets, columns[name]) for name in Trees._fields[-2:]}
-        nodes = pa.record_batch({"node": np.arange(len(offsets) - 1), **columns})
-        # A task unpacks the nodes, since a local relation of as many rows would be part of the query plan.
-        schema = spark.createDataFrame(pa.Table.from_batches([nodes[:1]])).schema
-        table = spark.range(1, numPartitions=1).mapInArrow(lambda batches: (nodes for _ in batches), schema)
-        parameters = {name: getattr(self, name) for name in ("classes", "boosted", "max_depth", "edges")}
-        together(
-            lambda: save_parameters(spark, f"{path}/parameters", parameters),
-            lambda: write_table(table, f"{path}/nodes"),
-        )
-
-    def probabilities(self, rows: DataFrame, key: str) -> DataFrame:
-        @F.arrow_udf("array<double>")
-        def probabilities(vectors: pa.Array) -> pa.Array:
-            reuse_scratch_memory()
-            totals = self.trees.tally(to_bins(to_matrix(vectors), self.edges), self.classes, self.max_depth)
-            odds = against_the_rest(totals) if self.boosted else totals
-            return to_lists(odds / odds.sum(axis=1, keepdims=True))
-
-        return rows.withColumn("probabilities", probabilities("vector")).drop("vector")
-
-    def split_gains(self) -> np.ndarray:
-        """The summed gain of the splits on each feature; for a forest, its decrease in impurity."""
-        return np.bincount(self.trees.feature, self.trees.gain, len(self.edges))
+        """The decided nodes. One whose children are still in the frontier counts as its own child."""
+        trees = Trees(*map(np.concatenate, zip(*self.levels)))
+        return trees._replace(child=np.where(trees.child < self.decided, trees.child, np.arange(self.decided)))
