@@ -11,9 +11,12 @@ from tilth.llm.byte_bpe import ByteBpe
 from tilth.llm.chat import format_conversations
 from tilth.llm.columns import in_fold
 from tilth.llm.language import fit_languages, with_language
+from tilth.llm.piece_bpe import PieceBpe
+from tilth.llm.prefix_trie import build_trie, trie_steps
 from tilth.llm.quality import fit_quality, labelled_examples, with_quality
 from tilth.llm.secret_scan import BASE_RULES, find_secrets
 from tilth.llm.simhash import near_duplicate_groups
+from tilth.llm.spelling import count_words, group_variants, word_occurrences
 from tilth.llm.syncmers import with_fingerprints
 from tilth.llm.tables import read_corpus_table, read_documents
 from tilth.llm.token_ledger import TokenLedger, count_tokens, inserts
@@ -24,6 +27,7 @@ from tilth.sources.storage import output_dir
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 
 
@@ -32,6 +36,11 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def index_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every different beginning of the logged conversations, with what caching it and all below would save."""
+    return build_trie(trie_steps(read_corpus_table(spark, data_dir, "conversations"))).summary()
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -72,11 +81,13 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def round_trip_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode each document by byte-level BPE and decode it again; report the token count and both digests."""
-    tokenizer = ByteBpe.load(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
-    coded = read_documents(spark, data_dir).select("doc_id", tokenizer.round_trip("text").alias("coded"))
-    return coded.select(
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each repeated long word the much more frequent word that it is probably a misspelling of."""
+    return group_variants(count_words(word_occurrences(read_documents(spark, data_dir))))
+
+
+def _round_trip_digests(docs: DataFrame, tokenizer: ByteBpe | PieceBpe) -> DataFrame:
+    return docs.select("doc_id", tokenizer.round_trip("text").alias("coded")).select(
         "doc_id",
         id_count("coded.ids").alias("n_tokens"),
         F.sha2("coded.ids", 256).alias("ids_sha256"),
@@ -84,6 +95,18 @@ def round_trip_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
+def round_trip_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document by byte-level BPE and decode it again; report the token count and both digests."""
+    tokenizer = ByteBpe.load(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+    return _round_trip_digests(read_documents(spark, data_dir), tokenizer)
+
+
+def round_trip_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document by a SentencePiece model and decode it again; report the id count and both digests."""
+    tokenizer = PieceBpe.load(vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
+    return _round_trip_digests(read_documents(spark, data_dir), tokenizer)
+
+
 def plan_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place every document, or each piece of an overlong one, in as few training sequences as best fit finds."""
     tokenizer = WordBpe.load(vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
