@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +12,12 @@ SEED = 42
 def uniform_draw(*columns: Column | str, seed: int = SEED) -> Column:
     """A number from 0 up to 1, equal for equal values of ``columns``."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
+
+
+def scramble(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """A well-mixed unsigned 64-bit hash of keys and salts, by the finaliser of SplitMix64."""
+    mixed = keys.astype(np.uint64) + (salts.astype(np.uint64) + SEED) * 0x9E3779B97F4A7C15
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    return mixed

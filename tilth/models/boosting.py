@@ -28,10 +28,11 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tilth.functions.draws import scramble
 from tilth.models.binning import BINS, BinnedSets, Block
 from tilth.models.encoding import TrainingSet
 from tilth.models.tree_model import TreeModel
-from tilth.models.trees import MIN_GAIN, PAIRS_AT_ONCE, Saplings, Splits, Subtrees, Trees, middle_of_gap, scramble
+from tilth.models.trees import MIN_GAIN, PAIRS_AT_ONCE, Saplings, Splits, Subtrees, Trees, middle_of_gap
 from tilth.operators.passes import chunks, reuse_scratch_memory, spare_libraries
 from tilth.sources.storage import checkpoint
 

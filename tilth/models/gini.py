@@ -13,8 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from tilth.functions.draws import scramble
 from tilth.models.binning import BINS, Block, pairs_in_boxes
-from tilth.models.trees import Saplings, Subtrees, Trees, middle_of_gap, scramble
+from tilth.models.trees import Saplings, Subtrees, Trees, middle_of_gap
 
 # Subtrees grow together until they have so many rows, which spreads the fixed cost of their thin last levels.
 _ROWS_AT_ONCE = 2**17

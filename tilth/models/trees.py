@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tilth.functions.draws import SEED
 from tilth.models.binning import BINS, pairs_in_boxes
 from tilth.operators.passes import to_lists
 
@@ -33,15 +32,6 @@ _CHILD_BIT, _FEATURE_BIT = 8, 40
 _LIMIT_MASK, _CHILD_MASK = 2**_CHILD_BIT - 1, 2 ** (_FEATURE_BIT - _CHILD_BIT) - 1
 
 
-def scramble(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """A well-mixed unsigned 64-bit hash of keys and salts, by the finaliser of SplitMix64."""
-    mixed = keys.astype(np.uint64) + (salts.astype(np.uint64) + SEED) * 0x9E3779B97F4A7C15
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> shift
-        mixed *= factor
-    return mixed
-
-
 def middle_of_gap(left_mass: np.ndarray, cut: np.ndarray) -> np.ndarray:
     """The last left bin for each node's best ``cut``, given its masses up to each bin of the chosen feature.
 

@@ -1,31 +1,48 @@
 """K-means with many starts and cluster counts sharing each scan of the data.
 
-Spark ML fits one start at a time, so ten starts for nine counts would scan the table some two thousand
-times. Here all starts are seeded together by k-means++, one scan per centre, and then take Lloyd's steps
-together until each has converged. Every scan covers all points.
+Spark ML fits one start at a time, so ten starts for nine counts would scan the table some two thousand times. Here
+all starts are seeded from one oversampled pool, and then take Lloyd's steps on all points together until each has
+converged.
+
+Few distances are computed again. Now and then the centres are fixed as anchors, and each point notes its nearest
+anchor and by what margin. By the triangle inequality it keeps that cluster as long as its own centre and any other
+have together moved less than this margin, so a step only corrects the anchored totals for the points in doubt. The
+notes depend on the anchors alone, and a lost block is rebuilt in one step.
+
+The steps are short, and planning a query for each would cost more than running it, so they work on an RDD of blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions import vectors
-from tilth.functions.draws import SEED, uniform_draw
+from tilth.functions.draws import SEED
 from tilth.operators.bounded import lookup
-from tilth.operators.passes import cached, spread, squared_distances, sum_over_batches, to_lists, to_matrix
+from tilth.operators.passes import merge_over_blocks, spread, squared_distances, sums_by_group, to_lists, to_matrix
 from tilth.operators.scaling import Points
+from tilth.operators.seeding import Pool
 
 STARTS = 10
 MAX_STEPS = 300
+# New anchors are set once this share of the points is in doubt.
+DOUBT_SHARE = 0.25
 _ROWS_PER_TASK = 16_384
-# A squared shift of the centres below this is rounding noise.
+# A squared shift of the centres below this is rounding noise, and a margin below that is always in doubt.
 _NOISE = 1e-20
+_LEAST_MARGIN = 1e-4
+
+# The centres of each run that is still going, by its number.
+Runs = dict[int, np.ndarray]
 
 
 class Clustering(NamedTuple):
@@ -35,77 +52,96 @@ class Clustering(NamedTuple):
     inertia: float
 
 
-def _next_seeds(rows: DataFrame, seeds: list[np.ndarray]) -> np.ndarray:
-    """For each start a point, drawn in proportion to its squared distance from that start's ``seeds`` so far.
+def _blocks(points: Points) -> RDD:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            arrays = {"keys": batch["key"].to_numpy(), "matrix": to_matrix(batch["vector"])}
+            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
-    Each point runs an exponential race at that rate, and the first to finish wins. There are no winners if every
-    point is a seed already.
-    """
+    def unpack(keys: bytes, matrix: bytes) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.frombuffer(keys, np.uint64)
+        return keys, np.frombuffer(matrix).reshape(len(keys), -1)
 
-    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            matrix = to_matrix(batch["vector"])
-            rates = np.min([((matrix[:, None] - seed) ** 2).sum(axis=2) for seed in seeds] or [1.0], axis=0)
-            with np.errstate(divide="ignore"):
-                times = -np.log(to_matrix(batch["draws"])) / rates
-            winners = batch["vector"].take(times.argmin(axis=0))
-            yield pa.record_batch({"start": np.arange(STARTS), "time": times.min(axis=0), "vector": winners})
+    rows = spread(points.rows.select(F.xxhash64("id").alias("key"), "vector"), points.count, _ROWS_PER_TASK)
+    return rows.mapInArrow(pack, "keys binary, matrix binary").rdd.map(lambda row: unpack(*row))
 
-    draws = F.array(*(uniform_draw("id", F.lit(len(seeds)), seed=SEED + start) for start in range(STARTS)))
-    runners = rows.select("vector", draws.alias("draws"))
-    heats = runners.mapInArrow(race, "start long, time double, vector array<double>")
-    finals = heats.where(F.col("time") < np.inf).groupBy("start").agg(F.min_by("vector", "time"))
-    return np.array([vector for _, vector in sorted(finals.collect())])
 
+def _totals(matrix: np.ndarray, cluster: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Per cluster: its points, and their summed squared distance and summed offset from its anchor."""
+    offsets = matrix - anchors.take(cluster, axis=0)
+    figures = np.column_stack([np.ones(len(offsets)), np.einsum("ij,ij->i", offsets, offsets), offsets])
+    return sums_by_group(cluster, figures, len(anchors))
 
-def _cluster_totals(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: their number, squared distance and coordinate sums."""
-    squared = squared_distances(centres, matrix)
-    least = squared.min(axis=0)
-    nearest = squared == least
-    if np.count_nonzero(nearest) > len(matrix):
-        nearest &= nearest.cumsum(axis=0) == 1
-    membership = nearest.astype(float)
-    return np.column_stack([membership.sum(axis=1), membership @ least, membership @ matrix])
 
+def _anchor(anchors: Runs, block: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, dict[int, tuple]]:
+    """The block's points and, by run, their nearest anchors, their margins and the totals."""
+    matrix, notes = block[1], {}
+    for run, centres in anchors.items():
+        nearest, (first, second) = np.zeros(len(matrix), np.int16), np.full((2, len(matrix)), np.inf)
+        for number, squared in enumerate(squared_distances(centres, matrix)):
+            nearest[squared < first] = number
+            first, second = np.minimum(first, squared), np.minimum(second, np.maximum(first, squared))
+        notes[run] = nearest, (np.sqrt(second) - np.sqrt(first)).astype(np.float32), _totals(matrix, nearest, centres)
+    return matrix, notes
 
-def _scan(rows: DataFrame, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """The cluster totals over all rows for each run's centres."""
 
-    def totals(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = np.asfortranarray(to_matrix(batch["vector"]))
-        return np.concatenate([_cluster_totals(matrix, centres) for centres in runs])
+def _step(anchors: Runs, runs: Runs, anchored: tuple[np.ndarray, dict[int, tuple]]) -> np.ndarray:
+    """The totals of all clusters of all ``runs`` over one block, each with the number of its points in doubt."""
+    (matrix, notes), found = anchored, []
+    for run, centres in runs.items():
+        (nearest, margins, totals), drift = notes[run], np.linalg.norm(centres - anchors[run], axis=1)
+        doubtful = np.flatnonzero(margins <= (drift + drift.max() + _LEAST_MARGIN).take(nearest))
+        points, old = matrix.take(doubtful, axis=0), nearest.take(doubtful)
+        new = squared_distances(points, centres).argmin(axis=1)
+        arriving, leaving = (_totals(points[new != old], it[new != old], anchors[run]) for it in (new, old))
+        found.append(np.column_stack([totals + arriving - leaving, np.bincount(old, minlength=len(centres))]))
+    return np.vstack(found)
 
-    ends = np.cumsum([len(centres) for centres in runs])
-    return np.split(sum_over_batches(rows, totals).reshape(ends[-1], -1), ends[:-1])
+
+def lloyd_steps(blocks: RDD, runs: Runs, tolerance: float) -> Iterator[tuple[Clustering, float]]:
+    """Every clustering that the ``runs`` pass through, with the share of points that were in doubt in that scan.
+
+    A run ends if a cluster falls empty, or when moving would lower its inertia by less than the share ``tolerance``.
+    """
+    anchored, doubt = None, 1.0
+    with ExitStack() as cache:
+        for _ in range(MAX_STEPS):
+            if doubt >= DOUBT_SHARE:
+                cache.close()
+                anchors, anchored = runs, blocks.map(partial(_anchor, runs)).persist(StorageLevel.MEMORY_AND_DISK)
+                cache.callback(anchored.unpersist)
+            scanned, moved = merge_over_blocks(anchored, partial(_step, anchors, runs), np.add), {}
+            doubt, ends = scanned[:, -1].sum() / scanned[:, 0].sum(), np.cumsum(list(map(len, runs.values())))
+            for (run, centres), totals in zip(runs.items(), np.split(scanned, ends)):
+                sizes, offsets, drift = totals[:, :1], totals[:, 2:-1], centres - anchors[run]
+                if not sizes.all():
+                    continue
+                inertia = max(0.0, float(totals[:, 1].sum() + (drift * (sizes * drift - 2 * offsets)).sum()))
+                yield Clustering(centres, inertia), doubt
+                means = anchors[run] + offsets / sizes
+                if (sizes * (means - centres) ** 2).sum() > max(tolerance * inertia, _NOISE * sizes.sum()):
+                    moved[run] = means
+            if not (runs := moved):
+                return
 
 
 def kmeans(points: Points, counts: Iterable[int], tolerance: float = 1e-5) -> dict[int, Clustering]:
     """The best of ``STARTS`` clusterings for each count, none with an empty cluster.
 
-    A count above the number of distinct points is lowered to it. A run ends when moving its centres would
-    lower the inertia by less than the share ``tolerance``.
+    A count above the number of distinct points is lowered to it. Starts that coincide run once.
     """
     if not points.count:
         return {}
-    counts, seeds, best = list(counts), [], {}
-    with cached(spread(points.rows.select("id", "vector"), points.count, _ROWS_PER_TASK)) as rows:
-        while len(seeds) < max(counts) and len(drawn := _next_seeds(rows, seeds)) == STARTS:
-            seeds.append(drawn)
-        runs = [start for count in {min(it, len(seeds)) for it in counts} for start in np.stack(seeds[:count], axis=1)]
-        vectors_only = rows.select("vector")
-        for _ in range(MAX_STEPS):
-            moved = []
-            for centres, totals in zip(runs, _scan(vectors_only, runs)):
-                if not totals[:, 0].all():
-                    continue
-                inertia, means = float(totals[:, 1].sum()), totals[:, 2:] / totals[:, :1]
-                if len(centres) not in best or inertia < best[len(centres)].inertia:
-                    best[len(centres)] = Clustering(centres, inertia)
-                if (totals[:, :1] * (means - centres) ** 2).sum() > max(tolerance * inertia, _NOISE * points.count):
-                    moved.append(means)
-            if not (runs := moved):
-                break
+    counts, chance, best = list(counts), np.random.default_rng(SEED), {}
+    blocks = _blocks(points).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pool, starts = Pool.oversample(blocks, max(counts)), []
+        for count in sorted({min(count, len(pool.points)) for count in counts}):
+            starts.extend(np.unique([pool.start(count, chance) for _ in range(STARTS)], axis=0))
+        for found, _ in lloyd_steps(blocks, dict(enumerate(starts)), tolerance):
+            best[len(found.centres)] = min(best.get(len(found.centres), found), found, key=lambda it: it.inertia)
+    finally:
+        blocks.unpersist()
     return best
 
 

@@ -11,7 +11,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Partial sums are merged in stages of this fan-in, so that no task and no collect receives more.
@@ -60,6 +60,12 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.abs(squared, out=squared)
 
 
+def sums_by_group(group: np.ndarray, rows: np.ndarray, groups: int) -> np.ndarray:
+    """The sum of the ``rows`` of each ``group``, numbered below ``groups``."""
+    cells = group.astype(np.int64)[:, None] * rows.shape[1] + np.arange(rows.shape[1])
+    return np.bincount(cells.ravel(), rows.ravel(), groups * rows.shape[1]).reshape(groups, -1)
+
+
 def chunks(rows: np.ndarray, size: int) -> list[np.ndarray]:
     """An array cut into pieces of up to ``size`` rows, to keep what is derived from each one small."""
     return np.array_split(rows, max(1, math.ceil(len(rows) / size)))
@@ -106,6 +112,18 @@ def sum_over_batches(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.n
     return _merged(partials.toArrow())
 
 
+def merge_over_blocks(blocks: RDD, statistic: Callable[[Any], Any], merge: Callable[[Any, Any], Any]) -> Any:
+    """Merge a fixed-size statistic of each element of a non-empty RDD."""
+
+    def of_task(own: Iterator[Any]) -> Iterator[Any]:
+        reuse_scratch_memory()
+        spare_libraries()
+        return map(statistic, own)
+
+    stages = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
+    return blocks.mapPartitions(of_task).treeReduce(merge, stages)
+
+
 def together(*actions: Callable[[], Any], at_once: int | None = None) -> tuple[Any, ...]:
     """Run independent Spark actions side by side, all or ``at_once`` so many, and return their results in order."""
     spark = SparkSession.active()
