@@ -5,7 +5,6 @@ from unittest.mock import Mock
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.support import SEVEN, complete, frame, report, run_sql, share_among_nearest_crops, store
 from tilth.cli import main
@@ -68,8 +67,27 @@ def test_a_later_session_queries_the_database_as_it_is_stored(spark, small, odd,
     for data_dir in (small, odd):
         requirements.build_crop_database(spark, data_dir, out)
         assert main(count) == 0 and f" {len(frame(data_dir, 'soil_samples'))}|" in capsys.readouterr().out
-    with pytest.raises(AnalysisException):
-        requirements.query_crop_database(spark, None, out, "INSERT INTO crops SELECT * FROM crops")
+
+
+def test_the_database_refuses_everything_but_queries(spark, odd, out):
+    requirements.build_crop_database(spark, odd, out)
+    for sql in (
+        "INSERT INTO crops SELECT * FROM crops",
+        f"INSERT OVERWRITE DIRECTORY '{out}/crops' USING parquet SELECT 1",
+        f"WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{out}/crops' USING parquet SELECT * FROM one",
+        f"FROM crops INSERT OVERWRITE DIRECTORY '{out}/crops' USING parquet SELECT 1",
+        f"CREATE TABLE copy USING parquet LOCATION '{out}/crops' AS SELECT 1",
+        "EXECUTE IMMEDIATE 'DROP VIEW crops'",
+        "BEGIN DROP VIEW crops; END",
+        "SELECT 1; DROP VIEW crops",
+        "SET spark.sql.ansi.enabled = false",
+        "SELECT TRANSFORM(n) USING 'cat' FROM crops",
+        "SELECT (SELECT java_method('java.lang.System', 'nanoTime'))",
+    ):
+        with pytest.raises(ValueError, match="answers only queries"):
+            requirements.query_crop_database(spark, None, out, sql)
+    sql = "-- insert nothing\nWITH it AS (FROM crops) SELECT count(*), 'DROP' FROM it WHERE 1 IN (SELECT 1);\n"
+    assert requirements.query_crop_database(spark, None, out, sql).first()[0] == len(frame(odd, "soil_samples"))
 
 
 def test_a_delivery_of_ratings_is_logged_once_even_after_a_stop(spark, out, tmp_path, monkeypatch):

@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.operators.shortlists import CROP_COLUMN_OF
 from tilth.sources.storage import exists
 
+# The nodes by which a query runs a script or a Java method, as the JSON form of its plan names them.
+_RUNS_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
+
+
+def _is_stored(spark: SparkSession, path: str) -> bool:
+    return exists(spark, path) and not exists(spark, f"{path}/_temporary")
+
 
 def query_database(spark: SparkSession, location: str, sql: str) -> DataFrame:
-    """Answer ``sql`` on ``crops`` and ``crop_requirements`` as they are stored now, in a session of its own."""
-    if absent := [name for name in CROP_COLUMN_OF if not exists(spark, f"{location}/{name}/_SUCCESS")]:
+    """Answer ``sql`` on ``crops`` and ``crop_requirements`` as they are stored now, in a session of its own.
+
+    Anything but a single query is refused before it can run, as is a query that calls a script or a Java method.
+    """
+    if absent := [name for name in CROP_COLUMN_OF if not _is_stored(spark, f"{location}/{name}")]:
         raise FileNotFoundError(f"{location} holds no crop database: it lacks {' and '.join(absent)}.")
     session = spark.newSession()
+    try:
+        session._jsparkSession.sessionState().sqlParser().parseQuery(sql.rstrip("; \t\r\n"))
+    except ParseException as problem:
+        raise ValueError(f"The crop database answers only queries. {problem.getMessage().strip()}") from None
     for name in CROP_COLUMN_OF:
-        # Spark inserts through the view of a bare table, but not through that of a projection.
-        session.read.parquet(f"{location}/{name}").select("*").createTempView(name)
-    return session.sql(sql)
+        session.read.parquet(f"{location}/{name}").createTempView(name)
+    answer = session.sql(sql)
+    if _RUNS_CODE.search(answer._jdf.queryExecution().analyzed().toJSON()):
+        raise ValueError("The crop database answers only queries that call no script or Java method.")
+    return answer
