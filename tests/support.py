@@ -1,6 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +30,21 @@ def store(data_dir, name, rows, part="part-0"):
     return str(data_dir)
 
 
+@contextmanager
+def stopped_at(owner, name, call=1):
+    """Expect the block to be stopped just before the given ``call`` of a function or method."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_or_run(*arguments, **options):
+        if next(calls) == call:
+            raise InterruptedError("stopped by the test")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, name, stop_or_run)
+        yield
+
+
 def records(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -113,11 +131,11 @@ def scatter(points, groups):
     return sum(((points[groups == it] - points[groups == it].mean(axis=0)) ** 2).sum() for it in np.unique(groups))
 
 
-def best_kmeans_scatter(points, count):
+def best_kmeans_scatter(points, clusters):
     """The inertia of plain, converged k-means, best of ten random starts."""
     rng, results = np.random.default_rng(0), []
     for _ in range(10):
-        centres, groups = rng.permutation(np.unique(points, axis=0))[:count], None
+        centres, groups = rng.permutation(np.unique(points, axis=0))[:clusters], None
         while not np.array_equal(groups, groups := distances(centres, points).argmin(axis=0)):
             centres = np.array([points[groups == it].mean(axis=0) for it in np.unique(groups)])
         results.append(scatter(points, groups))

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -48,6 +49,8 @@ def test_totals_count_no_batch_twice(spark, odd, out, tmp_path, monkeypatch, job
     rows, writer = records(odd, table), (KeyedTable, "upsert")
     result = run_with_a_stop(spark, job, table, rows, str(tmp_path), out, monkeypatch, writer)
     assert_same_rows(result, run_sql(odd, SQL_OF_JOB[job]))
+    assert any(Path(out).rglob("*.changelog")) == (job is jobs.stream_rating_counts)
+    assert not any(spark.conf.get(name, None) for name in jobs.STATE_ON_DISK)
 
 
 def test_a_watching_stream_picks_up_later_files(spark, odd, out, tmp_path):

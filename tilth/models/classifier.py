@@ -19,8 +19,8 @@ from tilth.models.tree_model import TreeModel
 from tilth.models.voting import VoteModel
 from tilth.operators.bounded import literal_table
 from tilth.operators.passes import together
+from tilth.sources import manifest
 from tilth.sources.sinks import load_parameters, save_parameters
-from tilth.sources.storage import exists
 
 _MODELS = {model.__name__: model for model in (KernelModel, TreeModel, VoteModel)}
 
@@ -32,7 +32,7 @@ class Model(Protocol):
         """Replace ``vector`` by ``probabilities``, one per class. The column ``key`` identifies a row."""
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model, replacing an earlier one."""
+        """Store the model in a new folder."""
 
 
 class Learner(Protocol):
@@ -70,20 +70,24 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
-        saved = load_parameters(spark, f"{path}/encoding")
+        folder = manifest.saved_folder(spark, path)
+        saved = load_parameters(spark, f"{folder}/encoding")
         kind = saved.pop("model")
-        return cls(Encoder.from_parameters(saved), _MODELS[kind].load(spark, f"{path}/{kind}"))
+        return cls(Encoder.from_parameters(saved), _MODELS[kind].load(spark, f"{folder}/{kind}"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model with its scaling and label encoding, replacing an earlier one."""
+        """Store the model with its scaling and label encoding. An earlier one stays in force until all is written."""
         kind = type(self.model).__name__
-        self.model.save(spark, f"{path}/{kind}")
-        save_parameters(spark, f"{path}/encoding", {"model": kind, **self.encoder.parameters()})
+        with manifest.new_version(spark, path) as folder:
+            together(
+                lambda: self.model.save(spark, f"{folder}/{kind}"),
+                lambda: save_parameters(spark, f"{folder}/encoding", {"model": kind, **self.encoder.parameters()}),
+            )
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a ``save`` to this path ran to its end."""
-        return exists(spark, f"{path}/encoding/_SUCCESS")
+        return manifest.is_saved(spark, path)
 
     def predict(self, rows: DataFrame, key: str = "sample_id") -> DataFrame:
         """Add ``probs``, the most probable ``predicted_crop`` and its ``confidence`` in percent."""

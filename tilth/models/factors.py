@@ -23,6 +23,7 @@ from tilth.operators.bounded import crop_names
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING
 from tilth.operators.passes import cached, spread, sum_over_batches, to_lists, to_matrix
 from tilth.operators.skew import number_rows, salted_join
+from tilth.sources.manifest import new_version, saved_folder
 from tilth.sources.sinks import load_parameters, save_parameters, write_table
 from tilth.sources.storage import checkpoint
 
@@ -133,14 +134,16 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
-        saved = load_parameters(spark, f"{path}/parameters")
-        users = spark.read.schema("user_id string, factors array<double>").parquet(f"{path}/users")
+        folder = saved_folder(spark, path)
+        saved = load_parameters(spark, f"{folder}/parameters")
+        users = spark.read.schema("user_id string, factors array<double>").parquet(f"{folder}/users")
         return cls(Factorization(**saved["settings"]), saved["crops"], np.array(saved["crop_rows"]), users)
 
     def save(self, spark: SparkSession, path: str) -> None:
         parameters = {"settings": asdict(self.settings), "crops": self.crops, "crop_rows": self.crop_rows}
-        save_parameters(spark, f"{path}/parameters", parameters)
-        write_table(self.users, f"{path}/users")
+        with new_version(spark, path) as folder:
+            save_parameters(spark, f"{folder}/parameters", parameters)
+            write_table(self.users, f"{folder}/users")
 
     def score_all(self) -> DataFrame:
         """The ``score`` of every known user for every known crop."""

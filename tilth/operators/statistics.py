@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.measurements import MEASUREMENTS
+from tilth.sources.manifest import new_version, saved_folder
 from tilth.sources.sinks import load_parameters, save_parameters
 
 # Distances from the training mean, in deviations: up to the first is typical, beyond the second unusual.
@@ -59,10 +60,12 @@ class TrainingStatistics:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TrainingStatistics:
-        return cls({name: Summary(**figures) for name, figures in load_parameters(spark, path).items()})
+        saved = load_parameters(spark, saved_folder(spark, path))
+        return cls({name: Summary(**figures) for name, figures in saved.items()})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        save_parameters(spark, path, {name: summary._asdict() for name, summary in self.summaries.items()})
+        with new_version(spark, path) as folder:
+            save_parameters(spark, folder, {name: summary._asdict() for name, summary in self.summaries.items()})
 
     def z_score(self, name: str) -> Column:
         """Deviations between a measurement and its mean; 0 if the samples do not vary, null for null."""

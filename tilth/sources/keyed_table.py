@@ -2,34 +2,26 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.bounded import literal_table
-from tilth.sources.storage import finished_outputs, stored_bytes
-
-
-class _Segment(NamedTuple):
-    """The folder that holds the outcome of the batches ``first`` to ``last``."""
-
-    first: int
-    last: int
-    path: str
+from tilth.sources.manifest import Manifest, attempt_name
+from tilth.sources.storage import stored_bytes
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per key, for one writer at a time. Each batch is stored by itself, and keys are resolved on reading.
 
-    The latest batch wins, unless ``resolve`` is given to reduce all rows of a key to one. A folder counts once Spark
-    has marked it finished and is never changed, so a stopped writer leaves the table as it was. Beyond
-    ``max_segments`` folders the newest are merged, taking in an older one only if it is no larger than they are
-    together; a row is thus rewritten a logarithmic number of times. Merged folders are left for the owner to expire.
+    The latest batch wins, unless ``resolve`` is given to reduce all rows of a key to one. A manifest names the live
+    segments with their sizes, so a stopped writer leaves the table as it was, and a batch costs the same however
+    many came before. Beyond ``max_segments`` the newest are merged, taking in an older one only if it is no larger
+    than they are together; a row is thus rewritten a logarithmic number of times. Segments that were merged are left
+    for the owner to expire.
     """
 
     spark: SparkSession
@@ -39,37 +31,39 @@ class KeyedTable:
     resolve: Callable[[DataFrame], DataFrame] | None = None
     max_segments: int = 16
 
+    @property
+    def manifest(self) -> Manifest:
+        return Manifest(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """The current rows; none if nothing was stored yet."""
-        segments = self._segments()
-        return self._resolved(segments) if segments else literal_table(self.spark, [], self.schema)
+        return self._resolved(list(self.manifest.state(self.manifest.version()).get("segments", ())))
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows of one batch, counted from 1, as they were given."""
+        return self._resolved([self.manifest.state(batch)["changes"]])
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and update known ones; ``changes`` holds each key at most once."""
-        batch = max((segment.last for segment in self._segments()), default=0) + 1
-        self._write(changes, batch, batch)
-        segments = self._segments()
+        batch = self.manifest.version() + 1
+        written = self._write(changes, batch)
+        segments = [*self.manifest.state(batch - 1).get("segments", {}).items(), written]
         if len(segments) > self.max_segments:
-            sizes, count = [stored_bytes(self.spark, segment.path) for segment in segments], 2
+            (names, sizes), count = zip(*segments), 2
             while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
                 count += 1
-            self._write(self._resolved(segments[-count:]), segments[-count].first, batch)
-
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        folder = f"{self.path}/{first:012d}-{last:012d}-{uuid.uuid4().hex}"
-        rows.withColumn("batch", F.lit(last).cast("bigint")).write.parquet(folder)
-
-    def _segments(self) -> list[_Segment]:
-        """The finished folders that no other one covers, oldest first."""
-        names, current = finished_outputs(self.spark, self.path), []
-        finished = (_Segment(*map(int, name.split("-")[:2]), f"{self.path}/{name}") for name in names)
-        for segment in sorted(finished, key=lambda segment: (segment.first, -segment.last)):
-            if not current or segment.first > current[-1].last:
-                current.append(segment)
-        return current
-
-    def _resolved(self, segments: list[_Segment]) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*(segment.path for segment in segments))
+            segments[-count:] = [self._write(self._resolved(names[-count:]), batch)]
+        self.manifest.commit(batch, changes=written[0], segments=dict(segments))
+
+    def _write(self, rows: DataFrame, batch: int) -> tuple[str, int]:
+        name = attempt_name(batch)
+        rows.withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(f"{self.path}/{name}")
+        return name, stored_bytes(self.spark, f"{self.path}/{name}")
+
+    def _resolved(self, segments: Sequence[str]) -> DataFrame:
+        if not segments:
+            return literal_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*(f"{self.path}/{it}" for it in segments))
         columns = rows.columns[:-1]
         if len(segments) == 1:
             return rows.select(columns)

@@ -7,7 +7,7 @@ there continues where it stopped; every sink tolerates the replay of a batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,22 +19,43 @@ from tilth.operators.advice import guarded_advice
 from tilth.operators.passes import cached, together
 from tilth.operators.requirements import requirements_by_measurement
 from tilth.operators.statistics import TrainingStatistics
+from tilth.session import default_settings
 from tilth.sources import logs
 from tilth.sources.keyed_table import KeyedTable
-from tilth.sources.storage import exists, output_dir
+from tilth.sources.manifest import is_saved
+from tilth.sources.storage import output_dir
 from tilth.sources.tables import complete_samples, read_samples, stream_table
 
-
-def _run(stream: DataFrame, sink: Callable[[DataFrame], None], progress_dir: str, interval: str | None) -> None:
+# State that grows with the users is kept on disk, and each batch uploads only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _run(
+    stream: DataFrame,
+    sink: Callable[[DataFrame], None],
+    progress_dir: str,
+    interval: str | None,
+    settings: Mapping[str, str] | None = None,
+) -> None:
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_dir)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer.foreachBatch(lambda batch, _: sink(batch)).start().awaitTermination()
+    # A query copies the session's settings when it starts.
+    with default_settings(stream.sparkSession, settings or {}):
+        query = writer.foreachBatch(lambda batch, _: sink(batch)).start()
+    query.awaitTermination()
 
 
-def _publish_totals(totals: DataFrame, path: str, key: tuple[str, ...], interval: str | None) -> DataFrame:
+def _publish_totals(
+    totals: DataFrame, path: str, key: tuple[str, ...], interval: str | None, settings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Upsert a streaming aggregate. Its state holds the totals, so a replayed batch writes the same rows."""
     table = KeyedTable(totals.sparkSession, path, totals.schema.toNullable().toDDL(), key)
-    _run(totals, table.upsert, f"{path}_progress", interval)
+    _run(totals, table.upsert, f"{path}_progress", interval, settings)
     return table.read()
 
 
@@ -70,7 +91,7 @@ def stream_rating_counts(
     """Keep ``rating_totals`` current for the whole log, each crop and each user."""
     totals = feedback.rating_totals(stream_table(spark, data_dir, "crop_ratings", files_per_batch))
     path = f"{output_dir(spark, out_dir)}/rating_totals"
-    return _publish_totals(totals, path, ("scope", "name"), interval)
+    return _publish_totals(totals, path, ("scope", "name"), interval, STATE_ON_DISK)
 
 
 def stream_crop_requirements(
@@ -96,7 +117,7 @@ def _saved_for_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> tupl
         return Classifier.load(spark, serving_path(out_dir))
 
     def statistics() -> TrainingStatistics:
-        if not exists(spark, f"{statistics_path}/_SUCCESS"):
+        if not is_saved(spark, statistics_path):
             TrainingStatistics.fit(read_samples(spark, data_dir)).save(spark, statistics_path)
         return TrainingStatistics.load(spark, statistics_path)
 
