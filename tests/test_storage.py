@@ -10,11 +10,13 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from tests.sql_twins import SQL_OF_JOB
-from tests.support import assert_same_rows, frame, records, report, run_sql, store
+from tests.support import assert_same_rows, frame, records, report, run_sql, stopped_at, store
 from tilth.operators.bounded import literal_table
 from tilth.plans import advice, evaluation, exploration, features, feedback, ingest, requirements
+from tilth.session import default_settings
 from tilth.sources import logs, tables
 from tilth.sources.keyed_table import KeyedTable
+from tilth.sources.manifest import Manifest
 from tilth.sources.sinks import load_parameters
 from tilth.sources.storage import output_dir
 
@@ -95,8 +97,8 @@ def test_any_text_survives_the_csv_log(spark, texts):
 def test_an_upsert_that_was_stopped_counts_only_when_it_is_repeated(spark, out):
     table = KeyedTable(spark, out, "name string, total int", ("name",))
     table.upsert(literal_table(spark, [("a", 1), ("b", 1)], table.schema))
-    table.upsert(changes := literal_table(spark, [("b", 2), ("c", 2)], table.schema))
-    max(Path(out).glob("*/_SUCCESS")).unlink()
+    with stopped_at(Manifest, "commit"):
+        table.upsert(changes := literal_table(spark, [("b", 2), ("c", 2)], table.schema))
     assert sorted(table.read().collect()) == [("a", 1), ("b", 1)]
     table.upsert(changes)
     assert sorted(table.read().collect()) == [("a", 1), ("b", 2), ("c", 2)]
@@ -189,6 +191,17 @@ def test_samples_may_come_as_plain_csv_without_ids(spark, tmp_path):
     assert tables.read_samples(spark, str(tmp_path)).collect() == expected
 
 
+def test_samples_without_ids_are_numbered_alike_however_their_files_are_split(spark, tmp_path):
+    (folder := tmp_path / "soil_samples.csv").mkdir()
+    for name, numbers in (("a", range(40)), ("b", range(40, 300))):
+        lines = ["label,N,P,K,temperature,humidity,ph,rainfall", *(f"rice,{no},1,1,1,1,1,1" for no in numbers)]
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+    for size in ("900", "1m"):
+        with default_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            samples = tables.discover_samples(spark, str(tmp_path)).where("n % 2 = 0").select("sample_id", "n")
+            assert sorted(samples.collect()) == [(no, no) for no in range(0, 300, 2)]
+
+
 def test_default_resources_stand_in_for_an_absent_table(spark, tmp_path):
     store(tmp_path, "farm_requests", [{"request_id": 1, "limits": {"irrigation": False}}])
     probs = [{"crop": "rice", "prob": 0.75}, {"crop": "maize", "prob": 0.25}]

@@ -57,11 +57,11 @@ def implicit_ratings(interactions: DataFrame) -> DataFrame:
 def receipts(submissions: DataFrame, logged: int) -> DataFrame:
     """Grade a batch of submitted ratings, and count the accepted ones on from the ``logged`` rows, in order of time.
 
-    Only whole stars are accepted. Exact repeats are separate submissions.
+    Only whole stars are accepted. Exact repeats are separate submissions, told apart by ``submission``.
     """
-    given = ["user_id", "crop", "rating", "interaction_id"]
+    given = ["user_id", "crop", "rating", "interaction_id", "submission"]
     grade = F.coalesce(*(F.when(F.col("rating") == stars, name) for stars, name in enumerate(HARVEST_GRADES, 1)))
-    graded = submissions.select(*given, "rated_at", grade.alias("grade"), grade.isNotNull().alias("accepted"))
+    graded = submissions.select("*", grade.alias("grade"), grade.isNotNull().alias("accepted"))
     moment = F.expr("double(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', rated_at))")
     numbered = number_rows(graded.where("accepted").withColumn("moment", moment), [], ["moment", "rated_at", *given])
     total = F.col("row_no") + logged

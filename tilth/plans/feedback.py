@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +11,14 @@ from tilth.functions.measurements import MEASUREMENTS, fully_measured
 from tilth.models.classifier import Classifier
 from tilth.models.serving import publish_serving_model
 from tilth.operators import feedback
+from tilth.operators.intake import rating_journal, take_in_ratings, take_in_reactions
 from tilth.operators.skew import salted_join
 from tilth.operators.statistics import TrainingStatistics
 from tilth.sources import logs
 from tilth.sources.keyed_table import KeyedTable
-from tilth.sources.sinks import write_csv, write_table
-from tilth.sources.storage import checkpoint, exists, output_dir
-from tilth.sources.tables import complete_samples, read_interactions, read_samples, read_table
-
-logger = logging.getLogger(__name__)
+from tilth.sources.sinks import write_csv
+from tilth.sources.storage import checkpoint, output_dir
+from tilth.sources.tables import complete_samples, read_interactions, read_new_reactions, read_samples, read_table
 
 _IS_SUBMISSION = "rating_type <=> 'explicit'"
 _CURRENT_RATINGS = "user_id string, crop string, rating double, rated_at timestamp_ntz"
@@ -49,23 +47,9 @@ def log_implicit_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     return log.read()
 
 
-def _take_in(submissions: DataFrame, out_dir: str, batch: str | None = None) -> DataFrame:
-    """Store a batch's receipts, then log what they accept. Offered again, the batch adds only what the log lacks."""
-    spark = submissions.sparkSession
-    digest = submissions.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))")
-    batch = batch or "{}_{}".format(*digest.first())
-    log, path = logs.submitted_rating_log(spark, out_dir), f"{out_dir}/rating_receipts/{batch}"
-    log.create()
-    resumed = exists(spark, f"{path}/_SUCCESS")
-    if not resumed:
-        write_table(feedback.receipts(submissions, log.read().count()), path)
-    receipts = spark.read.parquet(path)
-    accepted = receipts.where("accepted").selectExpr("*", "'explicit' AS rating_type", "false AS added")
-    accepted = accepted.withColumn("submission", F.concat_ws("/", F.lit(batch), "total_ratings"))
-    log.append(log.unseen(accepted, ["submission"]) if resumed else accepted)
-    size, milestones = receipts.selectExpr("max(total_ratings)", "count_if(at_milestone)").first()
-    logger.info("Batch %s brings the rating log to %s rows and reaches %d milestones.", batch, size, milestones)
-    return receipts
+def record_reactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give the ``new_reactions`` an id and a time, log each once with its implicit rating, and return the ids."""
+    return take_in_reactions(read_new_reactions(spark, data_dir), output_dir(spark, out_dir))
 
 
 def submit_ratings(
@@ -73,10 +57,10 @@ def submit_ratings(
 ) -> DataFrame:
     """Take one delivery of farmers' star ratings into the ``rating_log``, and return a receipt for each.
 
-    A delivery is known by the name ``batch``, by default a digest of its rows, and is never logged twice.
+    A rating that an earlier delivery held is not logged again, unless the two have different names as ``batch``.
     """
     submissions = read_table(spark, data_dir, "crop_ratings").where(_IS_SUBMISSION)
-    return _take_in(submissions, output_dir(spark, out_dir), batch)
+    return take_in_ratings(submissions, output_dir(spark, out_dir), batch)
 
 
 def log_explicit_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
@@ -86,9 +70,10 @@ def log_explicit_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir, ratings = output_dir(spark, out_dir), read_table(spark, data_dir, "crop_ratings")
     log, submissions = logs.rating_log(spark, out_dir), ratings.where(_IS_SUBMISSION)
+    rating_journal(spark, out_dir).catch_up()
     log.append(log.missing_copies(ratings.where(f"NOT {_IS_SUBMISSION}").withColumn("added", F.lit(False))))
     periods = feedback.periods(submissions, "rated_at", batches) or [submissions]
-    receipts = reduce(DataFrame.unionByName, [_take_in(period, out_dir) for period in periods])
+    receipts = reduce(DataFrame.unionByName, [take_in_ratings(period, out_dir) for period in periods])
     write_csv(receipts.where("at_milestone").select("rated_at", "total_ratings"), f"{out_dir}/rating_milestones")
     return receipts
 

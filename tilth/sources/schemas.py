@@ -1,5 +1,9 @@
 """Declared schemas of the input tables and of the logs, as DDL strings."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from tilth.functions.measurements import MEASUREMENTS
 
 MEASURED = ", ".join(f"{name} double" for name in MEASUREMENTS)
@@ -34,6 +38,13 @@ TABLES = {
         market_price string, description string""",
 }
 
+# Reactions as a client sends them, before they have an id and a time.
+NEW_REACTIONS = f"""
+    submission_key string, user_id string, {MEASURED}, recommended_crop string, confidence double, method string,
+    action string, crop_planted string, location string"""
+RECEIPTS = """
+    submission string, user_id string, crop string, rating double, interaction_id string, rated_at timestamp_ntz,
+    grade string, accepted boolean, total_ratings bigint, at_milestone boolean"""
 # ``added`` marks the ratings that were derived from an interaction rather than given by the farmer.
 RATING_LOG = f"{TABLES['crop_ratings']}, added boolean"
 TRAINING_LOG = """
@@ -42,3 +53,8 @@ TRAINING_LOG = """
 ADVICE_LOG = """
     request_id bigint, requested_at timestamp_ntz, recommended_crop string, confidence double,
     unusual boolean, adjusted_confidence double"""
+
+
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of ``schema``, picked from ``rows`` by name and cast."""
+    return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)])

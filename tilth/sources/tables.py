@@ -6,12 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tilth.functions.measurements import MEASUREMENTS
-from tilth.operators.bounded import literal_table
+from tilth.operators.bounded import literal_table, lookup
 from tilth.session import task_count
-from tilth.sources.schemas import TABLES
+from tilth.sources.schemas import TABLES, conformed
 from tilth.sources.storage import exists
 
 # Names under which a sample table may carry its crop, in order of preference.
@@ -41,12 +40,20 @@ def _read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _numbered_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number from 0 to rows just read, by file name and place, however the files were split among tasks."""
+    split = F.expr("struct(_metadata.file_path, _metadata.file_block_start)")
+    marked = rows.withColumns({"split": split, name: F.monotonically_increasing_id()})
+    splits = marked.groupBy("split").agg(F.count("*").alias("rows"), F.min(name).alias("first"))
+    shifts = splits.selectExpr("split", "sum(rows) OVER (ORDER BY split) - rows - first AS shift")
+    return marked.join(lookup(shifts), "split").withColumn(name, F.col(name) + F.col("shift"))
+
+
 def _conform(rows: DataFrame, name: str) -> DataFrame:
     """Pick and cast the declared columns by name; samples without ids are numbered in file order."""
     if name == "soil_samples" and "sample_id" not in rows.columns:
-        rows = rows.withColumn("sample_id", F.monotonically_increasing_id())
-    fields = StructType.fromDDL(TABLES[name]).fields
-    return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in fields])
+        rows = _numbered_in_file_order(rows, "sample_id")
+    return conformed(rows, TABLES[name])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -120,6 +127,14 @@ def read_interactions(spark: SparkSession, data_dir: str, condition: Column | st
     return read_table(spark, data_dir, "interactions").where(condition).dropDuplicates(["interaction_id"])
 
 
+def read_new_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Parquet table ``new_reactions``. A row without a ``submission_key`` is keyed by its file, place and content."""
+    rows = spark.read.parquet(f"{data_dir}/new_reactions.parquet")
+    by_place = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index", F.xxhash64(*rows.columns))
+    given = F.col("submission_key").cast("string") if "submission_key" in rows.columns else F.lit(None)
+    return rows.withColumn("submission_key", F.coalesce(given, by_place))
+
+
 def read_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crop takes to grow; a short default list if the table is absent."""
     try:
