@@ -79,6 +79,7 @@ SQL_OF_JOB = {
     preferences.predict_ratings: preferences_sql.PREDICTED_RATINGS,
     preferences.recommend_unrated_crops: preferences_sql.UNRATED_CROP_SUGGESTIONS,
     advice.hybrid_recommendations: advice_sql.HYBRID_RECOMMENDATIONS,
+    advice.retrain_from_feedback: advice_sql.ADVICE_BEFORE_AND_AFTER_FEEDBACK,
     advice.blended_ranking: advice_sql.BLENDED_RANKING,
     advice.top_crops_with_costs: advice_sql.TOP_CROP_COSTS,
     advice.excluded_crops: advice_sql.EXCLUDED_CROPS,

@@ -6,10 +6,12 @@ import pytest
 from tests.sql_twins import SQL_OF_JOB
 from tests.support import assert_same_rows, frame, records, report, run_sql, store
 from tilth.models import user_neighbors
+from tilth.models.serving import TooFewRatings
 from tilth.models.user_neighbors import NeighborModel
 from tilth.operators import neighbors, skew
 from tilth.operators.bounded import literal_table
 from tilth.plans import advice, preferences, preferences_sql
+from tilth.sources.manifest import saved_folder
 from tilth.sources.tables import read_table
 
 on_both = pytest.mark.parametrize("tables", ["medium", "odd"])
@@ -99,7 +101,8 @@ def test_neighbor_model_predicts_after_a_reload(spark, odd, out):
     preferences.train_neighbor_model(spark, odd, out)
     fresh = NeighborModel.fit(read_table(spark, odd, "crop_ratings")).predictions()
     assert_same_rows(NeighborModel.load(spark, f"{out}/neighbor_model").predictions().toArrow(), fresh.toArrow())
-    assert report(f"{out}/neighbor_model/metadata").ratings.tolist() == [len(frame(odd, "crop_ratings"))]
+    folder = saved_folder(spark, f"{out}/neighbor_model")
+    assert report(f"{folder}/metadata").ratings.tolist() == [len(frame(odd, "crop_ratings"))]
 
 
 @on_both
@@ -168,5 +171,5 @@ def test_nothing_is_trained_below_twenty_ratings(spark, small, tmp_path, job):
     rows = [row for row in records(small, "crop_ratings") if row["user_id"] and row["rating"]]
     data_dir = store(tmp_path, "crop_ratings", rows[:17])
     assert job(spark, data_dir).isEmpty()
-    with pytest.raises(preferences.TooFewRatings, match="3 are missing"):
+    with pytest.raises(TooFewRatings, match="3 are missing"):
         job(spark, data_dir, strict=True)

@@ -49,6 +49,7 @@ _MODULES = (
 _OPTIONS = {
     "out_dir": "folder for the tables, reports and models; by default a new one, whose path is logged",
     "model": "path of a saved classifier to use instead of training one",
+    "neighbor_model": "path of a saved neighbour model to answer from",
     "rating_model": "path of a saved factor model to take the ratings from",
     "user_id": "only this farmer",
     "shortlist": f"only this list: {', '.join(SHORTLISTS)}",

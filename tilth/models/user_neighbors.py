@@ -28,9 +28,10 @@ from tilth.operators.bounded import collect_bounded, crop_names
 from tilth.operators.cells import meet_in_cells
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, latest_ratings, usable_ratings
 from tilth.operators.neighbors import Search, nearest_neighbors
-from tilth.operators.passes import to_lists, to_matrix
+from tilth.operators.passes import to_lists, to_matrix, together
 from tilth.operators.skew import salted_join
-from tilth.sources.sinks import load_parameters, save_parameters, write_table
+from tilth.sources.manifest import new_version, saved_folder
+from tilth.sources.sinks import load_parameters, save_parameters, write_csv, write_table
 from tilth.sources.storage import checkpoint
 
 # Users are neighbours from this similarity on. Similarities are rounded, so that ties are exact.
@@ -122,11 +123,17 @@ class NeighborModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighborModel:
-        return cls(load_parameters(spark, f"{path}/parameters")["crops"], spark.read.parquet(f"{path}/profiles"))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        save_parameters(spark, f"{path}/parameters", {"crops": self.crops})
-        write_table(self.profiles, f"{path}/profiles")
+        folder = saved_folder(spark, path)
+        return cls(load_parameters(spark, f"{folder}/parameters")["crops"], spark.read.parquet(f"{folder}/profiles"))
+
+    def save(self, spark: SparkSession, path: str, metadata: DataFrame | None = None) -> None:
+        """Store the model, with ``metadata`` as CSV if given. An earlier one stays in force until all is written."""
+        with new_version(spark, path) as folder:
+            together(
+                lambda: save_parameters(spark, f"{folder}/parameters", {"crops": self.crops}),
+                lambda: write_table(self.profiles, f"{folder}/profiles"),
+                lambda: metadata is None or write_csv(metadata, f"{folder}/metadata"),
+            )
 
     def _of(self, users: DataFrame | None) -> DataFrame:
         return self.profiles if users is None else self.profiles.join(users, "user_id", "left_semi")
@@ -233,8 +240,19 @@ class NeighborModel:
         own = wanted.where("own IS NOT NULL").selectExpr("user_id", "crop", "own AS rating", "'own' AS basis")
         return own.union(answered.selectExpr("user_id", "crop", "rating", "'neighbors'"))
 
-    def most_similar(self, count: int, reach: float = 1.0) -> DataFrame:
-        """Each user's ``count`` most similar others of positive similarity; see ``Search`` for ``reach``."""
+    def predict(self, pairs: DataFrame, error: float = 0.0) -> DataFrame:
+        """Like ``ratings_of``, but for all ``pairs``: one without a ``predicted_rating`` has the basis 'none'."""
+        answered = pairs.join(self.ratings_of(pairs, error), ["user_id", "crop"], "left")
+        return answered.selectExpr("user_id", "crop", "rating AS predicted_rating", "coalesce(basis, 'none') AS basis")
+
+    def suggestions(self, count: int, users: DataFrame | None = None) -> DataFrame:
+        """The ``count`` unrated crops that ``users``, by default all, would probably like best."""
+        best_first = Window.partitionBy("user_id").orderBy(F.round("rating", DECIMALS).desc(), "crop")
+        ranked = self.estimates(users).withColumn("place", F.row_number().over(best_first)).where(f"place <= {count}")
+        return ranked.selectExpr("user_id", "place", "crop", "rating AS predicted_rating", "raters")
+
+    def most_similar(self, count: int, reach: float = 1.0, users: DataFrame | None = None) -> DataFrame:
+        """The ``count`` others most like each of ``users``, if at all alike; see ``Search`` for ``reach``."""
         # Between unit vectors the squared distance is 2 - 2 * cosine.
         search = Search(
             count + 1,
@@ -242,8 +260,8 @@ class NeighborModel:
             max_distance=math.sqrt(2 - 10**-DECIMALS),
             reach=reach,
         )
-        users = self.profiles.where("length > 0").select("user_id", "vector")
-        found = nearest_neighbors(users.toDF("query_id", "vector"), users.toDF("neighbor_id", "vector"), search)
+        asking, others = (it.where("length > 0").select("user_id", "vector") for it in (self._of(users), self.profiles))
+        found = nearest_neighbors(asking.toDF("query_id", "vector"), others.toDF("neighbor_id", "vector"), search)
         return (
             found.where("query_id != neighbor_id AND rank_value < 0")
             .select(

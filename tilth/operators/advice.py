@@ -30,6 +30,8 @@ BOOST_PER_STAR = 1 / 8
 MODEL_WEIGHT, RATING_WEIGHT = 0.6, 0.4
 NEUTRAL_RATING = 3
 UNKNOWN_CROP = "Unknown"
+_LIKED = f"method = 'svm_only' AND round(rating, 9) > {LIKED_RATING}"
+_BOOSTED = f"least(confidence * (1 + (round(rating, 9) - {LIKED_RATING}) * {BOOST_PER_STAR}), 100)"
 
 
 def unit_rating(rating: str) -> str:
@@ -101,6 +103,11 @@ def choose_within_limits(requests: DataFrame, resources: DataFrame, runners_up:
     return grouped.selectExpr("* EXCEPT (best)", "best.crop AS top_crops", "best.confidence AS top_confidences")
 
 
+def top_choices(advice: DataFrame) -> DataFrame:
+    """The different pairs of a ``user_id`` and the ``crop`` that heads their ``top_crops``."""
+    return advice.selectExpr("user_id", "get(top_crops, 0) AS crop").dropna().distinct()
+
+
 def _with_likings(requests: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``likings``, a map from crop to rating, to the requests of ``users``; it is null for all others."""
     known = "collect_list(struct(crop, rating)) FILTER (WHERE crop IS NOT NULL)"
@@ -114,14 +121,12 @@ def boost_liked_crops(advice: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Adds that rating as ``cf_score``, whether it is high as ``boosted_by_cf``, and ``match_pct`` where it took effect.
     """
-    liked = f"method = 'svm_only' AND rating > {LIKED_RATING}"
-    boosted = f"least(confidence * (1 + (rating - {LIKED_RATING}) * {BOOST_PER_STAR}), 100)"
     columns = {
-        "confidence": f"if({liked}, {boosted}, confidence)",
-        "method": f"if({liked}, 'hybrid', method)",
+        "confidence": f"if({_LIKED}, {_BOOSTED}, confidence)",
+        "method": f"if({_LIKED}, 'hybrid', method)",
         "cf_score": unit_rating("rating"),
         "boosted_by_cf": f"coalesce(rating > {LIKED_RATING}, false)",
-        "match_pct": f"if({liked}, 100 * {unit_rating('rating')}, NULL)",
+        "match_pct": f"if({_LIKED}, 100 * {unit_rating('rating')}, NULL)",
     }
     likings = ratings.groupBy("user_id").agg(F.expr("map_from_entries(collect_list(struct(crop, rating))) AS likings"))
     return (
@@ -132,6 +137,23 @@ def boost_liked_crops(advice: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def with_effect_of(advice: DataFrame, ratings: DataFrame, known_users: DataFrame, suffix: str) -> DataFrame:
+    """Add the ``rating`` of the first of ``top_crops``, its ``basis``, and the ``method`` and ``confidence`` it leads to.
+
+    The four names get the ``suffix``. Only the ratings of the distinct ``known_users`` have an effect.
+    """
+    rated = ratings.join(known_users.withColumn("known", F.lit(True)), "user_id", "left")
+    by_pair = rated.selectExpr("array(user_id, crop) AS pair", "rating", "basis", "known")
+    asking = advice.withColumn("pair", F.expr("array(user_id, get(top_crops, 0))"))
+    return salted_join(asking, by_pair, "pair", salt="request_id").selectExpr(
+        *advice.columns,
+        f"rating AS rating_{suffix}",
+        f"coalesce(basis, 'none') AS basis_{suffix}",
+        f"if(known AND {_LIKED}, 'hybrid', method) AS method_{suffix}",
+        f"if(known AND {_LIKED}, {_BOOSTED}, confidence) AS confidence_{suffix}",
+    )
+
+
 def blend_with_ratings(requests: DataFrame, users: DataFrame, ratings: DataFrame, count: int) -> DataFrame:
     """Each request's ``count`` best crops in ``probs``, for ``users`` by a blend of probability and rating."""
     liking = unit_rating(f"coalesce(likings[crop], {NEUTRAL_RATING})")

@@ -15,20 +15,24 @@ from tilth.functions.features import changed_climate
 from tilth.functions.measurements import MEASUREMENTS, fully_measured
 from tilth.functions.rules import IMPLAUSIBLE, WARNINGS, codes_that_apply, scenarios_that_apply
 from tilth.functions.scores import ranking, top_confidence, top_crop
+from tilth.models.adviser import Adviser
 from tilth.models.classifier import Classifier
 from tilth.models.factors import FactorModel
-from tilth.models.serving import SERVING_LEARNER, publish_serving_model
+from tilth.models.serving import SERVING_LEARNER, neighbor_path, publish_neighbor_model, publish_serving_model
 from tilth.models.user_neighbors import NeighborModel
 from tilth.operators import advice
 from tilth.operators.advice_sheet import advice_sheets
+from tilth.operators.bounded import literal_table
 from tilth.operators.neighbors import Search, nearest_neighbors
 from tilth.operators.passes import together
 from tilth.operators.requirements import crop_means
 from tilth.operators.scaling import Scaler
 from tilth.operators.statistics import UNUSUAL_DISCOUNT, TrainingStatistics
+from tilth.plans import feedback
 from tilth.sources import tables
+from tilth.sources.manifest import is_saved
 from tilth.sources.sinks import write_csv, write_table
-from tilth.sources.storage import checkpoint, output_dir
+from tilth.sources.storage import checkpoint, output_dir, scratch_dir
 
 # Interactions after which a farmer's ranking is blended with ratings.
 REGULAR_INTERACTIONS = 3
@@ -44,6 +48,10 @@ def _measured_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_requests(spark, data_dir, fully_measured()).select("request_id", *MEASUREMENTS)
 
 
+def _known_farmers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, "interactions").select("user_id").distinct()
+
+
 def _regular_farmers(spark: SparkSession, data_dir: str, rating_model: str | None) -> tuple[DataFrame, DataFrame]:
     """The users with a request and enough interactions for blending, and all ratings predicted for them."""
     visits = tables.read_table(spark, data_dir, "interactions").select("user_id", "interaction_id").distinct()
@@ -73,8 +81,7 @@ def _stored_recommendations(
         lambda: checkpoint(advice.choose_within_limits(requests, resources).drop("runners_up")),
         lambda: None if rating_model else _neighbors(spark, data_dir),
     )
-    known = tables.read_table(spark, data_dir, "interactions").select("user_id").distinct()
-    pairs = chosen.selectExpr("user_id", "get(top_crops, 0) AS crop").distinct().join(known, "user_id")
+    pairs = advice.top_choices(chosen).join(_known_farmers(spark, data_dir), "user_id")
     if rating_model:
         ratings = _factor_ratings(spark, rating_model).join(pairs, pairs.columns)
     else:
@@ -157,6 +164,70 @@ def hybrid_recommendations(
     return _stored_recommendations(spark, data_dir, out_dir, rating_model).select(*_CHOICE)
 
 
+def advise_from_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: str | None = None,
+    neighbor_model: str | None = None,
+) -> DataFrame:
+    """Give hybrid advice for raw requests from a saved classifier and a saved neighbour model.
+
+    Only if neither path is given are both trained and saved first; otherwise no samples or ratings are read. Stores
+    the ``advice`` with its top three crops and an explanation, and in ``active_models`` which models it rests on.
+    """
+    out_dir = output_dir(spark, out_dir)
+    if not model and not neighbor_model:
+        model, neighbor_model = together(
+            lambda: publish_serving_model(_training_samples(spark, data_dir), out_dir),
+            lambda: publish_neighbor_model(tables.read_table(spark, data_dir, "crop_ratings"), out_dir),
+        )
+    adviser, requests = Adviser.load(spark, model, neighbor_model), tables.read_requests(spark, data_dir)
+    advised = adviser.advise(requests, _known_farmers(spark, data_dir), tables.read_resources(spark, data_dir))
+    active = [("classifier", model, bool(adviser.classifier)), ("neighbors", neighbor_model, bool(adviser.neighbors))]
+    write_csv(literal_table(spark, active, "model string, path string, active boolean"), f"{out_dir}/active_models")
+    return write_table(advised, f"{out_dir}/advice").select("request_id", "user_id", "probs", *_CHOICE[1:], "cf_score")
+
+
+def retrain_from_feedback(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Carry farmers' reactions through the ``rating_log`` into a new ``neighbor_model``, and show how advice moved.
+
+    Each scored request is answered by the saved model of the given ratings alone, and by the one that replaces it.
+    """
+    out_dir, known = output_dir(spark, out_dir), _known_farmers(spark, data_dir)
+
+    def saved_model(ratings: DataFrame, folder: str, strict: bool = False) -> NeighborModel | None:
+        path = publish_neighbor_model(ratings, folder, strict)
+        return path and NeighborModel.load(spark, path)
+
+    # A model that is already in service must not be set back to the given ratings, not even for a moment.
+    first_folder = scratch_dir(spark) if is_saved(spark, neighbor_path(out_dir)) else out_dir
+    requests = tables.read_scored_requests(spark, data_dir, ranking(advice.CONSIDERED))
+    before, whole_log, chosen = together(
+        lambda: saved_model(tables.read_table(spark, data_dir, "crop_ratings"), first_folder),
+        lambda: feedback.log_implicit_ratings(spark, data_dir, out_dir),
+        lambda: checkpoint(advice.choose_within_limits(requests, tables.read_resources(spark, data_dir))),
+    )
+
+    def top_ratings(model: NeighborModel | None) -> DataFrame:
+        if not model:
+            return literal_table(spark, [], "user_id string, crop string, rating double, basis string")
+        return checkpoint(model.ratings_of(advice.top_choices(chosen)))
+
+    old, new = together(lambda: top_ratings(before), lambda: top_ratings(saved_model(whole_log, out_dir, strict)))
+    compared = advice.with_effect_of(advice.with_effect_of(chosen, old, known, "before"), new, known, "after")
+    return compared.selectExpr(
+        "request_id",
+        "user_id",
+        "top_crops[0] AS top_crop",
+        *(f"{name}_{when}" for when in ("before", "after") for name in ("rating", "basis")),
+        "recommended_crop",
+        *(f"{name}_{when}" for when in ("before", "after") for name in ("method", "confidence")),
+    )
+
+
 def explain_personalization(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rating_model: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from tilth.plans.common_sql import (
     RANKED_CROPS,
     REQUESTS,
 )
+from tilth.plans.feedback_sql import MERGED_RATING_LOG
 
 _OPTIONS = f"""{REQUESTS}, {RANKED_CROPS},
 options AS (
@@ -41,6 +42,35 @@ SELECT request_id, if(method = 'error', 'Unknown', crop) AS recommended_crop,
 FROM decided
 """
 
+
+def _effect_of(rating_log: str) -> str:
+    return f"""(
+    WITH crop_ratings AS (FROM {rating_log} WHERE (SELECT count(*) FROM {rating_log}) >= 20), {ESTIMATED_RATINGS}
+    SELECT request_id, rating, coalesce(basis, 'none') AS basis,
+           CASE WHEN limited THEN 'constrained'
+                WHEN round(rating, 9) > 3.4 AND known THEN 'hybrid'
+                ELSE 'svm_only' END AS method,
+           if(method = 'hybrid', least(plain * (1 + (round(rating, 9) - 3.4) / 8), 100), plain) AS confidence
+    FROM choices LEFT JOIN known_ratings USING (user_id, crop)
+    LEFT JOIN (SELECT DISTINCT user_id, true AS known FROM interactions) USING (user_id)
+)"""
+
+
+ADVICE_BEFORE_AND_AFTER_FEEDBACK = f"""
+WITH {_OPTIONS}, given_log AS (FROM crop_ratings), merged_log AS ({MERGED_RATING_LOG}),
+choices AS (
+    SELECT request_id, user_id, limits IS NOT NULL AS limited, min_by(crop, place) AS crop,
+           min_by(crop, place) FILTER (reasons = []) AS recommended_crop,
+           min_by(confidence, place) FILTER (reasons = []) AS plain
+    FROM options JOIN requests USING (request_id) GROUP BY ALL
+)
+SELECT request_id, user_id, crop AS top_crop, old.rating AS rating_before, old.basis AS basis_before,
+       new.rating AS rating_after, new.basis AS basis_after, recommended_crop, old.method AS method_before,
+       old.confidence AS confidence_before, new.method AS method_after, new.confidence AS confidence_after
+FROM choices JOIN {_effect_of("given_log")} old USING (request_id)
+JOIN {_effect_of("merged_log")} new USING (request_id)
+"""
+
 BLENDED_RANKING = f"""
 WITH {REQUESTS}, {RANKED_CROPS}, {INTERACTIONS}, {ESTIMATED_RATINGS},
 scored AS (

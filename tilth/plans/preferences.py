@@ -1,22 +1,24 @@
 """Jobs that learn farmers' preferences from the rating log.
 
 Training needs a minimum of ratings. Below it a job says how many are missing and returns no rows, or, with
-``strict`` as on the command line, fails with ``TooFewRatings``.
+``strict`` as on the command line, fails with ``TooFewRatings``. A job with a ``neighbor_model`` option answers from
+the model saved at that path, and then needs no rating log.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.models import factors
+from tilth.models.serving import enough_ratings, publish_neighbor_model
 from tilth.models.splits import FOLDS
-from tilth.models.user_neighbors import DECIMALS, NeighborModel
+from tilth.models.user_neighbors import NeighborModel
 from tilth.operators.advice import unit_rating
 from tilth.operators.bounded import compute_once, literal_table, lookup
-from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, MIN_RATINGS, rating_health, usable_ratings
+from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, usable_ratings
 from tilth.operators.passes import together
 from tilth.sources.logs import training_log
 from tilth.sources.sinks import write_csv
@@ -26,22 +28,16 @@ from tilth.sources.tables import read_table
 logger = logging.getLogger(__name__)
 
 
-class TooFewRatings(ValueError):
-    """The rating log is too short to train on."""
-
-
 def _rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crop_ratings")
 
 
-def _enough(count: int, strict: bool) -> bool:
-    if count >= MIN_RATINGS:
-        return True
-    message = f"Training needs {MIN_RATINGS} ratings but found {count}: {MIN_RATINGS - count} are missing."
-    if strict:
-        raise TooFewRatings(message)
-    logger.warning(message)
-    return False
+def _neighbors(spark: SparkSession, data_dir: str, saved: str | None) -> NeighborModel:
+    return NeighborModel.load(spark, saved) if saved else NeighborModel.fit(_rating_log(spark, data_dir))
+
+
+def _only(spark: SparkSession, user_id: str | None) -> DataFrame | None:
+    return None if user_id is None else literal_table(spark, [(user_id,)], "user_id string")
 
 
 def _fold_errors(predicted: DataFrame) -> DataFrame:
@@ -52,21 +48,17 @@ def train_neighbor_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build and save the user-to-user ``neighbor_model``, and show how well each user is connected."""
-    log = _rating_log(spark, data_dir)
-    if not _enough(log.count(), strict):
-        schema = "user_id string, crops_rated bigint, mean_rating double, neighbors bigint, similarity_sum double"
-        return literal_table(spark, [], schema)
-    path = f"{output_dir(spark, out_dir)}/neighbor_model"
-    metadata = rating_health(log).selectExpr(
-        "ratings", "users", "crops", "min_rating", "max_rating", "mean_rating", "localtimestamp() AS trained_at"
-    )
-    together(lambda: NeighborModel.fit(log).save(spark, path), lambda: write_csv(metadata, f"{path}/metadata"))
-    return NeighborModel.load(spark, path).connections()
+    if path := publish_neighbor_model(_rating_log(spark, data_dir), output_dir(spark, out_dir), strict):
+        return NeighborModel.load(spark, path).connections()
+    schema = "user_id string, crops_rated bigint, mean_rating double, neighbors bigint, similarity_sum double"
+    return literal_table(spark, [], schema)
 
 
-def similar_users(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Find each farmer's most like-minded farmers, exactly."""
-    return NeighborModel.fit(_rating_log(spark, data_dir)).most_similar(count)
+def similar_users(
+    spark: SparkSession, data_dir: str, count: int = 3, user_id: str | None = None, neighbor_model: str | None = None
+) -> DataFrame:
+    """Find the most like-minded farmers of every farmer, or of one, exactly."""
+    return _neighbors(spark, data_dir, neighbor_model).most_similar(count, users=_only(spark, user_id))
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str, count: int = 3, reach: float = 0.35) -> DataFrame:
@@ -74,44 +66,39 @@ def approx_similar_users(spark: SparkSession, data_dir: str, count: int = 3, rea
     return NeighborModel.fit(_rating_log(spark, data_dir)).most_similar(count, reach)
 
 
-def _ratings_of_advised_crops(spark: SparkSession, data_dir: str, error: float = 0.0) -> DataFrame:
+def _ratings_of_advised_crops(spark: SparkSession, data_dir: str, saved: str | None, error: float = 0.0) -> DataFrame:
     interactions = read_table(spark, data_dir, "interactions").where("user_id IS NOT NULL")
     advised = interactions.selectExpr("user_id", "recommended_crop AS crop").distinct()
-    known = NeighborModel.fit(_rating_log(spark, data_dir)).ratings_of(advised, error)
-    return advised.join(known, ["user_id", "crop"], "left").selectExpr(
-        "user_id",
-        "crop",
-        "rating AS predicted_rating",
-        "coalesce(basis, 'none') AS basis",
-        f"{unit_rating('rating')} AS cf_score",
-    )
+    predicted = _neighbors(spark, data_dir, saved).predict(advised, error)
+    return predicted.withColumn("cf_score", F.expr(unit_rating("predicted_rating")))
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, neighbor_model: str | None = None) -> DataFrame:
     """Predict how each farmer would rate the crops that they were advised to grow."""
-    return _ratings_of_advised_crops(spark, data_dir)
+    return _ratings_of_advised_crops(spark, data_dir, neighbor_model)
 
 
-def approx_predict_ratings(spark: SparkSession, data_dir: str, error: float = 0.1) -> DataFrame:
+def approx_predict_ratings(
+    spark: SparkSession, data_dir: str, error: float = 0.1, neighbor_model: str | None = None
+) -> DataFrame:
     """Estimate every farmer's ratings of their advised crops when there are too many farmers to ask them all.
 
     An estimate's standard error is about ``error`` stars at worst, and the ``basis`` is always that of the exact job.
     """
-    return _ratings_of_advised_crops(spark, data_dir, error)
+    return _ratings_of_advised_crops(spark, data_dir, neighbor_model, error)
 
 
-def recommend_unrated_crops(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Suggest crops that a farmer has not rated, by what like-minded farmers think of them."""
-    estimates = NeighborModel.fit(_rating_log(spark, data_dir)).estimates()
-    best_first = Window.partitionBy("user_id").orderBy(F.round("rating", DECIMALS).desc(), "crop")
-    ranked = estimates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
-    return ranked.selectExpr("user_id", "place", "crop", "rating AS predicted_rating", "raters")
+def recommend_unrated_crops(
+    spark: SparkSession, data_dir: str, count: int = 5, user_id: str | None = None, neighbor_model: str | None = None
+) -> DataFrame:
+    """Suggest crops that every farmer, or one, has not rated, by what like-minded farmers think of them."""
+    return _neighbors(spark, data_dir, neighbor_model).suggestions(count, _only(spark, user_id))
 
 
 def cross_validate_rating_model(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Predict every rating from a factor model that has not seen it, with each of five folds' errors."""
     ratings = usable_ratings(_rating_log(spark, data_dir)).select("user_id", "crop", "rated_at", "rating")
-    if not _enough(ratings.count(), strict):
+    if not enough_ratings(ratings.count(), strict):
         added = "fold int, predicted_rating double, fold_rmse double, fold_mae double"
         return literal_table(spark, [], f"user_id string, crop string, rated_at timestamp_ntz, rating double, {added}")
     dealt = factors.deal_folds(ratings)
@@ -131,7 +118,7 @@ def retrain_rating_model(
     ratings = usable_ratings(_rating_log(spark, data_dir)).select("user_id", "crop", "rating")
     outside = f"count_if(rating NOT BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING})"
     count, strays = ratings.selectExpr("count(*)", outside).first()
-    if not _enough(count, strict):
+    if not enough_ratings(count, strict):
         return literal_table(spark, [], "user_id string, crop string, times_rated bigint, predicted_rating double")
     if strays:
         logger.warning("%d ratings lie outside %d to %d.", strays, LOWEST_RATING, HIGHEST_RATING)
@@ -165,7 +152,7 @@ def train_implicit_model(
     Saves the ``implicit_model`` and writes the matrix density and training errors to ``implicit_model_fit``.
     """
     ratings = usable_ratings(_rating_log(spark, data_dir))
-    if not _enough(ratings.count(), strict):
+    if not enough_ratings(ratings.count(), strict):
         return literal_table(spark, [], "user_id string, crop string, strength double, score double")
     out_dir = output_dir(spark, out_dir)
     factors.factorize(ratings, factors.IMPLICIT).model().save(spark, f"{out_dir}/implicit_model")
