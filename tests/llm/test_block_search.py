@@ -44,14 +44,32 @@ def test_blocks_that_cannot_matter_are_skipped():
 
 
 def test_odd_vectors_have_defined_results(spark):
-    usable = {0: [1, 2], 1: [3], 2: [], 3: [-1, -1, 9]}
-    rows = [*usable.items(), (1, [3]), (1, [2, 9]), (4, None), (5, [1, None]), (None, [5, 5]), (6, [2**40, 1])]
+    usable = {0: [1, 2], 1: [3], 2: [], 3: [-1, -1, 9], 6: [2**40, 1]}
+    rows = [*usable.items(), (1, [3]), (1, [2, 9]), (4, None), (5, [1, None]), (None, [5, 5])]
     table = with_extras(literal_table(spark, rows, VECTORS), "score", "rank", "shard", "asks")
     assert sorted(top_k(table, table).collect()) == brute_force(usable, usable, 10)
     assert top_k(table, table.limit(0)).count() == top_k(table.limit(0), table).count() == 0
     assert top_k(table.where("id = 2"), table.where("id = 2")).count() == 0
 
 
+def test_huge_vectors_take_part_and_only_a_returned_overflow_is_an_error(spark):
+    vectors = np.random.default_rng(5).normal(0, 0.3, (250, 5)) * [1, 1, 1, 0, 0]
+    vectors[[7, 100], 0] = 1e6
+    # The products of the first two cancel exactly, and the third's score lies far below any that a long can hold.
+    vectors[[200, 8, 9], 3:] = [[1e30, 1e30], [1e30, -1e30], [-1e30, 0]]
+    vectors[8, :3] = 9 * vectors[200, :3]
+    table = literal_table(spark, enumerate(vectors.tolist()), "id long, vector array<double>")
+    table = table.select("id", quantize("vector").alias("weights"))
+    whole, expected = [[math.floor(1024 * x) for x in vector] for vector in vectors], []
+    for query in (0, 100, 200):
+        ranked = sorted((-math.sumprod(whole[query], it), other) for other, it in enumerate(whole) if other != query)
+        expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(ranked[:10], start=1)]
+    assert sorted(top_k(table.where("id % 100 = 0"), table).collect()) == expected
+    assert {(100, 7), (200, 8)} <= {row[::2] for row in expected}
+    with pytest.raises(Exception, match="query 200 and vector 9 overflows"):
+        top_k(table.where("id = 200"), table.where("id < 10")).collect()
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     rows = [([0.5, -0.0001],), ([],), (None,), ([1.0, None],), ([math.nan],), ([-math.inf],)]
     weights = literal_table(spark, rows, "vector array<float>").select(quantize("vector"))

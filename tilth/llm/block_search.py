@@ -11,35 +11,51 @@ shard for one batch, and a window merges the shards' results. Nothing is broadca
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import FractionalType
 
+from tilth.operators.passes import chunks
 from tilth.session import task_count
 from tilth.sources.storage import checkpoint
 
-# Below this squared length no inner product of two vectors overflows a long.
-MAX_SQUARED_NORM = 2.0**62
+# Vectors with a weight from this size on are searched apart, so that only their scores need wide integers.
+OUTSIZED = 2**24
 # A table too small to fill the cluster with whole shards gets smaller ones, down to this size.
 LEAST_SHARD_ROWS = 512
 # So many queries advance together, each through at most so many blocks between two looks at its k-th score.
 QUERIES_AT_ONCE = 512
 BLOCKS_AT_ONCE = 64
 
-_NO_SCORE = np.iinfo(np.int64).min
+_LONG = np.iinfo(np.int64)
+# ``excess`` is the sign of what a score had to give up to fit a long.
+_HITS = pa.schema(dict.fromkeys(("query_id", "id", "score", "excess"), pa.int64()))
 
 
 def quantize(vector: Column | str, scale: int = 1_024) -> Column:
-    """Integer weights ``floor(scale * x)``; null if the vector is null or has a null or non-finite component."""
+    """Whole weights ``floor(scale * x)``; null if the vector is null or has a null or non-finite component.
+
+    They stay doubles, which hold them exactly at any size.
+    """
+
+    def floor(scaled: Column) -> Column:
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled)).otherwise(scaled)
+
     finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    return F.when(finite, F.transform(vector, lambda x: floor(x.cast("double") * scale)))
 
 
 class BlockIndex:
-    """One shard's forward index, block by block, and each block's extreme weights. ``ids`` must be ascending."""
+    """One shard's forward index, block by block, and each block's extreme weights. ``ids`` must be ascending.
+
+    Weights and queries must be of one type, in which every score and bound is exact.
+    """
 
     def __init__(self, ids: np.ndarray, weights: np.ndarray, block_rows: int) -> None:
         firsts = np.arange(0, len(ids), block_rows)
@@ -47,12 +63,14 @@ class BlockIndex:
         self.forward = np.split(weights, firsts[1:])
         self.largest, self.smallest = np.maximum.reduceat(weights, firsts), np.minimum.reduceat(weights, firsts)
         self.blocks_scored = 0
+        self.no_score = np.array(-math.inf, object) if weights.dtype == object else np.array(_LONG.min)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
         """Each query's ``k`` best documents of this shard, other than the one with its own id."""
-        bounds = (np.maximum(queries, 0) @ self.largest.T + np.minimum(queries, 0) @ self.smallest.T).astype(np.int64)
-        order = np.argsort(-bounds, axis=1)
-        best, kth = np.empty((3, 0), np.int64), np.full(len(queries), _NO_SCORE + 1)
+        bounds = np.maximum(queries, 0) @ self.largest.T + np.minimum(queries, 0) @ self.smallest.T
+        order, bounds = np.argsort(-bounds, axis=1), bounds.astype(self.no_score.dtype)
+        lowest = np.maximum(queries, 0) @ self.smallest.min(axis=0) + np.minimum(queries, 0) @ self.largest.max(axis=0)
+        best, kth = np.empty((3, 0), np.int64), lowest.astype(self.no_score.dtype)
         done = 0
         while done < len(self.forward):
             blocks = order[:, done : done + min(done + 1, BLOCKS_AT_ONCE)]
@@ -65,12 +83,13 @@ class BlockIndex:
             scores = self._score(queries, asking, visited)
             visit, place = np.nonzero(scores >= kth[asking, None])
             hits = np.stack([asking[visit], self.ids[visited[visit] * self.block_rows + place], scores[visit, place]])
-            best = _keep_best(np.hstack([best, hits[:, hits[1] != query_ids[hits[0]]]]), k, kth)
-        return pa.table({"query_id": query_ids[best[0]], "id": best[1], "score": best[2]})
+            best = _keep_best(np.hstack([best, hits[:, hits[1] != query_ids[asking[visit]]]]), k, kth)
+        query, found, score = best.clip(_LONG.min, _LONG.max).astype(np.int64)
+        return pa.table([query_ids[query], found, score, np.sign(best[2] - score).astype(np.int64)], schema=_HITS)
 
     def _score(self, queries: np.ndarray, asking: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The scores of each visit of a query to a block; a block serves all its visitors in one product."""
-        scores = np.full((len(blocks), self.block_rows), _NO_SCORE)
+        scores = np.full((len(blocks), self.block_rows), self.no_score)
         by_block = np.argsort(blocks)
         for visits in np.split(by_block, np.flatnonzero(np.diff(blocks[by_block])) + 1):
             forward = self.forward[blocks[visits[0]]]
@@ -83,23 +102,40 @@ def _keep_best(hits: np.ndarray, k: int, kth: np.ndarray) -> np.ndarray:
     """Of the columns (query, id, score) each query's best ``k``. Raises ``kth`` for the queries that have as many."""
     hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
     rank = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
-    kth[hits[0, rank == k - 1]] = hits[2, rank == k - 1]
+    kth[hits[0, rank == k - 1].astype(np.int64)] = hits[2, rank == k - 1]
     return hits[:, rank < k]
 
 
 def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as a matrix: of doubles, which multiply much faster, wherever those hold all scores exactly."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    doubles = matrix.astype(np.float64)
-    return doubles if np.einsum("ij,ij->i", doubles, doubles).max() * matrix.shape[1] < 2.0**53 else matrix
+    lengths, weights = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max()), weights.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = weights
+    return matrix
+
+
+def _exact(weights: np.ndarray, ceiling: float) -> np.ndarray:
+    """The weights in the fastest type that is exact up to ``ceiling``: doubles, longs or Python's integers."""
+    if ceiling < 2.0**62:
+        return weights.astype(np.float64 if ceiling < 2.0**52 else np.int64)
+    return np.frompyfunc(int, 1, 1)(weights)
+
+
+def _search_tile(tile: pa.Table, k: int, block_rows: int) -> pa.Table:
+    tile, found = tile.sort_by("id"), [_HITS.empty_table()]
+    ids, weights, asks = tile["id"].to_numpy(), _padded(tile["weights"]), tile["asks"].to_numpy()
+    sizes = np.abs(weights.astype(float)).max(axis=1, initial=1)
+    sides = ([np.flatnonzero(side & it) for it in (sizes < OUTSIZED, sizes >= OUTSIZED)] for side in (asks, ~asks))
+    for asking, stored in product(*(filter(len, by_size) for by_size in sides)):
+        ceiling = float(sizes[asking].max()) * float(sizes[stored].max()) * weights.shape[1]
+        index = BlockIndex(ids[stored], _exact(weights[stored], ceiling), block_rows)
+        found += [index.search(ids[it], _exact(weights[it], ceiling), k) for it in chunks(asking, QUERIES_AT_ONCE)]
+    return pa.concat_tables(found)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("id").cast("long"), F.col("weights").cast("array<long>"))
-    squared_norm = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
-    rows = rows.where(F.col("id").isNotNull() & (squared_norm * F.sqrt(F.size("weights")) < MAX_SQUARED_NORM))
+    kind = "double" if isinstance(vectors.schema["weights"].dataType.elementType, FractionalType) else "long"
+    rows = vectors.select(F.col("id").cast("long"), F.col("weights").cast(f"array<{kind}>"))
+    rows = rows.where("id IS NOT NULL AND forall(weights, it -> it - it = 0)")
     return checkpoint(rows.groupBy("id").agg(F.max("weights").alias("weights")))
 
 
@@ -108,26 +144,18 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products (all, if fewer): ``query_id``, ``rank``, ``id`` and ``score``.
 
-    Both tables have an integer ``id`` and an array of integer ``weights``; other columns are ignored. Ties go to
+    Both tables have an integer ``id`` and an array of whole ``weights``; other columns are ignored. Ties go to
     the smaller id, and a document is never a result of the query with its own id. Shorter vectors count as padded
-    with zeros. A repeated id stands for one vector, the greatest of its rows. A row with a null id, vector or
-    weight takes no part, nor does one so large that its scores and bounds could overflow a long. If either table
-    is empty, so is the result. A task holds about ``tile_rows`` documents and as many queries at most.
+    with zeros. A repeated id stands for one vector, the greatest of its rows. A row with a null id or vector, or a
+    null or non-finite weight, takes no part. All others do, however large; it is an error only if a score that is
+    to be returned does not fit a long. If either table is empty, so is the result. A task holds about ``tile_rows``
+    documents and as many queries at most.
     """
     queries, documents = _usable(queries), _usable(documents)
     rows, tasks = documents.count(), task_count(documents.sparkSession)
     batches = max(1, math.ceil(queries.count() / tile_rows))
     shards = max(1, math.ceil(rows / tile_rows), min(tasks // batches, rows // LEAST_SHARD_ROWS))
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        ids, weights, asks = tile["id"].to_numpy(), _padded(tile["weights"]), tile["asks"].to_numpy()
-        if asks.all():
-            return pa.table({name: ids[:0] for name in ("query_id", "id", "score")})
-        index, asking = BlockIndex(ids[~asks], weights[~asks], block_rows), np.flatnonzero(asks)
-        groups = np.split(asking, range(QUERIES_AT_ONCE, len(asking), QUERIES_AT_ONCE))
-        return pa.concat_tables(index.search(ids[group], weights[group], k) for group in groups)
-
     stored = documents.selectExpr(
         "*",
         "false AS asks",
@@ -138,6 +166,8 @@ def top_k(
         "*", "true AS asks", f"explode(sequence(0L, {shards - 1})) AS shard", f"pmod(xxhash64(id), {batches}) AS batch"
     )
     tiles = stored.unionByName(asked).repartition(tasks, "shard", "batch").groupBy("shard", "batch")
-    hits = tiles.applyInArrow(search_tile, "query_id long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    hits = tiles.applyInArrow(lambda tile: _search_tile(tile, k, block_rows), from_arrow_schema(_HITS))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "id"))
+    overflow = F.raise_error(F.format_string("The score of query %d and vector %d overflows a long.", "query_id", "id"))
+    best = hits.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "id", F.when(best.excess == 0, best.score).otherwise(overflow).alias("score"))
