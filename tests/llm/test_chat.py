@@ -60,6 +60,15 @@ def test_odd_turns_have_defined_results(spark):
     assert format_conversations(turns.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("numbers", [range(5), [-7, 1_023, 1_024, 90_000, 2**40]])
+def test_turn_numbers_only_give_the_order(spark, numbers):
+    log = [(("user", "assistant")[at % 2], f"turn {at}") for at in range(5)]
+    turns = literal_table(spark, [(1, number, *turn) for number, turn in zip(numbers, log)] * 2, TURNS)
+    assert [row[:5] for row in format_conversations(turns).collect()] == [(1, 0, 5, 1, chatml(log))]
+    cut = format_conversations(turns, max_turns=2).select("part", "text")
+    assert sorted(cut.collect()) == [(0, chatml(log[:2])), (1, chatml(log[2:4])), (2, chatml(log[4:]))]
+
+
 def test_another_template(spark):
     turns = literal_table(spark, [(1, 0, "farmer", "When?"), (1, 1, "adviser", "May.")], TURNS)
     (row,) = format_conversations(turns, ChatTemplate("", ": ", "\n", "adviser")).collect()

@@ -12,7 +12,7 @@ The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Ot
 - Repeated rows count once. Different rows with one turn number all stay, in an order fixed by their content.
 - Texts are never shortened, and an empty table gives an empty result.
 
-Conversations are handled in parts of ``part_turns`` turn numbers, so no task holds the whole of an endless one.
+Hashes are rolled in parts of ``part_turns`` turn numbers, which spreads an endless conversation and changes no result.
 Only built-in Spark functions are used.
 """
 
@@ -76,7 +76,8 @@ def prefix_hashes(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     with_turn = [F.col(f"rolling_{lane}").alias(lane) for lane in lanes]
     without_turn = [F.col(f"rolling_{lane}").bitwiseXOR(F.col(lane)).alias(lane) for lane in lanes]
     return rolled.select(
-        *_PART,
+        "conv_id",
+        F.struct("turn", "digest").alias("message"),
         F.struct(place.alias("turns"), *with_turn).alias("prefix"),
         F.struct((place - 1).alias("turns"), *without_turn).alias("continues"),
     )
@@ -111,16 +112,21 @@ def _rendered(messages: Column, template: ChatTemplate) -> list[Column]:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS, max_turns: int | None = None
 ) -> DataFrame:
     """Render the maximal conversations: ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text``, ``trained_spans``.
 
-    A conversation is one row unless its turn numbers reach ``part_turns``; then its text is that of its parts in
-    order. ``trained_spans`` are the code-point ranges of the row's text, end exclusive, that hold the trained
-    role's words and closing markup. Use them for the loss mask: texts are inserted verbatim, markup included.
+    A conversation is one row, with ``part`` 0. Given ``max_turns``, it is cut after every so many of its turns, however
+    they are numbered. ``trained_spans`` are the code-point ranges of the row's text, end exclusive, that hold the
+    trained role's words and closing markup. Use them for the loss mask: texts are inserted verbatim, markup included.
     """
-    prefixes = checkpoint(prefix_hashes(turns, part_turns))
-    kept_parts = prefixes.select(_PART).distinct().join(maximal_conversations(prefixes), "conv_id")
+    prefixes, tidy = checkpoint(prefix_hashes(turns, part_turns)), _tidy(turns, part_turns)
+    kept = maximal_conversations(prefixes)
+    if max_turns:
+        kept = kept.withColumn("part", F.expr(f"explode(sequence(0, (n_turns - 1) DIV {max_turns}))"))
+        ranked = tidy.withColumn("message", F.struct("turn", "digest")).join(prefixes, ["conv_id", "message"])
+        tidy = ranked.withColumn("part", F.expr(f"(prefix.turns - 1) DIV {max_turns}"))
+    key, part = (_PART, "part") if max_turns else (["conv_id"], F.expr("0L AS part"))
     messages = F.array_sort(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = _tidy(turns, part_turns).groupBy(_PART).agg(messages.alias("messages"))
-    return parts.join(kept_parts, _PART).select(*_PART, "n_turns", "copies", *_rendered(F.col("messages"), template))
+    rows = tidy.groupBy(key).agg(messages.alias("messages")).join(kept, key)
+    return rows.select("conv_id", part, "n_turns", "copies", *_rendered(F.col("messages"), template))
