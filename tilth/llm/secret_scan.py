@@ -41,10 +41,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+# A private key runs to its END line, whatever lies between. One that was cut off runs over its header lines and
+# Base64, however the lines are escaped or quoted; a short run of Base64 counts only if it ends its line.
+_KEY_LABEL = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_UP_TO_A_MARKER = "(?:[^-]++|-(?!----(?:BEGIN|END) ))*+"
+_LINE_BREAKS = r"""(?:[\s"',+]|\\++[rn])*+"""
+_HEADER_LINE = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+"
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+_CUT_OFF_BODY = rf"""(?:{_LINE_BREAKS}(?:{_HEADER_LINE}|{_BASE64}{{16,}}+|{_BASE64}++(?![^\r\n\\"'])))*+"""
 # Published formats of keys and tokens.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_UP_TO_A_MARKER}-----END {_KEY_LABEL}|{_CUT_OFF_BODY})"),
     Rule("github_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
