@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_extras
 from tests.support import records
-from tilth.llm import jobs
+from tilth.llm import jobs, packing
 from tilth.llm.packing import assemble, best_fit_runs, cut_pieces, manifest, pack
 from tilth.operators.bounded import literal_table
 
@@ -69,6 +69,13 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, word_bpe, word_id
     assert manifest(docs.limit(0), word_bpe, 1).collect() == []
 
 
+def test_the_packing_depends_neither_on_the_order_of_rows_nor_on_the_cluster(spark, monkeypatch):
+    rows, schema = [(no // 2, no % 2, no % 7 + 1) for no in range(300)], "doc_id long, piece int, length long"
+    first = sorted(pack(literal_table(spark, rows, schema), 16).collect())
+    monkeypatch.setattr(packing, "task_count", lambda _: 100)
+    assert sorted(pack(literal_table(spark, rows[::-1], schema).repartition(3), 16).collect()) == first
+
+
 def test_a_piece_that_fits_nowhere_is_an_error(spark):
     with pytest.raises(ValueError, match="from 1 to 8"):
         pack(literal_table(spark, [(3,), (9,)], "length int"), 8)

@@ -9,7 +9,8 @@ the sequence length alone. Spark counts the lengths, numbers the pieces of each,
 result is exactly that of best-fit decreasing over all pieces at once, without the waste of packing shards apart.
 
 A null or empty text is one piece that holds the end id. Rows with a null or repeated ``doc_id`` are packed like
-any other. Among pieces of equal length the order is arbitrary. An empty table gives an empty result.
+any other. Pieces of equal length are ordered by a hash of their columns, so the same rows are always packed alike,
+however they are stored. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -119,11 +120,11 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Sequences count from 0, and each is filled without gaps from offset 0. All other columns are carried along.
     """
-    spark = pieces.sparkSession
-    rows = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("given"), F.col("length").cast("long"), F.monotonically_increasing_id().alias("row")
-    )
-    rows = checkpoint(rows).withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(task_count(spark))))
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    content = F.xxhash64(*(pieces[at] for at, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind))
+    rows = pieces.select(F.struct("*").alias("given"), F.col("length").cast("long"), content.alias("row"))
+    # Salts are ranges of the hash, so their number has no effect on the order.
+    rows = checkpoint(rows).withColumn("salt", F.shiftright("row", 64 - max(1, (task_count(spark) - 1).bit_length())))
     counts = dict(collect_bounded(rows.groupBy("length").count(), "different lengths", capacity))
     if not all(length is not None and 1 <= length <= capacity for length in counts):
         raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
