@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.llm.support import ODD_TEXTS, documents, with_extras
-from tests.support import records
+from tests.support import records, stopped_at
 from tilth.llm import jobs
 from tilth.llm.token_ledger import TokenLedger, count_tokens, deletes, inserts, revisions
 from tilth.operators.bounded import literal_table
+from tilth.session import default_settings
+from tilth.sources.manifest import Manifest
 
 
 def counts(spark, rows):
@@ -47,10 +49,12 @@ def test_totals_equal_a_recount_after_every_batch(spark, out):
 
 def test_an_interrupted_commit_counts_only_when_it_is_repeated(spark, out):
     ledger, change = TokenLedger(spark, out), inserts(counts(spark, [("web", "en", "1", 5)]))
-    ledger.commit("day-1", change)
-    next(Path(out).glob("batches/*/_SUCCESS")).unlink()
+    with stopped_at(Manifest, "commit"):
+        ledger.commit("day-1", change)
     assert ledger.totals().collect() == []
-    assert ledger.commit("day-1", change) and ledger.totals().collect() == [("web", "en", "1", 1, 5)]
+    with default_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        assert ledger.commit("day-1", change) and not ledger.commit("day-1", change)
+    assert ledger.totals().collect() == [("web", "en", "1", 1, 5)] and len([*Path(out).rglob("_SUCCESS")]) == 1
     with pytest.raises(ValueError, match="named by"):
         ledger.commit("../elsewhere", change)
 

@@ -11,7 +11,6 @@ A group whose documents are all deleted disappears; deleting what was never inse
 from __future__ import annotations
 
 import re
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +20,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tilth.llm.tokenizing import Tokenizer, id_count
 from tilth.operators.bounded import literal_table
-from tilth.sources.storage import finished_outputs
+from tilth.sources.manifest import Manifest, attempt_name
+from tilth.sources.storage import exists, publish_text
 
 GROUP = ("source", "lang", "tokenizer")
 _SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -61,16 +61,12 @@ def _summed(changes: DataFrame) -> DataFrame:
     return totals.where("documents != 0 OR tokens != 0")
 
 
-def _serial(name: str) -> int:
-    return int(name.partition("-")[0])
-
-
 @dataclass(frozen=True)
 class TokenLedger:
     """The committed batches in a folder that has one writer at a time, and any number of readers.
 
-    Every attempt at a batch is written to a new folder and counts only once Spark has marked it finished. So a
-    writer may die at any point, a batch may be offered any number of times, and nothing is ever overwritten. After
+    Every attempt at a batch is written to a new folder and counts only once the manifest names it. So a writer may
+    die at any point, a batch may be offered any number of times, and nothing is ever overwritten or listed. After
     ``snapshot_every`` batches the totals are stored too, so that reading them never opens more tables than that.
     """
 
@@ -78,22 +74,31 @@ class TokenLedger:
     path: str
     snapshot_every: int = 32
 
+    @property
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, self.path)
+
     def batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
-        return [name.split("-", 2)[2] for name in finished_outputs(self.spark, f"{self.path}/batches")]
+        return [self._manifest.state(version + 1)["batch"] for version in range(self._manifest.version())]
 
     def commit(self, batch: str | int, *changes: DataFrame) -> bool:
         """Apply all of ``changes`` or none. Returns false, and computes nothing, if ``batch`` was committed before."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(batch)):
             raise ValueError("A batch is named by letters, digits, dots, hyphens and underscores.")
-        committed = self.batches()
-        if str(batch) in committed:
+        latest = self._manifest.state(version := self._manifest.version())
+        # Each commit leaves a marker for the name of the one before it, so none can be missing after a stop.
+        if latest and not exists(self.spark, self._marker(latest["batch"])):
+            publish_text(self.spark, self._marker(latest["batch"]), str(version))
+        if exists(self.spark, self._marker(batch)):
             return False
-        attempt = f"{len(committed) + 1:012d}-{uuid.uuid4().hex}"
+        tables = [*latest.get("tables", ()), f"batches/{attempt_name(version + 1)}"]
         delta = _summed(reduce(DataFrame.unionByName, changes, literal_table(self.spark, [], _SCHEMA)))
-        delta.write.parquet(f"{self.path}/batches/{attempt}-{batch}")
-        if len(self._current_tables()) > self.snapshot_every:
-            self.totals().write.parquet(f"{self.path}/snapshots/{attempt}")
+        delta.write.parquet(f"{self.path}/{tables[-1]}")
+        if len(tables) > self.snapshot_every:
+            totals, tables = self._sum_of(tables), [f"snapshots/{attempt_name(version + 1)}"]
+            totals.write.parquet(f"{self.path}/{tables[-1]}")
+        self._manifest.commit(version + 1, batch=str(batch), tables=tables)
         return True
 
     def follow(self, name: str, changes: DataFrame) -> DataStreamWriter:
@@ -106,15 +111,12 @@ class TokenLedger:
 
     def totals(self) -> DataFrame:
         """``documents`` and ``tokens`` per ``source``, ``lang`` and ``tokenizer`` after all committed batches."""
-        tables = self._current_tables()
+        return self._sum_of(self._manifest.state(self._manifest.version()).get("tables", []))
+
+    def _marker(self, batch: str | int) -> str:
+        return f"{self.path}/names/{batch}.committed"
+
+    def _sum_of(self, tables: list[str]) -> DataFrame:
         if not tables:
             return literal_table(self.spark, [], _SCHEMA)
-        return _summed(self.spark.read.schema(_SCHEMA).parquet(*tables))
-
-    def _current_tables(self) -> list[str]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        snapshot = finished_outputs(self.spark, f"{self.path}/snapshots")[-1:]
-        covered = _serial(snapshot[0]) if snapshot else 0
-        later = [name for name in finished_outputs(self.spark, f"{self.path}/batches") if _serial(name) > covered]
-        folders = [f"snapshots/{name}" for name in snapshot] + [f"batches/{name}" for name in later]
-        return [f"{self.path}/{folder}" for folder in folders]
+        return _summed(self.spark.read.schema(_SCHEMA).parquet(*(f"{self.path}/{table}" for table in tables)))
