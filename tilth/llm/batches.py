@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +30,14 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[first:stop]
 
 
+def pieces[Text: (str, bytes)](text: Text, size: int, gap: re.Pattern[Text]) -> Iterator[Text]:
+    """One long text in consecutive pieces, each ending at the first ``gap`` after ``size`` characters."""
+    start = 0
+    while found := gap.search(text, start + size):
+        yield text[start : (start := found.start())]
+    yield text[start:]
+
+
 def map_texts(
     text: Column | str, result_type: str, start: Callable[[], Callable[[pa.Array], pa.Array]], size: int = SLICE_BYTES
 ) -> Column:

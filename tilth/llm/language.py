@@ -12,8 +12,11 @@ the smaller name. A model that has learned nothing calls every text ``und``. An
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.llm.batches import count_features, map_texts, mix, slices, word_hashes
+from tilth.llm.batches import count_features, map_texts, mix, pieces, slices, word_hashes
 from tilth.llm.scripts import OTHER_SCRIPT, Words, script_ranges, script_table, split_words
 from tilth.operators.bounded import collect_bounded
 from tilth.sources.sinks import load_parameters, save_parameters
 from tilth.sources.storage import checkpoint
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 HASH_BITS = 16
 # More labels than this are taken for a data error. The model holds 256 KiB for each.
@@ -44,6 +49,11 @@ DECODED_BYTES = 24 * 2**20
 _FIRST_SCRIPT = 2**HASH_BITS
 _EVERY_TEXT = _FIRST_SCRIPT + OTHER_SCRIPT + 1
 _RESULT = "struct<lang: string, score: double, spans: array<struct<start: int, end: int, lang: string>>>"
+_LETTERS_AT_ONCE = 2**19
+_NO_LETTER = re.compile(r"[\s!-@]")
+
+# The words of some texts, the state of each, and for one state per text the summed scores of the words in it.
+_Decoded = tuple[Words, np.ndarray, Callable[[np.ndarray], np.ndarray]]
 
 
 def _features(words: Words, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,20 +108,27 @@ class LanguageModel:
         The score, from 0 to 1, is that language's share of the letters times its probability on them. Spans run
         from the first to the last letter of a stretch in one language, in code points, end exclusive.
         """
+        size = DECODED_BYTES // (len(self.languages) + 4)
 
-        def start() -> Callable[[pa.Array], pa.Array]:
-            scripts = script_table(self.ranges)
-            return lambda texts: self._label(texts, scripts, penalty)
+        def label(scripts: np.ndarray, texts: pa.Array) -> pa.Array:
+            # Only the last text of a slice can be longer than a slice.
+            if len(last := texts[-1].as_py()) <= size:
+                return self._label(len(texts), self._decode(texts, scripts, penalty))
+            long = self._label(1, self._decode_long(last, size, scripts, penalty))
+            return pa.concat_arrays([label(scripts, texts[:-1]), long]) if len(texts) > 1 else long
 
-        return map_texts(text, _RESULT, start, DECODED_BYTES // (len(self.languages) + 4))
+        return map_texts(text, _RESULT, lambda: partial(label, script_table(self.ranges)), size)
 
     def _word_scores(self, texts: pa.Array, scripts: np.ndarray, limit: float) -> tuple[Words, np.ndarray]:
         """Each word's score in each language and, last, as undetermined; minus infinity where its script forbids."""
         found, scored, done = [], [], 0
         for part in slices(texts):
             words, points = split_words(part, scripts)
-            letters, trigrams, whole = (self.likelihoods.take(hashes, axis=0) for hashes in _features(words, points))
-            scored.append(np.add.reduceat(letters + trigrams, np.cumsum(words.length) - words.length) + whole)
+            (letters, trigrams, whole), firsts = _features(words, points), np.cumsum(words.length) - words.length
+            # An endless word is scored for a few languages at a time.
+            groups = np.array_split(self.likelihoods, min(1 + len(letters) // _LETTERS_AT_ONCE, MAX_LANGUAGES), axis=1)
+            sums = (np.add.reduceat(it.take(letters, axis=0) + it.take(trigrams, axis=0), firsts) for it in groups)
+            scored.append(np.hstack(list(sums)) + self.likelihoods.take(whole, axis=0))
             found.append(words._replace(text=words.text + done))
             done += len(part)
         words = Words(*map(np.concatenate, zip(*found)))
@@ -121,19 +138,56 @@ class LanguageModel:
         scores -= scores.max(axis=0, where=possible, initial=-np.inf)
         return words, np.where(possible, np.maximum(scores, -limit), -np.inf).T
 
-    def _label(self, texts: pa.Array, scripts: np.ndarray, penalty: float) -> pa.Array:
-        count, states, names = len(texts), len(self.languages) + 1, pa.array([*self.languages, UNDETERMINED])
+    def _decode(self, texts: pa.Array, scripts: np.ndarray, penalty: float) -> _Decoded:
         words, scores = self._word_scores(texts, scripts, penalty / 2)
-        opens_text = np.diff(words.text, prepend=-1) > 0
-        scores[opens_text, :-1] += self.priors
-        path = viterbi(scores, np.bincount(words.text, minlength=count), penalty)
+        scores[np.diff(words.text, prepend=-1) > 0, :-1] += self.priors
+        path = viterbi(scores, np.bincount(words.text, minlength=len(texts)), penalty)
+
+        def evidence(best: np.ndarray) -> np.ndarray:
+            own = np.flatnonzero(path == best[words.text])
+            return np.array([np.bincount(words.text[own], column[own], len(texts)) for column in scores.T], float)
 
+        return words, path, evidence
+
+    def _decode_long(self, text: str, size: int, scripts: np.ndarray, penalty: float) -> _Decoded:
+        """The same for one text, with the scores of only ``size`` characters at a time.
+
+        The way forward keeps just the totals with which each piece is entered; the way back scores it again.
+        """
+        states, entered, totals, start = len(self.languages) + 1, [], None, 0
+
+        def scored(piece: str, totals: np.ndarray | None) -> tuple[Words, np.ndarray, np.ndarray]:
+            words, scores = self._word_scores(pa.array([piece]), scripts, penalty / 2)
+            if totals is None:
+                scores[:1, :-1] += self.priors
+            return words, scores, np.zeros(states, np.float32) if totals is None else totals
+
+        for piece in pieces(text, size, _NO_LETTER):
+            entered.append((piece, start, totals))
+            (_, scores, before), start = scored(piece, totals), start + len(piece)
+            for row in scores:
+                totals = before = row + np.maximum(before - before.max(), -penalty)
+        found, by_state, following = [], np.zeros((states, states)), np.empty((0, states), np.float32)
+        for piece, start, totals in reversed(entered):
+            words, scores, before = scored(piece, totals)
+            rows = np.vstack([before, scores, following])
+            path = viterbi(rows, np.array([len(rows)]), penalty)[1 : 1 + len(scores)]
+            for state in np.unique(path):
+                by_state[state] += scores[path == state].sum(axis=0, dtype=float)
+            if len(path):
+                following = np.where(np.arange(states) == path[:1, None], np.float32(0), -np.inf)
+            found.append((*words._replace(start=words.start + start), path))
+        *columns, path = map(np.concatenate, zip(*reversed(found)))
+        return Words(*columns), path, lambda best: by_state[best].T
+
+    def _label(self, count: int, decoded: _Decoded) -> pa.Array:
+        (words, path, evidence_for), names = decoded, pa.array([*self.languages, UNDETERMINED])
+        states, opens_text = len(names), np.diff(words.text, prepend=-1) > 0
         letters = np.bincount(words.text * states + path, words.length, count * states).reshape(count, states)
         total = letters.sum(axis=1)
         letters[:, -1] = 0
         best = np.where(total > 0, letters.argmax(axis=1), states - 1)
-        own = np.flatnonzero(path == best[words.text])
-        evidence = np.array([np.bincount(words.text[own], column[own], count) for column in scores.T], float)
+        evidence = evidence_for(best)
         sureness = np.exp(evidence[best, np.arange(count)] - np.logaddexp.reduce(evidence))
         score = sureness * letters.max(axis=1) / np.maximum(total, 1)
 
@@ -206,6 +260,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows whose main language scores at least ``min_score``, with their columns unchanged.
 
-    The default rejects texts without letters, in an unknown script, or of which no language covers half.
+    The default rejects texts without letters, in an unknown script, or of which no language covers half. A model that
+    has learned no language has no grounds to reject any: all rows stay, and a warning is logged.
     """
+    if not model.languages:
+        logger.warning("No text was labelled with a language, so none is rejected for its language.")
+        return docs
     return docs.where(model.identify("text")["score"] >= min_score)

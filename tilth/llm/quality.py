@@ -13,6 +13,7 @@ gets the score of a text without any known n-gram. An empty table gives an empty
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.draws import SEED, uniform_draw
-from tilth.llm.batches import code_points, count_features, map_texts, mix, word_hashes
+from tilth.llm.batches import SLICE_BYTES, code_points, count_features, map_texts, mix, pieces, word_hashes
 from tilth.llm.tables import join_side
 from tilth.sources.sinks import load_parameters, save_parameters
 from tilth.sources.storage import checkpoint
@@ -31,10 +32,13 @@ THRESHOLD = 0.7
 HASH_BITS = 18
 WORD_GRAMS = (1, 2)
 SHAPE_GRAMS = (1, 2, 4)
+# A rarer class is drawn more often, to make up this share of the sample.
+LEAST_CLASS_SHARE = 0.1
 
 # One feature beyond the hashed ones, which every text has, counts the examples.
 _EVERY_TEXT = 2**HASH_BITS
 _SPACE = ord(" ")
+_WHITE_SPACE = re.compile(r"\s")
 
 
 def _outlines() -> np.ndarray:
@@ -45,10 +49,10 @@ def _outlines() -> np.ndarray:
     return np.select([test(characters) for test in kinds.values()], [np.uint32(ord(kind)) for kind in kinds], points)
 
 
-def _indicators(
-    texts: pa.Array, outlines: np.ndarray, known: np.ndarray | None = None
+def _ngrams(
+    texts: pa.Array, outlines: np.ndarray, known: np.ndarray | None, lead_words: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's different n-grams, or its ``known`` ones, as parallel arrays of text numbers and features."""
+    """The indicators of texts that are held at once. No n-gram starts among the ``lead_words`` of the first."""
     points, beginnings = code_points(texts)
     outline = outlines[points]
     visible = outline != _SPACE
@@ -65,6 +69,7 @@ def _indicators(
             count = max(0, len(units) - size + 1)
             features = mix(*(units[step : step + count] for step in range(size)), seed=size) >> (32 - HASH_BITS)
             wanted = owner[:count] == owner[size - 1 :]
+            wanted[:lead_words] = False
             if known is not None:
                 wanted &= known[features]
             keys.append((owner[:count] << HASH_BITS | features)[wanted])
@@ -73,6 +78,24 @@ def _indicators(
     return keys >> HASH_BITS, keys & (2**HASH_BITS - 1)
 
 
+def _indicators(
+    texts: pa.Array, outlines: np.ndarray, known: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different n-grams, or its ``known`` ones, as parallel arrays of text numbers and features.
+
+    Only the last text of a slice can be very long. It is then read in pieces that overlap by the longest n-gram.
+    """
+    if len(last := texts[-1].as_py()) <= SLICE_BYTES:
+        return _ngrams(texts, outlines, known)
+    seen, words, overlap = np.zeros(2**HASH_BITS, bool), [], max(*WORD_GRAMS, *SHAPE_GRAMS)
+    for piece in pieces(last, SLICE_BYTES, _WHITE_SPACE):
+        # The first word of a full overlap only tells whether the second stutters.
+        lead_words, words = int(len(words) >= overlap), words[-overlap:] + piece.split()
+        seen[_ngrams(pa.array([" ".join(words)]), outlines, known, lead_words)[1]] = True
+    (owner, features), own = _ngrams(texts[:-1], outlines, known), np.flatnonzero(seen)
+    return np.append(owner, np.full(len(own), len(texts) - 1)), np.append(features, own)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -201,8 +224,10 @@ def _naive_bayes(counts: DataFrame, good: int, bad: int, size: int) -> QualityMo
     return QualityModel(chosen["feature"].to_numpy(), ratios, np.zeros(len(ratios)), 0.0)
 
 
-def _sample(examples: DataFrame, count: int, model: QualityModel, max_rows: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Indicators and labels of up to ``max_rows`` different ones of ``count`` examples, drawn by hash."""
+def _sample(
+    examples: DataFrame, good: int, bad: int, model: QualityModel, max_rows: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Indicators and labels of up to ``max_rows`` different ones of the ``good`` and ``bad`` examples, drawn by hash."""
 
     def start() -> Callable[[pa.Array], pa.Array]:
         vectorize = model.vectorizer()
@@ -213,9 +238,13 @@ def _sample(examples: DataFrame, count: int, model: QualityModel, max_rows: int)
 
         return as_lists
 
-    share, places = max_rows / count, map_texts("text", "array<int>", start).alias("places")
+    odds = LEAST_CLASS_SHARE / (1 - LEAST_CLASS_SHARE)
+    good_rate, bad_rate = max(1, odds * bad / good), max(1, odds * good / bad)
+    draw = uniform_draw("text") / F.when(F.col("good"), good_rate).otherwise(bad_rate)
+    share = max_rows / (good * good_rate + bad * bad_rate)
+    places = map_texts("text", "array<int>", start).alias("places")
     while True:
-        drawn = examples.withColumn("draw", uniform_draw("text")).where(F.col("draw") < share)
+        drawn = examples.withColumn("draw", draw).where(F.col("draw") < share)
         sample = drawn.select("draw", "good", places).distinct().orderBy("draw", "good").limit(max_rows).toArrow()
         if share >= 1 or 2 * sample.num_rows >= max_rows:
             return list(sample["places"].to_numpy()), sample["good"].to_numpy()
@@ -238,7 +267,7 @@ def fit_quality(
     if not good or not bad:
         return QualityModel(np.empty(0, int), np.empty(0), np.empty(0), -np.inf if bad else np.inf)
     model = _naive_bayes(counts, good, bad, vocabulary)
-    rows, is_good = _sample(examples, good + bad, model, max_rows)
+    rows, is_good = _sample(examples, good, bad, model, max_rows)
     weights, bias, margins = dual_coordinate_descent(rows, model.ratios, np.where(is_good, 1.0, -1.0), cost)
     slope, intercept = _calibrate(margins, is_good)
     return replace(model, weights=slope * weights, bias=float(slope * bias + intercept))

@@ -13,6 +13,8 @@ or repeated ``doc_id`` are grouped by their own texts. An empty table gives an e
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
@@ -21,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.llm.batches import map_texts
+from tilth.llm.batches import SLICE_BYTES, map_texts, pieces
 from tilth.llm.tables import join_side, unused_name
 from tilth.operators.components import connected_components, unite
 from tilth.operators.skew import salted_join
@@ -33,14 +35,27 @@ JOINED_BUCKET = 32
 SLICE_MEMBERS = 1_024
 
 _BUCKET = ["table", "bucket"]
+_WHITE_SPACE = re.compile(rb"\s")
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The text's shingles, a bounded number at a time."""
+    words, is_short = [], True
+    for piece in pieces(text, SLICE_BYTES, _WHITE_SPACE):
+        words = words[max(0, len(words) - size + 1) :] + piece.lower().split()
+        is_short &= len(words) < size
+        yield map(b" ".join, zip(*(words[first:] for first in range(size))))
+    if is_short and words:
+        yield [b" ".join(words)]
 
 
 def _of_text(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[first:] for first in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).tobytes()
+    votes = count = 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        count += len(hashes)
+    return np.packbits(votes > count // 2).tobytes()
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
