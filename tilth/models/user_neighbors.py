@@ -1,13 +1,14 @@
 """User-to-user collaborative filtering on the cosine of rating vectors.
 
 A self-join of the ratings on crop would pair every two raters of a popular crop. Instead each user becomes
-one unit vector over the crop catalogue, and the most similar users are a nearest-neighbour search.
+one unit vector over the crop catalogue, and the most similar users are a nearest-neighbour search on an
+inverted index.
 
-Sums over all neighbours cannot be pruned that way, since about half of all users are neighbours of each
-other. For them, users of equal taste are merged on both sides, and both sides are dealt into tiles of
-bounded size. A task reduces a tile by matrix products to one array of sums per asking taste, so pairs never
+For sums over all neighbours, users of equal taste are merged on both sides, and both sides are dealt into tiles
+of bounded size. A task reduces a tile through a cone tree to one array of sums per asking taste, so pairs never
 become rows and no popular crop or user makes a hot key. A single wanted rating meets only the raters of its
-crop. The work is still quadratic in the number of distinct tastes, unless the ratings are estimated from panels.
+crop. About half of all users are neighbours of each other, and the cones spare only some of the comparisons: the
+work is still nearly quadratic in the number of distinct tastes, unless the ratings are estimated from panels.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from tilth.functions.draws import uniform_draw
 from tilth.models.encoding import code_of, text_array
 from tilth.operators.bounded import collect_bounded, crop_names
-from tilth.operators.cells import meet_in_cells
+from tilth.operators.cells import locate, meet_in_cells, partition_space
+from tilth.operators.cone_tree import Cone
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, latest_ratings, usable_ratings
 from tilth.operators.neighbors import Search, nearest_neighbors
 from tilth.operators.passes import to_lists, to_matrix, together
@@ -40,9 +42,6 @@ DECIMALS = 9
 # A tile holds at most so many answering tastes, and fewer if their vectors would have more than so many values.
 BLOCK_ROWS = 262_144
 BLOCK_VALUES = 2**23
-# So many asking and answering tastes are compared at a time; their similarities stay in the processor's cache.
-_ASKING_AT_ONCE = 128
-_ANSWERING_AT_ONCE = 512
 # A panel has so many times the neighbours that an estimate needs, since not all of its members are neighbours.
 _PANEL_FACTOR = 5
 
@@ -54,18 +53,9 @@ Figures = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 def _neighbor_sums(asking: pa.Table, answering: pa.Table, figures: Figures) -> np.ndarray:
     """Per asking taste, the weighted and then the plain sums of its neighbours' ``figures``."""
-    vectors, sums = to_matrix(asking["vector"]), None
-    for tastes in answering.to_batches(_ANSWERING_AT_ONCE):
-        others, (weighted, plain) = to_matrix(tastes["vector"]).T, figures(tastes)
-        if sums is None:
-            sums = np.zeros((len(vectors), weighted.shape[1] + plain.shape[1]))
-        for first in range(0, len(vectors), _ASKING_AT_ONCE):
-            part = slice(first, first + _ASKING_AT_ONCE)
-            similarity = vectors[part] @ others
-            near = (similarity.round(DECIMALS, out=similarity) >= MIN_SIMILARITY).astype(float)
-            similarity *= near
-            sums[part] += np.hstack([similarity @ weighted, near @ plain])
-    return sums
+    (tastes,) = answering.combine_chunks().to_batches()
+    cone = Cone.of(to_matrix(tastes["vector"]), *figures(tastes))
+    return cone.sums(to_matrix(asking["vector"]), MIN_SIMILARITY, DECIMALS)[0]
 
 
 def _members(tastes: pa.RecordBatch) -> np.ndarray:
@@ -138,8 +128,9 @@ class NeighborModel:
     def _of(self, users: DataFrame | None) -> DataFrame:
         return self.profiles if users is None else self.profiles.join(users, "user_id", "left_semi")
 
-    def _blocks(self, rows: float) -> int:
-        return math.ceil(rows / min(BLOCK_ROWS, BLOCK_VALUES // max(1, len(self.crops))))
+    @property
+    def _tile_rows(self) -> int:
+        return min(BLOCK_ROWS, BLOCK_VALUES // max(1, len(self.crops)))
 
     def _over_neighbors(self, profiles: DataFrame, figures: Figures) -> DataFrame:
         """The ``profiles`` with the array of ``sums`` of their neighbours' figures, worked out once per taste."""
@@ -148,13 +139,12 @@ class NeighborModel:
             return pa.table({"taste": asking["taste"], "sums": to_lists(_neighbor_sums(asking, answering, figures))})
 
         users = self.profiles.count()
-        blocks = max(1, self._blocks(users))
-        answering = (
-            _with_taste(self.profiles)
-            .groupBy("vector", "rated")
-            .agg(F.count("*").alias("users"), F.sum("length").alias("length"))
-            .withColumn("cell", F.pmod(F.hash("vector", "rated"), blocks))
-        )
+        merged = F.count("*").alias("users"), F.sum("length").alias("length")
+        tastes = _with_taste(self.profiles).groupBy("vector", "rated").agg(*merged)
+        tastes = checkpoint(tastes) if users > self._tile_rows else tastes
+        # Tiles of like tastes have narrower cones than random ones.
+        tiles = partition_space(tastes, users, self._tile_rows)
+        answering, blocks = locate(tastes, tiles), tiles.cells
         tasted = _with_taste(profiles)
         asking = tasted.select("taste", "vector").distinct()
         asking = asking.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -201,7 +191,7 @@ class NeighborModel:
         rated = self.profiles.selectExpr("user_id", "vector", "posexplode(ratings) AS (crop_no, rating)").dropna()
         counts = dict(collect_bounded(rated.groupBy("crop_no").count(), "crops"))
         sizes = [counts[crop_no] for crop_no in range(len(self.crops))]
-        blocks = [self._blocks(min(size, panel)) for size in sizes]
+        blocks = [math.ceil(min(size, panel) / self._tile_rows) for size in sizes]
         size, count, first = (
             F.lit(values).cast("array<long>")[F.col("crop_no")] for values in (sizes, blocks, [0, *accumulate(blocks)])
         )
@@ -259,6 +249,7 @@ class NeighborModel:
             rank_by=lambda squared: (squared / 2 - 1).round(DECIMALS),
             max_distance=math.sqrt(2 - 10**-DECIMALS),
             reach=reach,
+            sparse_units=reach >= 1,
         )
         asking, others = (it.where("length > 0").select("user_id", "vector") for it in (self._of(users), self.profiles))
         found = nearest_neighbors(asking.toDF("query_id", "vector"), others.toDF("neighbor_id", "vector"), search)

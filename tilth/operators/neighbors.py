@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tilth.operators.cells import fan_out, locate, meet_in_cells, partition_space
+from tilth.operators.inverted_index import route_by_terms
 from tilth.operators.kdtree import BoxTest, KdTree, rows_by_cell, within
 from tilth.operators.passes import squared_distances, to_matrix
 from tilth.sources.storage import checkpoint
@@ -35,12 +36,16 @@ class Search:
     the smaller ``neighbor_id``. Points beyond ``max_distance`` are no neighbours. With ``reach`` 1 the
     search is exact. A smaller one visits other cells only within that share of the search radius: fewer
     rows are shuffled, and no neighbour is more than ``1 / reach`` times as far as the true one.
+
+    If the vectors are ``sparse_units`` and only positive cosines count, the search beyond a query's own cell goes
+    through an inverted index instead, and is exact.
     """
 
     count: int
     rank_by: Callable[[np.ndarray], np.ndarray] = np.sqrt
     max_distance: float = math.inf
     reach: float = 1.0
+    sparse_units: bool = False
 
     def padded(self, queries: np.ndarray, squared_radius: np.ndarray) -> np.ndarray:
         """A squared radius widened by the error of the arithmetic and by ties at nine decimals."""
@@ -92,7 +97,7 @@ class _CellIndex:
         }
 
 
-def _search_cells(visitors: DataFrame, residents: DataFrame, tree: KdTree, search: Search) -> DataFrame:
+def _search_cells(visitors: DataFrame, residents: DataFrame, cells: int, search: Search) -> DataFrame:
     """Each visitor's neighbours within its ``radius`` among the residents of the ``cell`` that it visits."""
     asked = visitors.drop("vector", "radius", "cell").schema
     offered = residents.drop("vector", "cell").schema
@@ -109,7 +114,7 @@ def _search_cells(visitors: DataFrame, residents: DataFrame, tree: KdTree, searc
         return pa.concat_tables(parts)
 
     schema = StructType([StructField(field.name, field.dataType) for field in (*asked, *offered, *figures)])
-    return meet_in_cells(visitors, residents, tree.cells, "query_id", search_cell, schema)
+    return meet_in_cells(visitors, residents, cells, "query_id", search_cell, schema)
 
 
 def _first(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
@@ -129,13 +134,18 @@ def nearest_neighbors(queries: DataFrame, points: DataFrame, search: Search) ->
     residents = locate(points, tree)
     at_home = locate(queries, tree).withColumn("radius", F.lit(math.inf))
     if tree.cells == 1:
-        return _search_cells(at_home, residents, tree, search)
+        return _search_cells(at_home, residents, 1, search)
 
     at_home = checkpoint(at_home)
-    near = checkpoint(_search_cells(at_home, residents, tree, search))
+    near = checkpoint(_search_cells(at_home, residents, tree.cells, search))
     radii = near.where(F.col("place") == search.count).select("query_id", F.col("distance").alias("radius"))
     bounded = at_home.drop("radius").join(radii, "query_id", "left").fillna(math.inf, "radius")
-    away = fan_out(bounded.withColumnRenamed("cell", "home"), tree, search.other_cells, F.col("radius"))
-    farther = _search_cells(checkpoint(away.where("cell != home").drop("home")), residents, tree, search)
-    closest_first = Window.partitionBy("query_id").orderBy("rank_value", "neighbor_id")
-    return _first(near.unionByName(farther), closest_first, search.count)
+    if search.sparse_units:
+        visitors, postings, cells = route_by_terms(checkpoint(bounded.drop("cell")), points, CELL_ROWS)
+        found = _search_cells(visitors, postings, cells, search).repartition("query_id")
+        found = found.dropDuplicates(["query_id", "neighbor_id"])
+    else:
+        away = fan_out(bounded.withColumnRenamed("cell", "home"), tree, search.other_cells, F.col("radius"))
+        visitors = checkpoint(away.where("cell != home").drop("home"))
+        found = near.unionByName(_search_cells(visitors, residents, tree.cells, search))
+    return _first(found, Window.partitionBy("query_id").orderBy("rank_value", "neighbor_id"), search.count)
