@@ -26,7 +26,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents whose text is in a language learned from those that state their ``lang``.
 
     Null, empty and letterless texts go, as do those without a dominant language. A document needs no ``lang`` of
-    its own, and repeated rows fare alike.
+    its own, and repeated rows fare alike. If no document has one, all stay and a warning is logged.
     """
     return keep_identified(docs, fit_languages(docs))
 

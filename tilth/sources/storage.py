@@ -85,12 +85,6 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the tables in ``folder`` that Spark wrote to the end; none if the folder is absent."""
-    file_system, markers = _on_file_system(spark, f"{folder}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
-
-
 def replacing_mode(spark: SparkSession, path: str) -> str:
     """The save mode that replaces an earlier output at ``path``. Anything else there is refused and kept."""
     file_system, location = _on_file_system(spark, path)
