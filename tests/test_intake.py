@@ -30,7 +30,7 @@ from tilth.sources.schemas import NEW_REACTIONS
 
 def test_ratings_are_logged_once_when_batches_are_cut_anew_or_the_input_grows(spark, small, out, tmp_path):
     given, log = records(small, "crop_ratings"), logs.rating_log(spark, out)
-    later = {"user_id": "late", "crop": "rice", "rating": 4.0, "rating_type": "explicit", "rated_at": datetime(2099, 1, 1)}
+    later = {"crop": "rice", "rating": 4.0, "rating_type": "explicit", "rated_at": datetime(2099, 1, 1)}
     # Between the receipts of the second batch and its append.
     with stopped_at(logs.Log, "append", 3):
         feedback.log_explicit_ratings(spark, small, out)

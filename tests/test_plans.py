@@ -1,7 +1,9 @@
 """Properties of the plans that decide whether a job holds up on large tables."""
 
+import os
 import re
 
+import pyarrow as pa
 import pytest
 
 from tilth.plans import advice, evaluation, exploration, requirements
@@ -39,3 +41,11 @@ def test_job_shuffles_no_more_than_it_must_and_pairs_no_rows(spark, small, capsy
 def test_filters_and_column_choices_reach_the_scan(spark, small, capsys):
     assert "GreaterThan(humidity,100.0)" in plan_of(exploration.out_of_range_samples(spark, small), capsys)
     assert "ReadSchema: struct<n:double,label:string>" in plan_of(requirements.crop_rotation_plan(spark, small), capsys)
+
+
+def test_dataframe_and_rdd_tasks_share_their_python_workers(spark):
+    def parent(batches):
+        return (pa.record_batch({"pid": [os.getppid()]}) for _ in batches)
+
+    rows = spark.range(1, numPartitions=1)
+    assert rows.mapInArrow(parent, "pid long").collect() == rows.rdd.map(lambda _: (os.getppid(),)).collect()

@@ -59,7 +59,7 @@ def _count(rules: Rules, block: Block, buds: pa.Table) -> pa.Table:
 
 
 def _split(rules: Rules, buds: pa.Table) -> pa.Table:
-    """Open nodes with their summed ``counts`` as subtrees of one node, each with the ``children`` that it would have."""
+    """Open nodes with their summed ``counts`` as subtrees of one node, each with its possible ``children``."""
     tree, node, paths = (buds[name].to_numpy() for name in ("tree", "node", "path"))
     bud = np.repeat(np.arange(len(buds)), pc.list_value_length(buds["counts"]).to_numpy())
     cell, counts = (column.to_numpy() for column in pc.list_flatten(buds["counts"]).flatten())
@@ -167,13 +167,13 @@ class Forest:
 
     def fit_each(self, sets: BinnedSets) -> list[TreeModel]:
         """One forest for each set, all from the same passes."""
-        (rules, _), parts = shared_rules([self], sets), []
+        (rules, _), stored, parts = shared_rules([self], sets), StructType.fromDDL(SUBTREE_COLUMNS).names, []
 
         def finish(block: Block, buds: pa.Table) -> pa.Table:
             return pa.concat_tables(subtrees.stored() for subtrees in rules.finish(block, buds))
 
         for decided, ripe in grow(sets, rules):
-            parts.append(decided.nodes.select(*StructType.fromDDL(SUBTREE_COLUMNS).names, "set_no"))
+            parts.append(decided.nodes.select(*stored, "set_no").coalesce(ripe.tasks))
             parts.append(ripe.meet(finish, SUBTREE_COLUMNS))
         subtrees = checkpoint(reduce(DataFrame.union, parts))
         return [

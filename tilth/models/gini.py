@@ -15,10 +15,11 @@ import pyarrow as pa
 
 from tilth.functions.draws import scramble
 from tilth.models.binning import BINS, Block, pairs_in_boxes
-from tilth.models.trees import Saplings, Subtrees, Trees, middle_of_gap
+from tilth.models.trees import Saplings, Subtrees, Trees, gather, middle_of_gap
 
 # Subtrees grow together until they have so many rows, which spreads the fixed cost of their thin last levels.
-_ROWS_AT_ONCE = 2**17
+_ROWS_AT_ONCE = 2**18
+_KEPT_SHARE = 0.75
 # A row is drawn a Poisson(1) number of times: as often as its hash exceeds one of these limits.
 _DRAW_LIMITS = (np.cumsum([1 / math.e / math.factorial(draws) for draws in range(15)]) * 2.0**64).astype(np.uint64)
 
@@ -31,6 +32,10 @@ def child_paths(paths: np.ndarray) -> np.ndarray:
     return scramble(paths[:, None], np.arange(2)).ravel()
 
 
+def _by_row(of_group: np.ndarray, group: np.ndarray) -> np.ndarray:
+    return gather(np.append(of_group, 0), group)
+
+
 def class_shares(owner: np.ndarray, class_no: np.ndarray, rows: np.ndarray, nodes: int) -> tuple[np.ndarray, ...]:
     """The votes of ``nodes``, as ``Trees`` holds them, from the ``rows`` of each class that a node owns."""
     present = np.flatnonzero(rows)
@@ -120,25 +125,28 @@ class Rules:
             if not is_open.any():
                 saplings.add_level(*chosen, *votes)
                 break
+            # Rows that are let go join a spare group, until they are enough to be worth removing.
             live = is_open.take(owner, mode="clip") & (group_rows > 0)
-            staying = np.flatnonzero(live.take(group))
-            group = (np.cumsum(live) - 1).take(group.take(staying))
-            start, weight = start.take(staying), weight.take(staying)
-            owner, class_no = owner[live], class_no[live]
+            spare, owner, class_no = np.count_nonzero(live), owner[live], class_no[live]
+            group = gather(np.where(live, np.cumsum(live) - 1, spare), group)
+            if np.count_nonzero(staying := group < spare) < _KEPT_SHARE * len(group):
+                staying = np.flatnonzero(staying)
+                group, start, weight = (gather(column, staying) for column in (group, start, weight))
 
             candidates, searched = self.candidates(tree[is_open], paths[is_open]), (np.cumsum(is_open) - 1)[owner]
             first_cell = group * BINS
-            in_cells = (first_cell + flat.take(start + it.take(searched).take(group)) for it in candidates)
-            counts = np.concatenate([np.bincount(cell, weight, len(owner) * BINS) for cell in in_cells])
+            in_cells = (first_cell + gather(flat, start + _by_row(it[searched], group)) for it in candidates)
+            counts = np.concatenate([np.bincount(cell, weight, spare * BINS)[: spare * BINS] for cell in in_cells])
             cells = np.flatnonzero(counts > 0)
             chosen[:, is_open] = self.best_splits(tree[is_open], candidates, searched, cells, counts.take(cells))
             split = saplings.add_level(*chosen, *votes)
 
             level = saplings.levels[-1]
-            values = flat.take(start + level.feature.astype(np.int64).take(owner).take(group))
-            group = 2 * group + (values > level.last_left.take(owner).take(group))
-            # The groups of a node that found no split get an owner beyond the next level's nodes.
-            first_child = np.where(split, 2 * np.cumsum(split) - 2, 2 * split.sum())
-            owner, class_no = (first_child[owner, None] + np.arange(2)).ravel(), class_no.repeat(2)
+            values = gather(flat, start + _by_row(level.feature[owner], group))
+            group = 2 * group + (values > _by_row(level.last_left[owner], group))
+            # The spare group, and those of a node that found no split, get an owner beyond the next level's nodes.
+            beyond = 2 * np.count_nonzero(split)
+            first_child = np.append(np.where(split, 2 * np.cumsum(split) - 2, beyond)[owner], beyond)
+            owner, class_no = (first_child[:, None] + np.arange(2)).ravel(), np.append(class_no, 0).repeat(2)
             paths = child_paths(paths[split])
         return saplings.trees()

@@ -41,7 +41,7 @@ def middle_of_gap(left_mass: np.ndarray, cut: np.ndarray) -> np.ndarray:
     return np.minimum(cut + (np.count_nonzero(alike, axis=1) - 1) // 2, BINS - 1)
 
 
-def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values[places]`` for places that are known to exist; NumPy wraps them faster than it checks them."""
     return values.take(places, mode="wrap")
 
@@ -63,7 +63,7 @@ class Splits:
         flat, start = bins.ravel(), row * bins.shape[1]
         reached, moving = np.empty(len(node), np.int64), np.arange(len(node))
         for step in range(1, steps + 1):
-            split = _at(self.packed, node)
+            split = gather(self.packed, node)
             if step % _STEPS_AT_ONCE == 0:
                 inner = split & _LIMIT_MASK != _LIMIT_MASK - BINS
                 # Setting the rows in leaves aside costs about a step, so it waits until they are a quarter of all.
@@ -71,8 +71,8 @@ class Splits:
                     reached[moving], inner = node, np.flatnonzero(inner)
                     if not len(inner):
                         return reached
-                    moving, start, split = _at(moving, inner), _at(start, inner), _at(split, inner)
-            split += _at(flat, (split >> _FEATURE_BIT) + start)
+                    moving, start, split = gather(moving, inner), gather(start, inner), gather(split, inner)
+            split += gather(flat, (split >> _FEATURE_BIT) + start)
             split >>= _CHILD_BIT
             node = np.bitwise_and(split, _CHILD_MASK, out=split)
         reached[moving] = node

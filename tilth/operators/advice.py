@@ -138,7 +138,7 @@ def boost_liked_crops(advice: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def with_effect_of(advice: DataFrame, ratings: DataFrame, known_users: DataFrame, suffix: str) -> DataFrame:
-    """Add the ``rating`` of the first of ``top_crops``, its ``basis``, and the ``method`` and ``confidence`` it leads to.
+    """Add the ``rating`` of the first of ``top_crops``, its ``basis``, and the new ``method`` and ``confidence``.
 
     The four names get the ``suffix``. Only the ratings of the distinct ``known_users`` have an effect.
     """

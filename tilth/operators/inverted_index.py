@@ -1,9 +1,9 @@
-"""Candidates for the exact cosine search of sparse unit vectors, by prefix and norm bounds (Anastasiu and Karypis, 2014).
+"""Candidates for exact cosine search in sparse vectors, by prefix and norm bounds (Anastasiu and Karypis, 2014).
 
-Components are ordered from the rarest to the commonest, and a vector is posted under each that it has, with its
-*tail*: its length from that component on. Two vectors whose first shared component is some term have a cosine of at
-most the product of their tails there. So a query that already knows of a good cosine asks only under its first few,
-rare terms, and there only the postings with long tails.
+Components are ordered from the rarest to the commonest, and a unit vector is posted under each that it has, with
+its *tail*: its length from that component on. Two vectors whose first shared component is some term have a cosine
+of at most the product of their tails there. So a query that already knows of a good cosine asks only under its first
+few, rare terms, and there only the postings with long tails.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def route_by_terms(queries: DataFrame, points: DataFrame, cell_rows: int) -> tup
     used = points.selectExpr("posexplode(vector) AS (at, weight)").where("weight != 0").groupBy("at").count()
     order = [at for at, _ in sorted(collect_bounded(used, "components"), key=lambda row: row[::-1])]
     postings = _postings(points, order).withColumn("band", F.expr(f"least(ceil(tail * {BANDS}), {BANDS})"))
-    lists, cells = [], 0
-    for term, band, rows in sorted(collect_bounded(postings.groupBy("term", "band").count(), "lists", MAX_CROPS * BANDS)):
+    sizes, lists, cells = postings.groupBy("term", "band").count(), [], 0
+    for term, band, rows in sorted(collect_bounded(sizes, "lists", MAX_CROPS * BANDS)):
         lists.append((term, band, cells, math.ceil(rows / cell_rows)))
         cells += lists[-1][-1]
     lists = F.broadcast(literal_table(points.sparkSession, lists, "term int, band long, first int, cells int"))

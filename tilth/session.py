@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs more than planning the wide feature projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With this, DataFrame and RDD tasks share one pool of Python workers instead of starting one each.
+    "spark.sql.execution.pyspark.udf.simplifiedTraceback.enabled": "false",
 }
 # Every Python task waits some 40 ms on a TCP socket. A cluster's temporary paths may be too long for the other kind.
 LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}

@@ -37,7 +37,7 @@ class Journal:
     def take_in(
         self, submissions: DataFrame, decide: Callable[[DataFrame], DataFrame], within: Column | str = "true"
     ) -> DataFrame:
-        """Enter and log what ``decide`` makes of the new ones of the distinct ``submissions``; return all their entries.
+        """Enter and log what ``decide`` makes of the new among the distinct ``submissions``; return the entries of all.
 
         If their earlier entries are known to lie ``within`` some range, no others are read.
         """

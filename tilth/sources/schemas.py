@@ -57,4 +57,5 @@ ADVICE_LOG = """
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:
     """The columns of ``schema``, picked from ``rows`` by name and cast."""
-    return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)])
+    fields = StructType.fromDDL(schema).fields
+    return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in fields])

@@ -128,7 +128,7 @@ def read_interactions(spark: SparkSession, data_dir: str, condition: Column | st
 
 
 def read_new_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Parquet table ``new_reactions``. A row without a ``submission_key`` is keyed by its file, place and content."""
+    """The Parquet table ``new_reactions``. A missing ``submission_key`` is made of file, place and content."""
     rows = spark.read.parquet(f"{data_dir}/new_reactions.parquet")
     by_place = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index", F.xxhash64(*rows.columns))
     given = F.col("submission_key").cast("string") if "submission_key" in rows.columns else F.lit(None)
