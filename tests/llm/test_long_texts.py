@@ -15,6 +15,7 @@ TEXTS = [
     *(text[:900] for text in ODD_TEXTS if text),
     "a a a b  b" + " " * 99 + "b c c\n" + "12 " * 40 + prose(150),
     " ".join(prose(12, seed, letters) for seed, letters in enumerate(["abc", "xyz", "где", "abc", "é\u0301o"] * 3)),
+    "".join(f"{letter * 3} " * (at % 7 + 1) for at, letter in enumerate("abcdefghijklmnopqrsгде")),
 ]
 
 

@@ -40,7 +40,8 @@ def ngrams(text):
 
 
 def test_quality_ratios_and_scores(spark):
-    good, bad = [f"It is {prose(12, no)}." for no in range(30)], [f"BUY {prose(4, no)} now now $9!!" for no in range(12)]
+    good = [f"It is {prose(12, no)}." for no in range(30)]
+    bad = [f"BUY {prose(4, no)} now now $9!!" for no in range(12)]
     rows = [*((text, 1) for text in good), *((text, 0) for text in bad)]
     model = quality.fit_quality(literal_table(spark, rows, "text string, label int").coalesce(2))
     in_good, in_bad = (Counter(it for text in texts for it in ngrams(text)) for texts in (good, bad))

@@ -35,11 +35,12 @@ def plain_groups(counts, ratio=10):
 def test_groups_are_exact_for_short_words_and_across_the_length_of_digests(spark, stem, ratio):
     chance, counts = random.Random(5), {}
     for _ in range(900):
-        letters, cut = "".join(chance.choices("ab$é🌾", [4, 2, 1, 1, 1], k=chance.randint(0, 7))), chance.randint(0, 3)
+        letters = "".join(chance.choices("ab$é🌾", [4, 2, 1, 1, 1], k=chance.randint(0, 7)))
+        cut = chance.randint(0, 3)
         counts[letters[:cut] + stem + letters[cut:]] = chance.choice([1, 2, 3]) * 10 ** chance.randint(0, 9)
     counts |= {"z" * length: ratio**length for length in range(2, 14)}
-    expected = plain_groups(counts, ratio)
-    assert sorted(group_variants(literal_table(spark, counts.items(), "word string, n long"), ratio).collect()) == expected
+    table, expected = literal_table(spark, counts.items(), "word string, n long"), plain_groups(counts, ratio)
+    assert sorted(group_variants(table, ratio).collect()) == expected
     assert sum(row[1] not in (None, row[2]) for row in expected) > 20
 
 

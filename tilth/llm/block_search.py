@@ -169,5 +169,5 @@ def top_k(
     hits = tiles.applyInArrow(lambda tile: _search_tile(tile, k, block_rows), from_arrow_schema(_HITS))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "id"))
     overflow = F.raise_error(F.format_string("The score of query %d and vector %d overflows a long.", "query_id", "id"))
-    best = hits.withColumn("rank", rank).where(F.col("rank") <= k)
-    return best.select("query_id", "rank", "id", F.when(best.excess == 0, best.score).otherwise(overflow).alias("score"))
+    score = F.when(F.col("excess") == 0, F.col("score")).otherwise(overflow).alias("score")
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", score)

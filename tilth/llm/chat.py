@@ -112,7 +112,10 @@ def _rendered(messages: Column, template: ChatTemplate) -> list[Column]:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS, max_turns: int | None = None
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    part_turns: int = PART_TURNS,
+    max_turns: int | None = None,
 ) -> DataFrame:
     """Render the maximal conversations: ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text``, ``trained_spans``.
 

@@ -50,7 +50,7 @@ class MergeAgenda:
         known = ids.keys() | set("".join(ids))
         merges = {pair(left, right): ids[left + right] for left, right in halves if left in known and right in known}
         bonds = [pair(*bond) for bond in {bond for piece in ids for bond in pairwise(piece)}]
-        letters = np.array([(ord(piece), number) for piece, number in ids.items() if len(piece) == 1], int).reshape(-1, 2)
+        letters = np.array([(ord(piece), number) for piece, number in ids.items() if len(piece) == 1], int)
         merged = np.array([*merges.values(), 0], np.int32)
         # The last entries stand for every pair that makes no piece.
         rank = np.append(np.unique(-scores, return_inverse=True)[1][merged[:-1]], _NO_MERGE).astype(np.int32)

@@ -227,7 +227,7 @@ def _naive_bayes(counts: DataFrame, good: int, bad: int, size: int) -> QualityMo
 def _sample(
     examples: DataFrame, good: int, bad: int, model: QualityModel, max_rows: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
-    """Indicators and labels of up to ``max_rows`` different ones of the ``good`` and ``bad`` examples, drawn by hash."""
+    """Indicators and labels of up to ``max_rows`` different examples, drawn by hash from so many of each class."""
 
     def start() -> Callable[[pa.Array], pa.Array]:
         vectorize = model.vectorizer()

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.session import task_count
@@ -111,7 +111,7 @@ def _neighbors(words: DataFrame) -> DataFrame:
         "best": "min(rank)",
     }
     rotations = _rotations(words).repartition(task_count(words.sparkSession), "prefix")
-    scanned = rotations.withColumns({name: F.expr(it).over(Window.partitionBy("prefix")) for name, it in figures.items()})
+    scanned = rotations.selectExpr("*", *(f"{it} OVER (PARTITION BY prefix) AS {name}" for name, it in figures.items()))
     near = f"CASE role WHEN {_WHOLE} THEN insertions WHEN {_SKIPPING} THEN longer - 1 + shorter ELSE longer - 1 END"
     found = scanned.selectExpr("rank", "best", f"{near} AS near").where("near > 0")
     return found.groupBy("rank").agg(F.sum("near").alias("n_near"), F.min("best").alias("best"))
