@@ -4,8 +4,9 @@ Every different run of first turns is a node, named by its depth and a rolling 1
 whole, and only their digests are shuffled. Subtree totals come from ``time_forward`` sweeps: first within shards,
 then across the shards' roots, and lastly through the few shards that have others below them.
 
-A shard ends where the number of members falls below a power of ``shard_size``, and after as many levels. So it has
-fewer than that many branches, and neither a common first turn nor an endless conversation lands in one task.
+A shard ends after ``shard_size`` levels, and where the number of members falls below a power of that size, or of a
+task's share of the conversations if that is less. So it has fewer than that many branches, and neither a common
+first turn nor an endless conversation lands in one task.
 
 The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
@@ -118,10 +119,10 @@ def _prefixes(steps: DataFrame, conv_ids: DataFrame, band_depth: int) -> DataFra
     return named.select(*band, "node", parent.alias("parent"), "n_bytes", F.expr("depth <=> last_depth AS is_last"))
 
 
-def _sharded_nodes(prefixes: DataFrame, shard_size: int) -> DataFrame:
+def _sharded_nodes(prefixes: DataFrame, branches: int) -> DataFrame:
     """One row per node, with its own share of the totals, its ``shard`` and that of its parent."""
-    crowded = prefixes.groupBy("node").count().where((F.col("count") >= shard_size) | (F.col("node.depth") == 0))
-    tiers = crowded.selectExpr("node", f"if(node.depth = 0, -1, floor(log({shard_size}, count))) AS tier")
+    crowded = prefixes.groupBy("node").count().where((F.col("count") >= branches) | (F.col("node.depth") == 0))
+    tiers = crowded.selectExpr("node", f"if(node.depth = 0, -1, floor(log({branches}, count))) AS tier")
     shard = F.first("node").over(Window.partitionBy("conv_id", "band", "tier").orderBy("node.depth"))
     figures = (
         "min(conv_id) AS conv_id",
@@ -170,7 +171,8 @@ def build_trie(
     members = steps.where("depth = 1").select("conv_id")
     members = members if conv_ids is None else members.union(conv_ids.select("conv_id").dropna()).distinct()
     prefixes, tasks = checkpoint(_prefixes(steps, members, shard_size)), task_count(steps.sparkSession)
-    swept = checkpoint(sweep(_sharded_nodes(prefixes, shard_size), _TOTALS, tasks, queue_items))
+    branches = min(shard_size, max(2, prefixes.where("is_last").count() // tasks))
+    swept = checkpoint(sweep(_sharded_nodes(prefixes, branches), _TOTALS, tasks, queue_items))
 
     arriving, added = _from_lower_shards(swept.where("node = shard"), queue_items), ("n_children", *_TOTALS)
     carrying = swept.select("shard", "node", "parent").join(join_side(arriving.select("shard").distinct()), "shard")
