@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_extras
 from tests.support import frame
-from tilth.llm import jobs, quality
+from tilth.llm import jobs, quality, tables
 from tilth.operators.bounded import literal_table
 
 
@@ -75,7 +75,9 @@ def test_a_flood_of_copies_does_not_empty_the_sample(spark):
     assert [value >= 0.7 for value in score(pa.array([prose(70, 77), stutter(77)])).to_pylist()] == [True, False]
 
 
-def test_only_unambiguous_labels_make_examples(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_only_unambiguous_labels_make_examples(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     rows = [(0, 1), (0, 1), (0, None), (1, 0), (1, 1), (2, None), (None, 1), (9, 0)]
     docs = with_extras(documents(spark, ["a", "b", "c", "d"], [0, 1, 2, None]), "label", "quality")
     labels = literal_table(spark, rows, "doc_id long, quality int")

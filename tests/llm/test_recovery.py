@@ -35,6 +35,8 @@ def test_the_loss_destroys_what_only_the_executor_held(spark):
         jobs.group_near_duplicates,
         jobs.plan_sequences,
         jobs.add_token_counts,
+        jobs.index_conversations,
+        jobs.group_spelling_variants,
     ],
 )
 def test_a_result_is_computed_again_alike(spark, small, job):
