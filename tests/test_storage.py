@@ -133,6 +133,36 @@ def test_a_batch_reads_only_the_keys_of_its_own_days(spark, tmp_path):
     assert [row.id for row in new.collect()] == [9] and log.unseen(batch, ["id"], same_time=True).isEmpty()
 
 
+def dated(spark, *ids):
+    return literal_table(spark, [(it, datetime(2024, 1 + it // 10, 5)) for it in ids], "id int, at timestamp_ntz")
+
+
+def new_ids(log, *ids):
+    return sorted(row.id for row in log.unseen(dated(log.spark, *ids), ["id"], same_time=True).collect())
+
+
+def test_each_month_of_a_log_is_listed_once_however_many_batches_follow(spark, tmp_path, monkeypatch):
+    log, listed, load = logs.Log(spark, str(tmp_path / "log"), "id int, at timestamp_ntz", "at"), [], logs.Log._load
+    monkeypatch.setattr(logs.Log, "_load", lambda self, paths: listed.extend(paths) or load(self, paths))
+    log.append(dated(spark, 0, 10))
+    for batch in range(1, 4):
+        assert new_ids(log, *range(batch + 1)) == [batch]
+        log.append(dated(spark, batch, 10 + batch))
+    assert new_ids(log, 3, 10, 13, 14, 20) == [14, 20]
+    assert [Path(folder).name for folder in listed] == ["month=202401", "month=202402"]
+
+
+@pytest.mark.parametrize(("failing", "still_new"), [("save", [2, 3]), ("parquet", [3])])
+def test_index_and_log_agree_if_only_one_of_them_was_written(spark, tmp_path, monkeypatch, failing, still_new):
+    log = logs.Log(spark, str(tmp_path / "log"), "id int, at timestamp_ntz", "at")
+    log.append(dated(spark, 1))
+    assert new_ids(log, 1, 2) == [2]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(f"pyspark.sql.readwriter.DataFrameWriter.{failing}", Mock(side_effect=OSError))
+        log.append(dated(spark, 2))
+    assert new_ids(log, 1, 2, 3) == still_new
+
+
 def test_ingestion_keeps_good_lines_and_quarantines_the_rest(spark, odd, out):
     lines = ingest.ingest_sample_files(spark, odd, out).toPandas()
     assert spark.read.parquet(f"{out}/cleaned_samples").count() == (lines.status == "ok").sum()

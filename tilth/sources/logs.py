@@ -1,10 +1,9 @@
-"""Append-only logs with fixed columns. A log has one writer at a time."""
+"""Append-only logs with fixed columns. A log has one writer at a time, and is written only through ``Log``."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 from tilth.operators.bounded import literal_table
 from tilth.operators.passes import together
 from tilth.sources import schemas, storage
+from tilth.sources.key_index import KeyIndex
 from tilth.sources.sinks import CSV_DIALECT, CSV_READING
 
 # CSV with line breaks inside fields cannot be split, so files are kept small enough for one task.
@@ -29,12 +29,17 @@ class Log:
     time_column: str | None = None
     format: str = "parquet"
 
+    @property
+    def index(self) -> KeyIndex:
+        return KeyIndex(self.spark, f"{self.path}_keys", self.time_column)
+
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 
     def create(self) -> None:
         """Create the log with its columns and no rows; an existing log stays untouched."""
         if not self.exists():
+            self.index.distrust()
             folder = f"{self.path}/month=0" if self.time_column else self.path
             empty = literal_table(self.spark, [], self.schema)
             empty.write.save(folder, self.format, "append", **self._dialect)
@@ -47,7 +52,11 @@ class Log:
 
     def append(self, rows: DataFrame) -> None:
         """Add every one of ``rows``, creating the log if it is absent."""
-        rows = rows.select(StructType.fromDDL(self.schema).names)
+        if not self.exists():
+            self.index.distrust()
+        self.index.follow(rows.select(StructType.fromDDL(self.schema).names), self._write)
+
+    def _write(self, rows: DataFrame) -> None:
         if self.time_column:
             # Rebalancing splits a busy month over many tasks and keeps a quiet one from getting many files.
             writer = rows.withColumn("month", self._month()).hint("rebalance", "month").write.partitionBy("month")
@@ -62,6 +71,7 @@ class Log:
         what it lacks.
         """
         if storage.exists(self.spark, f"{self.path}/_temporary"):
+            self.index.distrust()
             self.append(literal_table(self.spark, [], self.schema))
 
     def missing_copies(self, rows: DataFrame) -> DataFrame:
@@ -83,25 +93,14 @@ class Log:
         return rows.join(logged.select(*key).distinct(), list(key), "left_anti")
 
     def _keys_on_days_of(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Bring the Parquet index of the keys up to date for the months of ``rows``, and read their days from it.
-
-        A file of the log is read once, and listed as indexed only afterwards, so the index can repeat a key after
-        a failure but never lack one.
-        """
-        days, index = rows.agg(F.collect_set(self._day())).first()[0], f"{self.path}_by_{'_'.join(key)}"
-        months = self._present(f"{self.path}/month={month}" for month in {day // 100 for day in days})
-        indexed = Log(self.spark, f"{index}/files", "file string")
-        files = literal_table(self.spark, zip(self._load(months).inputFiles() if months else ()), indexed.schema)
-        if fresh := [unquote(row.file) for row in indexed.unseen(files, ["file"]).collect()]:
-            keys = self._load(fresh).select(*key, self._day().alias("day")).hint("rebalance", "day")
-            keys.write.parquet(f"{index}/keys", "append", "day")
-            indexed.append(indexed.unseen(files, ["file"]).coalesce(1))
+        folders = self.index.folders(key, self.index.days_of(rows), self._read_months)
         schema = StructType([StructType.fromDDL(self.schema)[name] for name in key])
-        folders = self._present(f"{index}/keys/day={day}" for day in days)
         return self.spark.read.schema(schema).parquet(*folders) if folders else rows.select(*key).limit(0)
 
-    def _present(self, paths: Iterable[str]) -> list[str]:
-        return [path for path in paths if storage.exists(self.spark, path)]
+    def _read_months(self, months: Iterable[int]) -> DataFrame:
+        folders = (f"{self.path}/month={month}" for month in months)
+        present = [folder for folder in folders if storage.exists(self.spark, folder)]
+        return self._load(present) if present else literal_table(self.spark, [], self.schema)
 
     @property
     def _dialect(self) -> dict[str, str]:
@@ -110,9 +109,6 @@ class Log:
     def _month(self) -> Column:
         return F.year(self.time_column) * 100 + F.month(self.time_column)
 
-    def _day(self) -> Column:
-        return self._month() * 100 + F.dayofmonth(self.time_column)
-
     def _load(self, paths: list[str], schema: str | None = None) -> DataFrame:
         options = CSV_READING if self.format == "csv" else {}
         return self.spark.read.load(paths, self.format, schema or self.schema, **options)
