@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.batches import SLICE_BYTES, map_texts, pieces
+from tilth.llm.sieve import sift
 from tilth.llm.tables import join_side, unused_name
 from tilth.operators.components import connected_components, unite
 from tilth.operators.skew import salted_join
@@ -146,10 +147,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row of each group, with all its columns: that with the smallest ``doc_id``, nulls last."""
+    """Exactly one row of each group, with all its columns: that with the smallest ``doc_id``, nulls last.
+
+    A text is shuffled only if a row with its id has to go, or if it slips through the sieve of those ids.
+    """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
-    members = docs.select(identity.alias("member"), simhash("text", shingle_words).alias("fingerprint"))
+    members = checkpoint(docs.select(identity.alias("member"), simhash("text", shingle_words).alias("fingerprint")))
     key = unused_name(docs, "identity")
     leaders = checkpoint(_group_leaders(members, max_distance).select(F.col("leader").alias(key)).distinct())
+    balance = members.selectExpr("member.doc_id", "1 AS rows").union(leaders.selectExpr(f"{key}.doc_id", "-1"))
+    losing = balance.groupBy("doc_id").agg(F.sum("rows").alias("surplus")).where("surplus > 0").select("doc_id")
+    contested, safe = sift(docs, "doc_id", checkpoint(losing))
     # Repeated rows collapse before the texts' only shuffle, whose partitioning the join then reuses.
-    return docs.withColumn(key, identity).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    return safe.union(contested.withColumn(key, identity).dropDuplicates([key]).join(leaders, key, "semi").drop(key))
