@@ -12,6 +12,7 @@ import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from re import _parser as syntax
 from typing import Any, NamedTuple
 
@@ -23,6 +24,8 @@ from tilth.llm.columns import let
 # A character class is spelled out up to this many characters, a stretch of a pattern up to this many strings.
 CLASS_CHARACTERS = 8
 SPELLINGS = 32
+# Searching a text for so many trigrams, one by one, costs as much as picking any number of them out in one pass.
+SEPARATE_SEARCHES = 90
 
 # Where Python's parser would misread Spark's Java patterns: octal escapes, comments, nested or intersected classes.
 _JAVA_DIALECT = re.compile(r"\\0|\(\?[a-z]*x|\[\^?\]?(?:\\.|[^\]\\])*\[|&&")
@@ -139,6 +142,28 @@ def trigram_query(pattern: str) -> TrigramQuery:
         return TrigramQuery()
 
 
+def _class_of(characters: Iterable[str]) -> str:
+    return "[" + "".join(rf"\x{{{ord(character):x}}}" for character in sorted(set(characters))) + "]"
+
+
+def _trie_pattern(strings: list[str]) -> str:
+    """A pattern for sorted strings of equal length that tests each shared beginning once."""
+    if len(strings[0]) == 1:
+        return _class_of(strings)
+    by_head = groupby(strings, operator.itemgetter(0))
+    branches = (_class_of(head) + _trie_pattern([it[1:] for it in alike]) for head, alike in by_head)
+    return f"(?:{'|'.join(branches)})"
+
+
+def _trigrams_among(text: Column, wanted: list[str]) -> Column:
+    """Those of the sorted trigrams that occur in ``text``."""
+    if len(wanted) <= SEPARATE_SEARCHES:
+        return let(text, lambda it: F.filter(F.lit(wanted).cast("array<string>"), lambda one: F.contains(it, one)))
+    # Three character classes turn most places down before the trie is walked. Looking ahead lets trigrams overlap.
+    pattern = f"(?={''.join(map(_class_of, zip(*wanted)))})(?=({_trie_pattern(wanted)}))"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))
+
+
 def trigram_postings(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """The inverted index: ``trigram`` and ``doc_id`` for each different trigram of each lower-cased text.
 
@@ -148,8 +173,7 @@ def trigram_postings(docs: DataFrame, only: Collection[str] | None = None) -> Da
     if only is None:
         present = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("(?s)(?=(...)).")))
     else:
-        wanted = F.lit(sorted(only)).cast("array<string>")
-        present = let(F.lower("text"), lambda text: F.filter(wanted, lambda trigram: F.contains(text, trigram)))
+        present = _trigrams_among(F.lower("text"), sorted(only))
     return docs.select(F.explode(present).alias("trigram"), "doc_id")
 
 
