@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.draws import SEED, uniform_draw
 from tilth.llm.batches import SLICE_BYTES, code_points, count_features, map_texts, mix, pieces, word_hashes
-from tilth.llm.tables import join_side
+from tilth.llm.sieve import attach
 from tilth.sources.sinks import load_parameters, save_parameters
 from tilth.sources.storage import checkpoint
 
@@ -280,7 +280,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     agreed = F.when(F.min("quality") == F.max("quality"), F.min("quality"))
     verdicts = labels.groupBy("doc_id").agg(agreed.alias("label")).dropna()
-    return docs.select("doc_id", "text").join(join_side(verdicts), "doc_id").select("text", "label")
+    labelled = attach(docs.select("doc_id", "text"), "doc_id", verdicts.toDF("id", "label"), keep_unmatched=False)
+    return labelled.select("text", "label")
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.columns import let, or_empty, running_sums
-from tilth.llm.tables import join_side, unused_name
+from tilth.llm.sieve import attach
+from tilth.llm.tables import unused_name
 from tilth.llm.trigrams import candidates, trigram_postings, trigram_query
 
 
@@ -95,7 +96,6 @@ def find_secrets(
     if postings is None:
         postings = trigram_postings(docs, set().union(*(query.trigrams() for query in queries.values())))
     key, kinds = unused_name(docs, "candidate_id"), unused_name(docs, "candidate_kinds")
-    suspects = join_side(candidates(postings, queries).toDF(key, kinds))
 
     def verified(order: int, rule: Rule) -> Column:
         spans = _spans(or_empty("text"), rule, order)
@@ -106,7 +106,7 @@ def find_secrets(
         F.sort_array(F.flatten(by_rule)),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
-    marked = docs.join(suspects, F.col("doc_id").eqNullSafe(F.col(key)), "left")
+    marked = attach(docs, "doc_id", candidates(postings, queries).toDF(key, kinds))
     return marked.withColumn(column, secrets).drop(key, kinds)
 
 
