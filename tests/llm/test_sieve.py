@@ -21,7 +21,7 @@ def test_no_key_is_missed_and_few_other_rows_pass(spark, monkeypatch, max_blocks
 
 @pytest.mark.parametrize("keep_unmatched", [True, False])
 @pytest.mark.parametrize("broadcast_rows", [-1, 100])
-@pytest.mark.parametrize("notes", [{None: "none", 1: "one", 99: "absent"}, {}])
+@pytest.mark.parametrize("notes", [{None: "none", 1: "one", 99: "absent"}, {1: "one"}, {}])
 def test_details_reach_the_same_rows_by_either_plan(spark, monkeypatch, notes, broadcast_rows, keep_unmatched):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     ids = [at // 2 or None for at in range(len(ODD_TEXTS))]

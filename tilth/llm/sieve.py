@@ -64,10 +64,13 @@ def attach(rows: DataFrame, column: str, details: DataFrame, keep_unmatched: boo
     which adaptive execution splits a hot key.
     """
     details, how = checkpoint(details), "left" if keep_unmatched else "inner"
-    matches = F.col(column).eqNullSafe(F.col(details.columns[0]))
-    if details.count() <= tables.BROADCAST_ROWS:
+    key = F.col(details.columns[0])
+    total, keyed = details.select(F.count("*"), F.count(key)).first()
+    # Without a null key, plain equality lets Spark use a hash table of half the size.
+    matches = F.col(column) == key if keyed == total else F.col(column).eqNullSafe(key)
+    if total <= tables.BROADCAST_ROWS:
         return rows.join(F.broadcast(details), matches, how)
-    may_match, others = sift(rows, column, details.select(details.columns[0]))
+    may_match, others = sift(rows, column, details.select(key))
     joined = may_match.join(details, matches, how)
     blanks = (F.lit(None).cast(field.dataType) for field in details.schema)
     return joined.union(others.select("*", *blanks)) if keep_unmatched else joined
