@@ -2,7 +2,10 @@
 
 import hashlib
 import random
+import tempfile
 from collections import defaultdict
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -103,3 +106,15 @@ def test_the_queue_delivers_every_message_on_time_from_bounded_memory(capacity):
             waiting[later].append([now])
         assert len(queue.held) <= capacity and len(queue.runs) <= 64
     assert queue.spills and not queue.held and not queue.runs
+
+
+def test_a_task_spills_to_the_disks_that_spark_uses_for_its_own_spills(spark):
+    def folders_used(_):
+        with patch("tempfile.TemporaryFile", wraps=tempfile.TemporaryFile) as opened:
+            queue = SpillingQueue(2)
+            for time in range(9):
+                queue.send(time, [time])
+        return [call.kwargs["dir"] for call in opened.call_args_list]
+
+    folders = spark.range(1, numPartitions=1).rdd.flatMap(folders_used).collect()
+    assert folders and all(Path(folder).name.startswith("blockmgr-") for folder in folders)

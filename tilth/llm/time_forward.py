@@ -8,6 +8,7 @@ The queue spills sorted runs, so a task's memory is bounded however many totals
 from __future__ import annotations
 
 import heapq
+import os
 import pickle
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
@@ -26,6 +27,12 @@ _PAGE_ITEMS = 512
 _OPEN_RUNS = 64
 
 
+def _spill_file(number: int) -> IO[bytes]:
+    """A nameless file in one of the folders that Spark gives its workers for spills, taken in turn."""
+    folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")
+    return tempfile.TemporaryFile(dir=folders[(os.getpid() + number) % len(folders)] or None)
+
+
 def _read_back(file: IO[bytes], pages: int) -> Iterator[tuple]:
     with file:
         file.seek(0)
@@ -36,7 +43,7 @@ def _read_back(file: IO[bytes], pages: int) -> Iterator[tuple]:
 class SpillingQueue:
     """Messages that wait for their time, at most ``capacity`` of them in memory and the latest in sorted runs.
 
-    Like Spark's own spill files, the runs are private to the task. They have no name, and vanish with it.
+    The runs lie beside Spark's own spill files and are private to the task. They have no name, and vanish with it.
     """
 
     def __init__(self, capacity: int) -> None:
@@ -67,7 +74,7 @@ class SpillingQueue:
             yield message
 
     def _spill(self, items: Iterable[tuple]) -> None:
-        file, pages = tempfile.TemporaryFile(), 0
+        file, pages = _spill_file(self.spills), 0
         for pages, page in enumerate(batched(items, _PAGE_ITEMS), start=1):
             pickle.dump(page, file)
         self.spills += 1
