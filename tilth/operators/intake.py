@@ -50,9 +50,8 @@ def take_in_ratings(submissions: DataFrame, out_dir: str, series: str | None = N
     log, named = logs.rating_log(spark, out_dir), checkpoint(_named(submissions, series))
     first, last = named.selectExpr("string(min(rated_at))", "string(max(rated_at))").first()
     period = F.col("rated_at").between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
-    receipts = rating_journal(spark, out_dir).take_in(
-        named, lambda new: feedback.receipts(checkpoint(new), log.read().count()), period
-    )
+    journal = rating_journal(spark, out_dir)
+    receipts = journal.take_in(named, lambda new: feedback.receipts(checkpoint(new), log.size()), period)
     size, milestones = receipts.selectExpr("max(total_ratings)", "count_if(at_milestone)").first()
     logger.info("The batch brings the rating log to %s rows and reaches %d milestones.", size, milestones)
     return receipts.drop("submission")

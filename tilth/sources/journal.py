@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tilth.operators.bounded import lookup
 from tilth.operators.passes import together
 from tilth.sources.keyed_table import KeyedTable
 from tilth.sources.logs import Log
@@ -39,13 +40,15 @@ class Journal:
     ) -> DataFrame:
         """Enter and log what ``decide`` makes of the new among the distinct ``submissions``; return the entries of all.
 
-        If their earlier entries are known to lie ``within`` some range, no others are read.
+        If their earlier entries are known to lie ``within`` some range, no others are read. A batch whose keys prove
+        few enough is broadcast to the journal's scan, so the entries of other submissions are never shuffled.
         """
         self.catch_up()
-        known = self.entries.read().where(within).select(self.key)
+        keys = lookup(submissions.select(self.key))
+        known = self._entries_of(keys, within).select(self.key)
         self.entries.upsert(decide(submissions.join(known, self.key, "left_anti")))
         self._write_logs(self.entries.manifest.version(), resumed=False)
-        return self.entries.read().where(within).join(submissions.select(self.key), self.key, "left_semi")
+        return self._entries_of(keys, within)
 
     def catch_up(self) -> None:
         """Create absent logs, and give them what they lack of a batch at which an earlier run stopped."""
@@ -53,6 +56,9 @@ class Journal:
         if (batch := self.entries.manifest.version()) > self._logged.version():
             self._write_logs(batch, resumed=True)
 
+    def _entries_of(self, keys: DataFrame, within: Column | str) -> DataFrame:
+        return self.entries.read().where(within).join(keys, self.key, "left_semi")
+
     @property
     def _logged(self) -> Manifest:
         return Manifest(self.spark, f"{self.path}/logged")

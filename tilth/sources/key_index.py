@@ -11,20 +11,19 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.passes import together
 from tilth.sources import storage
-from tilth.sources.manifest import Manifest, attempt_name
+from tilth.sources.log_summaries import LogSummary
+from tilth.sources.manifest import attempt_name
 
 
 @dataclass(frozen=True)
-class KeyIndex:
+class KeyIndex(LogSummary):
     """The index, in the folder ``path``, of a log dated by ``time_column``. It serves one key at a time."""
 
-    spark: SparkSession
-    path: str
     time_column: str | None
 
     def days_of(self, rows: DataFrame) -> list[int]:
@@ -33,41 +32,23 @@ class KeyIndex:
 
     def folders(self, key: Sequence[str], days: Collection[int], read: Callable[[set[int]], DataFrame]) -> list[str]:
         """The Parquet folders with each ``key`` of ``days``. Months that are not indexed yet are ``read`` once."""
-        version, state = self._latest()
+        state = self.state()
         if state.get("key") != list(key):
-            state = {"key": list(key), "folder": attempt_name(version + 1), "months": []}
+            state = {"key": list(key), "folder": attempt_name(self._manifest.version() + 1), "months": []}
         if missing := {day // 100 for day in days}.difference(state["months"]):
             self._change(state | {"months": sorted(missing.union(state["months"]))}, read(missing))
         by_day = (f"{self.path}/{state['folder']}/day={day}" for day in days)
         return [folder for folder in by_day if storage.exists(self.spark, folder)]
 
-    def follow(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> None:
-        """``write`` the ``rows`` to the log and, if the index is in use, enter the keys of the very same rows."""
-        _, state = self._latest()
-        if not state:
-            return write(rows)
-        fixed = storage.checkpoint(rows)
-        return self._change(state, fixed, lambda: write(fixed))
-
-    def distrust(self) -> None:
-        """Declare that the log may have changed behind the index."""
-        version, state = self._latest()
-        if state:
-            self._manifest.commit(version + 1)
+    def follow(self, rows: DataFrame, write: Callable[[], None]) -> None:
+        """Let ``write`` append the ``rows`` to the log and, if the index is in use, enter their keys."""
+        return self._change(state, rows, write) if (state := self.state()) else write()
 
     def _change(self, state: dict[str, Any], rows: DataFrame, *alongside: Callable[[], None]) -> None:
         self.distrust()
         keys = rows.select(*state["key"], self._day().alias("day")).hint("rebalance", "day")
         together(lambda: keys.write.parquet(f"{self.path}/{state['folder']}", "append", "day"), *alongside)
-        self._manifest.commit(self._manifest.version() + 1, **state)
-
-    @property
-    def _manifest(self) -> Manifest:
-        return Manifest(self.spark, self.path)
-
-    def _latest(self) -> tuple[int, dict[str, Any]]:
-        version = self._manifest.version()
-        return version, self._manifest.state(version)
+        self._commit(**state)
 
     def _day(self) -> Column:
         return F.year(self.time_column) * 10_000 + F.month(self.time_column) * 100 + F.dayofmonth(self.time_column)

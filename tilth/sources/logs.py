@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tilth.operators.bounded import literal_table
+from tilth.operators.bounded import literal_table, lookup
 from tilth.operators.passes import together
 from tilth.sources import schemas, storage
 from tilth.sources.key_index import KeyIndex
+from tilth.sources.log_summaries import Tally
 from tilth.sources.sinks import CSV_DIALECT, CSV_READING
 
 # CSV with line breaks inside fields cannot be split, so files are kept small enough for one task.
@@ -33,13 +34,22 @@ class Log:
     def index(self) -> KeyIndex:
         return KeyIndex(self.spark, f"{self.path}_keys", self.time_column)
 
+    @property
+    def tally(self) -> Tally:
+        return Tally(self.spark, f"{self.path}_size")
+
+    def distrust(self) -> None:
+        """Declare that the log's files may have changed by other means, so that its keys and size are read anew."""
+        self.index.distrust()
+        self.tally.distrust()
+
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 
     def create(self) -> None:
         """Create the log with its columns and no rows; an existing log stays untouched."""
         if not self.exists():
-            self.index.distrust()
+            self.distrust()
             folder = f"{self.path}/month=0" if self.time_column else self.path
             empty = literal_table(self.spark, [], self.schema)
             empty.write.save(folder, self.format, "append", **self._dialect)
@@ -50,11 +60,22 @@ class Log:
             return literal_table(self.spark, [], self.schema)
         return self._scan().drop("month")
 
+    def size(self) -> int:
+        """The number of rows. They are counted once, and again only after an append that was stopped."""
+        if not self.exists():
+            return 0
+        self.recover()
+        return self.tally.rows(lambda: self.read().count())
+
     def append(self, rows: DataFrame) -> None:
         """Add every one of ``rows``, creating the log if it is absent."""
         if not self.exists():
-            self.index.distrust()
-        self.index.follow(rows.select(StructType.fromDDL(self.schema).names), self._write)
+            self.distrust()
+        rows = rows.select(StructType.fromDDL(self.schema).names)
+        if self.index.state() or self.tally.state():
+            # The summaries must see the very rows that are written.
+            rows = storage.checkpoint(rows)
+        self.tally.follow(rows, lambda: self.index.follow(rows, lambda: self._write(rows)))
 
     def _write(self, rows: DataFrame) -> None:
         if self.time_column:
@@ -71,7 +92,7 @@ class Log:
         what it lacks.
         """
         if storage.exists(self.spark, f"{self.path}/_temporary"):
-            self.index.distrust()
+            self.distrust()
             self.append(literal_table(self.spark, [], self.schema))
 
     def missing_copies(self, rows: DataFrame) -> DataFrame:
@@ -84,12 +105,16 @@ class Log:
 
         The log itself is the record of what was written, so appending the result is safe to repeat after
         any failure and needs no watermark that would lose late rows. If rows of equal key have the
-        ``same_time``, only the keys logged on the days of ``rows`` are read, from an index.
+        ``same_time``, only the keys logged on the days of ``rows`` are read, from an index. Otherwise all are read,
+        but for a batch small enough to be broadcast only its own are shuffled.
         """
         if not self.exists():
             return rows
         self.recover()
-        logged = self._keys_on_days_of(rows, key) if same_time else self._scan()
+        if same_time:
+            logged = self._keys_on_days_of(rows, key)
+        else:
+            logged = self._scan().join(lookup(rows.select(*key)), list(key), "left_semi")
         return rows.join(logged.select(*key).distinct(), list(key), "left_anti")
 
     def _keys_on_days_of(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
