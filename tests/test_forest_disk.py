@@ -29,3 +29,20 @@ def test_a_wave_sends_a_few_copies_of_the_table_however_many_trees_grow(spark, m
     stages = forests.grow(sets, shared_rules([Forest(trees=7)], sets)[0])
     sent = [stage.ripe.blocks.selectExpr("sum(length(held_out))").first()[0] for stage in stages]
     assert max(sent) <= 3 * 600 < sum(sent)
+
+
+def test_sets_that_take_turns_score_alike_and_leave_no_rows_behind(spark, monkeypatch):
+    monkeypatch.setattr(trials, "TURN_ROWS", 2_200)
+    forest, sets = Forest(3, 4), BinnedSets.of([training_set(spark, FOLD != 5)])
+    hits, turns, stored = trials._hits, [], []
+
+    def noted(sets, *settings):
+        turns.append(len(sets.rows))
+        stored.append(max(checkpoints(spark), key=lambda folder: int(folder.name.removeprefix("rdd-"))))
+        return hits(sets, *settings)
+
+    monkeypatch.setattr(trials, "_hits", noted)
+    (last,) = trials.run_trials(training_set(spark), [forest]).where("fold = 5").collect()
+    correct = plain_shares(plain_forest(forest, sets), sets.edges[0]).argmax(axis=1) == LABELS
+    assert (last.fitted_rows, last.test_accuracy) == (480, correct[FOLD == 5].mean())
+    assert turns == [3, 2] and not checkpoints(spark) & set(stored)
