@@ -46,3 +46,15 @@ def test_sets_that_take_turns_score_alike_and_leave_no_rows_behind(spark, monkey
     correct = plain_shares(plain_forest(forest, sets), sets.edges[0]).argmax(axis=1) == LABELS
     assert (last.fitted_rows, last.test_accuracy) == (480, correct[FOLD == 5].mean())
     assert turns == [3, 2] and not checkpoints(spark) & set(stored)
+
+
+def test_batches_vote_in_waves_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(tree_model, "BATCH_VOTES", 900)
+    monkeypatch.setattr(tree_model, "SHARD_NODES", 40)
+    monkeypatch.setattr(tree_model, "TILES_PER_CORE", 0)
+    settle, waves = tree_model.settle, []
+    monkeypatch.setattr(tree_model, "settle", lambda votes: waves.append(settle(votes)) or waves[-1])
+    forest, sets = Forest(3, 4), BinnedSets.of([training_set(spark)])
+    expected = plain_shares(plain_forest(forest, sets), sets.edges[0])
+    assert scored(spark, forest.fit_each(sets)[0]) == pytest.approx(expected, abs=1e-6)
+    assert len(waves) == 2 and all(0 < wave.count() < 400 for wave in waves)
