@@ -41,3 +41,13 @@ def test_a_wide_block_is_sent_to_many_lots_one_copy_at_a_time():
     stored = pa.RecordBatch.from_pylist([{"set_no": 0, "part": 0, "boxes": boxes} | block.stored()])
     sizes, peak = with_peak(lambda: [len(Block.of_table(sent).key) for sent in lots._send(iter([stored]))])
     assert sizes == [20_000] * 100 and peak < 10 * stored.nbytes
+
+
+def test_a_shard_is_unpacked_in_pieces(monkeypatch):
+    block = random_block(4_000, 4, 5)
+    shard = pa.concat_tables(subtrees.stored() for subtrees in grown_trees(block, 60, 20, 5))
+    whole, most = with_peak(lambda: tree_model._tally(block.bins[:50], shard, 5))
+    monkeypatch.setattr(tree_model, "NODES_AT_ONCE", 4_000)
+    in_pieces, peak = with_peak(lambda: tree_model._tally(block.bins[:50], shard, 5))
+    assert np.array_equal(in_pieces, whole) and peak < most / 5
+    assert whole.sum(axis=1) * 2.0**-40 == pytest.approx(np.full(50, len(Subtrees.of(shard).tops)))
