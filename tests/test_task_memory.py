@@ -51,3 +51,14 @@ def test_a_shard_is_unpacked_in_pieces(monkeypatch):
     in_pieces, peak = with_peak(lambda: tree_model._tally(block.bins[:50], shard, 5))
     assert np.array_equal(in_pieces, whole) and peak < most / 5
     assert whole.sum(axis=1) * 2.0**-40 == pytest.approx(np.full(50, len(Subtrees.of(shard).tops)))
+
+
+def test_many_forests_vote_on_a_large_lot_in_pieces(monkeypatch):
+    block = random_block(40_000, 4, 40)
+    voters = grown_trees(block.take(np.arange(400)), 1, 20, 40)
+    poll = trials._Poll([20] * 10, np.ones((10, 1), bool), 40, 1, False)
+    whole = poll.cast(block, iter(voters))
+    monkeypatch.setattr(trials, "VOTES_AT_ONCE", 2**18)
+    in_pieces, peak = with_peak(lambda: poll.cast(block, iter(voters)))
+    assert all(map(np.array_equal, poll._summed(in_pieces), poll._summed(whole)))
+    assert peak < 10 * 20_000 * 40 * 8 / 5
