@@ -58,3 +58,14 @@ def test_batches_vote_in_waves_with_the_same_result(spark, monkeypatch):
     expected = plain_shares(plain_forest(forest, sets), sets.edges[0])
     assert scored(spark, forest.fit_each(sets)[0]) == pytest.approx(expected, abs=1e-6)
     assert len(waves) == 2 and all(0 < wave.count() < 400 for wave in waves)
+
+
+def test_large_nodes_that_are_dealt_in_waves_give_the_same_forest(spark, monkeypatch):
+    monkeypatch.setattr(lots, "SUBTREE_ROWS", 200)
+    monkeypatch.setattr(lots, "_LOTS_PER_CORE", 1 / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(forests, "LEVELS_PER_DEAL", 1)
+    held, waves = forests.held, []
+    monkeypatch.setattr(forests, "held", lambda blocks: waves.append(blocks) or held(blocks))
+    forest, sets = Forest(10, 2), BinnedSets.of([training_set(spark)])
+    assert_same_trees(forest.fit_each(sets)[0], plain_forest(forest, sets))
+    assert len(waves) > 1
