@@ -69,3 +69,14 @@ def test_large_nodes_that_are_dealt_in_waves_give_the_same_forest(spark, monkeyp
     forest, sets = Forest(10, 2), BinnedSets.of([training_set(spark)])
     assert_same_trees(forest.fit_each(sets)[0], plain_forest(forest, sets))
     assert len(waves) > 1
+
+
+def test_a_fitted_forest_leaves_no_shuffle_files_behind(spark):
+    earlier = shuffle_files(spark)
+    model = Forest(3, 4).fit(training_set(spark))
+    # The first shuffle of a fit holds only the sketches of the bin edges.
+    deadline = time.monotonic() + 10
+    while len(left := {file.name.split("_")[1] for file in shuffle_files(spark) - earlier}) > 1:
+        assert time.monotonic() < deadline, left
+        time.sleep(0.2)
+    assert np.all(model.split_gains()[:3] > 0)
