@@ -62,3 +62,27 @@ def test_many_forests_vote_on_a_large_lot_in_pieces(monkeypatch):
     in_pieces, peak = with_peak(lambda: poll.cast(block, iter(voters)))
     assert all(map(np.array_equal, poll._summed(in_pieces), poll._summed(whole)))
     assert peak < 10 * 20_000 * 40 * 8 / 5
+
+
+def random_tile(rows, crops=40):
+    """Tastes as a table, with their unit vectors and ratings as matrices."""
+    chance = np.random.default_rng(1)
+    stars = chance.integers(1, 6, (rows, crops)) * (chance.random((rows, crops)) < 0.2)
+    stars[:, 0] += ~stars.any(axis=1)
+    length = np.linalg.norm(stars, axis=1)
+    vectors = stars / length[:, None]
+    columns = {"vector": to_lists(vectors), "rated": to_lists(stars > 0), "length": length, "rating_sum": length}
+    return pa.table(columns | {"users": np.ones(rows, int)}), vectors, stars
+
+
+def weights_of(queries, vectors):
+    cosines = (queries @ vectors.T).round(9)
+    return cosines * (cosines >= 0.1)
+
+
+def test_opinions_from_a_full_tile_take_less_memory_than_two_copies_of_its_vectors():
+    tile, vectors, stars = random_tile(200_000)
+    sums, peak = with_peak(lambda: user_neighbors._neighbor_sums(tile[:5], tile, user_neighbors._opinion_figures))
+    weights, rated = weights_of(vectors[:5], vectors), (stars > 0).astype(float)
+    assert sums == pytest.approx(np.hstack([weights @ stars, weights @ rated, (weights > 0) @ rated]), rel=5e-9)
+    assert peak < 2 * vectors.nbytes

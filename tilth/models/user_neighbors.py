@@ -30,7 +30,7 @@ from tilth.operators.cells import locate, meet_in_cells, partition_space
 from tilth.operators.cone_tree import Cone
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, latest_ratings, usable_ratings
 from tilth.operators.neighbors import Search, nearest_neighbors
-from tilth.operators.passes import to_lists, to_matrix, together
+from tilth.operators.passes import chunks, to_lists, to_matrix, together
 from tilth.operators.skew import salted_join
 from tilth.sources.manifest import new_version, saved_folder
 from tilth.sources.sinks import load_parameters, save_parameters, write_csv, write_table
@@ -42,6 +42,10 @@ DECIMALS = 9
 # A tile holds at most so many answering tastes, and fewer if their vectors would have more than so many values.
 BLOCK_ROWS = 262_144
 BLOCK_VALUES = 2**23
+# Of its tile a task unpacks tastes with so many values at a time; their figures and cones are several times as large.
+VALUES_AT_ONCE = 2**20
+# So many asking tastes descend a cone tree together.
+_ASKING_AT_ONCE = 8_192
 # A panel has so many times the neighbours that an estimate needs, since not all of its members are neighbours.
 _PANEL_FACTOR = 5
 
@@ -54,8 +58,20 @@ Figures = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 def _neighbor_sums(asking: pa.Table, answering: pa.Table, figures: Figures) -> np.ndarray:
     """Per asking taste, the weighted and then the plain sums of its neighbours' ``figures``."""
     (tastes,) = answering.combine_chunks().to_batches()
-    cone = Cone.of(to_matrix(tastes["vector"]), *figures(tastes))
-    return cone.sums(to_matrix(asking["vector"]), MIN_SIMILARITY, DECIMALS)[0]
+    vectors, queries = to_matrix(tastes["vector"]), to_matrix(asking["vector"])
+    sums = np.zeros((len(queries), sum(it.shape[1] for it in figures(tastes[:1]))))
+    # Tastes with the same favourite crop stay together, which keeps the cones of a piece narrow.
+    favourites = np.concatenate([part.argmax(axis=1) for part in chunks(vectors, _ASKING_AT_ONCE)])
+    pieces = chunks(np.argsort(favourites, kind="stable"), max(1, VALUES_AT_ONCE // vectors.shape[1]))
+
+    def add(piece: pa.RecordBatch) -> None:
+        cone = Cone.of(to_matrix(piece["vector"]), *figures(piece))
+        for own, totals in zip(chunks(queries, _ASKING_AT_ONCE), chunks(sums, _ASKING_AT_ONCE)):
+            totals += cone.sums(own, MIN_SIMILARITY, DECIMALS)[0]
+
+    for rows in pieces:
+        add(tastes.take(np.sort(rows)))
+    return sums
 
 
 def _members(tastes: pa.RecordBatch) -> np.ndarray:
