@@ -86,3 +86,10 @@ def test_opinions_from_a_full_tile_take_less_memory_than_two_copies_of_its_vecto
     weights, rated = weights_of(vectors[:5], vectors), (stars > 0).astype(float)
     assert sums == pytest.approx(np.hstack([weights @ stars, weights @ rated, (weights > 0) @ rated]), rel=5e-9)
     assert peak < 2 * vectors.nbytes
+
+
+def test_many_asking_tastes_take_little_more_memory_than_their_sums():
+    tile, vectors, stars = random_tile(100_000)
+    sums, peak = with_peak(lambda: user_neighbors._neighbor_sums(tile, tile[:30], user_neighbors._opinion_figures))
+    assert np.allclose(sums[:, :40], weights_of(vectors, vectors[:30]) @ stars[:30], rtol=5e-9, atol=0)
+    assert peak < 1.2 * sums.nbytes
