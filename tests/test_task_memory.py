@@ -93,3 +93,11 @@ def test_many_asking_tastes_take_little_more_memory_than_their_sums():
     sums, peak = with_peak(lambda: user_neighbors._neighbor_sums(tile, tile[:30], user_neighbors._opinion_figures))
     assert np.allclose(sums[:, :40], weights_of(vectors, vectors[:30]) @ stars[:30], rtol=5e-9, atol=0)
     assert peak < 1.2 * sums.nbytes
+
+
+def test_the_raters_of_a_crop_are_not_copied_whole():
+    tile, vectors, _ = random_tile(200_000)
+    sums, peak = with_peak(lambda: user_neighbors._neighbor_sums(tile[:5], tile, user_neighbors._rater_figures))
+    weights = weights_of(vectors[:5], vectors)
+    expected = weights @ tile["rating_sum"].to_numpy(), weights.sum(axis=1), (weights > 0).sum(axis=1)
+    assert sums == pytest.approx(np.column_stack(expected), rel=5e-9) and peak < vectors.nbytes / 2
