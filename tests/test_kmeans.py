@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from tests.support import distances
+from tilth.operators import kmeans
 from tilth.operators.kmeans import lloyd_steps
+from tilth.operators.scaling import Points
 from tilth.operators.seeding import DRAWS_PER_ROUND, ROUNDS, Pool
 
 RNG = np.random.default_rng(3)
@@ -39,3 +41,12 @@ def test_drawing_goes_on_until_there_are_enough_different_points(spark):
     points = (30.0 ** np.arange(6)).repeat([20_000, 300, 300, 300, 300, 300])[:, None]
     assert len(Pool.oversample(blocks_of(spark, points), 6).points) == 6
     assert len(Pool.oversample(blocks_of(spark, points[:20_001]), 6).points) == 2
+
+
+@pytest.mark.parametrize("per_core", [300, 1_200])
+def test_a_task_scans_no_more_points_on_a_larger_table(spark, monkeypatch, per_core):
+    monkeypatch.setattr(kmeans, "TASK_NOTES", 20_000)
+    count = per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(count, numPartitions=1).selectExpr("id", "array(double(id)) AS vector")
+    sizes = kmeans._blocks(Points(rows, count), runs=100).map(lambda block: len(block[0])).glom().map(sum).collect()
+    assert sum(sizes) == count and max(sizes) <= 200
