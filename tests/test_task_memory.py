@@ -101,3 +101,11 @@ def test_the_raters_of_a_crop_are_not_copied_whole():
     weights = weights_of(vectors[:5], vectors)
     expected = weights @ tile["rating_sum"].to_numpy(), weights.sum(axis=1), (weights > 0).sum(axis=1)
     assert sums == pytest.approx(np.column_stack(expected), rel=5e-9) and peak < vectors.nbytes / 2
+
+
+def test_connections_do_not_copy_a_tile_whole():
+    tile, vectors, _ = random_tile(200_000)
+    sums, peak = with_peak(lambda: user_neighbors._neighbor_sums(tile[:5], tile, user_neighbors._connection_figures))
+    weights = weights_of(vectors[:5], vectors)
+    assert sums == pytest.approx(np.column_stack([weights.sum(axis=1), (weights > 0).sum(axis=1)]), rel=5e-9)
+    assert peak < vectors.nbytes / 2
