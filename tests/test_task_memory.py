@@ -10,7 +10,7 @@ from tilth.models import lots, tree_model, trials, user_neighbors
 from tilth.models.binning import BINS, Block
 from tilth.models.gini import Rules, root_paths
 from tilth.models.trees import Subtrees
-from tilth.operators.passes import to_lists
+from tilth.operators.passes import to_lists, to_matrix
 
 
 def with_peak(work):
@@ -53,6 +53,25 @@ def test_a_shard_is_unpacked_in_pieces(monkeypatch):
     assert whole.sum(axis=1) * 2.0**-40 == pytest.approx(np.full(50, len(Subtrees.of(shard).tops)))
 
 
+def test_a_shard_streams_past_a_batch_whose_votes_are_held_once(monkeypatch):
+    monkeypatch.setattr(tree_model, "NODES_AT_ONCE", 100)
+    block, in_arrow = random_block(100_000, 4, 40), []
+    (voters,) = grown_trees(block.take(np.arange(2_000)), 1, 20, 40)
+    batch = pa.table({"id": block.key, "bins": to_lists(block.bins)})
+
+    def shard():
+        for _ in range(12):
+            in_arrow.append(pa.total_allocated_bytes())
+            yield from voters.stored().take([0]).to_batches()
+
+    def summed_votes():
+        return [to_matrix(piece["votes"]).sum(axis=1) for piece in tree_model._vote(40, batch, shard())]
+
+    sums, peak = with_peak(summed_votes)
+    assert len(sums) > 10 and np.allclose(np.concatenate(sums) * 2.0**-40, np.full(100_000, 12))
+    assert peak < 1.5 * 100_000 * 40 * 8 and max(in_arrow) - in_arrow[0] < 4 * voters.stored().nbytes
+
+
 def test_many_forests_vote_on_a_large_lot_in_pieces(monkeypatch):
     block = random_block(40_000, 4, 40)
     voters = grown_trees(block.take(np.arange(400)), 1, 20, 40)
