@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
-from tilth.models import binning, boosting, forests, lots, tree_model
+from tilth.models import binning, boosting, forests, gini, lots, tree_model
 from tilth.models.binning import BINS, BinnedSets, Block, to_bins
 from tilth.models.boosting import Boosting
 from tilth.models.classifier import Classifier
@@ -16,6 +16,7 @@ from tilth.models.encoding import TrainingSet
 from tilth.models.forests import Forest, shared_rules
 from tilth.models.gini import child_paths, root_paths
 from tilth.models.trials import run_trials
+from tilth.operators.passes import to_lists
 from tilth.plans.training import BOOSTED_TREES, PRIMARY_FOREST
 from tilth.sources.tables import complete_samples, read_samples
 
@@ -127,6 +128,27 @@ def test_a_forest_depends_neither_on_where_it_grows_nor_on_other_sets(spark, tin
     assert scored(spark, model) == pytest.approx(plain_shares(trees, alone.edges[0]), abs=1e-6)
 
 
+@pytest.mark.parametrize("large_rows", [0, 40])
+def test_trees_that_begin_alike_share_their_large_nodes_and_come_out_the_same(spark, monkeypatch, large_rows):
+    monkeypatch.setattr(gini, "LARGE_ROWS", large_rows)
+    tried = [Forest(2, depth, leaf, bootstrap=drawn) for drawn in (True, False) for depth, leaf in ((9, 1), (7, 4))]
+    sets, count, counted = BinnedSets.of([training_set(spark)]), gini.Rules.count, []
+    monkeypatch.setattr(gini.Rules, "count", lambda *given: counted.append(len(given[2])) or count(*given))
+    block, (rules, _), low = Block.of(*sets.blocks.collect()), shared_rules(tried, sets), np.zeros((8, 4), np.int8)
+    roots = {"tree": np.arange(8), "node": np.ones(8, int), "path": root_paths(rules.seed)}
+    buds = pa.table(roots | {"low": to_lists(low), "high": to_lists(low + (BINS - 1))})
+    stored = spark.createDataFrame(pa.concat_tables(it.stored() for it in rules.finish(block, buds)))
+    expected = [tree for forest in tried for tree in plain_forest(forest, sets)]
+    model = tree_model.TreeModel(3, False, sets.edges[0], stored)
+    assert_same_trees(model, expected)
+    assert scored(spark, model) == pytest.approx(plain_shares(expected, sets.edges[0]), abs=1e-6)
+    together = sum(counted)
+    counted.clear()
+    for tree in range(8):
+        list(rules.finish(block, buds[tree : tree + 1]))
+    assert together < 0.7 * sum(counted)
+
+
 def test_no_task_gets_more_rows_than_its_bound(spark, tiny_tasks):
     sets = BinnedSets.of([training_set(spark)])
     ripe = next(forests.grow(sets, shared_rules([Forest(trees=20)], sets)[0])).ripe
