@@ -83,6 +83,20 @@ def test_many_forests_vote_on_a_large_lot_in_pieces(monkeypatch):
     assert peak < 10 * 20_000 * 40 * 8 / 5
 
 
+def test_the_subtrees_of_a_lot_are_let_go_once_they_have_voted(monkeypatch):
+    monkeypatch.setattr(trials, "VOTING_NODES", 10_000)
+    block = random_block(8_000, 4, 5)
+    ((tops, trees),), tested = grown_trees(block, 1, 20, 5), block.take(np.arange(100))
+    poll = trials._Poll([5, 20], np.ones((2, 1), bool), 5, 1, False)
+
+    def growing():
+        return (Subtrees(tops, trees._make(map(np.copy, trees))) for _ in range(80))
+
+    whole, most = with_peak(lambda: poll.cast(tested, list(growing())))
+    in_parts, peak = with_peak(lambda: pa.concat_tables(poll.cast_as_grown(tested, growing())))
+    assert all(map(np.array_equal, poll._summed(in_parts), poll._summed(whole))) and peak < most / 5
+
+
 def random_tile(rows, crops=40):
     """Tastes as a table, with their unit vectors and ratings as matrices."""
     chance = np.random.default_rng(1)
