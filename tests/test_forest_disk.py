@@ -11,6 +11,7 @@ from tests.test_trees import FOLD, LABELS, assert_same_trees, plain_forest, plai
 from tilth.models import forests, lots, tree_model, trials
 from tilth.models.binning import BinnedSets
 from tilth.models.forests import Forest, shared_rules
+from tilth.models.splits import hold_out
 
 
 def shuffle_files(spark):
@@ -80,3 +81,33 @@ def test_a_fitted_forest_leaves_no_shuffle_files_behind(spark):
         assert time.monotonic() < deadline, left
         time.sleep(0.2)
     assert np.all(model.split_gains()[:3] > 0)
+
+
+def test_a_fitted_forest_leaves_no_binned_rows_behind(spark, monkeypatch):
+    fit_each, stored = Forest.fit_each, []
+
+    def noted(forest, sets):
+        stored.append(max(checkpoints(spark), key=lambda folder: int(folder.name.removeprefix("rdd-"))))
+        return fit_each(forest, sets)
+
+    monkeypatch.setattr(Forest, "fit_each", noted)
+    model = Forest(3, 4).fit(training_set(spark))
+    assert stored and not checkpoints(spark) & set(stored)
+    assert_same_trees(model, plain_forest(Forest(3, 4), BinnedSets.of([training_set(spark)])))
+
+
+def test_holding_out_leaves_no_shuffled_copy_of_the_samples(spark):
+    earlier = shuffle_files(spark)
+    training, held_out = hold_out(spark.range(50_000).selectExpr("id AS sample_id", "'rice' AS label", "sin(id) AS n"))
+
+    def size(file):
+        try:
+            return file.stat().st_size
+        except FileNotFoundError:
+            return 0
+
+    deadline = time.monotonic() + 10
+    while (left := sum(map(size, shuffle_files(spark) - earlier))) > 50_000:
+        assert time.monotonic() < deadline, left
+        time.sleep(0.2)
+    assert (training.count(), held_out.count()) == (40_000, 10_000)
