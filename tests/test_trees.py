@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark import cloudpickle
+from pyspark import RDD, cloudpickle
 
 from tilth.models import binning, boosting, forests, gini, lots, tree_model
 from tilth.models.binning import BINS, BinnedSets, Block, to_bins
@@ -188,6 +188,16 @@ def test_boosting_draws_alike_whatever_the_partitioning_and_the_other_sets(spark
     assert sorted(learner.fit_each(BinnedSets.of(sets))[1].subtrees.collect()) == sorted(alone.subtrees.collect())
 
 
+def test_boosting_stores_its_drawn_rows_compactly_and_not_again_for_each_level(spark, monkeypatch):
+    learner, sets = Boosting(iterations=1, max_depth=5), BinnedSets.of([training_set(spark)])
+    in_one_task, persist, stored = learner.fit_each(sets)[0], RDD.persist, []
+    monkeypatch.setattr(boosting, "SUBTREE_ROWS", 10)
+    monkeypatch.setattr(RDD, "persist", lambda rows, level: stored.append(rows) or persist(rows, level))
+    assert sorted(learner.fit_each(sets)[0].subtrees.collect()) == sorted(in_one_task.subtrees.collect())
+    drawn = stored[-1].first()
+    assert len(stored) == 2 and sum(column.nbytes for column in drawn) == (sets.width + 12) * len(drawn[0])
+
+
 def test_equal_points_of_different_classes_stay_in_one_leaf(spark):
     model = Forest(trees=1, bootstrap=False).fit(training_set(spark, points=np.ones((600, 2))))
     (leaf,) = model.subtrees.collect()
