@@ -142,3 +142,16 @@ def test_connections_do_not_copy_a_tile_whole():
     weights = weights_of(vectors[:5], vectors)
     assert sums == pytest.approx(np.column_stack([weights.sum(axis=1), (weights > 0).sum(axis=1)]), rel=5e-9)
     assert peak < vectors.nbytes / 2
+
+
+def test_a_tile_that_streams_past_is_never_held_whole():
+    (tile, vectors, stars), in_arrow = random_tile(200_000), []
+
+    def arriving():
+        for rows in np.split(np.arange(200_000), 40):
+            in_arrow.append(pa.total_allocated_bytes())
+            yield from tile.take(rows).to_batches()
+
+    sums = user_neighbors._neighbor_sums(tile[:5], arriving(), user_neighbors._opinion_figures)
+    assert sums[:, :40] == pytest.approx(weights_of(vectors[:5], vectors) @ stars, rel=5e-9)
+    assert max(in_arrow) - in_arrow[0] < vectors.nbytes / 3

@@ -5,7 +5,7 @@ one unit vector over the crop catalogue, and the most similar users are a neares
 inverted index.
 
 For sums over all neighbours, users of equal taste are merged on both sides, and both sides are dealt into tiles
-of bounded size. A task reduces a tile through a cone tree to one array of sums per asking taste, so pairs never
+of bounded size. A tile streams through cone trees into one array of sums per asking taste, so pairs never
 become rows and no popular crop or user makes a hot key. A single wanted rating meets only the raters of its
 crop. About half of all users are neighbours of each other, and the cones spare only some of the comparisons: the
 work is still nearly quadratic in the number of distinct tastes, unless the ratings are estimated from panels.
@@ -14,8 +14,9 @@ work is still nearly quadratic in the number of distinct tastes, unless the rati
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 from tilth.functions.draws import uniform_draw
 from tilth.models.encoding import code_of, text_array
 from tilth.operators.bounded import collect_bounded, crop_names
-from tilth.operators.cells import locate, meet_in_cells, partition_space
+from tilth.operators.cells import locate, meet_in_cells, partition_space, stream_in_cells
+from tilth.operators.cogroups import Stream, in_pieces
 from tilth.operators.cone_tree import Cone
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, latest_ratings, usable_ratings
 from tilth.operators.neighbors import Search, nearest_neighbors
-from tilth.operators.passes import chunks, to_lists, to_matrix, together
+from tilth.operators.passes import to_lists, to_matrix, together
 from tilth.operators.skew import salted_join
 from tilth.sources.manifest import new_version, saved_folder
 from tilth.sources.sinks import load_parameters, save_parameters, write_csv, write_table
@@ -42,38 +44,42 @@ DECIMALS = 9
 # A tile holds at most so many answering tastes, and fewer if their vectors would have more than so many values.
 BLOCK_ROWS = 262_144
 BLOCK_VALUES = 2**23
-# Of its tile a task unpacks tastes with so many values at a time; their figures and cones are several times as large.
-VALUES_AT_ONCE = 2**20
+# Of its tile a task holds tastes with so many values at a time; their figures and cones are several times as large.
+VALUES_AT_ONCE = 2**19
 # So many asking tastes descend a cone tree together.
 _ASKING_AT_ONCE = 8_192
 # A panel has so many times the neighbours that an estimate needs, since not all of its members are neighbours.
 _PANEL_FACTOR = 5
 
 _MEAN_RATING = f"least(greatest(rating_sum / weight, {LOWEST_RATING}), {HIGHEST_RATING}) AS rating"
+# Tastes stream in the order of their favourite crop, which keeps the cones of a piece narrow.
+_FAVOURITE = "array_position(vector, array_max(vector)) AS favourite"
 
 # Gives each taste's row of figures to be summed with the similarity as weight, and of those to be summed plainly.
 Figures = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
-def _neighbor_sums(asking: pa.Table, answering: pa.Table, figures: Figures) -> np.ndarray:
+def _neighbor_sums(asking: pa.Table, answering: Stream, figures: Figures) -> np.ndarray:
     """Per asking taste, the weighted and then the plain sums of its neighbours' ``figures``."""
-    (tastes,) = answering.combine_chunks().to_batches()
-    vectors, queries = to_matrix(tastes["vector"]), to_matrix(asking["vector"])
-    sums = np.zeros((len(queries), sum(it.shape[1] for it in figures(tastes[:1]))))
-    # Tastes with the same favourite crop stay together, which keeps the cones of a piece narrow.
-    favourites = np.concatenate([part.argmax(axis=1) for part in chunks(vectors, _ASKING_AT_ONCE)])
-    pieces = chunks(np.argsort(favourites, kind="stable"), max(1, VALUES_AT_ONCE // vectors.shape[1]))
-
-    def add(piece: pa.RecordBatch) -> None:
+    sums, piece_rows = None, max(1, VALUES_AT_ONCE // len(asking["vector"][0]))
+    for piece in in_pieces(answering, piece_rows, lambda batch: np.ones(len(batch), np.int64)):
         cone = Cone.of(to_matrix(piece["vector"]), *figures(piece))
-        for own, totals in zip(chunks(queries, _ASKING_AT_ONCE), chunks(sums, _ASKING_AT_ONCE)):
-            totals += cone.sums(own, MIN_SIMILARITY, DECIMALS)[0]
-
-    for rows in pieces:
-        add(tastes.take(np.sort(rows)))
+        if sums is None:
+            sums = np.zeros((len(asking), cone.moments.shape[1] + len(cone.totals)))
+        for first in range(0, len(asking), _ASKING_AT_ONCE):
+            own = slice(first, first + _ASKING_AT_ONCE)
+            sums[own] += cone.sums(to_matrix(asking["vector"][own]), MIN_SIMILARITY, DECIMALS)[0]
+        del cone
     return sums
 
 
+def _sums_in_tile(figures: Figures, asking: pa.Table, answering: Stream) -> Iterator[pa.Table]:
+    sums = _neighbor_sums(asking, answering, figures)
+    for first in range(0, len(asking), _ASKING_AT_ONCE):
+        own = slice(first, first + _ASKING_AT_ONCE)
+        yield pa.table({"taste": asking["taste"][own], "sums": to_lists(sums[own])})
+
+
 def _members(tastes: pa.RecordBatch) -> np.ndarray:
     return tastes["users"].to_numpy().astype(float)[:, None]
 
@@ -150,21 +156,18 @@ class NeighborModel:
 
     def _over_neighbors(self, profiles: DataFrame, figures: Figures) -> DataFrame:
         """The ``profiles`` with the array of ``sums`` of their neighbours' figures, worked out once per taste."""
-
-        def in_tile(asking: pa.Table, answering: pa.Table) -> pa.Table:
-            return pa.table({"taste": asking["taste"], "sums": to_lists(_neighbor_sums(asking, answering, figures))})
-
         users = self.profiles.count()
         merged = F.count("*").alias("users"), F.sum("length").alias("length")
         tastes = _with_taste(self.profiles).groupBy("vector", "rated").agg(*merged)
         tastes = checkpoint(tastes) if users > self._tile_rows else tastes
         # Tiles of like tastes have narrower cones than random ones.
         tiles = partition_space(tastes, users, self._tile_rows)
-        answering, blocks = locate(tastes, tiles), tiles.cells
+        answering, blocks = locate(tastes, tiles).selectExpr("*", _FAVOURITE), tiles.cells
         tasted = _with_taste(profiles)
         asking = tasted.select("taste", "vector").distinct()
         asking = asking.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        sums = meet_in_cells(asking, answering, blocks, "taste", in_tile, "taste string, sums array<double>")
+        in_tile, schema = partial(_sums_in_tile, figures), "taste string, sums array<double>"
+        sums = stream_in_cells(asking, answering, blocks, "taste", in_tile, schema, ["favourite"])
         if blocks > 1:
             added = "reduce(slice(parts, 2, size(parts)), parts[0], (a, b) -> zip_with(a, b, (x, y) -> x + y)) AS sums"
             sums = sums.groupBy("taste").agg(F.collect_list("sums").alias("parts")).selectExpr("taste", added)
