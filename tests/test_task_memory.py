@@ -10,7 +10,9 @@ from tilth.models import lots, tree_model, trials, user_neighbors
 from tilth.models.binning import BINS, Block
 from tilth.models.gini import Rules, root_paths
 from tilth.models.trees import Subtrees
+from tilth.operators.bounded import literal_table
 from tilth.operators.passes import to_lists, to_matrix
+from tilth.session import default_settings
 
 
 def with_peak(work):
@@ -155,3 +157,32 @@ def test_a_tile_that_streams_past_is_never_held_whole():
     sums = user_neighbors._neighbor_sums(tile[:5], arriving(), user_neighbors._opinion_figures)
     assert sums[:, :40] == pytest.approx(weights_of(vectors[:5], vectors) @ stars, rel=5e-9)
     assert max(in_arrow) - in_arrow[0] < vectors.nbytes / 3
+
+
+def many_farmers(spark, monkeypatch):
+    """A model of 25,000 farmers with their vectors and ratings, and per run the largest batch of any tile."""
+    (_, vectors, stars), stream_in_cells, largest = random_tile(25_000), user_neighbors.stream_in_cells, []
+
+    def sizes(_, batches):
+        return (pa.table({"bytes": [batch.nbytes], "columns": [batch.column_names]}) for batch in batches)
+
+    def noted(asking, answering, tiles, salt, *rest):
+        met = stream_in_cells(asking, answering, tiles, salt, sizes, "bytes long, columns array<string>")
+        largest.append(max(met.collect()))
+        return stream_in_cells(asking, answering, tiles, salt, *rest)
+
+    monkeypatch.setattr(user_neighbors, "stream_in_cells", noted)
+    ratings = pa.ListArray.from_arrays(to_lists(stars).offsets, pa.array(stars.ravel() * 1.0, mask=stars.ravel() == 0))
+    profiles = {"user_id": np.arange(25_000).astype(str), "ratings": ratings, "vector": to_lists(vectors)}
+    profiles = spark.createDataFrame(pa.table(profiles | {"length": np.linalg.norm(stars, axis=1)}))
+    return user_neighbors.NeighborModel([f"{crop:02d}" for crop in range(40)], profiles), vectors, stars, largest
+
+
+def test_the_raters_of_a_crop_reach_a_task_in_batches_and_all_count(spark, monkeypatch):
+    (model, vectors, stars, largest), pairs = many_farmers(spark, monkeypatch), "user_id string, crop string"
+    crop = int(stars[0].argmin())
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+        (found,) = model.ratings_of(literal_table(spark, [("0", model.crops[crop])], pairs)).collect()
+    weights = weights_of(vectors[0], vectors) * (stars[:, crop] > 0)
+    assert found.rating == pytest.approx(weights @ stars[:, crop] / weights.sum(), rel=5e-9)
+    assert largest[0].bytes < vectors[stars[:, crop] > 0].nbytes / 5

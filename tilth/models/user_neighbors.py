@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tilth.functions.draws import uniform_draw
 from tilth.models.encoding import code_of, text_array
 from tilth.operators.bounded import collect_bounded, crop_names
-from tilth.operators.cells import locate, meet_in_cells, partition_space, stream_in_cells
+from tilth.operators.cells import locate, partition_space, stream_in_cells
 from tilth.operators.cogroups import Stream, in_pieces
 from tilth.operators.cone_tree import Cone
 from tilth.operators.feedback import HIGHEST_RATING, LOWEST_RATING, latest_ratings, usable_ratings
@@ -100,10 +100,10 @@ def _rater_figures(raters: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([raters["rating_sum"].to_numpy(), _members(raters)]), _members(raters)
 
 
-def _answers_in_block(questions: pa.Table, raters: pa.Table) -> pa.Table:
+def _answers_in_block(questions: pa.Table, raters: Stream) -> Iterator[pa.Table]:
     rating_sum, weight, counts = _neighbor_sums(questions, raters, _rater_figures).T
     figures = {"rating_sum": rating_sum, "weight": weight, "raters": counts.astype(np.int64)}
-    return pa.table({"question": questions["question"], **figures}).filter(counts > 0)
+    yield pa.table({"question": questions["question"], **figures}).filter(counts > 0)
 
 
 def _with_taste(profiles: DataFrame) -> DataFrame:
@@ -219,11 +219,13 @@ class NeighborModel:
             .groupBy("crop_no", "vector")
             .agg(F.count("*").alias("users"), F.sum("rating").alias("rating_sum"))
             .withColumn("cell", (first + F.pmod(F.hash("vector"), count)).cast("int"))
+            .selectExpr("cell", "vector", "users", "rating_sum", _FAVOURITE)
         )
         cells = F.explode(F.sequence(first, first + count - 1).cast("array<int>")).alias("cell")
         visitors = questions.select("question", "vector", cells)
         schema = "question string, rating_sum double, weight double, raters bigint"
-        answers = meet_in_cells(visitors, raters, max(1, sum(blocks)), "question", _answers_in_block, schema)
+        tiles = max(1, sum(blocks))
+        answers = stream_in_cells(visitors, raters, tiles, "question", _answers_in_block, schema, ["favourite"])
         totals = (F.sum(name).alias(name) for name in ("rating_sum", "weight", "raters"))
         return answers.groupBy("question").agg(*totals).selectExpr("question", _MEAN_RATING, "raters")
 
