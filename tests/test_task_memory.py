@@ -186,3 +186,10 @@ def test_the_raters_of_a_crop_reach_a_task_in_batches_and_all_count(spark, monke
     weights = weights_of(vectors[0], vectors) * (stars[:, crop] > 0)
     assert found.rating == pytest.approx(weights @ stars[:, crop] / weights.sum(), rel=5e-9)
     assert largest[0].bytes < vectors[stars[:, crop] > 0].nbytes / 5
+
+
+def test_connections_stream_only_the_vectors_of_a_tile_and_count_all_neighbours(spark, monkeypatch):
+    model, vectors, _, largest = many_farmers(spark, monkeypatch)
+    (found,), weights = model.connections().where("user_id = '0'").collect(), weights_of(vectors[0], vectors[1:])
+    assert (found.neighbors, found.similarity_sum) == (np.count_nonzero(weights), pytest.approx(weights.sum()))
+    assert largest[0].bytes < vectors.nbytes / 2 and not {"rated", "length"} & set(largest[0].columns)

@@ -154,16 +154,19 @@ class NeighborModel:
     def _tile_rows(self) -> int:
         return min(BLOCK_ROWS, BLOCK_VALUES // max(1, len(self.crops)))
 
-    def _over_neighbors(self, profiles: DataFrame, figures: Figures) -> DataFrame:
-        """The ``profiles`` with the array of ``sums`` of their neighbours' figures, worked out once per taste."""
+    def _over_neighbors(self, profiles: DataFrame, figures: Figures, *inputs: str) -> DataFrame:
+        """The ``profiles`` with the array of ``sums`` of their neighbours' figures, worked out once per taste.
+
+        Beside its vector and its number of ``users``, an answering taste brings only the ``inputs`` of the figures.
+        """
         users = self.profiles.count()
         merged = F.count("*").alias("users"), F.sum("length").alias("length")
         tastes = _with_taste(self.profiles).groupBy("vector", "rated").agg(*merged)
         tastes = checkpoint(tastes) if users > self._tile_rows else tastes
         # Tiles of like tastes have narrower cones than random ones.
         tiles = partition_space(tastes, users, self._tile_rows)
-        answering, blocks = locate(tastes, tiles).selectExpr("*", _FAVOURITE), tiles.cells
-        tasted = _with_taste(profiles)
+        answering = locate(tastes, tiles).selectExpr("cell", "vector", "users", *inputs, _FAVOURITE)
+        tasted, blocks = _with_taste(profiles), tiles.cells
         asking = tasted.select("taste", "vector").distinct()
         asking = asking.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         in_tile, schema = partial(_sums_in_tile, figures), "taste string, sums array<double>"
@@ -193,7 +196,7 @@ class NeighborModel:
 
     def estimates(self, users: DataFrame | None = None) -> DataFrame:
         """For crops that a user has not rated but a neighbour has: the ``raters`` and their weighted ``rating``."""
-        summed, width = self._over_neighbors(self._of(users), _opinion_figures), len(self.crops)
+        summed, width = self._over_neighbors(self._of(users), _opinion_figures, "rated", "length"), len(self.crops)
         names = ("rating_sum", "weight", "raters")
         figures = (F.slice("sums", place * width + 1, width).alias(name) for place, name in enumerate(names))
         by_crop = F.inline(F.arrays_zip(text_array(self.crops).alias("crop"), "rated", *figures))
